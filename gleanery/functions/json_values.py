@@ -27,7 +27,7 @@ _FIELD_NAME = rf'"{_CHARACTERS}"\s*+:\s*+'
 _UNMISTAKABLE_STRING = rf'"(?![{{\[~]|\\u00(?i:7b|5b|7e)){_CHARACTERS}"'
 _INTEGER = r"(?!-0)-?\d++(?![.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_MARKED = r'"~(?<!\\"~)(?:([^~"]++)~"(?!:)|(?<=(")~)~(?=' + _CHARACTERS + r'"(?!:)))'
+_MARKED = rf'"~(?<!\\"~)(?:([^~"]++)~"(?!:)|~(?={_CHARACTERS}"(?!:))(?<=(")~~))'
 
 
 def guard(json: Column, every_string: bool = False) -> Column:
@@ -179,7 +179,7 @@ def number_in(text: Column) -> Column:
 
 def _numeral(value: Column, digits: str) -> Column:
     """The signed digits without marks or spaces around them; '' if the value is anything else."""
-    return F.regexp_extract(value, rf"\A(~?) *+([+-]?{digits}) *+\1\z", 2)
+    return F.regexp_extract(value, rf"\A(?:~~(?!~))?(~?) *+([+-]?{digits}) *+\1\z", 2)
 
 
 def _unguarded(value: Column) -> Column:
