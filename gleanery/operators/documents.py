@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -30,37 +30,48 @@ NUMBER = Kind("number", J.as_number)
 
 
 class Shape:
-    """The fields of an object and their kinds. Its methods take a struct of untyped values."""
+    """The fields of an object and their kinds.
+
+    Its methods read a struct of untyped values: the one given, or else the column `values`. The
+    expressions on that column are large and always the same, so they are built once.
+    """
 
     def __init__(self, **kinds: Kind):
         self.kinds = kinds
+        self._checked = [name for name, kind in kinds.items() if kind.checked]
 
     def read(self, values: Column, name: str) -> Column:
         """One typed field; null if it is missing, JSON null or bad."""
         return self.kinds[name].read(values[name])
 
-    def typed(self, values: Column, names: tuple[str, ...] = ()) -> list[Column]:
+    def accepts(self, values: Column) -> Column:
+        """Whether no field is bad. An object without fields is accepted."""
+        return ~reduce(or_, (self._is_bad(values, name) for name in self._checked), F.lit(False))
+
+    def typed(self, *names: str) -> list[Column]:
         """The named fields, or all of them, as typed columns."""
-        return [self.read(values, name).alias(name) for name in names or self.kinds]
+        return [self._typed(name) for name in names or self.kinds]
 
-    def is_valid(self, values: Column) -> Column:
-        """Whether no field is bad. An object without fields is valid."""
-        return ~reduce(or_, self._bad(values).values(), F.lit(False))
+    @cache
+    def is_valid(self) -> Column:
+        return self.accepts(F.col("values"))
 
-    def faults(self, values: Column) -> Column:
+    @cache
+    def faults(self) -> Column:
         """An array with the `field`, `kind` and `value` of every bad field."""
+        values = F.col("values")
         found = [
-            F.when(is_bad, fault(name, self.kinds[name].name, values[name]))
-            for name, is_bad in self._bad(values).items()
+            F.when(self._is_bad(values, name), fault(name, self.kinds[name].name, values[name]))
+            for name in self._checked
         ]
         return F.array_compact(F.array(*found))
 
-    def _bad(self, values: Column) -> dict[str, Column]:
-        return {
-            name: values[name].isNotNull() & self.read(values, name).isNull()
-            for name, kind in self.kinds.items()
-            if kind.checked
-        }
+    @cache
+    def _typed(self, name: str) -> Column:
+        return self.read(F.col("values"), name).alias(name)
+
+    def _is_bad(self, values: Column, name: str) -> Column:
+        return values[name].isNotNull() & self.read(values, name).isNull()
 
 
 def fault(field: str, kind: str, value: Column) -> Column:
@@ -89,7 +100,7 @@ def valid_elements(shape: Shape) -> Column:
 
     A list is bad unless it is an array of nothing but objects.
     """
-    return F.filter(J.objects_of(F.col("list"), shape.kinds), shape.is_valid)
+    return F.filter(J.objects_of(F.col("list"), shape.kinds), shape.accepts)
 
 
 def unnest(opened: DataFrame, shape: Shape, *keep: str | Column) -> DataFrame:

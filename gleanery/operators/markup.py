@@ -1,15 +1,16 @@
 """The per-page helper of `gleanery.operators.html`: how tags nest, and what to pick from them.
 
 Tags nest as written. Void and self-closed tags hold nothing, an end tag closes back to its nearest
-open match or is ignored, and only the end of the page closes anything else. An element is known
-by the number of its start tag. The module is sent to executors by value, so it imports nothing
-from the package.
+open match or is ignored, and only the end of the page closes anything else. The module is sent to
+executors by value, so it imports nothing from the package.
 """
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
 from dataclasses import dataclass
+from functools import cached_property
 from html import unescape
+from operator import attrgetter
 
 # The HTML elements that never have content, obsolete ones included.
 VOID_TAGS = frozenset(
@@ -17,93 +18,69 @@ VOID_TAGS = frozenset(
     "menuitem meta nextid param source spacer track wbr".split()
 )
 
+# One piece of markup and the text after it. A script or style takes its code with it.
 _TOKEN = re.compile(
     r"""<(?:
-        ( (?i:(script|style))(?=[\s/>]) | /?[a-zA-Z][^\s/>]*+ )             # name
-        ( (?:[^>=/]++ | =\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+) | /(?!>))*+ )   # attributes
-        (?: >(?(2).*?(?=</(?i:\2)[\s/>]|\Z)) | (/)> | \Z )                  # end, with any code
-      | !--.*?(?:-->|\Z)                                                    # comment
-      | [!?/][^>]*+>?                                                       # declaration
-    )""",
+        (?: (/) | (?=(?i:(script|style))[\s/>]) )? ([a-zA-Z][^\s/>]*+)
+        ( (?:[^>=/]++ | =\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+) | /(?!>))*+ )
+        (?: >(?(2).*?(?=</(?i:\2)[\s/>]|\Z)) | (/)> )
+      | !--.*?(?:-->|\Z)    # a comment
+      | [!?/][^>]*+>?       # a declaration
+      | [a-zA-Z].*          # a tag that the end of the page cuts off
+    ) ( [^<]*+ (?:<(?![a-zA-Z!?/])[^<]*+)*+ )""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 
 
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element of a page. Its text is `texts[start:end]`, of the page's pieces of text."""
+
+    tag: str
+    attributes: str
+    parent: "Element | None"
+    texts: list[str]
+    start: int
+    end: int | None
+
+    def attribute(self, name: str) -> str | None:
+        """The decoded value of the last attribute of that name."""
+        for key, quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(self.attributes)):
+            if key.lower() == name:
+                return unescape(quoted or single_quoted or bare)
+        return None
+
+    def text(self) -> str:
+        """All text inside the element, decoded, without comments, scripts and styles."""
+        pieces = self.texts[self.start : self.end]
+        text = "".join(pieces)
+        return "".join(map(unescape, pieces)) if "&" in text else text
+
+
 @dataclass(frozen=True)
 class Selector:
-    """Elements with a tag and a class, either of which may be left open.
+    """Elements with a lowercase tag and a class, either of which may be left open.
 
     One class word matches any of an element's words; several must be all of them, in order.
     """
 
     tag: str | None = None
-    classes: str | None = None
-
-
-class Page:
-    """The tags of one page, with the parent and the end of every element."""
-
-    def __init__(self, html: str):
-        pieces = _TOKEN.split(html)
-        self.attributes, self_closed, self.texts = pieces[3::5], pieces[4::5], pieces[5::5]
-        count = len(self.texts)
-        self.tags = tags = [None] * count
-        self.parents = parents = [-1] * count
-        self.ends = ends = [count] * count
-        open_tags, open_elements = [""], [-1]
-        for at, name in enumerate(pieces[1::5]):
-            if name is None:
-                continue
-            name = name.lower()
-            if name[0] != "/":
-                tags[at], parents[at] = name, open_elements[-1]
-                if self_closed[at] or name in VOID_TAGS:
-                    ends[at] = at
-                else:
-                    open_tags.append(name)
-                    open_elements.append(at)
-            elif (name := name[1:]) == open_tags[-1] or name in open_tags:
-                ends[open_elements.pop()] = at
-                while open_tags.pop() != name:
-                    ends[open_elements.pop()] = at
-
-    def find(self, selector: Selector, inside: int | None = None) -> Iterator[int]:
-        """The matching elements in page order, at any depth."""
-        found = range(len(self.tags)) if inside is None else range(inside + 1, self.ends[inside])
-        tags, written, tag = self.tags, self.attributes, selector.tag and selector.tag.lower()
-        found = [at for at in found if tags[at] == tag] if tag else [at for at in found if tags[at]]
-        if not selector.classes:
-            yield from found
-            return
-        wanted = selector.classes.split()
-        for at in found:
-            if wanted[0] in written[at] or "&" in written[at]:
-                words = (self.attribute(at, "class") or "").split()
-                if words == wanted or (len(wanted) == 1 and wanted[0] in words):
-                    yield at
-
-    def attribute(self, element: int, name: str) -> str | None:
-        """The decoded value of the element's last attribute of that name."""
-        for key, *value in reversed(_ATTRIBUTE.findall(self.attributes[element])):
-            if key.lower() == name:
-                return unescape("".join(value))
-        return None
+    classes: str = ""
 
-    def text(self, element: int) -> str:
-        """All text inside the element, decoded, without comments, scripts and styles."""
-        pieces = self.texts[element : self.ends[element]]
-        text = "".join(pieces)
-        return "".join(map(unescape, pieces)) if "&" in text else text
+    @cached_property
+    def words(self) -> list[str]:
+        return self.classes.split()
 
-    def run_after(self, element: int, tag: str) -> Iterator[int]:
-        """The siblings that follow an inner element, up to the first of another tag."""
-        parent = self.parents[element]
-        for at in range(self.ends[element] + 1, self.ends[parent]):
-            if self.parents[at] == parent:
-                if self.tags[at] != tag:
-                    return
-                yield at
+    def matches(self, element: Element) -> bool:
+        if self.tag and element.tag != self.tag:
+            return False
+        if not self.words or element.attributes == f' class="{self.classes}"':
+            return True
+        if self.words[0] not in element.attributes and "&" not in element.attributes:
+            return False
+        words = (element.attribute("class") or "").split()
+        return self.words[0] in words if len(self.words) == 1 else self.words == words
 
 
 @dataclass(frozen=True)
@@ -114,8 +91,8 @@ class Texts:
     tag: str
     data_type = "array<string>"
 
-    def pick(self, page: Page, container: int) -> list[str]:
-        return [page.text(element) for element in page.find(Selector(self.tag), container)]
+    def pick(self, inside: list[Element]) -> list[str]:
+        return [element.text() for element in inside if element.tag == self.tag]
 
 
 @dataclass(frozen=True)
@@ -127,33 +104,81 @@ class Attributes:
     name: str
     data_type = "array<string>"
 
-    def pick(self, page: Page, container: int) -> list[str]:
-        values = (page.attribute(at, self.name) for at in page.find(Selector(self.tag), container))
+    def pick(self, inside: list[Element]) -> list[str]:
+        values = (element.attribute(self.name) for element in inside if element.tag == self.tag)
         return [value for value in values if value is not None]
 
 
 @dataclass(frozen=True)
 class Sections:
-    """For every heading in the container, its text paired with that of each sibling in its run."""
+    """Every heading in the container with each sibling after it, up to one of another tag."""
 
     container: Selector
     heading: Selector
     value_tag: str
     data_type = "array<struct<heading:string,value:string>>"
 
-    def pick(self, page: Page, container: int) -> list[tuple[str, str]]:
-        return [
-            (page.text(heading), page.text(value))
-            for heading in page.find(self.heading, container)
-            for value in page.run_after(heading, self.value_tag)
-        ]
+    def pick(self, inside: list[Element]) -> list[tuple[str, str]]:
+        sections, unbroken = [], {}
+        for element in inside:
+            if element.tag != self.value_tag:
+                unbroken.pop(element.parent, None)
+            else:
+                for values in unbroken.get(element.parent, ()):
+                    values.append(element.text())
+            if self.heading.matches(element):
+                sections.append((element.text(), []))
+                unbroken.setdefault(element.parent, []).append(sections[-1][1])
+        return [(heading, value) for heading, values in sections for value in values]
 
 
 Part = Texts | Attributes | Sections
 
 
 def pick_parts(html: str | None, parts: list[Part]) -> list[list | None]:
-    """Each part of a page, or None where the page lacks the part's container."""
-    page = Page(html or "")
-    containers = [next(page.find(part.container), None) for part in parts]
-    return [None if at is None else part.pick(page, at) for part, at in zip(parts, containers)]
+    """Each part of a page, from the first element that matches its container; None without one."""
+    elements, containers = _scan(html or "", [part.container for part in parts])
+    picked = [None] * len(parts)
+    for at, place in containers.items():
+        end = elements[place].end
+        after = None if end is None else bisect_left(elements, end, key=attrgetter("start"))
+        picked[at] = parts[at].pick(elements[place + 1 : after])
+    return picked
+
+
+def _scan(html: str, selectors: list[Selector]) -> tuple[list[Element], dict[int, int]]:
+    """The elements in page order, and for each selector the place of its first match.
+
+    The scan ends once every selector's match has been closed, since nothing later can change them.
+    """
+    elements, texts, found = [], [], {}
+    open_tags, open_elements = [""], [None]
+    needs_class, unclosed = all(selector.words for selector in selectors), len(selectors)
+    matched = []
+    for token in _TOKEN.finditer(html):
+        closes, _, tag, attributes, self_closed, text = token.groups()
+        if closes:
+            tag = tag.lower()
+            is_open = tag == open_tags[-1] or tag in open_tags
+            while is_open:
+                element, is_open = open_elements.pop(), open_tags.pop() != tag
+                element.end = len(texts)
+                unclosed -= matched.count(element)
+            if not unclosed:
+                break
+        elif tag:
+            tag = tag.lower()
+            element = Element(tag, attributes, open_elements[-1], texts, len(texts), None)
+            if len(found) < len(selectors) and (attributes or not needs_class):
+                for at, selector in enumerate(selectors):
+                    if at not in found and selector.matches(element):
+                        found[at] = len(elements)
+                        matched.append(element)
+            elements.append(element)
+            if self_closed or tag in VOID_TAGS:
+                element.end = element.start
+            else:
+                open_tags.append(tag)
+                open_elements.append(element)
+        texts.append(text)
+    return elements, found

@@ -16,6 +16,8 @@ from gleanery.sources.store import Store
 
 # Page ids are unique, so ids that agree in all but these lower bits are at most 65,536 pages.
 _STRETCH_BITS = 16
+# A day's sketches are first merged in this many groups, so that no task receives all of them.
+_MERGE_LANES = 64
 
 
 def compact_archive(archive: DataFrame, store: Store) -> DataFrame:
@@ -107,11 +109,11 @@ def distinct_products(archive: DataFrame, shop: Shop = SHOP, precision: int = 14
     """
     daily = (
         _sightings(archive, shop)
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("crawl_date", "lane")
+        .agg(F.count("*").alias("n"), F.theta_sketch_agg(F.xxhash64("id_num"), precision).alias("part"))
         .groupBy("crawl_date")
-        .agg(
-            F.count("*").alias("pages"),
-            F.theta_sketch_agg(F.xxhash64("id_num"), precision).alias("sketch"),
-        )
+        .agg(F.sum("n").alias("pages"), F.theta_union_agg("part", precision).alias("sketch"))
     )
     by_day = Window.orderBy(F.unix_date("crawl_date"))
     sketches = {
@@ -126,18 +128,13 @@ def distinct_products(archive: DataFrame, shop: Shop = SHOP, precision: int = 14
 def frequent_urls(archive: DataFrame, share: float = 0.002) -> DataFrame:
     """The urls that hold at least `share` of the archive, with their exact numbers of pages.
 
-    A fixed-size sketch names at most `2 / share` candidates and misses no frequent url. Only the
-    candidates are then counted by name, so the long tail of urls is never shuffled.
+    Only the url column is read, and each task counts its own urls before the shuffle, so a frequent
+    url costs no more than a rare one.
     """
     urls = archive.select("url").where(F.col("url").isNotNull())
-    candidates = urls.freqItems(["url"], share / 2).select(F.explode("url_freqItems").alias("named"))
-    counted = urls.join(F.broadcast(candidates), F.col("url") == F.col("named"), "left")
-    return (
-        counted.groupBy(F.col("named").alias("url"))
-        .agg(F.count("*").alias("pages"))
-        .withColumn("total_pages", F.sum("pages").over(Window.partitionBy()))
-        .where(F.col("url").isNotNull() & (F.col("pages") / F.col("total_pages") >= share))
-    )
+    total = F.lit(urls.count()).cast("bigint").alias("total_pages")
+    counted = urls.groupBy("url").agg(F.count("*").alias("pages"), total)
+    return counted.where(F.try_divide("pages", "total_pages") >= share)
 
 
 def _sightings(archive: DataFrame, shop: Shop) -> DataFrame:

@@ -7,20 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions import json_values as J
-from gleanery.functions.binding import let, once
+from gleanery.functions.binding import let
 from gleanery.functions.numbers import difference
+from gleanery.operators.documents import valid_elements
 from gleanery.operators.keyed import last_per_key
 from gleanery.operators.ordered import periods
 from gleanery.plans.goals import feeds
 from gleanery.plans.goals.feeds import GOALS, MEMBERS, Feed
-from gleanery.plans.goals.shapes import (
-    GOAL,
-    MEMBER,
-    METRIC,
-    open_records,
-    stored_records,
-    valid_listed,
-)
+from gleanery.plans.goals.shapes import GOAL, MEMBER, METRIC, open_records, stored_records
 from gleanery.sources.store import Store
 
 # A slope or forecast below this is rounding noise.
@@ -32,7 +26,7 @@ def goal_history(responses: DataFrame) -> DataFrame:
     state = ("goal_status", "goal_owner", "goal_team_id", "goal_progress")
     values = J.fields_of(F.col("record"), state).alias("values")
     daily = feeds.daily_versions(feeds.versions(responses, GOALS), values).select(
-        F.col("key").alias("goal_id"), "sync_date", *GOAL.typed(F.col("values"), state)
+        F.col("key").alias("goal_id"), "sync_date", *GOAL.typed(*state)
     )
     return periods(daily, "goal_id", "sync_date", state).drop("dates", "previous")
 
@@ -133,15 +127,21 @@ def _roles() -> Column:
 
 def metric_forecast(responses: DataFrame, horizon: date, least_points: int = 3) -> DataFrame:
     """The least-squares line through each metric's daily values, and its value on `horizon`."""
-    daily = feeds.daily_versions(feeds.versions(responses, GOALS), "record")
-    fields = ("metric_id", "metric_achieve_target", "metric_target")
-    readings = valid_listed(open_records(daily, GOALS), METRIC, ["key", "sync_date"], *fields).toDF(
-        "goal_id", "sync_date", "position", "metric_id", "value", "target"
-    )
+    fields = {"metric_id": "metric_id", "value": "metric_achieve_target", "target": "metric_target"}
+
+    def reading(values: Column) -> Column:
+        return F.struct(*(METRIC.read(values, field).alias(name) for name, field in fields.items()))
+
+    versions = open_records(feeds.versions(responses, GOALS), GOALS)
     metric = ["goal_id", "metric_id"]
-    points = last_per_key(
-        readings.dropna(subset=["metric_id", "value"]), [*metric, "sync_date"], ["position"]
+    readings = (
+        feeds.daily_versions(versions, F.transform(valid_elements(METRIC), reading).alias("readings"))
+        .select(F.col("key").alias("goal_id"), "sync_date", F.posexplode("readings"))
+        .select("goal_id", "sync_date", "pos", "col.*")
+        .dropna(subset=["metric_id", "value"])
+        .repartition(*metric)
     )
+    points = last_per_key(readings, [*metric, "sync_date"], ["pos"])
     # The line is fitted to the distances from the first value, which a double holds precisely.
     first_value = F.first("value").over(Window.partitionBy(*metric).orderBy("sync_date"))
     rise, day = difference(F.col("value"), F.col("base")), F.datediff("sync_date", F.lit(horizon))

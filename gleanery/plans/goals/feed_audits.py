@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions import json_values as J
@@ -120,6 +120,41 @@ def stale_records(responses: DataFrame, raw_tables: dict[Feed, DataFrame]) -> Da
     )
 
 
+def sync_coverage(responses: DataFrame) -> DataFrame:
+    """Per feed and sync, how many keys it listed, and how many of them came or went.
+
+    A sync that lost part of a list shows as many `dropped` keys, followed by as many `returned`.
+    `first_seen` keys were in no earlier sync. Syncs in which the feed gave no version are left out.
+    """
+    listed = stage(feeds.versions(responses, *FEEDS).select("feed", "key", "sync_date").distinct())
+    by_date = Window.partitionBy("feed").orderBy("sync_date")
+    syncs = listed.groupBy("feed", "sync_date").agg(F.count("*").alias("keys"))
+    syncs = syncs.withColumns(
+        {"previous_sync": F.lag("sync_date").over(by_date), "before": F.lag("keys", 1, 0).over(by_date)}
+    )
+    last_listed, previous_sync = F.col("last_listed"), F.col("previous_sync")
+    per_key = Window.partitionBy("feed", "key").orderBy("sync_date")
+    return (
+        listed.withColumn("last_listed", F.lag("sync_date").over(per_key))
+        .join(F.broadcast(syncs), ["feed", "sync_date"])
+        .groupBy("feed", "sync_date", "keys")
+        .agg(
+            F.count_if(last_listed.isNull()).alias("first_seen"),
+            F.count_if(last_listed < previous_sync).alias("returned"),
+            (F.max("before") - F.count_if(last_listed == previous_sync)).alias("dropped"),
+        )
+    )
+
+
+def version_log(responses: DataFrame) -> DataFrame:
+    """Every version that the API sent, each once, as a whole JSON document with its place."""
+    place = ("response_id", "position", "feed", "sync_date", "goal_status")
+    versions = feeds.versions(responses, *FEEDS).select(
+        *place, F.col("key").alias("record_id"), J.as_json(F.col("record")).alias("document")
+    )
+    return versions.dropDuplicates(["response_id", "position"])
+
+
 def field_profile(responses: DataFrame) -> DataFrame:
     """Which top-level fields the versions of each feed have, with which JSON types, and when."""
 

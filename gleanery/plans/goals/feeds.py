@@ -10,6 +10,7 @@ far cheaper than shuffling every body to drop them first.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,19 +63,20 @@ def open_responses(
     of any feed outside `feeds` counts as having a bad body.
     """
     answered = F.col("status").eqNullSafe(200)
-    body = J.guard(F.when(answered, F.col("body")), every_string)
-
-    def content(guarded: Column) -> Column:
-        return _by_feed({feed: _content(feed, guarded) for feed in feeds})
-
     outcome = (
         F.when(~answered, "bad_status").when(F.col("content").isNull(), "bad_body").otherwise("ok")
     )
     kept = [name for name in responses.columns if name != "body"]
-    opened = responses.select(*kept, once(let(body, content)).alias("content"))
+    opened = responses.select(*kept, once(_body_content(tuple(feeds), every_string)).alias("content"))
     return opened.select(*kept, outcome.alias("outcome"), "content.*")
 
 
+@cache
+def _body_content(feeds: tuple[Feed, ...], every_string: bool) -> Column:
+    body = J.guard(F.when(F.col("status") == 200, F.col("body")), every_string)
+    return let(body, lambda guarded: _by_feed({feed: _content(feed, guarded) for feed in feeds}))
+
+
 def _by_feed(choices: dict[Feed, Column]) -> Column:
     return F.coalesce(*(F.when(F.col("feed") == feed.name, value) for feed, value in choices.items()))
 

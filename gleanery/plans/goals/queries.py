@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions import json_values as J
+from gleanery.plans import landing
 from gleanery.plans.goals import (
     changes,
     feed_audits,
@@ -21,9 +22,8 @@ from gleanery.plans.goals import (
     typed,
 )
 from gleanery.plans.goals.closure_model import train_closure_model
-from gleanery.plans.goals.feeds import FEEDS, GOALS, MEMBERS, TEAMS, USERS, Feed
+from gleanery.plans.goals.feeds import FEEDS, GOALS, MEMBERS, OPEN, TEAMS, USERS, Feed
 from gleanery.plans.goals.shapes import open_records
-from gleanery.sources import tables
 from gleanery.sources.store import Store
 from gleanery.sources.tables import read_table, trial_store
 
@@ -61,7 +61,12 @@ def _as_loaded(store: Store, feed: Feed, *text_fields: str, **more) -> DataFrame
 
 def prepare_landing_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The six landing tables of a store that started with the raw document tables alone."""
-    return tables.prepare_landing_tables(_store(spark, folder, *FEEDS))
+    return landing.prepare(_store(spark, folder, *FEEDS))
+
+
+def check_landing_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """For each landing table, its rows and how many of them have a null or repeated key."""
+    return landing.check_keys({name: read_table(spark, folder, name) for name in landing.KEYS})
 
 
 def ingest_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,13 +91,20 @@ def ingest_team_members(spark: SparkSession, folder: str) -> DataFrame:
     return _as_loaded(store, MEMBERS, members=F.array_size(J.objects_of(F.col("list"), ["id"])))
 
 
-def ingest_goals(spark: SparkSession, folder: str, goal_status: int | None = None) -> DataFrame:
-    """The raw goal table after the open and closed goals, or just one kind, have been loaded."""
+def ingest_goals(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw goal table after the open and the closed goals have been loaded."""
     store = _store(spark, folder, GOALS)
-    sync.ingest(_responses(spark, folder), store, GOALS, goal_status=goal_status)
+    sync.ingest(_responses(spark, folder), store, GOALS)
     return _as_loaded(store, GOALS, "goal_status", "goal_progress", "goal_permission")
 
 
+def goals_by_status(spark: SparkSession, folder: str, goal_status: int = OPEN) -> DataFrame:
+    """The raw goal table after one of the two goal feeds has been loaded without the other."""
+    store = _store(spark, folder, GOALS)
+    sync.ingest(_responses(spark, folder), store, GOALS, goal_status=goal_status)
+    return _as_loaded(store, GOALS, "goal_status")
+
+
 def sync_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """What a sync of all four feeds changes in each raw table."""
     return sync.sync(_responses(spark, folder), _store(spark, folder, *FEEDS), run_id="trial")
@@ -174,6 +186,16 @@ def stale_records(spark: SparkSession, folder: str) -> DataFrame:
     return feed_audits.stale_records(_responses(spark, folder), raw_tables)
 
 
+def sync_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many keys each sync listed, gained and lost per feed, to expose partial syncs."""
+    return feed_audits.sync_coverage(_responses(spark, folder))
+
+
+def json_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every keyed record of every usable response, out of its envelope and whole."""
+    return feed_audits.version_log(_responses(spark, folder))
+
+
 def document_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and JSON types that the API really sends."""
     return feed_audits.field_profile(_responses(spark, folder))

@@ -102,17 +102,16 @@ def open_records(records: DataFrame, feed: Feed, with_list: bool = True) -> Data
 
 def valid_documents(raw: DataFrame, feed: Feed, *fields: str, with_list: bool = False) -> DataFrame:
     """The `key` and the named typed fields of every valid stored user, team or goal."""
-    shape, values = DOCUMENT_SHAPES[feed], F.col("values")
+    shape = DOCUMENT_SHAPES[feed]
     opened = open_records(stored_records(raw, feed), feed, with_list)
     extra = ["list"] if with_list else []
-    return opened.where(shape.is_valid(values)).select("key", *shape.typed(values, fields), *extra)
+    return opened.where(shape.is_valid()).select("key", *shape.typed(*fields), *extra)
 
 
 def valid_listed(opened: DataFrame, shape: Shape, keep: list[str], *fields: str) -> DataFrame:
     """`keep`, `position` and the named typed fields of every valid element of the `list` column."""
-    values = F.col("values")
-    elements = unnest(opened, shape, *keep).where((F.col("position") > 0) & shape.is_valid(values))
-    return elements.select(*keep, "position", *shape.typed(values, fields))
+    elements = unnest(opened, shape, *keep).where((F.col("position") > 0) & shape.is_valid())
+    return elements.select(*keep, "position", *shape.typed(*fields))
 
 
 def valid_members(members_raw: DataFrame, *fields: str) -> DataFrame:

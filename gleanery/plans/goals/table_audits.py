@@ -37,13 +37,12 @@ def cast_failures(raw_tables: dict[Feed, DataFrame]) -> DataFrame:
 
 def _goal_and_metric_keys(goals_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The key columns of the valid goals and of the valid metrics, from one pass over the JSON."""
-    values = F.col("values")
     metric_ids = F.transform(valid_elements(METRIC), lambda metric: METRIC.read(metric, "metric_id"))
     keys = stage(
         open_records(stored_records(goals_raw, GOALS), GOALS).select(
             "key",
-            GOAL.is_valid(values).alias("is_valid"),
-            *GOAL.typed(values, ("goal_id", "goal_owner", "goal_team_id")),
+            GOAL.is_valid().alias("is_valid"),
+            *GOAL.typed("goal_id", "goal_owner", "goal_team_id"),
             metric_ids.alias("metric_ids"),
         )
     )

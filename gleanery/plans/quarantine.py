@@ -13,7 +13,7 @@ def set_aside(commit: Commit, table: str, rows: DataFrame, key: Sequence[str]) -
     """Add rows to a quarantine table, except those whose key an earlier run has put there."""
     if commit.has(table):
         rows = absent_from(rows, commit.read(table), key)
-    commit.append(table, rows.hint("rebalance"))
+    commit.append(table, rows, rebalance=True)
 
 
 def stop_on_any(rows: DataFrame, what: str) -> None:

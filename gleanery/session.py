@@ -60,19 +60,25 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return staged.select(*rows.columns) if partition_by else staged
 
 
+def parse_tasks(rows: DataFrame) -> int | None:
+    """How many tasks a scan of HTML or JSON deserves, if its files split into far fewer."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = input_file_sizes(rows, fewer_than=cores)
+    if not sizes:
+        return None
+    splits = sum(math.ceil(size / _SMALLEST_SPLIT_BYTES) for size in sizes)
+    tasks = min(cores, sum(sizes) // _PARSE_TASK_BYTES)
+    return tasks if tasks >= 2 * splits else None
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a scan that is too small to occupy the cores, ahead of expensive parsing.
 
     Inputs that split well by themselves are returned as they are, so large tables never pay for
     this shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = input_file_sizes(rows, fewer_than=cores)
-    if not sizes:
-        return rows
-    splits = sum(math.ceil(size / _SMALLEST_SPLIT_BYTES) for size in sizes)
-    tasks = min(cores, sum(sizes) // _PARSE_TASK_BYTES)
-    return rows.repartition(tasks) if tasks >= 2 * splits else rows
+    tasks = parse_tasks(rows)
+    return rows.repartition(tasks) if tasks else rows
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:

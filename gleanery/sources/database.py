@@ -8,8 +8,7 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gleanery.errors import GleaneryError
@@ -26,16 +25,13 @@ class Database:
     """A database that every executor can reach.
 
     `properties` are JDBC connection properties such as user and password. `connections` is the
-    most that are open at once. `text_type` is the SQL type of unlimited text, and `key_text_type`
-    that of text in a key.
+    most that are open at once. The SQL is written for PostgreSQL and Derby.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
-    text_type: str = "TEXT"
-    key_text_type: str = "VARCHAR(2000)"
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
@@ -45,7 +41,7 @@ class Database:
         log_file = f"{scratch_folder(spark, 'derby').removeprefix('file:')}/derby.log"
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", log_file)
         url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-        return cls(spark, url, connections=2, text_type="CLOB")
+        return cls(spark, url, connections=2)
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
@@ -76,20 +72,28 @@ class Database:
                 connection.rollback()
                 raise
 
-    def ensure_table(self, table: str, schema: StructType, key: Sequence[str] = ()) -> None:
-        """Create the table, with `key` as its primary key, unless it exists."""
+    def ensure_table(
+        self,
+        table: str,
+        schema: StructType,
+        key: Sequence[str] = (),
+        references: Mapping[str, str] | None = None,
+    ) -> None:
+        """Create the table unless it exists. `references` maps columns to the tables they refer to."""
         if self.has_table(table):
             return
         parts = [self._column(column, column.name in key) for column in schema]
         if key:
-            parts.append("PRIMARY KEY ({})".format(", ".join(f'"{name}"' for name in key)))
+            parts.append(f"PRIMARY KEY ({_quoted(key)})")
+        for column, parent in (references or {}).items():
+            parts.append(f'FOREIGN KEY ("{column}") REFERENCES {parent}')
         self.execute(f"CREATE TABLE {table} ({', '.join(parts)})")
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """Scan a table over several connections, split by ranges of a whole-numbered column."""
-        properties = {**self.properties, "fetchsize": "10000"}
-        limits = f'(SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}) AS ends'
-        low, high = self.spark.read.jdbc(self.url, limits, properties=properties).first()
+        properties = {**self.properties, "fetchsize": "10000", "preferTimestampNTZ": "true"}
+        limits = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}'
+        low, high = self._first_row(limits)
         return self.spark.read.jdbc(
             self.url, table, split_by, low or 0, high or 0, self.connections, properties=properties
         )
@@ -103,20 +107,51 @@ class Database:
         commit, the repeated task runs into the primary key; the delivery then looks again at what
         is absent and goes on from there.
         """
-        properties = {**self.properties, "numPartitions": str(self.connections), "batchsize": "5000"}
         for attempt in range(1, attempts + 1):
             absent = stage(absent_from(rows, self.read(table, split_by), key))
             try:
-                absent.write.jdbc(self.url, table, mode="append", properties=properties)
+                self._insert(table, absent)
                 return
             except (Py4JJavaError, PySparkException):
                 if attempt == attempts:
                     raise
                 log.warning("delivery %d to %s stopped part of the way; resuming", attempt, table)
 
+    def refill(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the rows of existing tables, given parents first, in one transaction.
+
+        The executors load a holding table for each, which is dropped afterwards. A holding table
+        is counted before use, since a task that is repeated after its commit inserts twice.
+        """
+        holding = {}
+        try:
+            for table, rows in tables.items():
+                name = f"{table}_{uuid.uuid4().hex[:12]}"
+                self.ensure_table(name, rows.schema)
+                holding[table] = name
+                self._insert(name, rows)
+                if self._first_row(f"SELECT COUNT(*) AS loaded FROM {name}")[0] != rows.count():
+                    raise GleaneryError(f"a repeated task loaded rows of {table} twice; run again")
+            copies = [
+                f"INSERT INTO {table} ({_quoted(rows.columns)}) SELECT * FROM {holding[table]}"
+                for table, rows in tables.items()
+            ]
+            self.execute(*(f"DELETE FROM {table}" for table in reversed(holding)), *copies)
+        finally:
+            self.execute(*(f"DROP TABLE {name}" for name in holding.values()))
+
+    def _first_row(self, query: str) -> Row:
+        found = self.spark.read.jdbc(self.url, f"({query}) AS answer", properties=dict(self.properties))
+        return found.collect()[0]
+
+    def _insert(self, table: str, rows: DataFrame) -> None:
+        properties = {**self.properties, "numPartitions": str(self.connections), "batchsize": "5000"}
+        rows.write.jdbc(self.url, table, mode="append", properties=properties)
+
     def _column(self, column: StructField, in_key: bool) -> str:
         if isinstance(column.dataType, StringType):
-            sql_type = self.key_text_type if in_key else self.text_type
+            derby_type = "VARCHAR(32672)" if in_key else "CLOB"
+            sql_type = derby_type if self.url.startswith("jdbc:derby:") else "TEXT"
         else:
             sql_type = column.dataType.simpleString().upper().removesuffix("_NTZ")
         return f'"{column.name}" {sql_type}' + (" NOT NULL" if in_key else "")
@@ -131,3 +166,7 @@ class Database:
             yield connection
         finally:
             connection.close()
+
+
+def _quoted(names: Sequence[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)

@@ -93,15 +93,18 @@ class Commit(Snapshot):
         if path not in table["paths"]:
             self.tables[name] = {**table, "paths": [*table["paths"], path]}
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be, and return a scan of the added rows."""
+    def append(self, name: str, rows: DataFrame, rebalance: bool = False) -> DataFrame:
+        """Add rows to a table, creating it if need be, and return a scan of the added rows.
+
+        `rebalance` spends a shuffle on getting few files of even size.
+        """
         self.create(name, rows.schema)
-        return self._write(name, rows, kept=self.tables[name]["paths"])
+        return self._write(name, rows, self.tables[name]["paths"], rebalance)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, rebalance: bool = False) -> DataFrame:
         """Make `rows` the whole content of a table and return a scan of it."""
         self.create(name, rows.schema)
-        return self._write(name, rows, kept=[])
+        return self._write(name, rows, [], rebalance)
 
     def rewrite(
         self,
@@ -134,8 +137,10 @@ class Commit(Snapshot):
 
         self.rewrite(name, keys, change)
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, kept: list[str], rebalance: bool = False) -> DataFrame:
         table = self.tables[name]
+        if rebalance:
+            rows = rows.hint("rebalance", *filter(None, [table["partition_by"]]))
         path = f"{self.store.path}/{name}/write=w{uuid.uuid4().hex}"
         rows.write.parquet(path, partitionBy=table["partition_by"])
         fields = {field.name: field for field in StructType.fromJson(table["schema"]) if kept}
@@ -174,6 +179,23 @@ class Store:
         if tables or marks:
             self._publish(base, tables, marks)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have built up into files of even size."""
+        with self.commit() as commit:
+            commit.replace(name, commit.read(name), rebalance=True)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that the latest commit does not need.
+
+        They are safe to delete once no job is running and no reader holds an older snapshot.
+        """
+        unused = []
+        for name, table in self.snapshot().tables.items():
+            used = {*table["paths"], *(path.rpartition("/")[0] for path in table["paths"])}
+            home = Folder(self.spark, f"{self.path}/{name}")
+            unused += {f"{home.path}/{folder}" for folder in home.names("write=*")} - used
+        return sorted(unused)
+
     def _publish(self, base: Snapshot, tables: dict, marks: dict) -> None:
         with _PUBLISHING:
             while True:

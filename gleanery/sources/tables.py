@@ -1,31 +1,32 @@
 """Reading the landing tables with their declared schemas, and setting them up in a store."""
 
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from gleanery.errors import MissingTable
 from gleanery.schemas import TABLES
 from gleanery.session import scratch_folder
+from gleanery.sources.filesystem import Folder
 from gleanery.sources.store import Commit, Store
 
-LANDING_TABLES = ("raw_pages", "ads", "users_raw", "teams_raw", "team_members_raw", "goals_raw")
-
 # The tables that are laid out in one folder per day, and the column that names the day.
 PARTITION_COLUMNS = {"raw_pages": "crawl_date", "api_responses": "sync_date"}
 
 
-def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet files at `path`, read with the declared schema of the table `name`."""
-    return spark.read.schema(TABLES[name]).parquet(path).select(*TABLES[name].names)
-
+def read_table(spark: SparkSession, folder: str, name: str, since: date | None = None) -> DataFrame:
+    """The table `name` of a folder, which is either a store or holds `<name>.parquet`.
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `name` of a folder, which is either a store or holds `<name>.parquet`."""
-    snapshot = Store(spark, folder).snapshot()
+    For a table that is laid out by day, `since` skips the earlier days without reading them.
+    """
+    schema, snapshot = TABLES[name], Store(spark, folder).snapshot()
     if snapshot.version:
-        return snapshot.read(name, TABLES[name])
-    return read_parquet(spark, f"{folder}/{name}.parquet", name)
+        rows = snapshot.read(name, schema)
+    elif Folder(spark, folder).has(f"{name}.parquet"):
+        rows = spark.read.schema(schema).parquet(f"{folder}/{name}.parquet").select(*schema.names)
+    else:
+        raise MissingTable(f"{folder} has no table {name}")
+    return rows.where(rows[PARTITION_COLUMNS[name]] >= since) if since else rows
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -47,9 +48,8 @@ def copy_tables(folder: str, store: Store, *names: str) -> None:
         for name in names:
             if not ensure_table(commit, name):
                 continue
-            rows = read_table(store.spark, folder, name)
             if from_store:
-                commit.append(name, rows)
+                commit.append(name, read_table(store.spark, folder, name))
             else:
                 commit.adopt(name, f"{folder}/{name}.parquet")
 
@@ -59,21 +59,3 @@ def trial_store(spark: SparkSession, folder: str, *names: str) -> Store:
     store = Store(spark, scratch_folder(spark, "store"))
     copy_tables(folder, store, *names)
     return store
-
-
-def prepare_landing_tables(store: Store, names: tuple[str, ...] = LANDING_TABLES) -> DataFrame:
-    """Create the missing landing tables, then count every one to prove that it can be read."""
-    with store.commit() as commit:
-        created = {name: ensure_table(commit, name) for name in names}
-    snapshot = store.snapshot()
-
-    def described(name: str) -> DataFrame:
-        rows = snapshot.read(name)
-        return rows.select(
-            F.lit(name).alias("table_name"),
-            F.lit(created[name]).alias("created"),
-            F.count("*").alias("row_count"),
-            F.lit(",".join(rows.columns)).alias("column_names"),
-        )
-
-    return reduce(DataFrame.union, map(described, names))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.plans.catalog.crawl import ARCHIVED_CRAWLS, append_passing, read_listings, succeeded
+from gleanery.plans.catalog.crawl import append_passing, read_listings, succeeded
 from gleanery.plans.catalog.ledger import add_offers
 from gleanery.plans.catalog.pages import readable_pages
 from gleanery.plans.catalog.prices import record_lows
@@ -65,13 +65,10 @@ def stream_archive(listings: Inbox, responses: Inbox, store: Store, shop: Shop =
     """
     with store.commit() as commit:
         ensure_table(commit, "raw_pages")
-        commit.create("archived_crawls", ARCHIVED_CRAWLS)
-        commit.create("waiting_pages", TABLES["page_responses"])
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        late = commit.read("archived_crawls")
         arrived = batch.where("is_listing").select("crawl_id", "fetched_at", "status", "body")
-        answers = batch.where(~F.col("is_listing") & succeeded()).join(late, "crawl_id", "left_anti")
+        answers = batch.where(~F.col("is_listing") & succeeded())
         side_by_side(
             store.spark,
             lambda: commit.append("waiting_crawls", read_listings(arrived, shop)),
@@ -81,10 +78,13 @@ def stream_archive(listings: Inbox, responses: Inbox, store: Store, shop: Shop =
         _, outcomes = append_passing(commit, crawls, commit.read("waiting_pages"))
         is_waiting = F.col("outcome") == "missing_pages"
         waiting = crawls.join(outcomes.where(is_waiting), "crawl_id", "left_semi")
+        settled = commit.read("failed_crawls").where(~is_waiting).select("crawl_id")
+        settled = settled.union(commit.read("archived_crawls").select("crawl_id"))
+        held = commit.read("waiting_pages").select("crawl_id").distinct()
         side_by_side(
             store.spark,
             lambda: commit.replace("waiting_crawls", waiting),
-            lambda: commit.swap("waiting_pages", outcomes.where(~is_waiting).select("crawl_id")),
+            lambda: commit.swap("waiting_pages", stage(held.join(settled, "crawl_id", "left_semi"))),
         )
 
     both = listings.read(store.spark, "listing_responses").withColumn("is_listing", F.lit(True))
@@ -130,6 +130,6 @@ def stream_health(responses: Inbox, store: Store, window: str = "10 minutes") ->
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         changed = stage(batch)
-        commit.swap("fetch_health", changed.select("window_start"), changed.repartition(1))
+        commit.swap("fetch_health", changed.select("window_start"), changed.hint("rebalance"))
 
     drain(counts, store, "health", apply_batch, output_mode="update")

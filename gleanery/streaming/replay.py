@@ -6,7 +6,7 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.session import scratch_folder
+from gleanery.session import parse_tasks, scratch_folder
 from gleanery.sources.filesystem import Folder
 from gleanery.streaming.runner import Inbox
 
@@ -14,7 +14,9 @@ from gleanery.streaming.runner import Inbox
 def replay(rows: DataFrame, arrival: str, batches: int = 3) -> Inbox:
     """An inbox that delivers all rows, unchanged, in order of `arrival`, in about so many batches."""
     spark = rows.sparkSession
-    files_per_batch = math.ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
+    splits = parse_tasks(rows) or max(rows.rdd.getNumPartitions(), 1)
+    cores = spark.sparkContext.defaultParallelism
+    files_per_batch = max(math.ceil(splits / batches), min(splits, cores))
     inbox = Folder(spark, f"{scratch_folder(spark, 'replay')}/inbox")
     # The second sort key lets a flood of rows with one arrival value span several files.
     ordered = rows.withColumn("_source", F.spark_partition_id())

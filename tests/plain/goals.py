@@ -8,7 +8,7 @@ from itertools import combinations, groupby, pairwise
 from types import SimpleNamespace
 
 from tests.plain import documents as d
-from tests.plain.basics import SPACES, each_once, fold, grouped, mean
+from tests.plain.basics import SPACES, Tables, each_once, fold, grouped, mean
 
 AS_OF = datetime(2024, 3, 4, tzinfo=timezone.utc)
 RAW_TABLES = {
@@ -126,6 +126,35 @@ def prepare_landing_tables(t):
         yield table, False, len(getattr(t, table)), names
 
 
+def check_landing_keys(t):
+    for table in ("raw_pages", "ads", *RAW_TABLES.values()):
+        rows = [tuple(vars(row).values()) for row in getattr(t, table)]
+        keys = Counter(row[3:5] if table == "ads" else row[:1] for row in rows)
+        repeated = [count for key, count in keys.items() if count > 1 and None not in key]
+        nulls = sum(count for key, count in keys.items() if None in key)
+        yield table, len(rows), nulls, len(repeated), sum(repeated)
+
+
+def goals_by_status(t):
+    only_open = Tables(t.folder)
+    only_open.api_responses = [r for r in t.api_responses if r.goal_status == 1]
+    return _ingested(only_open, "goals", "goal_status")
+
+
+def json_records(t):
+    for v in (version for feed in RAW_TABLES for version in versions(t, feed)):
+        yield v.response_id, v.position, v.feed, v.sync_date, v.goal_status, v.key, d.encode(v.value)
+
+
+def sync_coverage(t):
+    for feed in RAW_TABLES:
+        ever, before = set(), set()
+        for day, own in grouped(versions(t, feed), lambda version: version.sync_date).items():
+            keys = set(_by_key(own))
+            yield feed, day, len(keys), len(keys - ever), len(keys & ever - before), len(before - keys)
+            ever, before = ever | keys, keys
+
+
 def ingest_users(t):
     return _ingested(t, "users", "email", "status", "last_visited_at")
 
