@@ -86,7 +86,7 @@ def periods(daily: DataFrame, key: str, date: str, state: Sequence[str]) -> Data
 
 
 def medians(rows: DataFrame, key: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
-    """The exact `median` of a whole-numbered column per key, with `count`, `min`, `max`, `mean`.
+    """The exact `median` of a numeric column per key, with `count`, `min`, `max`, `mean`.
 
     Rows are first counted per distinct value, so the sorted window holds each value once however
     many rows have it. A row stands for `weight` rows if that column is given.

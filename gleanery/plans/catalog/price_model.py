@@ -89,11 +89,13 @@ def train_price_model(readable: DataFrame, store: Store) -> DataFrame:
 
 
 def _quality(predictions: DataFrame, baseline: float | None) -> DataFrame:
-    def median_error(predicted: Column) -> Column:
-        return F.percentile_approx(F.abs(predicted - F.col("price")), 0.5)
-
-    return predictions.groupBy("held_out").agg(
-        F.count("*").alias("products"),
-        median_error(F.col("predicted_price")).alias("model_error"),
-        median_error(F.lit(baseline).cast("double")).alias("baseline_error"),
+    guesses = {"model_error": F.col("predicted_price"), "baseline_error": F.lit(baseline).cast("double")}
+    errors = predictions.withColumns(
+        {name: F.round(F.abs(guess - F.col("price")), 2) for name, guess in guesses.items()}
+    ).unpivot("held_out", list(guesses), "measure", "error")
+    return (
+        medians(errors, ["held_out", "measure"], "error")
+        .groupBy("held_out", F.col("count").alias("products"))
+        .pivot("measure", list(guesses))
+        .max("median")
     )

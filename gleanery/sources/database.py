@@ -9,7 +9,8 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampType
 
 from gleanery.errors import GleaneryError
 from gleanery.operators.keyed import absent_from
@@ -146,14 +147,23 @@ class Database:
 
     def _insert(self, table: str, rows: DataFrame) -> None:
         properties = {**self.properties, "numPartitions": str(self.connections), "batchsize": "5000"}
-        rows.write.jdbc(self.url, table, mode="append", properties=properties)
+        # Instants are written as UTC, whatever time zone the executors are in.
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        in_utc = {
+            column.name: F.timestamp_add("MICROSECOND", F.unix_micros(column.name), epoch)
+            for column in rows.schema
+            if isinstance(column.dataType, TimestampType)
+        }
+        rows.withColumns(in_utc).write.jdbc(self.url, table, mode="append", properties=properties)
 
     def _column(self, column: StructField, in_key: bool) -> str:
-        if isinstance(column.dataType, StringType):
-            derby_type = "VARCHAR(32672)" if in_key else "CLOB"
-            sql_type = derby_type if self.url.startswith("jdbc:derby:") else "TEXT"
-        else:
-            sql_type = column.dataType.simpleString().upper().removesuffix("_NTZ")
+        kind, is_derby = column.dataType, self.url.startswith("jdbc:derby:")
+        sql_type = kind.simpleString().upper().removesuffix("_NTZ").replace("STRING", "TEXT")
+        # Derby cannot index unlimited text, and its decimals have at most 31 digits.
+        if is_derby and isinstance(kind, StringType):
+            sql_type = "VARCHAR(32672)" if in_key else "CLOB"
+        elif is_derby and isinstance(kind, DecimalType):
+            sql_type = f"DECIMAL({min(kind.precision, 31)},{kind.scale})"
         return f'"{column.name}" {sql_type}' + (" NOT NULL" if in_key else "")
 
     @contextmanager

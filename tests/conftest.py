@@ -1,4 +1,5 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -68,6 +69,26 @@ def store_with(store, tmp_path):
     return fill
 
 
+@pytest.fixture
+def stop_in(monkeypatch):
+    """A block in which a job is stopped as it calls a module's function."""
+
+    @contextmanager
+    def stop_in(module, name: str, when=lambda *arguments: True):
+        original = getattr(module, name)
+
+        def stopping(*arguments):
+            if when(*arguments):
+                raise InterruptedError("stopped for the test")
+            return original(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(module, name, stopping)
+            yield
+
+    return stop_in
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Makes every join take the path that it takes when neither side is small."""
