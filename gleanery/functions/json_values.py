@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.binding import let
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Accept nothing but JSON, and do not mistake a very long string for a broken document.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 # Every repetition is possessive: the scan is linear and needs no stack, whatever the input.
 _CHARACTERS = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'

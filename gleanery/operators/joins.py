@@ -58,12 +58,13 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     """An inner, left, semi or anti shuffle join in which no task gets much more than its share.
 
     For a hot key, one side's rows are dealt out over several salts and the other side's are
-    copied to each. Other keys keep a single salt, so they cost nothing extra.
+    copied to each. Other keys keep a single salt, so they cost nothing extra. A salt follows from
+    the row and its partition, never from chance, so a repeated task deals as its first attempt did.
     """
     hot = F.broadcast(_hot_keys(rows, table, key, either_side=how == "inner"))
 
     def salted(side: DataFrame, is_dealt: Column) -> DataFrame:
-        dealt = F.pmod(F.xxhash64(*side.columns), F.col("_salts")).cast("int")
+        dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *side.columns), F.col("_salts")).cast("int")
         salts = (
             F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
             .when(is_dealt, F.array(dealt))

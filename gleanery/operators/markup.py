@@ -33,6 +33,14 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 
 
+def _decode(text: str) -> str:
+    """The text with entities decoded, or as it is if one has more digits than Python converts."""
+    try:
+        return unescape(text)
+    except ValueError:
+        return text
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     """An element of a page. Its text is `texts[start:end]`, of the page's pieces of text."""
@@ -48,14 +56,14 @@ class Element:
         """The decoded value of the last attribute of that name."""
         for key, quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(self.attributes)):
             if key.lower() == name:
-                return unescape(quoted or single_quoted or bare)
+                return _decode(quoted or single_quoted or bare)
         return None
 
     def text(self) -> str:
         """All text inside the element, decoded, without comments, scripts and styles."""
         pieces = self.texts[self.start : self.end]
         text = "".join(pieces)
-        return "".join(map(unescape, pieces)) if "&" in text else text
+        return "".join(map(_decode, pieces)) if "&" in text else text
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """Reading archived product pages: the offer each one makes, and its technical specification."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +25,17 @@ def parse_pages(archive: DataFrame, shop: Shop = SHOP, with_specs: bool = False)
     parts = {"spans": Texts(shop.price_box, "span"), "paragraphs": Texts(shop.overview, "p")}
     if with_specs:
         parts["specs"] = _spec_sections(shop)
+    key, derived = _offer_columns(shop)
+    pages = extract(archive, "html", **parts).select("*", key).select("*", "key.*")
+    return pages.withColumns(derived).drop("key", "spans", "paragraphs")
+
+
+@cache
+def _offer_columns(shop: Shop) -> tuple[Column, dict[str, Column]]:
+    """The struct `key` of a page's product and price, and the columns that follow after those."""
     url, spans, paragraphs = F.col("url"), F.col("spans"), F.col("paragraphs")
-    offer = F.struct(
-        shop.product(url).alias("id_num"), whole_units(parse_money(F.get(spans, 1))).alias("price")
-    )
+    price = whole_units(parse_money(F.get(spans, 1)))
+    key = once(F.struct(shop.product(url).alias("id_num"), price.alias("price"))).alias("key")
     error = (
         F.when(F.col("id_num").isNull(), "bad_url")
         .when(spans.isNull(), "no_price_box")
@@ -35,20 +44,12 @@ def parse_pages(archive: DataFrame, shop: Shop = SHOP, with_specs: bool = False)
         .when(paragraphs.isNull(), "no_overview")
         .when(F.array_size(paragraphs) == 0, "no_paragraph")
     )
-    return (
-        extract(archive, "html", **parts)
-        .select("*", once(offer).alias("offer"))
-        .select("*", "offer.*")
-        .withColumns(
-            {
-                "release_text": first_match(paragraphs, lambda text: text.contains("released")),
-                "screen": first_match(paragraphs, _describes_screen),
-                "color": shop.color(url),
-                "error": error,
-            }
-        )
-        .drop("offer", "spans", "paragraphs")
-    )
+    return key, {
+        "release_text": first_match(paragraphs, lambda text: text.contains("released")),
+        "screen": first_match(paragraphs, _describes_screen),
+        "color": shop.color(url),
+        "error": error,
+    }
 
 
 def _describes_screen(text: Column) -> Column:

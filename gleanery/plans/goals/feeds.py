@@ -62,19 +62,19 @@ def open_responses(
     Goal responses also get `people`: each person's `user_email` and number of `goals`. A response
     of any feed outside `feeds` counts as having a bad body.
     """
-    answered = F.col("status").eqNullSafe(200)
-    outcome = (
-        F.when(~answered, "bad_status").when(F.col("content").isNull(), "bad_body").otherwise("ok")
-    )
     kept = [name for name in responses.columns if name != "body"]
-    opened = responses.select(*kept, once(_body_content(tuple(feeds), every_string)).alias("content"))
-    return opened.select(*kept, outcome.alias("outcome"), "content.*")
+    content, outcome = _response_columns(tuple(feeds), every_string)
+    return responses.select(*kept, content).select(*kept, outcome, "content.*")
 
 
 @cache
-def _body_content(feeds: tuple[Feed, ...], every_string: bool) -> Column:
-    body = J.guard(F.when(F.col("status") == 200, F.col("body")), every_string)
-    return let(body, lambda guarded: _by_feed({feed: _content(feed, guarded) for feed in feeds}))
+def _response_columns(feeds: tuple[Feed, ...], every_string: bool) -> tuple[Column, Column]:
+    """A response's `content`, and its `outcome` given that."""
+    answered = F.col("status").eqNullSafe(200)
+    body = J.guard(F.when(answered, F.col("body")), every_string)
+    content = let(body, lambda guarded: _by_feed({feed: _content(feed, guarded) for feed in feeds}))
+    outcome = F.when(~answered, "bad_status").when(F.col("content").isNull(), "bad_body").otherwise("ok")
+    return once(content).alias("content"), outcome.alias("outcome")
 
 
 def _by_feed(choices: dict[Feed, Column]) -> Column:
@@ -117,25 +117,31 @@ def records(
     """
     chosen = spread(responses.where(F.col("feed").isin([feed.name for feed in feeds])))
     kept = [name for name in responses.columns if name != "body"]
+    value, *judged = _record_columns(tuple(feeds))
+    return (
+        open_responses(chosen, feeds, every_string)
+        .select(*kept, "outcome", F.posexplode_outer("records").alias("at", "record"))
+        .select("*", value)
+        .select(*kept, "record", "key_value", *judged)
+    )
+
+
+@cache
+def _record_columns(feeds: tuple[Feed, ...]) -> tuple[Column, ...]:
+    """A record's `key_value`, and its `position`, `key` and `problem` given that."""
     record, value = F.col("record"), F.col("key_value")
+    key = J.as_id(value)
     problem = (
         F.when(F.col("at").isNull(), F.nullif(F.col("outcome"), F.lit("ok")))
         .when(~F.coalesce(J.is_object(record), F.lit(False)), "not_object")
         .when(value.isNull(), "missing_key")
-        .when(J.as_id(value).isNull(), "bad_key")
+        .when(key.isNull(), "bad_key")
     )
     return (
-        open_responses(chosen, feeds, every_string)
-        .select(*kept, "outcome", F.posexplode_outer("records").alias("at", "record"))
-        .select("*", once(key_value(record, feeds)).alias("key_value"))
-        .select(
-            *kept,
-            (F.col("at") + 1).alias("position"),
-            "record",
-            "key_value",
-            J.as_id(value).alias("key"),
-            problem.alias("problem"),
-        )
+        once(key_value(record, feeds)).alias("key_value"),
+        (F.col("at") + 1).alias("position"),
+        key.alias("key"),
+        problem.alias("problem"),
     )
 
 

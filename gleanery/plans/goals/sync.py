@@ -6,16 +6,17 @@ later, cannot undo anything.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.functions import json_values as J
+from gleanery.operators.constraints import dangling
 from gleanery.operators.joins import balanced_join
 from gleanery.plans.goals import feeds
-from gleanery.plans.goals.feeds import FEEDS, GOALS, MEMBERS, TEAMS, Feed
+from gleanery.plans.goals.feeds import FEEDS, GOALS, MEMBERS, TEAMS, USERS, Feed
 from gleanery.plans.quarantine import set_aside, stop_on_any
 from gleanery.schemas import BIGINT, DATE, INT, TABLES, columns
 from gleanery.session import side_by_side, stage
@@ -98,12 +99,8 @@ def ingest(
         commit.require(feed.table, *([TEAMS.table] if feed == MEMBERS else []))
         records = _staged_records(responses, [feed], strict)
         if feed == MEMBERS:
-            records = _asked_for(records, commit)
-        side_by_side(
-            store.spark,
-            lambda: merge_feed(commit, records, feed),
-            lambda: set_aside_rejects(commit, records),
-        )
+            records = _without_strays(records, commit)
+        _load_and_set_aside(commit, records, feed)
 
 
 def sync(responses: DataFrame, store: Store, run_id: str, strict: bool = False) -> DataFrame:
@@ -119,24 +116,24 @@ def sync(responses: DataFrame, store: Store, run_id: str, strict: bool = False)
         if run is None or run["ready"] or run["id"] != run_id:
             run = commit.marks[SYNC_MARK] = {"id": run_id, "start": commit.version, "ready": False}
 
-    def load(*in_order: Feed) -> DataFrame:
-        taken = []
-        for feed in in_order:
-            with store.commit() as commit:
-                rows = records.where(F.col("feed") == feed.name)
-                taken.append(_asked_for(rows, commit) if feed == MEMBERS else rows)
-                if commit.marks.get(f"{SYNC_MARK}.{feed.name}") != run["start"]:
-                    merge_feed(commit, taken[-1], feed)
-                    commit.marks[f"{SYNC_MARK}.{feed.name}"] = run["start"]
-        return reduce(DataFrame.unionByName, taken)
-
-    chains = ((feeds.USERS,), (TEAMS, MEMBERS), (GOALS,))
-    loaded = side_by_side(store.spark, *(partial(load, *chain) for chain in chains))
-    taken = reduce(DataFrame.unionByName, loaded)
+    def load(feed: Feed, rows: DataFrame) -> None:
+        with store.commit() as commit:
+            if commit.marks.get(f"{SYNC_MARK}.{feed.name}") != run["start"]:
+                merge_feed(commit, rows, feed)
+                commit.marks[f"{SYNC_MARK}.{feed.name}"] = run["start"]
+
+    side_by_side(store.spark, *(partial(load, feed, records) for feed in (USERS, TEAMS, GOALS)))
     with store.commit() as commit:
-        set_aside_rejects(commit, taken)
+        taken = _without_strays(records, commit)
+        _load_and_set_aside(commit, taken, MEMBERS)
         commit.marks[SYNC_MARK] = {**run, "ready": True}
-    return _report(store.snapshot(run["start"]), store.snapshot(), taken)
+    return _report(store.snapshot(run["start"]), commit, taken)
+
+
+def _load_and_set_aside(commit: Commit, records: DataFrame, feed: Feed) -> None:
+    side_by_side(
+        commit.spark, partial(merge_feed, commit, records, feed), partial(set_aside_rejects, commit, records)
+    )
 
 
 def _staged_records(responses: DataFrame, chosen: Sequence[Feed], strict: bool) -> DataFrame:
@@ -148,10 +145,16 @@ def _staged_records(responses: DataFrame, chosen: Sequence[Feed], strict: bool)
     return records
 
 
-def _asked_for(member_records: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The member records whose request was about a stored team."""
-    teams = snapshot.read(TEAMS.table).select("team_id")
-    return balanced_join(member_records, teams, "team_id", "left_semi")
+def _without_strays(records: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Drop the member responses that were not asked about a stored team.
+
+    The unknown teams are found first. They are few, so the documents need no shuffle.
+    """
+    is_detail = F.col("feed") == MEMBERS.name
+    asked = records.where(~is_detail | F.col("team_id").isNotNull())
+    asked = asked.withColumn("asked", F.when(is_detail, F.col("team_id")))
+    unknown = dangling(asked.where(is_detail), "asked", snapshot.read(TEAMS.table).select("team_id"))
+    return balanced_join(asked, stage(unknown.select("asked")), "asked", "left_anti").drop("asked")
 
 
 def _report(before: Snapshot, after: Snapshot, records: DataFrame) -> DataFrame:

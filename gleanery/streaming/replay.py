@@ -12,7 +12,10 @@ from gleanery.streaming.runner import Inbox
 
 
 def replay(rows: DataFrame, arrival: str, batches: int = 3) -> Inbox:
-    """An inbox that delivers all rows, unchanged, in order of `arrival`, in about so many batches."""
+    """An inbox that delivers all rows, unchanged, in order of `arrival`, in about so many batches.
+
+    A table too large for that comes in more batches of the usual size.
+    """
     spark = rows.sparkSession
     splits = parse_tasks(rows) or max(rows.rdd.getNumPartitions(), 1)
     cores = spark.sparkContext.defaultParallelism
@@ -26,4 +29,4 @@ def replay(rows: DataFrame, arrival: str, batches: int = 3) -> Inbox:
     first_second = int(time.time()) - len(files)
     for place, name in enumerate(files):
         inbox.set_modified(name, (first_second + place) * 1000)
-    return Inbox(inbox.path, files_per_batch)
+    return Inbox(inbox.path, min(files_per_batch, Inbox.files_per_batch))

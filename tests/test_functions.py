@@ -115,6 +115,14 @@ def test_only_one_whole_json_object_has_fields(check):
     check(lambda text: J.parse_whole(J.guard(text), "struct<a:string>")["a"], whole | dict.fromkeys(broken))
 
 
+def test_a_very_long_string_is_read_whole(check):
+    def length_read(size):
+        text = F.concat(F.lit('"'), F.repeat(F.lit("x"), size.cast("int")), F.lit('"'))
+        return of_field(F.length)(text)
+
+    check(length_read, {"21000000": 21_000_000})
+
+
 def test_guarding_any_document_and_back_changes_nothing(check):
     random = Random(7)
 
