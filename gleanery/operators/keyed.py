@@ -4,10 +4,11 @@ Picking one row per key is always an aggregation, never a window, so every task
 to one row before the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +35,20 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick
     return picked.select(*key, "_row.*").select(*rows.columns)
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the equal rows within each Arrow batch, without a shuffle.
+
+    A stream's `dropDuplicates` does not combine rows before its shuffle, as a table's does. This
+    step ahead of it keeps a flood of copies from reaching one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key `stored` lacks. A null in a key equals a null."""
     known = stored.select(*(F.col(name).alias(f"_stored_{name}") for name in key))

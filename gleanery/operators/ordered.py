@@ -1,48 +1,48 @@
 """Operations along the ordered rows of a key.
 
 A window over a key sorts all of that key's rows in one task. Where their number has no bound, the
-order is cut into *stretches*, such as the minutes of a timestamp. Each stretch is handled alone,
-and only its first and last rows meet those of the other stretches.
+order is cut into *stretches* of about one task's worth of rows. Each stretch is handled alone, and
+only its first and last rows meet those of the key's other stretches.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gleanery.session import stage
 
-def with_previous(
-    rows: DataFrame, key: str, order: Sequence[str], stretch: Column, carry: Sequence[str]
-) -> DataFrame:
-    """Add the struct `previous`: the `carry` columns of the key's preceding row, or null.
 
-    `stretch` must be filled and never decrease along `order`.
-    """
+def _in_stretches(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add `_stretch`, which never decreases along a key's order. The cuts follow the data."""
+    return stage(rows).repartitionByRange(key, *order).withColumn("_stretch", F.spark_partition_id())
+
+
+def with_previous(rows: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """Add the struct `previous`: the `carry` columns of the key's preceding row, or null."""
     carried = F.struct(*carry)
-    within = Window.partitionBy(key, stretch).orderBy(*order)
-    marked = rows.withColumns(
+    within = Window.partitionBy(key, "_stretch").orderBy(*order)
+    marked = _in_stretches(rows, key, order).withColumns(
         {"previous": F.lag(carried).over(within), "_has_next": F.lead(F.lit(True)).over(within)}
     )
     is_inner = F.col("previous").isNotNull() & F.col("_has_next")
-    across = Window.partitionBy(key, F.when(is_inner, stretch)).orderBy(*order)
+    across = Window.partitionBy(key, F.when(is_inner, F.col("_stretch"))).orderBy(*order)
     previous = F.coalesce("previous", F.lag(carried).over(across))
-    return marked.withColumn("previous", previous).drop("_has_next")
+    return marked.select(*rows.columns, previous.alias("previous"))
 
 
-def runs_of_equal(
-    rows: DataFrame, key: str, order: Sequence[str], stretch: Column, value: str
-) -> DataFrame:
+def runs_of_equal(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """One row per longest run of a key's consecutive rows with one `value`; null equals null.
 
     Returns the key, the structs `first` and `last` of the `order` columns, and the run's `length`.
-    `stretch` must be filled and never decrease along `order`.
     """
-    rows = rows.select(key, value, stretch.alias("_stretch"), F.struct(*order).alias("_place"))
     whole_stretch = Window.partitionBy(key, "_stretch")
+    place = F.struct(*order)
     pieces = (
-        rows.withColumn("_piece", _run_number(value, whole_stretch.orderBy("_place")))
+        _in_stretches(rows, key, order)
+        .withColumn("_piece", _run_number(value, whole_stretch.orderBy(*order)))
         .groupBy(key, "_stretch", "_piece", value)
-        .agg(F.min("_place").alias("first"), F.max("_place").alias("last"), F.count("*").alias("n"))
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n"))
     )
     opens, closes = F.col("_piece") == 1, F.col("_piece") == F.max("_piece").over(whole_stretch)
     pieces = pieces.withColumn("_inner", F.when(~opens & ~closes, F.col("_stretch")))
@@ -55,7 +55,7 @@ def runs_of_equal(
     )
 
 
-def _run_number(value: str, window, may_continue: Column | bool = True) -> Column:
+def _run_number(value: str, window: WindowSpec, may_continue: Column | bool = True) -> Column:
     continues = F.struct(value).eqNullSafe(F.lag(F.struct(value)).over(window)) & may_continue
     return F.count_if(~continues).over(window.rowsBetween(Window.unboundedPreceding, 0))
 

@@ -14,8 +14,6 @@ from gleanery.plans.catalog.shop import SHOP, Shop
 from gleanery.session import stage
 from gleanery.sources.store import Store
 
-# Page ids are unique, so ids that agree in all but these lower bits are at most 65,536 pages.
-_STRETCH_BITS = 16
 # A day's sketches are first merged in this many groups, so that no task receives all of them.
 _MERGE_LANES = 64
 
@@ -26,9 +24,8 @@ def compact_archive(archive: DataFrame, store: Store) -> DataFrame:
     Pages are compared by SHA-256 digest, so the HTML stays out of the sort.
     """
     digests = archive.select("url", "crawl_date", "id", F.unhex(F.sha2("html", 256)).alias("digest"))
-    stretch = F.struct("crawl_date", F.shiftright("id", _STRETCH_BITS))
     runs = stage(
-        runs_of_equal(digests, "url", ["crawl_date", "id"], stretch, "digest").select(
+        runs_of_equal(digests, "url", ["crawl_date", "id"], "digest").select(
             "first.id", F.col("last.crawl_date").alias("last_date"), F.col("length").alias("pages")
         )
     )

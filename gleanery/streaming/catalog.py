@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators.keyed import thin_out_copies
 from gleanery.plans.catalog.crawl import append_passing, read_listings, succeeded
 from gleanery.plans.catalog.ledger import add_offers
 from gleanery.plans.catalog.pages import readable_pages
@@ -111,6 +112,7 @@ def fetch_health(responses: DataFrame, window: str = "10 minutes") -> DataFrame:
     size = F.coalesce(F.octet_length("body"), F.lit(0)).alias("bytes")
     counted = (
         responses.select("response_id", "fetched_at", "status", size)
+        .transform(thin_out_copies)
         .dropDuplicates(["response_id"])
         .groupBy(F.window("fetched_at", window))
         .agg(

@@ -1,5 +1,6 @@
 import os
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -90,8 +91,23 @@ def stop_in(monkeypatch):
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def configure(spark, request):
+    """Changes a setting of the session until the test ends."""
+
+    def configure(name: str, value) -> None:
+        request.addfinalizer(partial(spark.conf.set, name, spark.conf.get(name)))
+        spark.conf.set(name, value)
+
+    return configure
+
+
+@pytest.fixture
+def no_broadcast(configure):
     """Makes every join take the path that it takes when neither side is small."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def no_coalescing(configure):
+    """Keeps small shuffles split over many tasks, as large ones are."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
