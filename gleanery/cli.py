@@ -95,8 +95,8 @@ def _input(store: Store, source: str | None, table: str, since: date | None = No
     return read_table(store.spark, source or store.path, table, since)
 
 
-def _crawled(store: Store, source: str | None) -> list[DataFrame]:
-    return read_tables(store.spark, source or store.path, "listing_responses", "page_responses")
+def _crawled(store: Store, source: str | None, since: date | None) -> list[DataFrame]:
+    return [_input(store, source, table, since) for table in ("listing_responses", "page_responses")]
 
 
 @_command
@@ -138,21 +138,21 @@ def fetch_pages(store, urls, origin):
 
 
 @_command
-def archive_crawls(store, source, origin, strict):
+def archive_crawls(store, source, since, origin, strict):
     """Append the complete crawls to the page archive."""
-    crawl.archive_crawls(*_crawled(store, source), store, _shop(origin), strict)
+    crawl.archive_crawls(*_crawled(store, source, since), store, _shop(origin), strict)
 
 
 @_command
 def load_ledger(store, source, run_date, since, strict):
-    """Add the archive's new products and prices to the ledger."""
+    """Read the whole archive and add the products and prices that the ledger lacks."""
     return ledger.load_ledger(_input(store, source, "raw_pages", since), store, run_date, strict=strict)
 
 
 @_command
-def run_catalog(store, source, run_date, origin, strict):
-    """Archive the complete crawls, then load the ledger."""
-    return ledger.run_catalog(*_crawled(store, source), store, run_date, _shop(origin), strict)
+def run_catalog(store, source, run_date, since, origin, strict):
+    """Archive the complete crawls, then load the newly archived pages into the ledger."""
+    return ledger.run_catalog(*_crawled(store, source, since), store, run_date, _shop(origin), strict)
 
 
 @_command

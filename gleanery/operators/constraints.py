@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import balanced_join
+from gleanery.operators.joins import balanced_join, measure
 from gleanery.session import side_by_side, stage
 
 
@@ -67,16 +67,16 @@ def enforce(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     standing = rows.where(F.col("reason").isNull())
 
-    def check(rule: Rule) -> DataFrame | None:
-        found = stage(rule.offending_values(standing))
-        return None if found.isEmpty() else found
+    def check(rule: Rule) -> tuple[DataFrame, int]:
+        found = stage(rule.offending_values(standing)).withColumn("_found", F.lit(True))
+        return found, measure(found)
 
     findings = side_by_side(rows.sparkSession, *(partial(check, rule) for rule in rules))
     judged = rows
-    for rule, found in zip(rules, findings):
-        if found is None:
+    for rule, (found, size) in zip(rules, findings):
+        if not size:
             continue
-        judged = balanced_join(judged, found.withColumn("_found", F.lit(True)), rule.column, "left")
+        judged = balanced_join(judged, found, rule.column, "left", size)
         is_refused_null = F.col(rule.column).isNull() & F.lit(not rule.allows_null)
         breaks = F.col("reason").isNull() & (F.col("_found").isNotNull() | is_refused_null)
         judged = judged.withColumns(

@@ -103,19 +103,18 @@ def valid_elements(shape: Shape) -> Column:
     return F.filter(J.objects_of(F.col("list"), shape.kinds), shape.accepts)
 
 
-def unnest(opened: DataFrame, shape: Shape, *keep: str | Column) -> DataFrame:
+def unnest(opened: DataFrame, shape: Shape, *keep: str) -> DataFrame:
     """One row per element of the column `list`: `keep`, its `position` from 1, and its `values`.
 
     A bad list gives one row with position 0, no values and the list's value as `bad_list`. An
-    empty list gives no row.
+    empty list gives one row without a position.
     """
     elements = once(J.objects_of(F.col("list"), shape.kinds)).alias("elements")
-    parsed = opened.select(*keep, "list", elements)
-    kept = parsed.columns[:-2]
     is_bad = F.col("elements").isNull()
+    position = F.when(F.col("is_bad"), 0).otherwise(F.col("at") + 1)
     return (
-        parsed.where(is_bad | (F.array_size("elements") > 0))
-        .select(*kept, "elements", F.when(is_bad, F.col("list")).alias("bad_list"))
-        .select(*kept, "bad_list", F.posexplode_outer("elements").alias("at", "values"))
-        .select(*kept, F.coalesce(F.col("at") + 1, F.lit(0)).alias("position"), "values", "bad_list")
+        opened.select(*keep, "list", elements)
+        .withColumns({"is_bad": is_bad, "bad_list": F.when(is_bad, F.col("list"))})
+        .select(*keep, "is_bad", "bad_list", F.posexplode_outer("elements").alias("at", "values"))
+        .select(*keep, position.alias("position"), "values", "bad_list")
     )

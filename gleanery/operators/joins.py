@@ -24,11 +24,16 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the table's uncompressed size, in one scan, against the broadcast limit."""
-    limit = broadcast_limit(table.sparkSession)
+def measure(table: DataFrame) -> int:
+    """About how many bytes the table takes uncompressed, from one scan; 0 only if it is empty."""
     row_bytes = sum(map(_field_bytes, table.schema), F.lit(_BYTES_PER_ROW).cast("bigint"))
-    return limit >= 0 and (table.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
+    return table.agg(F.sum(row_bytes)).collect()[0][0] or 0
+
+
+def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
+    """Whether the table is within the broadcast limit. It is measured unless `size` is given."""
+    limit = broadcast_limit(table.sparkSession)
+    return limit >= 0 and (measure(table) if size is None else size) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -36,12 +41,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
-def balanced_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def balanced_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", size: int | None = None
+) -> DataFrame:
     """Join on the column `key`: by broadcast if `table` fits, else with hot keys salted.
 
     Both sides may be read twice, so they should be stored or staged; if not, use `lookup`.
+    `size` is the result of `measure(table)`, for callers that have it already.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table, size):
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, how)
 

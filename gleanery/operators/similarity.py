@@ -19,7 +19,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import balanced_join
+from gleanery.operators.joins import balanced_join, measure
 from gleanery.session import stage
 
 # A signature that more sets than this share is made longer instead of pairing them up.
@@ -136,8 +136,10 @@ def _paired(leaders: DataFrame, entries: DataFrame, threshold: Fraction) -> Data
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    with_one = balanced_join(stage(candidates), sets.toDF("set_1", "size_1", "tokens_1"), "set_1")
-    with_both = balanced_join(with_one, sets.toDF("set_2", "size_2", "tokens_2"), "set_2")
+    with_both, size = stage(candidates), measure(sets)
+    for side in (1, 2):
+        named = sets.toDF(f"set_{side}", f"size_{side}", f"tokens_{side}")
+        with_both = balanced_join(with_both, named, f"set_{side}", size=size)
     shared = F.array_size(F.array_intersect("tokens_1", "tokens_2"))
     similar = with_both.where(_suffices(shared, F.col("size_1"), F.col("size_2"), threshold))
     return similar.select("set_1", "set_2", shared.alias("shared"))

@@ -26,12 +26,17 @@ from gleanery.session import side_by_side, stage
 def cast_failures(raw_tables: dict[Feed, DataFrame]) -> DataFrame:
     """Every stored value that does not fit its kind, and every bad list."""
 
-    def failures(table: typed.TypedTable) -> DataFrame:
-        rows = typed.candidates(stored_records(raw_tables[table.feed], table.feed), table)
-        name = F.lit(table.name).alias("table_name")
-        return rows.select(name, "raw_key", "position", F.inline("faults"))
-
-    found = reduce(DataFrame.union, map(failures, typed.TYPED_TABLES))
+    def faults_of(table: typed.TypedTable) -> Column:
+        fields = (f"{table.name}.{name}" for name in ("raw_key", "position", "faults"))
+        return F.struct(F.lit(table.name).alias("table_name"), *fields)
+
+    per_feed = (
+        typed.type_records(stored_records(raw_tables[feed], feed), tables)
+        .select(F.inline(F.array(*map(faults_of, tables))))
+        .select("table_name", "raw_key", "position", F.inline("faults"))
+        for feed, tables in typed.by_feed(typed.TYPED_TABLES).items()
+    )
+    found = reduce(DataFrame.union, per_feed)
     return found.withColumn("value", J.as_scalar_text(F.col("value")))
 
 

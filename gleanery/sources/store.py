@@ -49,6 +49,12 @@ class Snapshot:
         self.require(name)
         return self._scan(name, self.tables[name]["paths"], schema)
 
+    def read_since(self, version: int, name: str, schema: StructType | None = None) -> DataFrame:
+        """Scan only the files that a table has gained after a commit, rewritten ones included."""
+        self.require(name)
+        earlier = set(self.store.snapshot(version).tables.get(name, {}).get("paths", ()))
+        return self._scan(name, [path for path in self.tables[name]["paths"] if path not in earlier], schema)
+
     def _scan(self, name: str, paths: list[str], schema: StructType | None) -> DataFrame:
         table = self.tables[name]
         schema = schema or StructType.fromJson(table["schema"])

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.errors import MissingTable
 from gleanery.schemas import TABLES
@@ -17,7 +18,7 @@ PARTITION_COLUMNS = {"raw_pages": "crawl_date", "api_responses": "sync_date"}
 def read_table(spark: SparkSession, folder: str, name: str, since: date | None = None) -> DataFrame:
     """The table `name` of a folder, which is either a store or holds `<name>.parquet`.
 
-    For a table that is laid out by day, `since` skips the earlier days without reading them.
+    `since` leaves out the pages or responses of earlier days, unread if they are laid out by day.
     """
     schema, snapshot = TABLES[name], Store(spark, folder).snapshot()
     if snapshot.version:
@@ -26,7 +27,7 @@ def read_table(spark: SparkSession, folder: str, name: str, since: date | None =
         rows = spark.read.schema(schema).parquet(f"{folder}/{name}.parquet").select(*schema.names)
     else:
         raise MissingTable(f"{folder} has no table {name}")
-    return rows.where(rows[PARTITION_COLUMNS[name]] >= since) if since else rows
+    return rows.where(F.to_date(PARTITION_COLUMNS.get(name, "fetched_at")) >= since) if since else rows
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -64,7 +64,7 @@ def stream_metrics(responses: Inbox, store: Store) -> None:
 
 
 def _metric_tables(goal_records: DataFrame) -> dict[str, DataFrame]:
-    judged = stage(typed.with_value_verdict(typed.candidates(goal_records, typed.METRICS)))
+    judged = typed.staged_candidates(goal_records, [typed.METRICS])[typed.METRICS]
     place = ("goal_id", "position")
     fields = [name for name in judged.columns if name not in (*place, *typed.REJECT_COLUMNS)]
     is_valid = F.col("reason").isNull()

@@ -107,7 +107,8 @@ def _shop_tables(random: Random) -> dict:
         (3 * n - 5, day(-60), random.choice(texts), *pair, *random.choices(texts, k=3))
         for n, pair in enumerate(sorted(pairs))
     ]
-    nav = '<script>"<nav>"</script><NAV class=x><a href="/é ?a&amp;b"><a href=/é><a href><a></nav><nav><a href=n>'
+    nav = '<script>"<nav>"</script><NAV class=x><a href="/é ?a&amp;b"><a href=/é>'
+    nav += "<a href><a></nav><nav><a href=n>"
     sites = [None, "", "host", "https://a.example", "https://a.example/b/c"]
     pages = [(n, url, html) for n, (url, html) in enumerate((u, h) for u in sites for h in (nav, None, "x"))]
     return {"raw_pages": archive, "ads": ledger, "pages": pages}
@@ -196,7 +197,8 @@ def _goal_tables(random: Random) -> dict:
         listed = [_hot_choice(random, keys[feed][-30:]) for _ in range(1 if feed == "members" else 6)]
         records = [_usually(random, _document(random, feed, key), ODD_VALUES, 0.06) for key in listed]
         body = envelope(feed, *records)
-        body = _usually(random, body, [*ODD_BODIES, body[:-1], body + "}", f"{body},{body}", f"[{body}]"], 0.2)
+        spoiled = [body[:-1], body + "}", f"{body},{body}", f"[{body}]"]
+        body = _usually(random, body, [*ODD_BODIES, *spoiled], 0.2)
         team = _usually(random, listed[0], [None, 3, 777]) if feed == "members" else None
         asked = _usually(random, random.choice([1, 2]), [None, 3]) if feed == "goals" else None
         when = day(random.choice([0, 1, 2, 4, 6])), moment(0, random.random() * 9000)

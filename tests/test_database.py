@@ -64,6 +64,7 @@ def test_a_database_table_is_imported_under_the_landing_names_and_types(store, d
         'CREATE TABLE old_pages ("id" INT, "date" DATE, "url" VARCHAR(9), "html" CLOB)',
         "INSERT INTO old_pages VALUES (1, '2024-03-04', 'a', ''), (7, '2024-03-05', NULL, '<p>')",
     )
+    renamed = {"date": "crawl_date"}
     for _ in range(2):
-        pages = imports.import_database_table(database, "old_pages", store, "raw_pages", {"date": "crawl_date"})
+        pages = imports.import_database_table(database, "old_pages", store, "raw_pages", renamed)
         assert_same_rows(rows_of(pages), [(1, day(0), "a", ""), (7, day(1), None, "<p>")])

@@ -155,7 +155,9 @@ def test_held_out_labels_do_not_steer_the_closure_model(frame, store):
     goals = frame("goals_raw", [raw_row(n, goal_status=1, goal_progress=n) for n in range(100)])
 
     def scores(is_closed) -> list[float]:
-        listed = [api_response(n, 0, "goals", {"goal_id": n}, goal_status=1 + is_closed(n)) for n in range(90)]
+        listed = [
+            api_response(n, 0, "goals", {"goal_id": n}, goal_status=1 + is_closed(n)) for n in range(90)
+        ]
         found = closure_model.train_closure_model(goals, frame("api_responses", listed), store, moment(0))
         return [score for _, score in sorted(rows_of(found.select("goal_id", "score")))]
 

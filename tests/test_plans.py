@@ -42,9 +42,9 @@ def test_responses_are_opened_once_in_the_jvm_and_never_shuffled(spark, odd_fold
     assert steps(plan, "Exchange") and not any("body#" in step for step in steps(plan, "Exchange"))
 
 
-def test_typing_the_metrics_needs_no_shuffle(spark, odd_folder, plan_of):
+def test_goals_and_metrics_are_typed_in_one_pass_without_a_shuffle(spark, odd_folder, plan_of):
     records = stored_records(read_table(spark, odd_folder, GOALS.table), GOALS)
-    plan = plan_of(typed.candidates(records, typed.METRICS).where("metric_id > 0"))
+    plan = plan_of(typed.type_records(records, [typed.GOALS, typed.METRICS]).where("metrics.metric_id > 0"))
     assert not steps(plan, "Exchange") and plan.count('{"both":[') == 1
 
 
