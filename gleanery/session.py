@@ -2,8 +2,10 @@
 
 import math
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +19,8 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 # About this much compressed HTML or JSON is worth a task of its own.
 _PARSE_TASK_BYTES = 192 << 10
 
+_BLOCK_SCRATCH: ContextVar[str | None] = ContextVar("block_scratch", default=None)
+
 
 def start_session(name: str = "gleanery") -> SparkSession:
     """A session for the command line. Master and resources are left to `spark-submit`.
@@ -36,12 +40,8 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder inside `spark.checkpoint.dir` that lasts as long as the application.
-
-    A cluster must name that shared folder. Only a local session without one falls back to a
-    temporary folder.
-    """
+def _shared_folder(spark: SparkSession) -> Folder:
+    """The folder in `spark.checkpoint.dir`. Only a local session may do without that setting."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -49,7 +49,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise GleaneryError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="gleanery-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, shared).new_temporary_folder(f"gleanery-{label}")
+    return Folder(spark, shared)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that every executor can reach. It lasts as long as the application."""
+    block = _BLOCK_SCRATCH.get()
+    parent = Folder(spark, block) if block else _shared_folder(spark)
+    return parent.folder_until_exit(f"gleanery-{label}")
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """A block whose scratch folders, and so its staged tables, last only as long as it does."""
+    with _shared_folder(spark).folder_for_block("gleanery-block") as block:
+        outer = _BLOCK_SCRATCH.set(block)
+        try:
+            yield
+        finally:
+            _BLOCK_SCRATCH.reset(outer)
 
 
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -91,5 +109,5 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     All steps have ended by the time this returns or raises the first one's error.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

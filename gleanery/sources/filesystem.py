@@ -1,6 +1,8 @@
 """The few file operations that Spark has no API for, on any file system that Hadoop knows."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +12,9 @@ class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path_of = self._hadoop.Path
-        self._settings = spark._jsc.hadoopConfiguration()
+        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
         given = self._path_of(str(path))
-        self._fs = given.getFileSystem(self._settings)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.path: str = self._path.toString()
 
@@ -54,13 +54,26 @@ class Folder:
     def set_modified(self, name: str, epoch_millis: int) -> None:
         self._fs.setTimes(self._child(name), epoch_millis, -1)
 
-    def new_temporary_folder(self, label: str) -> str:
+    def folder_until_exit(self, label: str) -> str:
         """Make a subfolder with a fresh name, which is removed when the application ends."""
-        made = self._child(f"{label}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(made)
+        made = self._fresh_folder(label)
         self._fs.deleteOnExit(made)
         return made.toString()
 
+    @contextmanager
+    def folder_for_block(self, label: str) -> Iterator[str]:
+        """Make a subfolder with a fresh name, which is removed when the `with` block ends."""
+        made = self._fresh_folder(label)
+        try:
+            yield made.toString()
+        finally:
+            self._fs.delete(made, True)
+
+    def _fresh_folder(self, label: str):
+        made = self._child(f"{label}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(made)
+        return made
+
     def _child(self, name: str):
         return self._path_of(self._path, name)
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.schemas import TABLES
+from gleanery.session import short_lived_scratch
 from gleanery.sources.store import Commit, Store
 
 
@@ -38,7 +39,7 @@ def drain(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         progress = {"query": query_id, "batch": batch_id}
-        with store.commit() as commit:
+        with short_lived_scratch(store.spark), store.commit() as commit:
             if commit.marks.get(f"stream.{name}") == progress:
                 # Stateful operators still have to see the batch to save their state.
                 batch.write.format("noop").mode("append").save()

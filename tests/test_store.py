@@ -105,3 +105,14 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     (file,) = session.stage(spark.range(1, numPartitions=1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in file
+
+
+def test_short_lived_scratch_removes_only_what_was_staged_inside_it(spark):
+    def staged_file() -> Path:
+        return Path(session.stage(spark.range(1, numPartitions=1)).inputFiles()[0].removeprefix("file:"))
+
+    before = staged_file()
+    with session.short_lived_scratch(spark):
+        inside = [staged_file(), *session.side_by_side(spark, staged_file)]
+        assert all(file.exists() for file in inside)
+    assert [file.exists() for file in (before, *inside, staged_file())] == [True, False, False, True]
