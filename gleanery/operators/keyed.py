@@ -74,11 +74,6 @@ def new_wide_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return single.unionByName(repeated).select(*rows.columns)
 
 
-def highest_id(rows: DataFrame, name: str = "id") -> int:
-    """The greatest id in use; 0 for an empty table."""
-    return rows.agg(F.max(name)).collect()[0][0] or 0
-
-
 def with_serial_ids(
     rows: DataFrame, order: Sequence[str | Column], after: int, name: str = "id"
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Looking after the page archive: importing it, shrinking it and watching what fills it.
 
-The windows without a partition in this module run over one row per crawl date.
+What is broadcast here, or goes through a window without a partition, has one row per crawl date.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -1,7 +1,8 @@
 """The catalog's jobs and reports as functions of a session and a folder of tables.
 
 None of them changes the folder. Jobs run on a scratch store that starts from the folder's tables
-and return what they wrote there, which makes them previews of a real run.
+and return what they wrote there, which makes them previews of a real run. Dates have fixed
+defaults, so that a folder always gives the same result; the command line passes the current ones.
 """
 
 import logging

@@ -1,4 +1,7 @@
-"""Audits of what the API sent. They read responses and change nothing."""
+"""Audits of what the API sent. They read responses and change nothing.
+
+What they broadcast has at most one row per feed and sync date.
+"""
 
 from functools import reduce
 

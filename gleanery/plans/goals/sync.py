@@ -194,4 +194,4 @@ def _report(before: Snapshot, after: Snapshot, records: DataFrame) -> DataFrame:
     counted = flagged.groupBy("feed").agg(*(F.count_if(c).alias(name) for name, c in counts.items()))
     names = F.create_map(*(F.lit(text) for feed in FEEDS for text in (feed.name, feed.table)))
     tables = after.spark.range(1, numPartitions=1).select(F.explode(names).alias("feed", "table_name"))
-    return tables.join(F.broadcast(counted), "feed", "left").drop("feed").fillna(0)
+    return tables.join(counted, "feed", "left").drop("feed").fillna(0)

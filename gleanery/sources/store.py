@@ -9,8 +9,10 @@ folders that nobody reads, and nothing is ever overwritten or deleted.
 import json
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
 from urllib.parse import unquote
 
@@ -58,18 +60,22 @@ class Snapshot:
     def _scan(self, name: str, paths: list[str], schema: StructType | None) -> DataFrame:
         table = self.tables[name]
         schema = schema or StructType.fromJson(table["schema"])
-        home = f"{self.store.path}/{name}/"
-        laid_out = [path for path in paths if table["partition_by"] and path.startswith(home)]
-        flat = sorted(set(paths).difference(laid_out))
+        # Spark reads several partitioned folders in one scan only if told their common parent.
+        by_parent = defaultdict(list)
+        for path in paths:
+            parent = (path.rpartition("/write=")[0] or None) if table["partition_by"] else None
+            by_parent[parent].append(path)
         scans = [
-            self.spark.read.schema(schema).options(**options).parquet(*group).select(*schema.names)
-            for group, options in ((flat, {}), (laid_out, {"basePath": home}))
-            if group
+            self.spark.read.schema(schema)
+            .options(**({"basePath": parent} if parent else {}))
+            .parquet(*group)
+            .select(*schema.names)
+            for parent, group in by_parent.items()
         ]
         if not scans:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        return scans[0].union(scans[1]) if len(scans) == 2 else scans[0]
+        return reduce(DataFrame.union, scans)
 
 
 class Commit(Snapshot):
@@ -99,6 +105,22 @@ class Commit(Snapshot):
         if path not in table["paths"]:
             self.tables[name] = {**table, "paths": [*table["paths"], path]}
 
+    def share(self, source: Snapshot, name: str) -> None:
+        """Start a table as that of another store, on the same terms as `adopt`."""
+        source.require(name)
+        self.tables.setdefault(name, source.tables[name])
+
+    def highest(self, name: str, column: str) -> int:
+        """The greatest number, at least 0, that a serial column has held.
+
+        It is remembered, so only the files added since the last time are read.
+        """
+        mark = f"highest.{name}.{column}"
+        known = self.marks.get(mark, {"version": 0, "value": 0})
+        found = self.read_since(known["version"], name).agg(F.max(column)).collect()[0][0]
+        self.marks[mark] = {"version": self.version, "value": max(known["value"], found or 0)}
+        return self.marks[mark]["value"]
+
     def append(self, name: str, rows: DataFrame, rebalance: bool = False) -> DataFrame:
         """Add rows to a table, creating it if need be, and return a scan of the added rows.
 

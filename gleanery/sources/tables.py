@@ -14,6 +14,9 @@ from gleanery.sources.store import Commit, Store
 # The tables that are laid out in one folder per day, and the column that names the day.
 PARTITION_COLUMNS = {"raw_pages": "crawl_date", "api_responses": "sync_date"}
 
+# The tables that record what a landing table already holds, and so must be copied with it.
+_COMPANIONS = {"raw_pages": ("archived_crawls",)}
+
 
 def read_table(spark: SparkSession, folder: str, name: str, since: date | None = None) -> DataFrame:
     """The table `name` of a folder, which is either a store or holds `<name>.parquet`.
@@ -23,10 +26,8 @@ def read_table(spark: SparkSession, folder: str, name: str, since: date | None =
     schema, snapshot = TABLES[name], Store(spark, folder).snapshot()
     if snapshot.version:
         rows = snapshot.read(name, schema)
-    elif Folder(spark, folder).has(f"{name}.parquet"):
-        rows = spark.read.schema(schema).parquet(f"{folder}/{name}.parquet").select(*schema.names)
     else:
-        raise MissingTable(f"{folder} has no table {name}")
+        rows = spark.read.schema(schema).parquet(_parquet_path(spark, folder, name)).select(*schema.names)
     return rows.where(F.to_date(PARTITION_COLUMNS.get(name, "fetched_at")) >= since) if since else rows
 
 
@@ -42,17 +43,23 @@ def ensure_table(commit: Commit, name: str) -> bool:
 def copy_tables(folder: str, store: Store, *names: str) -> None:
     """Start the named tables of `store` from those of `folder`; tables it has stay as they are.
 
-    Plain Parquet tables are shared with the folder instead of rewritten, so the copy is free.
+    The files are shared with the folder instead of rewritten, so the copy is free.
     """
-    from_store = Store(store.spark, folder).snapshot().version > 0
+    source = Store(store.spark, folder).snapshot()
     with store.commit() as commit:
-        for name in names:
-            if not ensure_table(commit, name):
-                continue
-            if from_store:
-                commit.append(name, read_table(store.spark, folder, name))
+        for name in (name for name in names if not commit.has(name)):
+            if source.version:
+                for shared in (name, *filter(source.has, _COMPANIONS.get(name, ()))):
+                    commit.share(source, shared)
             else:
-                commit.adopt(name, f"{folder}/{name}.parquet")
+                ensure_table(commit, name)
+                commit.adopt(name, _parquet_path(store.spark, folder, name))
+
+
+def _parquet_path(spark: SparkSession, folder: str, name: str) -> str:
+    if not Folder(spark, folder).has(f"{name}.parquet"):
+        raise MissingTable(f"{folder} has no table {name}")
+    return f"{folder}/{name}.parquet"
 
 
 def trial_store(spark: SparkSession, folder: str, *names: str) -> Store:

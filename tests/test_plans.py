@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gleanery.cli import QUERIES
 from gleanery.plans.goals import typed
@@ -21,22 +22,48 @@ def plan_of(capsys):
     return plan_of
 
 
+@pytest.fixture
+def all_plans_of(spark, odd_folder, plan_of, monkeypatch):
+    """The plans of everything that a query stages or writes, followed by that of its result."""
+    start_writing = DataFrameWriter.__init__
+
+    def explain_first(writer, rows):
+        rows.explain("formatted")
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_first)
+    return lambda name: plan_of(QUERIES[name](spark, odd_folder))
+
+
 def steps(plan: str, name: str) -> list[str]:
     return re.findall(rf"^\(\d+\) {name}.*?\n\n", plan, re.MULTILINE | re.DOTALL)
 
 
 @pytest.mark.parametrize(
-    "name", ["parse_product_pages", "current_catalog", "extraction_health", "spec_changes", "listing_churn"]
+    "name",
+    [
+        "parse_product_pages",
+        "extract_specs",
+        "load_price_ledger",
+        "current_catalog",
+        "price_outliers",
+        "extraction_health",
+        "spec_changes",
+        "spec_facets",
+        "listing_churn",
+    ],
 )
-def test_html_is_parsed_once_and_never_shuffled(spark, odd_folder, plan_of, name):
-    plan = plan_of(QUERIES[name](spark, odd_folder))
+def test_html_is_parsed_once_and_never_shuffled(all_plans_of, name):
+    plan = all_plans_of(name)
     assert len(steps(plan, "MapInArrow")) == 1
     assert not any(re.search(r"\b(html|body)#", step) for step in steps(plan, "Exchange"))
 
 
-@pytest.mark.parametrize("name", ["ingest_counts", "skipped_records", "goal_feed_conflicts"])
-def test_responses_are_opened_once_in_the_jvm_and_never_shuffled(spark, odd_folder, plan_of, name):
-    plan = plan_of(QUERIES[name](spark, odd_folder))
+@pytest.mark.parametrize(
+    "name", ["ingest_counts", "skipped_records", "goal_feed_conflicts", "stale_records", "sync_raw_tables"]
+)
+def test_responses_are_opened_once_in_the_jvm_and_never_shuffled(all_plans_of, name):
+    plan = all_plans_of(name)
     assert not re.search("Python|Arrow|Pandas", plan)
     assert plan.count(r"\G") == 1
     assert steps(plan, "Exchange") and not any("body#" in step for step in steps(plan, "Exchange"))

@@ -60,6 +60,14 @@ def test_the_latest_of_many_commits_is_found(spark, store):
         assert Store(spark, store.path).snapshot().marks == {"number": number}
 
 
+def test_a_serial_number_is_never_handed_out_again(spark, store):
+    for write, rows, highest in (("append", 0, 0), ("append", 5, 4), ("append", 9, 8), ("replace", 2, 8)):
+        with store.commit() as commit:
+            getattr(commit, write)("a", spark.range(rows))
+        with store.commit() as commit:
+            assert commit.highest("a", "id") == highest
+
+
 def test_a_swap_rewrites_only_the_files_that_hold_its_keys(spark, store):
     with store.commit() as commit:
         commit.append("a", spark.range(0, 40, numPartitions=4))
@@ -94,11 +102,16 @@ def test_null_and_repeated_landing_keys_are_counted(frame):
     assert rows_of(landing.check_keys({"users_raw": users})) == [("users_raw", 6, 2, 1, 3)]
 
 
-def test_a_store_is_read_like_a_folder_and_can_skip_days(spark, store_with, tmp_path):
-    pages = [(n, day(n), "url", "html") for n in range(3)]
-    copy = Store(spark, str(tmp_path / "copy"))
-    copy_tables(store_with(raw_pages=pages).path, copy, "raw_pages")
+def test_a_copy_of_a_store_grows_on_its_own_and_can_skip_days(spark, frame, store_with, tmp_path):
+    pages = [(n, day(n), "url", "html") for n in range(4)]
+    original, copy = store_with(raw_pages=pages[:2]), Store(spark, str(tmp_path / "copy"))
+    with original.commit() as commit:
+        commit.append("raw_pages", frame("raw_pages", pages[2:3]))
+    copy_tables(original.path, copy, "raw_pages")
+    with copy.commit() as commit:
+        commit.append("raw_pages", frame("raw_pages", pages[3:]))
     assert_same_rows(rows_of(read_table(spark, copy.path, "raw_pages", since=day(1))), pages[1:])
+    assert_same_rows(rows_of(read_table(spark, original.path, "raw_pages")), pages[:3])
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
