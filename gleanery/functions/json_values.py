@@ -30,6 +30,9 @@ _INTEGER = r"(?!-0)-?\d++(?![.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _MARKED = rf'"~(?<!\\"~)(?:([^~"]++)~"(?!:)|~(?={_CHARACTERS}"(?!:))(?<=(")~~))'
 
+# Numerals that are or round to zero, but whose exponent the cast would refuse or labour over.
+_ZERO_BY_EXPONENT = r"\A(?:[+-]?[0.]++[eE].*|[^eE]*+[eE]-0*+\d{5,})\z"
+
 
 def guard(json: Column, every_string: bool = False) -> Column:
     """Mark the scalars that Spark would misread. Text that is not JSON stays invalid.
@@ -169,8 +172,8 @@ def as_epoch(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """A bare or quoted numeral as an exact decimal, rounded half away from zero to nine places."""
-    digits = r"(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?"
-    return _numeral(value, digits).try_cast("decimal(38,9)")
+    numeral = _numeral(value, r"(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?")
+    return F.regexp_replace(numeral, _ZERO_BY_EXPONENT, "0").try_cast("decimal(38,9)")
 
 
 def number_in(text: Column) -> Column:

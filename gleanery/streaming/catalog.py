@@ -69,7 +69,7 @@ def stream_archive(listings: Inbox, responses: Inbox, store: Store, shop: Shop =
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         arrived = batch.where("is_listing").select("crawl_id", "fetched_at", "status", "body")
-        answers = batch.where(~F.col("is_listing") & succeeded())
+        answers = batch.where(~F.col("is_listing"))
         side_by_side(
             store.spark,
             lambda: commit.append("waiting_crawls", read_listings(arrived, shop)),
@@ -88,10 +88,11 @@ def stream_archive(listings: Inbox, responses: Inbox, store: Store, shop: Shop =
             lambda: commit.swap("waiting_pages", stage(held.join(settled, "crawl_id", "left_semi"))),
         )
 
-    both = listings.read(store.spark, "listing_responses").withColumn("is_listing", F.lit(True))
-    both = both.unionByName(
-        responses.read(store.spark, "page_responses").withColumn("is_listing", F.lit(False)),
-        allowMissingColumns=True,
+    fetched = responses.read(store.spark, "page_responses").where(succeeded())
+    both = (
+        listings.read(store.spark, "listing_responses")
+        .withColumn("is_listing", F.lit(True))
+        .unionByName(fetched.withColumn("is_listing", F.lit(False)), allowMissingColumns=True)
     )
     drain(both, store, "archive", apply_batch)
 

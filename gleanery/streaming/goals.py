@@ -60,7 +60,8 @@ def stream_metrics(responses: Inbox, store: Store) -> None:
         keys = goals.select("goal_id")
         side_by_side(store.spark, *(partial(commit.swap, name, keys, tables[name]) for name in tables))
 
-    drain(responses.read(store.spark, "api_responses"), store, "metrics", apply_batch)
+    goal_responses = responses.read(store.spark, "api_responses").where(F.col("feed") == GOALS.name)
+    drain(goal_responses, store, "metrics", apply_batch)
 
 
 def _metric_tables(goal_records: DataFrame) -> dict[str, DataFrame]:

@@ -90,8 +90,10 @@ def test_numbers_lose_no_digit(check):
         '" -5e-10 "': "-0.000000001",
         '"1.5E3"': "1500",
         "9" * 29: "9" * 29,
+        "1e-99999999": "0",
+        "0.0e50": "0",
     }
-    bad = ['""', '"1,5"', '"50%"', "1e29", '"NaN"', '"1e-99999999"', "true"]
+    bad = ['""', '"1,5"', '"50%"', "1e29", '"NaN"', "1e99999999", "1e99999999999", "true"]
     check(of_field(J.as_number), {text: Decimal(n) for text, n in good.items()} | dict.fromkeys(bad))
 
 
