@@ -18,16 +18,17 @@ VOID_TAGS = frozenset(
     "menuitem meta nextid param source spacer track wbr".split()
 )
 
-# One piece of markup and the text after it. A script or style takes its code with it.
+_TEXT = r"[^<]*+(?:<(?![a-zA-Z!?/])[^<]*+)*+"
+# One piece of markup and the text after it. Most elements hold only text and are one token.
 _TOKEN = re.compile(
-    r"""<(?:
-        (?: (/) | (?=(?i:(script|style))[\s/>]) )? ([a-zA-Z][^\s/>]*+)
-        ( (?:[^>=/]++ | =\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+) | /(?!>))*+ )
-        (?: >(?(2).*?(?=</(?i:\2)[\s/>]|\Z)) | (/)> )
-      | !--.*?(?:-->|\Z)    # a comment
-      | [!?/][^>]*+>?       # a declaration
-      | [a-zA-Z].*          # a tag that the end of the page cuts off
-    ) ( [^<]*+ (?:<(?![a-zA-Z!?/])[^<]*+)*+ )""",
+    rf"""<(?:
+        (?: (/) | (?=(?i:(script|style))[\s/>]) )? ([a-zA-Z][^\s/>]*+)      # a tag's name,
+        ( (?:[^>=/]++ | =\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+) | /(?!>))*+ )   # its attributes,
+        (?: >(?(2).*?(?=</(?i:\2)[\s/>]|\Z)) | (/)> )                       # its end and any code
+      | !--.*?(?:-->|\Z)                                                    # or a comment
+      | [!?/][^>]*+>?                                                       # or a declaration
+      | [a-zA-Z].*                                                          # or a tag cut off
+    ) ({_TEXT}) (?(1)|(?(5)|(?:</\3>({_TEXT}))?))""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
@@ -164,7 +165,7 @@ def _scan(html: str, selectors: list[Selector]) -> tuple[list[Element], dict[int
     needs_class, unclosed = all(selector.words for selector in selectors), len(selectors)
     matched = []
     for token in _TOKEN.finditer(html):
-        closes, _, tag, attributes, self_closed, text = token.groups()
+        closes, _, tag, attributes, self_closed, text, after_end = token.groups()
         if closes:
             tag = tag.lower()
             is_open = tag == open_tags[-1] or tag in open_tags
@@ -185,8 +186,12 @@ def _scan(html: str, selectors: list[Selector]) -> tuple[list[Element], dict[int
             elements.append(element)
             if self_closed or tag in VOID_TAGS:
                 element.end = element.start
+            elif after_end is not None:
+                element.end = element.start + 1
             else:
                 open_tags.append(tag)
                 open_elements.append(element)
         texts.append(text)
+        if after_end is not None:
+            texts.append(after_end)
     return elements, found
