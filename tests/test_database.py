@@ -41,7 +41,7 @@ def test_a_delivery_survives_a_task_that_runs_twice(frame, database, monkeypatch
 
 
 def test_typed_tables_are_replaced_together_under_their_keys(store_with, database):
-    metric = {"metric_id": 5, "metric_target": "0.000000001", "metric_create_at": 0}
+    metric = {"metric_id": 5, "metric_target": "0.000000001", "metric_create_at": 1609459200}
     store = store_with(
         users_raw=[raw_row(1)],
         teams_raw=[raw_row(2)],
@@ -55,7 +55,7 @@ def test_typed_tables_are_replaced_together_under_their_keys(store_with, databas
         database.refill({name: store.read(name).limit(0) for name in ("users", "team_members")})
     assert database.read("team_members", "team_id").count() == 2
     assert rows_of(database.read("metrics", "metric_id").select("metric_target", "metric_create_at")) == [
-        (Decimal("1e-9"), LONG_AGO.replace(year=1970))
+        (Decimal("1e-9"), LONG_AGO)
     ]
 
 
