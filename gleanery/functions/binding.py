@@ -1,11 +1,28 @@
-"""Two ways to make sure that an expensive expression is evaluated once per row."""
+"""Making sure that an expensive expression is built once, and evaluated once per row."""
 
 from collections.abc import Callable
+from functools import cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable) -> Callable:
+    """Remember, per Spark context, the columns that a function builds from hashable arguments.
+
+    A large expression takes thousands of calls into the JVM, which a stream would repeat for every
+    batch.
+    """
+    remembered = cache(lambda context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def recall(*arguments):
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return recall
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once however often `use` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -28,6 +28,9 @@ _FIELD_NAME = rf'"{_CHARACTERS}"\s*+:\s*+'
 _UNMISTAKABLE_STRING = rf'"(?![{{\[~]|\\u00(?i:7b|5b|7e)){_CHARACTERS}"'
 _INTEGER = r"(?!-0)-?\d++(?![.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+
+# In Spark's compact spelling: a marked number (group 1), or the opening quote (group 2) and mark of
+# a marked string. Neither starts at an escaped quote, and a field name is never marked.
 _MARKED = rf'"~(?<!\\"~)(?:([^~"]++)~"(?!:)|~(?={_CHARACTERS}"(?!:))(?<=(")~~))'
 
 # Numerals that are or round to zero, but whose exponent the cast would refuse or labour over.
@@ -40,6 +43,8 @@ def guard(json: Column, every_string: bool = False) -> Column:
     With `every_string`, quoted integers and booleans can be told from bare ones as well, which
     only `json_type` needs.
     """
+    # Each match starts where the last one ended and steps over whole tokens, so it never begins
+    # inside a string.
     field = _FIELD_NAME if every_string else f"{_FIELD_NAME}(?:{_UNMISTAKABLE_STRING})?"
     harmless = rf'(?:{field}|[^"\d-]+|{_INTEGER})*+'
     scalar = rf'(?:({_NUMBER})|"({_CHARACTERS})")(?!\s*+:)'

@@ -2,14 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import json_values as J
-from gleanery.functions.binding import once
+from gleanery.functions.binding import built_once, once
 
 
 @dataclass(frozen=True)
@@ -52,11 +52,11 @@ class Shape:
         """The named fields, or all of them, as typed columns."""
         return [self._typed(name) for name in names or self.kinds]
 
-    @cache
+    @built_once
     def is_valid(self) -> Column:
         return self.accepts(F.col("values"))
 
-    @cache
+    @built_once
     def faults(self) -> Column:
         """An array with the `field`, `kind` and `value` of every bad field."""
         values = F.col("values")
@@ -66,7 +66,7 @@ class Shape:
         ]
         return F.array_compact(F.array(*found))
 
-    @cache
+    @built_once
     def _typed(self, name: str) -> Column:
         return self.read(F.col("values"), name).alias(name)
 

@@ -6,10 +6,11 @@ compressed file sizes and knows nothing of what parsing and exploding make of th
 """
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from gleanery.session import stage
 
@@ -26,8 +27,9 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def measure(table: DataFrame) -> int:
     """About how many bytes the table takes uncompressed, from one scan; 0 only if it is empty."""
-    row_bytes = sum(map(_field_bytes, table.schema), F.lit(_BYTES_PER_ROW).cast("bigint"))
-    return table.agg(F.sum(row_bytes)).collect()[0][0] or 0
+    fixed = F.count("*") * (_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
+    varying = [F.sum(F.octet_length(content)) for content in _varying_content(table.schema)]
+    return sum(filter(None, table.agg(fixed, *varying).collect()[0]))
 
 
 def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
@@ -104,10 +106,9 @@ def _hot_keys(rows: DataFrame, table: DataFrame, key: str, either_side: bool) ->
     return stage(loads.where(F.col("work") > share).select("_hot_key", "_deal_table", salts))
 
 
-def _field_bytes(field: StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        value = F.to_json(value)
-    elif not isinstance(field.dataType, (StringType, BinaryType)):
-        return F.lit(_BYTES_PER_FIELD)
-    return F.coalesce(F.octet_length(value), F.lit(0)) + _BYTES_PER_FIELD
+def _varying_content(schema: StructType) -> Iterator[Column]:
+    for field in schema:
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            yield F.to_json(field.name)
+        elif isinstance(field.dataType, (StringType, BinaryType)):
+            yield F.col(field.name)

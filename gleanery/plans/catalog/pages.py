@@ -1,11 +1,9 @@
 """Reading archived product pages: the offer each one makes, and its technical specification."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.binding import let, once
+from gleanery.functions.binding import built_once, let, once
 from gleanery.functions.money import parse_money, whole_units
 from gleanery.functions.text import first_match, fold
 from gleanery.operators.html import extract
@@ -30,7 +28,7 @@ def parse_pages(archive: DataFrame, shop: Shop = SHOP, with_specs: bool = False)
     return pages.withColumns(derived).drop("key", "spans", "paragraphs")
 
 
-@cache
+@built_once
 def _offer_columns(shop: Shop) -> tuple[Column, dict[str, Column]]:
     """The struct `key` of a page's product and price, and the columns that follow after those."""
     url, spans, paragraphs = F.col("url"), F.col("spans"), F.col("paragraphs")

@@ -10,13 +10,12 @@ far cheaper than shuffling every body to drop them first.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import json_values as J
-from gleanery.functions.binding import let, once
+from gleanery.functions.binding import built_once, let, once
 from gleanery.operators.keyed import last_per_key
 from gleanery.session import spread
 
@@ -67,7 +66,7 @@ def open_responses(
     return responses.select(*kept, content).select(*kept, outcome, "content.*")
 
 
-@cache
+@built_once
 def _response_columns(feeds: tuple[Feed, ...], every_string: bool) -> tuple[Column, Column]:
     """A response's `content`, and its `outcome` given that."""
     answered = F.col("status").eqNullSafe(200)
@@ -126,7 +125,7 @@ def records(
     )
 
 
-@cache
+@built_once
 def _record_columns(feeds: tuple[Feed, ...]) -> tuple[Column, ...]:
     """A record's `key_value`, and its `position`, `key` and `problem` given that."""
     record, value = F.col("record"), F.col("key_value")
@@ -158,17 +157,16 @@ def daily_versions(feed_versions: DataFrame, *carry: str | Column) -> DataFrame:
 
 def skipped(all_records: DataFrame) -> DataFrame:
     """The skipped records, each once, with the reason and the offending key."""
+    rejected = all_records.dropna(subset=["problem", "position"])
+    return rejected.select("response_id", "position", "feed", *_skip_columns()).distinct()
+
+
+@built_once
+def _skip_columns() -> tuple[Column, ...]:
     return (
-        all_records.where(F.col("problem").isNotNull() & F.col("position").isNotNull())
-        .select(
-            "response_id",
-            "position",
-            "feed",
-            F.col("problem").alias("reason"),
-            J.as_scalar_text(F.col("key_value")).alias("key_text"),
-            J.as_json(F.col("record")).alias("record"),
-        )
-        .distinct()
+        F.col("problem").alias("reason"),
+        J.as_scalar_text(F.col("key_value")).alias("key_text"),
+        J.as_json(F.col("record")).alias("record"),
     )
 
 
