@@ -26,7 +26,7 @@ from gleanery.session import start_session
 from gleanery.sources.database import Database
 from gleanery.sources.http import AccessToken, Fetcher
 from gleanery.sources.store import Store
-from gleanery.sources.tables import copy_tables, read_table, read_tables
+from gleanery.sources.tables import copy_tables, read_table
 from gleanery.streaming import catalog as catalog_streams
 from gleanery.streaming import goals as goal_streams
 from gleanery.streaming import queries as stream_queries
@@ -221,10 +221,10 @@ def write_history(store, source):
 
 
 @_command
-def train_closures(store, source, as_of):
-    """Train and save the goal closure model, and score every open goal."""
-    inputs = read_tables(store.spark, source or store.path, "goals_raw", "api_responses")
-    train_closure_model(*inputs, store, as_of)
+def train_closures(store, source, since, as_of):
+    """Learn from the goals as they were before the latest sync which of them it reports closed."""
+    goals = _input(store, source, "goals_raw") if source else sync.before_latest_sync(store).read("goals_raw")
+    train_closure_model(goals, _input(store, source, "api_responses", since), store, as_of)
     return store.read("closure_model_quality")
 
 

@@ -4,7 +4,7 @@ Picking one row per key is always an aggregation, never a window, so every task
 to one row before the shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from operator import and_
 
@@ -12,26 +12,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import broadcast_if_small
+from gleanery.operators.joins import fits_broadcast
 from gleanery.session import stage
 
 # `monotonically_increasing_id` keeps the row's place in its task in the lower 33 bits.
 _PLACE_BITS = 33
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row that comes first in `order` for each key."""
-    return _one_per_key(rows, key, order, F.min_by)
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """The row that comes first in `order` for each key. The other columns break ties."""
+    return _one_per_key(rows, key, order, F.min)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row that comes last in `order` for each key."""
-    return _one_per_key(rows, key, order, F.max_by)
+    """The row that comes last in `order` for each key. The other columns break ties."""
+    return _one_per_key(rows, key, order, F.max)
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    rest = F.struct(*(name for name in rows.columns if name not in key))
-    picked = rows.groupBy(*key).agg(pick(rest, F.struct(*order)).alias("_row"))
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
+) -> DataFrame:
+    rest = (name for name in rows.columns if name not in (*key, *order))
+    picked = rows.groupBy(*key).agg(pick(F.struct(*order, *rest)).alias("_row"))
     return picked.select(*key, "_row.*").select(*rows.columns)
 
 
@@ -60,7 +62,8 @@ def new_wide_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """One row for each key of the staged `rows` that `stored` lacks, where rows are large.
 
     The keys that are repeated or stored are found from the key columns alone. While they are few,
-    the other rows pass through without a shuffle. Of rows that share a key the least is kept.
+    the other rows pass through without a shuffle; otherwise all rows are shuffled once. Of rows
+    that share a key the least is kept.
     """
     keys = rows.select(key, F.lit(False).alias("is_stored")).union(stored.select(key, F.lit(True)))
     contested = stage(
@@ -68,9 +71,11 @@ def new_wide_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
         .agg(F.count_if(~F.col("is_stored")).alias("copies"), F.bool_or("is_stored").alias("known"))
         .where(F.col("copies") > F.when(F.col("known"), 0).otherwise(1))
     )
-    single = rows.join(broadcast_if_small(contested.select(key)), key, "left_anti")
-    repeated_keys = broadcast_if_small(contested.where(~F.col("known")).select(key))
-    repeated = first_per_key(rows.join(repeated_keys, key, "left_semi"), [key], rows.columns)
+    if not fits_broadcast(contested):
+        return absent_from(first_per_key(rows, [key]), stored, [key])
+    single = rows.join(F.broadcast(contested), key, "left_anti")
+    repeated_keys = F.broadcast(contested.where(~F.col("known")))
+    repeated = first_per_key(rows.join(repeated_keys, key, "left_semi"), [key])
     return single.unionByName(repeated).select(*rows.columns)
 
 

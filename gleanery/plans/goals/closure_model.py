@@ -90,6 +90,7 @@ def train_closure_model(
 ) -> DataFrame:
     """Train, save, and score every open goal with the saved copy; return `closure_scores`.
 
+    `goals_raw` must be the table from before `responses` were loaded, or it would hold the answers.
     Unless both outcomes occur in training there is nothing to tell apart, and every goal gets the
     smoothed base rate. `closure_model_quality` reports on training and held-out goals.
     """

@@ -130,6 +130,12 @@ def sync(responses: DataFrame, store: Store, run_id: str, strict: bool = False)
     return _report(store.snapshot(run["start"]), commit, taken)
 
 
+def before_latest_sync(store: Store) -> Snapshot:
+    """The store as its latest sync found it, or as it is if it has never been synced."""
+    run = store.snapshot().marks.get(SYNC_MARK)
+    return store.snapshot(run["start"] if run else None)
+
+
 def _load_and_set_aside(commit: Commit, records: DataFrame, feed: Feed) -> None:
     side_by_side(
         commit.spark, partial(merge_feed, commit, records, feed), partial(set_aside_rejects, commit, records)

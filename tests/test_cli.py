@@ -3,7 +3,7 @@
 import pytest
 
 from gleanery import cli
-from tests.builders import api_response, day, product_page, product_url, write_tables
+from tests.builders import api_response, day, product_page, product_url, raw_row, write_tables
 from tests.comparing import rows_of
 
 
@@ -38,6 +38,19 @@ def test_a_store_is_prepared_loaded_rebuilt_and_queried(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(report).select("org_id", "never_visited")) == [(2, 1)]
 
 
+def test_the_closure_model_learns_from_the_goals_before_the_sync(run, store_with):
+    statuses = {1: 1, 2: 1, 3: 2, 5: 2}
+    store = store_with(
+        goals_raw=[raw_row(key, goal_status=1, goal_progress=20 * key) for key in statuses],
+        api_responses=[
+            api_response(key, 0, "goals", {"goal_id": key, "goal_status": status}, goal_status=status)
+            for key, status in statuses.items()
+        ],
+    )
+    assert run("prepare")[0] == run("sync-feeds")[0] == run("train-closures")[0] == 0
+    assert rows_of(store.read("closure_model_quality")) == [(False, 4, 1.0)]
+
+
 def test_secrets_come_from_the_environment(run, monkeypatch):
     monkeypatch.delenv(cli.TOKEN_VARIABLE, raising=False)
     status, printed = run("fetch-api", "--api", "https://api.example.com")
