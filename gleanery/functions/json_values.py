@@ -144,7 +144,8 @@ def as_json(value: Column) -> Column:
 def as_text(value: Column) -> Column:
     """A string's content, a number or boolean as written, an object or array as JSON."""
     return (
-        F.when(value.startswith("~"), F.regexp_replace(value, r"\A~([^~]*)~", "$1"))
+        F.when(value.startswith("~~"), F.substr(value, F.lit(3)))
+        .when(value.startswith("~"), F.replace(value, F.lit("~")))
         .when(is_object(value) | is_array(value), _unguarded(value))
         .otherwise(value)
     )
@@ -156,18 +157,24 @@ def as_scalar_text(value: Column) -> Column:
 
 
 def as_name(value: Column) -> Column:
-    """The field `name` of an object, as text; null for any other value."""
-    return let(fields_of(value, ["name"])["name"], as_text)
+    """The field `name` of an object, as text; null for any other value.
+
+    An object that holds nothing but a name without escapes or marks needs no parsing.
+    """
+    name = F.substring_index(F.substring_index(value, '"', 4), '"', -1)
+    is_all = F.concat(F.lit('{"name":"'), name, F.lit('"}')) == value
+    parsed = let(fields_of(value, ["name"])["name"], as_text)
+    return F.when(is_all & ~value.contains("\\") & ~value.contains("~"), name).otherwise(parsed)
 
 
 def as_id(value: Column) -> Column:
     """A bare or quoted 64-bit integer; null for anything else, such as '', 12.0 or true."""
-    return _numeral(value, r"\d++").try_cast("bigint")
+    return _integer(value, "bigint")
 
 
 def as_int(value: Column) -> Column:
     """Like `as_id`, in 32 bits."""
-    return _numeral(value, r"\d++").try_cast("int")
+    return _integer(value, "int")
 
 
 def as_epoch(value: Column) -> Column:
@@ -186,6 +193,13 @@ def number_in(text: Column) -> Column:
     return F.when(~text.startswith("~"), as_number(text))
 
 
+def _integer(value: Column, data_type: str) -> Column:
+    """The cast alone is too lenient, but right wherever its result is spelled like the value."""
+    plain = value.try_cast(data_type)
+    checked = _numeral(value, r"\d++").try_cast(data_type)
+    return F.when(plain.cast("string") == value, plain).otherwise(checked)
+
+
 def _numeral(value: Column, digits: str) -> Column:
     """The signed digits without marks or spaces around them; '' if the value is anything else."""
     return F.regexp_extract(value, rf"\A(?:~~(?!~))?(~?) *+([+-]?{digits}) *+\1\z", 2)

@@ -1,4 +1,4 @@
-"""Following links of any length with a number of joins that grows only with its logarithm.
+"""Grouping linked nodes, through chains of any length, in a logarithmic number of passes.
 
 Every pass is staged, so a lost executor repeats one pass, not all of them.
 """
@@ -10,46 +10,6 @@ from gleanery.operators.joins import balanced_join
 from gleanery.session import stage
 
 
-def ancestries(nodes: DataFrame) -> DataFrame:
-    """For a table of unique `node`s and their `parent`, each node's `ancestors`, nearest first.
-
-    A parent that is null or not a node is no parent. `rooted` is false where the walk upward runs
-    into a loop; the ancestors then hold every node of the loop once, and a node is in the loop
-    exactly if it is its own ancestor. Each pass appends the ancestors of the farthest ancestor
-    known, which doubles the distance covered.
-    """
-    nodes = stage(nodes.select("node", "parent"))
-    has_parent = F.col("parent").isNotNull()
-    walks = nodes.select(
-        "node",
-        F.array_compact(F.array("parent")).alias("ancestors"),
-        F.when(~has_parent, True).alias("rooted"),
-    )
-    while not walks.where(F.col("rooted").isNull()).isEmpty():
-        ended = walks.where(F.col("rooted").isNotNull())
-        walks = stage(ended.unionByName(_extended(walks)))
-    return walks
-
-
-def _extended(walks: DataFrame) -> DataFrame:
-    """The unfinished walks, each continued by the walk of the node where it stands."""
-    unfinished = walks.where(F.col("rooted").isNull()).select(
-        "node", "ancestors", F.try_element_at("ancestors", F.lit(-1)).alias("top")
-    )
-    onward = walks.toDF("top", "further", "further_rooted")
-    is_unknown = F.col("further").isNull()
-    return balanced_join(unfinished, onward, "top", "left").select(
-        "node",
-        F.when(is_unknown, F.array_remove("ancestors", F.col("top")))
-        .otherwise(F.array_union("ancestors", "further"))
-        .alias("ancestors"),
-        F.when(is_unknown, True)
-        .when(F.arrays_overlap("ancestors", "further"), False)
-        .otherwise(F.col("further_rooted"))
-        .alias("rooted"),
-    )
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a two-column table of edges, each `node` with the `least` node it is connected to.
 

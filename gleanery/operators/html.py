@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from gleanery.functions.urls import canonical_url
 from gleanery.operators import markup
-from gleanery.operators.markup import Attributes, Part, Selector, pick_parts
+from gleanery.operators.markup import Attributes, Part, Selector, picker
 from gleanery.session import spread
 
 cloudpickle.register_pickle_by_value(markup)
@@ -24,19 +24,21 @@ cloudpickle.register_pickle_by_value(markup)
 def extract(pages: DataFrame, html: str, **parts: Part) -> DataFrame:
     """Replace the column `html` with one array column per part; null without its container.
 
-    Neither filters nor column pruning pass through this step, so apply both beforehand.
+    Equal pages in one Arrow batch are read once. Neither filters nor column pruning pass through
+    this step, so apply both beforehand.
     """
     kept = [name for name in pages.columns if name != html]
     added = [F.lit(None).cast(part.data_type).alias(name) for name, part in parts.items()]
     schema = pages.select(*kept, *added).schema
     arrow_types = [to_arrow_type(schema[name].dataType) for name in parts]
-    wanted = list(parts.values())
+    pick_parts = picker(list(parts.values()))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            picked = [pick_parts(page.as_py(), wanted) for page in batch.column(html)]
+            distinct = batch.column(html).dictionary_encode()
+            picked = [pick_parts(page.as_py()) for page in distinct.dictionary]
             arrays = [
-                pa.array([page[at] for page in picked], arrow_type)
+                pa.array([page[at] for page in picked], arrow_type).take(distinct.indices)
                 for at, arrow_type in enumerate(arrow_types)
             ]
             yield pa.record_batch([*map(batch.column, kept), *arrays], names=schema.names)

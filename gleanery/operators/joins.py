@@ -56,10 +56,15 @@ def balanced_join(
     return salted_join(rows, table, key, how)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """`balanced_join` for sides that are expensive to compute: each is computed once."""
-    table = stage(table)
-    if fits_broadcast(table):
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", size: int | None = None
+) -> DataFrame:
+    """`balanced_join` for sides that are expensive to compute: each is computed once.
+
+    A table that comes with its `size`, or a bound on it, is taken to be staged already.
+    """
+    table = stage(table) if size is None else table
+    if fits_broadcast(table, size):
         return rows.join(F.broadcast(table), key, how)
     return salted_join(stage(rows), table, key, how)
 

@@ -1,70 +1,82 @@
 """The per-page helper of `gleanery.operators.html`: how tags nest, and what to pick from them.
 
 Tags nest as written. Void and self-closed tags hold nothing, an end tag closes back to its nearest
-open match or is ignored, and only the end of the page closes anything else. The module is sent to
-executors by value, so it imports nothing from the package.
+open match or is ignored, and only the end of the page closes anything else. Regular expressions
+step over everything outside the wanted containers, so Python sees only what is inside them.
+
+The module is sent to executors by value, so it imports nothing from the package.
 """
 
 import re
-from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from html import unescape
-from operator import attrgetter
+from typing import Any
 
 # The HTML elements that never have content, obsolete ones included.
 VOID_TAGS = frozenset(
     "area base basefont bgsound br col command embed frame hr image img input isindex keygen link "
     "menuitem meta nextid param source spacer track wbr".split()
 )
+# The elements whose content is code, not markup.
+CODE_TAGS = ("script", "style")
 
+_FLAGS = re.ASCII | re.DOTALL | re.VERBOSE
+_NAME = r"[a-zA-Z][^\s/>]*+"
+_ATTRIBUTES = r"""(?:[^>=/]++ | =\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+) | /(?!>))*+"""
 _TEXT = r"[^<]*+(?:<(?![a-zA-Z!?/])[^<]*+)*+"
-# One piece of markup and the text after it. Most elements hold only text and are one token.
+# What else may follow a '<': a comment, a declaration, or a tag that the page's end cuts off.
+_NO_TAG = r"!--.*?(?:-->|\Z) | [!?/][^>]*+>? | [a-zA-Z].*"
+
+
+def _code_until(end_tag: str) -> str:
+    return rf"[^<]*+(?:<(?!/(?i:{end_tag})[\s/>])[^<]*+)*+"
+
+
+_CODE = "|".join(rf"(?i:{tag})(?=[\s/>]){_ATTRIBUTES}>{_code_until(tag)}" for tag in CODE_TAGS)
+# One piece of markup and the text after it. An element that holds only text is one token.
 _TOKEN = re.compile(
     rf"""<(?:
-        (?: (/) | (?=(?i:(script|style))[\s/>]) )? ([a-zA-Z][^\s/>]*+)      # a tag's name,
-        ( (?:[^>=/]++ | =\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+) | /(?!>))*+ )   # its attributes,
-        (?: >(?(2).*?(?=</(?i:\2)[\s/>]|\Z)) | (/)> )                       # its end and any code
-      | !--.*?(?:-->|\Z)                                                    # or a comment
-      | [!?/][^>]*+>?                                                       # or a declaration
-      | [a-zA-Z].*                                                          # or a tag cut off
-    ) ({_TEXT}) (?(1)|(?(5)|(?:</\3>({_TEXT}))?))""",
-    re.ASCII | re.DOTALL | re.VERBOSE,
+        (?: (?P<closes>/) | (?=(?i:(?P<code>{"|".join(CODE_TAGS)}))[\s/>]) )?
+        (?P<tag>{_NAME}) (?P<attributes>{_ATTRIBUTES})
+        (?: >(?(code){_code_until("(?P=code)")}) | (?P<self_closed>/)> )
+      | {_NO_TAG}
+    ) (?P<text>{_TEXT}) (?(closes)|(?(self_closed)|(?:</(?P=tag)>(?P<after_end>{_TEXT}))?))""",
+    _FLAGS,
+)
+# An element that holds only text, or else all the rest of the page with the end tag that it starts with.
+_LEAF_OR_REST = re.compile(
+    rf"""[^<]*+(?:
+        <(?!(?:{"|".join(sorted([*VOID_TAGS, *CODE_TAGS]))})\b)
+        ([a-z][a-z0-9]*+) (|\s{_ATTRIBUTES}) > ([^<]*+) </\1>
+      | (?:</({_NAME})>)? .*
+    )""",
+    _FLAGS,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 
+# An element's lowercase tag, its attributes as written, its content, and a value that its siblings share.
+Element = tuple[str, str, Any, Any]
+# Turns an element's content into its text: decoded, and without comments, scripts and styles.
+TextOf = Callable[[Any], str]
+
 
 def _decode(text: str) -> str:
     """The text with entities decoded, or as it is if one has more digits than Python converts."""
     try:
-        return unescape(text)
+        return unescape(text) if "&" in text else text
     except ValueError:
         return text
 
 
-@dataclass(slots=True, eq=False)
-class Element:
-    """An element of a page. Its text is `texts[start:end]`, of the page's pieces of text."""
-
-    tag: str
-    attributes: str
-    parent: "Element | None"
-    texts: list[str]
-    start: int
-    end: int | None
-
-    def attribute(self, name: str) -> str | None:
-        """The decoded value of the last attribute of that name."""
-        for key, quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(self.attributes)):
-            if key.lower() == name:
-                return _decode(quoted or single_quoted or bare)
-        return None
-
-    def text(self) -> str:
-        """All text inside the element, decoded, without comments, scripts and styles."""
-        pieces = self.texts[self.start : self.end]
-        text = "".join(pieces)
-        return "".join(map(_decode, pieces)) if "&" in text else text
+def _attribute(attributes: str, name: str) -> str | None:
+    """The decoded value of the last attribute of that name."""
+    for key, quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(attributes)):
+        if key.lower() == name:
+            return _decode(quoted or single_quoted or bare)
+    return None
 
 
 @dataclass(frozen=True)
@@ -78,18 +90,19 @@ class Selector:
     classes: str = ""
 
     @cached_property
-    def words(self) -> list[str]:
+    def _words(self) -> list[str]:
         return self.classes.split()
 
-    def matches(self, element: Element) -> bool:
-        if self.tag and element.tag != self.tag:
+    def matches(self, tag: str, attributes: str) -> bool:
+        wanted = self._words
+        if self.tag and tag != self.tag:
             return False
-        if not self.words or element.attributes == f' class="{self.classes}"':
-            return True
-        if self.words[0] not in element.attributes and "&" not in element.attributes:
+        if wanted and wanted[0] not in attributes and "&" not in attributes:
             return False
-        words = (element.attribute("class") or "").split()
-        return self.words[0] in words if len(self.words) == 1 else self.words == words
+        if not wanted or attributes == f' class="{self.classes}"':
+            return True
+        words = (_attribute(attributes, "class") or "").split()
+        return wanted[0] in words if len(wanted) == 1 else wanted == words
 
 
 @dataclass(frozen=True)
@@ -100,8 +113,8 @@ class Texts:
     tag: str
     data_type = "array<string>"
 
-    def pick(self, inside: list[Element]) -> list[str]:
-        return [element.text() for element in inside if element.tag == self.tag]
+    def pick(self, inside: list[Element], text_of: TextOf) -> list[str]:
+        return [text_of(content) for tag, _, content, _ in inside if tag == self.tag]
 
 
 @dataclass(frozen=True)
@@ -113,8 +126,8 @@ class Attributes:
     name: str
     data_type = "array<string>"
 
-    def pick(self, inside: list[Element]) -> list[str]:
-        values = (element.attribute(self.name) for element in inside if element.tag == self.tag)
+    def pick(self, inside: list[Element], text_of: TextOf) -> list[str]:
+        values = (_attribute(attributes, self.name) for tag, attributes, _, _ in inside if tag == self.tag)
         return [value for value in values if value is not None]
 
 
@@ -127,71 +140,87 @@ class Sections:
     value_tag: str
     data_type = "array<struct<heading:string,value:string>>"
 
-    def pick(self, inside: list[Element]) -> list[tuple[str, str]]:
+    def pick(self, inside: list[Element], text_of: TextOf) -> list[tuple[str, str]]:
         sections, unbroken = [], {}
-        for element in inside:
-            if element.tag != self.value_tag:
-                unbroken.pop(element.parent, None)
+        for tag, attributes, content, parent in inside:
+            if tag != self.value_tag:
+                unbroken.pop(parent, None)
             else:
-                for values in unbroken.get(element.parent, ()):
-                    values.append(element.text())
-            if self.heading.matches(element):
-                sections.append((element.text(), []))
-                unbroken.setdefault(element.parent, []).append(sections[-1][1])
+                for values in unbroken.get(parent, ()):
+                    values.append(text_of(content))
+            if self.heading.matches(tag, attributes):
+                sections.append((text_of(content), []))
+                unbroken.setdefault(parent, []).append(sections[-1][1])
         return [(heading, value) for heading, values in sections for value in values]
 
 
 Part = Texts | Attributes | Sections
 
 
-def pick_parts(html: str | None, parts: list[Part]) -> list[list | None]:
-    """Each part of a page, from the first element that matches its container; None without one."""
-    elements, containers = _scan(html or "", [part.container for part in parts])
-    picked = [None] * len(parts)
-    for at, place in containers.items():
-        end = elements[place].end
-        after = None if end is None else bisect_left(elements, end, key=attrgetter("start"))
-        picked[at] = parts[at].pick(elements[place + 1 : after])
-    return picked
+def picker(parts: Sequence[Part]) -> Callable[[str | None], list[list | None]]:
+    """A function from a page to its parts, each from the first match of its container, or None."""
+    tags = "|".join({re.escape(part.container.tag or "") or _NAME for part in parts})
+    passed = rf"(?:[^<]++ | <(?!(?i:{tags})[\s/>]) (?:{_CODE} | /?{_NAME}{_ATTRIBUTES}/?> | {_NO_TAG})?)*+"
+    candidates = re.compile(f"{passed}(?:{_TOKEN.pattern})?", _FLAGS)
+
+    def pick_parts(html: str | None) -> list[list | None]:
+        picked = [None] * len(parts)
+        for opening in candidates.finditer(html or ""):
+            tag, attributes = opening.group("tag", "attributes")
+            for at, part in enumerate(parts):
+                if tag and picked[at] is None and part.container.matches(tag.lower(), attributes):
+                    picked[at] = part.pick(*_inside(opening))
+            if None not in picked:
+                break
+        return picked
+
+    return pick_parts
+
+
+def _inside(opening: re.Match) -> tuple[list[Element], TextOf]:
+    """The elements in a container, in page order. Most containers hold only text-only elements."""
+    if opening["self_closed"] or opening["after_end"] is not None or opening["tag"].lower() in VOID_TAGS:
+        return [], _decode
+    *leaves, _ = _LEAF_OR_REST.findall(opening.string, opening.start("text"))
+    if leaves and leaves.pop()[-1] == opening["tag"]:
+        return leaves, _decode
+    start = opening.start("tag") - 1
+    return _nested(opening.string, start, start) or _nested(opening.string, start, 0)
 
 
-def _scan(html: str, selectors: list[Selector]) -> tuple[list[Element], dict[int, int]]:
-    """The elements in page order, and for each selector the place of its first match.
+def _nested(html: str, start: int, scan_from: int) -> tuple[list[Element], TextOf] | None:
+    """`_inside` for any container, which opens at `start`.
 
-    The scan ends once every selector's match has been closed, since nothing later can change them.
+    None if it holds an end tag that could close something opened before `scan_from`.
     """
-    elements, texts, found = [], [], {}
-    open_tags, open_elements = [""], [None]
-    needs_class, unclosed = all(selector.words for selector in selectors), len(selectors)
-    matched = []
-    for token in _TOKEN.finditer(html):
+    elements, texts, stack, open_tags = [], [], [], defaultdict(int)
+    first_inside = depth = 0
+    for token in _TOKEN.finditer(html, scan_from):
         closes, _, tag, attributes, self_closed, text, after_end = token.groups()
-        if closes:
-            tag = tag.lower()
-            is_open = tag == open_tags[-1] or tag in open_tags
-            while is_open:
-                element, is_open = open_elements.pop(), open_tags.pop() != tag
-                element.end = len(texts)
-                unclosed -= matched.count(element)
-            if not unclosed:
+        tag = tag and tag.lower()
+        if closes and open_tags[tag]:
+            closed = None
+            while closed != tag:
+                closed, _, span, _ = elements[stack.pop()]
+                span[1] = len(texts)
+                open_tags[closed] -= 1
+            if len(stack) < depth:
                 break
-        elif tag:
-            tag = tag.lower()
-            element = Element(tag, attributes, open_elements[-1], texts, len(texts), None)
-            if len(found) < len(selectors) and (attributes or not needs_class):
-                for at, selector in enumerate(selectors):
-                    if at not in found and selector.matches(element):
-                        found[at] = len(elements)
-                        matched.append(element)
-            elements.append(element)
+        elif closes and scan_from:
+            return None
+        elif tag and not closes:
+            span = [len(texts), None]
+            elements.append((tag, attributes, span, stack[-1] if stack else None))
             if self_closed or tag in VOID_TAGS:
-                element.end = element.start
+                span[1] = len(texts)
             elif after_end is not None:
-                element.end = element.start + 1
+                span[1] = len(texts) + 1
             else:
-                open_tags.append(tag)
-                open_elements.append(element)
+                stack.append(len(elements) - 1)
+                open_tags[tag] += 1
+            if not depth and token.start() == start:
+                first_inside, depth = len(elements), len(stack)
         texts.append(text)
         if after_end is not None:
             texts.append(after_end)
-    return elements, found
+    return elements[first_inside:], lambda span: "".join(map(_decode, texts[slice(*span)]))

@@ -31,6 +31,16 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], carry: Sequen
     return marked.select(*rows.columns, previous.alias("previous"))
 
 
+def with_total_before(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+    """Add `total_before`: the sum of `value` over the key's preceding rows. `order` has no ties."""
+    cut = stage(_in_stretches(rows, key, order)).withColumn("_part", F.struct(key, "_stretch"))
+    across = Window.partitionBy(f"_part.{key}").orderBy("_part._stretch")
+    parts = cut.groupBy("_part").agg(F.sum(value).alias(value))
+    starts = parts.select("_part", (F.sum(value).over(across) - F.col(value)).alias("_start"))
+    within = F.sum(value).over(Window.partitionBy("_part").orderBy(*order)) - F.col(value)
+    return cut.join(starts, "_part").select(*rows.columns, (F.col("_start") + within).alias("total_before"))
+
+
 def runs_of_equal(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """One row per longest run of a key's consecutive rows with one `value`; null equals null.
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from gleanery.functions import json_values as J
 from gleanery.functions.text import fold, strip
-from gleanery.operators.graph import ancestries, connected_components
+from gleanery.operators.graph import connected_components
 from gleanery.operators.joins import balanced_join
 from gleanery.operators.similarity import similar_sets
+from gleanery.operators.trees import follow_parents, root_paths, subtree_totals
 from gleanery.plans.goals.feeds import CLOSED, GOALS, OPEN, TEAMS, USERS
 from gleanery.plans.goals.shapes import (
     memberships,
@@ -29,20 +30,15 @@ def _parent_links(teams_raw: DataFrame) -> DataFrame:
 
 def team_hierarchy(teams_raw: DataFrame) -> DataFrame:
     """Every team's root, depth and path, or whether it is in or below a loop of parent links."""
-    ancestors, rooted = F.col("ancestors"), F.col("rooted")
-    from_root = F.reverse(F.array_prepend(ancestors, F.col("node")))
-    state = (
-        F.when(rooted, "rooted")
-        .when(F.array_contains(ancestors, F.col("node")), "in_loop")
-        .otherwise("below_loop")
-    )
-    return ancestries(_parent_links(teams_raw)).select(
+    path = F.col("path")
+    state = F.when(F.col("in_loop"), "in_loop").when(path.isNull(), "below_loop").otherwise("rooted")
+    return root_paths(follow_parents(_parent_links(teams_raw))).select(
         F.col("node").alias("team_id"),
-        F.get(ancestors, 0).alias("parent_id"),
+        F.col("parent").alias("parent_id"),
         state.alias("state"),
-        F.when(rooted, from_root[0]).alias("root_id"),
-        F.when(rooted, F.array_size(ancestors)).alias("depth"),
-        F.when(rooted, F.array_join(from_root.cast("array<string>"), "/")).alias("path"),
+        path[0].alias("root_id"),
+        (F.array_size(path) - 1).alias("depth"),
+        F.array_join(path.cast("array<string>"), "/").alias("path"),
     )
 
 
@@ -52,34 +48,20 @@ def subtree_rollup(teams_raw: DataFrame, members_raw: DataFrame, goals_raw: Data
     own_goals = (
         valid_documents(goals_raw, GOALS, "goal_team_id", "goal_status")
         .groupBy(F.col("goal_team_id").alias("node"))
-        .agg(F.count_if(status == OPEN).alias("open"), F.count_if(status == CLOSED).alias("closed"))
-    )
-    lines, own_goals, own_people = side_by_side(
-        teams_raw.sparkSession,
-        lambda: ancestries(_parent_links(teams_raw)),
-        lambda: stage(own_goals),
-        lambda: stage(memberships(members_raw).toDF("node", "user_id")),
-    )
-    lines = lines.select("node", F.array_union(F.array("node"), "ancestors").alias("line"))
-    upward = F.explode("line").alias("team_id")
-    totals = (
-        lines.join(own_goals, "node", "left")
-        .select(upward, "open", "closed")
-        .groupBy("team_id")
         .agg(
-            F.count("*").alias("teams"),
-            F.sum("open").alias("open_goals"),
-            F.sum("closed").alias("closed_goals"),
+            F.count_if(status == OPEN).alias("open_goals"),
+            F.count_if(status == CLOSED).alias("closed_goals"),
         )
     )
-    people = (
-        balanced_join(own_people, lines, "node")
-        .select(upward, "user_id")
-        .groupBy("team_id")
-        .agg(F.count_distinct("user_id").alias("people"))
+    forest, own_goals, own_people = side_by_side(
+        teams_raw.sparkSession,
+        lambda: follow_parents(_parent_links(teams_raw)),
+        lambda: stage(own_goals),
+        lambda: stage(memberships(members_raw).toDF("node", "item")),
     )
-    counts = ["teams", "people", "open_goals", "closed_goals"]
-    return totals.join(people, "team_id", "left").select("team_id", *counts).fillna(0, counts)
+    totals = subtree_totals(forest, own_goals, own_people)
+    named = totals.withColumnsRenamed({"node": "team_id", "nodes": "teams", "items": "people"})
+    return named.select("team_id", "teams", "people", "open_goals", "closed_goals")
 
 
 def team_overlap(members_raw: DataFrame, threshold: Fraction = Fraction(1, 2)) -> DataFrame:

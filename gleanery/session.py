@@ -25,10 +25,12 @@ _BLOCK_SCRATCH: ContextVar[str | None] = ContextVar("block_scratch", default=Non
 def start_session(name: str = "gleanery") -> SparkSession:
     """A session for the command line. Master and resources are left to `spark-submit`.
 
-    Parquet is read in small batches, since a single row may hold a body of a megabyte.
+    It serves no web page. Parquet is read in small batches, since a single row may hold a body of a
+    megabyte.
     """
     return (
         SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.compression.codec", "zstd")
         .config("spark.sql.parquet.columnarReaderBatchSize", "512")

@@ -3,6 +3,7 @@ from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -55,6 +56,12 @@ def frame(spark):
     return lambda name, rows: spark.createDataFrame(arrow_table(name, rows), TABLES[name])
 
 
+@pytest.fixture
+def table(spark):
+    """Makes a DataFrame from rows and space-separated column names."""
+    return lambda rows, names: spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names.split()))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     """An empty store whose path needs escaping in a URI."""

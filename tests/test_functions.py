@@ -68,6 +68,7 @@ def test_text_keeps_numbers_as_written(check):
 
 def test_a_name_needs_an_object(check):
     names = {'{"name": "x"}': "x", '{"name": 2.50}': "2.50", '{"name": 1, "name": 2}': "2"}
+    names |= {json.dumps({"name": text}): text for text in ("", 'a "b"', "c\\d", "~", "[e", "é")}
     not_objects = ['"x"', '[{"name": "x"}]', json.dumps('{"name": "x"}'), "{}"]
     check(of_field(J.as_name), names | dict.fromkeys(not_objects))
 
