@@ -15,7 +15,7 @@ from gleanery.plans import imports, landing
 from gleanery.plans.catalog import archive, crawl, ledger, pages
 from gleanery.plans.catalog import queries as catalog_queries
 from gleanery.plans.catalog.price_model import train_price_model
-from gleanery.plans.catalog.requests import fetch_crawls
+from gleanery.plans.catalog.requests import fetch_crawls, fetch_missing_pages
 from gleanery.plans.catalog.shop import SHOP, Shop
 from gleanery.plans.goals import changes, sync, typed
 from gleanery.plans.goals import queries as goal_queries
@@ -137,6 +137,13 @@ def fetch_pages(store, urls, origin):
     fetch_crawls(listing_urls, store, Fetcher(), _shop(origin))
 
 
+@_command
+def retry_pages(store, run_date, since, origin):
+    """Fetch again the pages that incomplete crawls lack, by default for those of the run date."""
+    attempts = fetch_missing_pages(store, Fetcher(), _shop(origin), since or run_date)
+    return attempts.groupBy("status").count()
+
+
 @_command
 def archive_crawls(store, source, since, origin, strict):
     """Append the complete crawls to the page archive."""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from gleanery.functions.arrays import value_counts
 from gleanery.functions.urls import canonical_url
 from gleanery.operators import markup
 from gleanery.operators.markup import Attributes, Part, Selector, picker
@@ -47,11 +48,11 @@ def extract(pages: DataFrame, html: str, **parts: Part) -> DataFrame:
 
 
 def links_in(pages: DataFrame, key: str, html: str, container: Selector, origin: Column) -> DataFrame:
-    """One row per page `key` and distinct `link` in its container, with its number of `anchors`."""
+    """One row per page's unique `key` and distinct `link` in its container, with its `anchors`.
+
+    A page's links are counted within its own row, so nothing is shuffled.
+    """
     pages = pages.select(key, html, origin.alias("origin")).where(F.col("origin").isNotNull())
-    return (
-        extract(pages, html, hrefs=Attributes(container, "a", "href"))
-        .select(key, "origin", F.explode("hrefs").alias("href"))
-        .groupBy(key, canonical_url(F.col("origin"), F.col("href")).alias("link"))
-        .agg(F.count("*").cast("int").alias("anchors"))
-    )
+    links = F.transform("hrefs", lambda href: canonical_url(F.col("origin"), href))
+    found = extract(pages, html, hrefs=Attributes(container, "a", "href"))
+    return found.select(key, F.inline(value_counts(links)).alias("link", "anchors"))

@@ -4,17 +4,21 @@ Links are followed by doubling, so a chain of any length takes a logarithmic num
 with at most one row per node. Every pass is staged: a lost executor repeats one pass, not all.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import balanced_join, lookup, measure
+from gleanery.operators.joins import balanced_join, fits_broadcast, lookup, measure
 from gleanery.operators.ordered import with_previous, with_total_before
-from gleanery.session import stage
+from gleanery.session import side_by_side, stage
 
 # Trees with up to so many jumps are under 64 levels deep, where visiting every ancestor is cheapest.
 SHALLOW_JUMPS = 6
+# Passes that need no shuffle are so short that several are run side by side.
+_SMALL_PASSES_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -33,14 +37,15 @@ class Forest:
 
 def follow_parents(links: DataFrame) -> Forest:
     """The forest of unique `node`s and their `parent`. A parent that is not a node is no parent."""
-    links = stage(links.select("node", F.col("parent").alias("top")))
-    steps = links.withColumn("least", F.col("top"))
-    size = measure(steps)
-    walks = [stage(balanced_join(steps, links.select("node").toDF("top"), "top", size=size))]
-    before, now = None, _extent(walks[0])
-    while before != now:
-        walks.append(stage(_doubled(walks[-1], size)))
-        before, now = now, _extent(walks[-1])
+    links = stage(links.select("node", "parent", "parent").toDF("node", "top", "least"))
+    size = measure(links)
+    steps = balanced_join(links, links.select("node").toDF("top"), "top", size=size)
+    walks, before = [], None
+    for walk, extent in _ever_longer(steps, size):
+        walks.append(walk)
+        if extent == before:
+            break
+        before = extent
     # Only endless walks are left, and between them they stand on every node of every loop.
     endless = walks[-1]
     facts = (
@@ -55,6 +60,18 @@ def follow_parents(links: DataFrame) -> Forest:
     return Forest(stage(nodes), [walk.select("node", "top") for walk in walks[:-2]], size)
 
 
+def _ever_longer(walks: DataFrame, size: int) -> Iterator[tuple[DataFrame, Row]]:
+    """The walks of 1, 2, 4, ... steps upward, each staged and with its extent."""
+    at_once = _SMALL_PASSES_AT_ONCE if fits_broadcast(walks, size) else 1
+    while True:
+        planned = [walks]
+        while len(planned) < at_once:
+            planned.append(_doubled(planned[-1], size))
+        done = side_by_side(walks.sparkSession, *(partial(_staged_with_extent, one) for one in planned))
+        yield from done
+        walks = _doubled(done[-1][0], size)
+
+
 def _doubled(walks: DataFrame, size: int) -> DataFrame:
     """Each walk continued by the walk of its `top`. `least` is the least node that it has passed."""
     onward = walks.select("node", "top", "least").toDF("top", "further", "loop")
@@ -63,9 +80,11 @@ def _doubled(walks: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _extent(walks: DataFrame) -> Row:
-    """Three numbers that only fall, until every walk has ended or gone all the way around its loop."""
-    return walks.agg(F.count("*"), F.count_distinct("top"), F.sum(F.col("least").cast("decimal(28)"))).first()
+def _staged_with_extent(walks: DataFrame) -> tuple[DataFrame, Row]:
+    """The extent is three numbers that fall until every walk has ended or gone around its loop."""
+    walks = stage(walks)
+    least = F.col("least").cast("decimal(28,0)")
+    return walks, walks.agg(F.count("*"), F.count_distinct("top"), F.sum(least)).collect()[0]
 
 
 def root_paths(forest: Forest) -> DataFrame:
@@ -100,7 +119,7 @@ def subtree_totals(
     own = forest.nodes.select("node", F.lit(1).alias("nodes")).join(amounts, "node", "left")
     loop_nodes = forest.nodes.where(in_loop).select(F.col("node").alias("top"))
     jumps = (balanced_join(jump, loop_nodes, "top", "left_anti", forest.size) for jump in forest.jumps)
-    trees = replace(forest, nodes=forest.nodes.where(~in_loop), jumps=[j.select("node", "top") for j in jumps])
+    trees = Forest(forest.nodes.where(~in_loop), [jump.select("node", "top") for jump in jumps], forest.size)
     loops = forest.nodes.where(loop.isNotNull()).select("node", loop.alias("ancestor"))
     if len(trees.jumps) <= shallow_jumps:
         above = _with_ancestors(trees.nodes.select("node"), trees).drop("steps")

@@ -53,6 +53,11 @@ def crawl_status_gate(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.crawl_outcomes(*_crawled(spark, folder))
 
 
+def unanswered_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages that each incomplete crawl still lacks, which are all that a retry has to fetch."""
+    return crawl.unanswered_links(*_crawled(spark, folder))
+
+
 def listing_churn(spark: SparkSession, folder: str) -> DataFrame:
     """The links that appeared on or vanished from each listing between two crawls."""
     return crawl.listing_churn(read_table(spark, folder, "listing_responses"))

@@ -7,10 +7,11 @@ defaults, so that a folder always gives the same result; the command line passes
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions import json_values as J
+from gleanery.operators.documents import TEXT, Shape, open_documents
 from gleanery.plans import landing
 from gleanery.plans.goals import (
     changes,
@@ -24,7 +25,7 @@ from gleanery.plans.goals import (
 )
 from gleanery.plans.goals.closure_model import train_closure_model
 from gleanery.plans.goals.feeds import FEEDS, GOALS, MEMBERS, OPEN, TEAMS, USERS, Feed
-from gleanery.plans.goals.shapes import open_records
+from gleanery.plans.goals.shapes import LIST_FIELDS
 from gleanery.sources.store import Store
 from gleanery.sources.tables import read_table, trial_store
 
@@ -47,16 +48,17 @@ def _store(spark: SparkSession, folder: str, *chosen: Feed) -> Store:
     return trial_store(spark, folder, *(feed.table for feed in chosen))
 
 
-def _as_loaded(store: Store, feed: Feed, *text_fields: str, **more) -> DataFrame:
+def _as_loaded(store: Store, feed: Feed, *text_fields: str, **from_list: Column) -> DataFrame:
     """A raw table with the response behind each document, and some of its fields as text."""
-    rows = store.read(feed.table, sync.raw_schema(feed))
-    return open_records(rows.withColumn("record", J.guard(F.col(feed.document))), feed).select(
+    rows, shown = store.read(feed.table, sync.raw_schema(feed)), Shape(**dict.fromkeys(text_fields, TEXT))
+    list_field = LIST_FIELDS[feed] if from_list else None
+    return open_documents(rows, J.guard(F.col(feed.document)), shown, list_field).select(
         feed.key,
         "datetime_load",
         feed.document,
         "last_version.response_id",
-        *(J.as_text(F.col("values")[name]).alias(name) for name in text_fields),
-        *(column.alias(name) for name, column in more.items()),
+        *(shown.read(F.col("values"), name).alias(name) for name in text_fields),
+        *(column.alias(name) for name, column in from_list.items()),
     )
 
 

@@ -52,7 +52,11 @@ class Folder:
         return created
 
     def set_modified(self, name: str, epoch_millis: int) -> None:
-        self._fs.setTimes(self._child(name), epoch_millis, -1)
+        """Change a file's time, or fail: object stores would ignore the request without a word."""
+        file = self._child(name)
+        self._fs.setTimes(file, epoch_millis, -1)
+        if self._fs.getFileStatus(file).getModificationTime() != epoch_millis:
+            raise OSError(f"the file system of {self.path} cannot change the time of a file")
 
     def folder_until_exit(self, label: str) -> str:
         """Make a subfolder with a fresh name, which is removed when the application ends."""

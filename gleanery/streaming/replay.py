@@ -25,8 +25,16 @@ def replay(rows: DataFrame, arrival: str, batches: int = 3) -> Inbox:
     ordered = rows.withColumn("_source", F.spark_partition_id())
     ordered = ordered.repartitionByRange(files_per_batch * batches, arrival, "_source")
     ordered.drop("_source").write.parquet(inbox.path)
-    files = inbox.names("part-*")
+    date_in_order(inbox)
+    return Inbox(inbox.path, min(files_per_batch, Inbox.files_per_batch))
+
+
+def date_in_order(folder: Folder) -> None:
+    """Give the files of a sorted write rising times, since a stream takes the oldest file first.
+
+    Their names alone will not do: task 100000 sorts before task 20000.
+    """
+    files = sorted(folder.names("part-*"), key=lambda name: int(name.split("-")[1]))
     first_second = int(time.time()) - len(files)
     for place, name in enumerate(files):
-        inbox.set_modified(name, (first_second + place) * 1000)
-    return Inbox(inbox.path, min(files_per_batch, Inbox.files_per_batch))
+        folder.set_modified(name, (first_second + place) * 1000)

@@ -9,6 +9,9 @@ from gleanery.schemas import TABLES
 from gleanery.session import short_lived_scratch
 from gleanery.sources.store import Commit, Store
 
+# By default Spark passes over a file that arrives dated a week before the newest one.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -19,8 +22,8 @@ class Inbox:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The stream of the files' rows, with the declared schema of a landing table."""
-        reader = spark.readStream.schema(TABLES[table])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE)
+        return reader.schema(TABLES[table]).parquet(self.path)
 
 
 def drain(

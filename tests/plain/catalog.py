@@ -100,6 +100,15 @@ def crawl_status_gate(t):
         yield listing.crawl_id, outcome, len(tries), len(answered), recovered, failed
 
 
+def unanswered_links(t):
+    attempts = _attempts(t)
+    for listing in t.listing_responses:
+        for url in set(pages.links(listing) or []):
+            statuses = [r.status for r in attempts[listing.crawl_id, url]]
+            if 200 not in statuses:
+                yield listing.crawl_id, url, listing.fetched_at.date(), len(statuses)
+
+
 def listing_churn(t):
     crawls = [row for row in t.listing_responses if pages.links(row) is not None]
     crawls.sort(key=lambda row: (row.fetched_at, row.crawl_id))

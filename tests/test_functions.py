@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.functions import json_values as J
+from gleanery.functions.arrays import value_counts
 from gleanery.functions.money import parse_money, whole_units
 from gleanery.functions.numbers import difference
 from gleanery.functions.text import clean, fold
@@ -49,6 +50,11 @@ def test_links_are_cut_at_the_query_and_always_prefixed(check):
     check(origin_of, {"https://a.example/b/c": "https://a.example", "a/b": "a/b"})
 
 
+def test_values_are_counted_within_their_row(check):
+    counts = {'["b", "", null, "b", "a", "b"]': [("", 1), ("a", 1), ("b", 3)], "[]": [], None: None}
+    check(lambda text: value_counts(F.from_json(text, "array<string>")), counts)
+
+
 def test_urls_name_product_and_color(check):
     check(SHOP.product, {"h://s/a/b/AB12/c/d": "ab12", "h://s/a/b/": "", "h://s/a/b": None, None: None})
     check(SHOP.color, {"/Silver-Space-Gray": "space-gray", "/SILVER": "silver", "/Space-Grey": "N/A"})

@@ -59,6 +59,11 @@ def test_html_is_parsed_once_and_never_shuffled(all_plans_of, name):
     assert not any(re.search(r"\b(html|body)#", step) for step in steps(plan, "Exchange"))
 
 
+@pytest.mark.parametrize("name", ["listing_links", "extract_links_by_selector"])
+def test_links_are_found_without_a_shuffle(all_plans_of, name):
+    assert not steps(all_plans_of(name), "Exchange")
+
+
 @pytest.mark.parametrize(
     "name", ["ingest_counts", "skipped_records", "goal_feed_conflicts", "stale_records", "sync_raw_tables"]
 )

@@ -1,14 +1,17 @@
 """The streams across stops, repeated batches and files that arrive out of order."""
 
 import json
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gleanery.sources.filesystem import Folder
 from gleanery.sources.store import Store
 from gleanery.streaming import catalog, goals
+from gleanery.streaming.replay import date_in_order
 from gleanery.streaming.runner import Inbox
 from tests.builders import (
     api_response,
@@ -72,6 +75,23 @@ def test_the_ledger_takes_each_page_once(store_with, deliver, crash_after_writin
     assert rows_of(store.read("unreadable_pages")) == [(3, "bad_price")]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_read(store, deliver):
+    inbox = deliver("raw_pages", page(1, 100))
+    catalog.stream_ledger(inbox, store, day(0))
+    deliver("raw_pages", page(2, 90))
+    os.utime(f"{inbox.path}/1.parquet", (10**9, 10**9))
+    catalog.stream_ledger(inbox, store, day(1))
+    assert_same_rows(rows_of(store.read("ads").select("price")), [(100,), (90,)])
+
+
+def test_a_replay_keeps_its_order_beyond_a_hundred_thousand_files(spark, tmp_path):
+    files = [tmp_path / f"part-{task:05d}-x.parquet" for task in (7, 20_000, 100_000)]
+    for file in files:
+        file.touch()
+    date_in_order(Folder(spark, str(tmp_path)))
+    assert sorted(files, key=os.path.getmtime) == files
+
+
 def test_each_low_alerts_exactly_once(store_with, deliver, crash_after_writing):
     store = store_with(ads=LEDGER)
     inbox = deliver("raw_pages", page(1, 90), page(2, 80), page(3, 70, "B"))

@@ -33,8 +33,8 @@ def test_paths_follow_long_chains_and_end_in_loops(table):
     for node, parent in parents.items():
         line = walk(parents, node)
         loop = line[line.index(parents[line[-1]]) :] if parents[line[-1]] in line else []
-        path = None if loop else line[::-1]
-        expected.append((node, parent if parent in parents else None, min(loop, default=None), node in loop, path))
+        known_parent, path = parent if parent in parents else None, None if loop else line[::-1]
+        expected.append((node, known_parent, min(loop, default=None), node in loop, path))
     forest = trees.follow_parents(table(parents.items(), "node parent"))
     assert_same_rows(rows_of(trees.root_paths(forest)), expected)
 
