@@ -8,7 +8,7 @@ later, cannot undo anything.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -157,17 +157,19 @@ def _without_strays(records: DataFrame, snapshot: Snapshot) -> DataFrame:
     The unknown teams are found first. They are few, so the documents need no shuffle.
     """
     is_detail = F.col("feed") == MEMBERS.name
-    asked = records.where(~is_detail | F.col("team_id").isNotNull())
-    asked = asked.withColumn("asked", F.when(is_detail, F.col("team_id")))
-    unknown = dangling(asked.where(is_detail), "asked", snapshot.read(TEAMS.table).select("team_id"))
-    return balanced_join(asked, stage(unknown.select("asked")), "asked", "left_anti").drop("asked")
+    details = records.where(is_detail & F.col("team_id").isNotNull())
+    unknown = dangling(details, "team_id", snapshot.read(TEAMS.table).select("team_id"))
+    asked = balanced_join(details, stage(unknown.select("team_id")), "team_id", "left_anti")
+    return records.where(~is_detail).unionByName(asked)
 
 
 def _report(before: Snapshot, after: Snapshot, records: DataFrame) -> DataFrame:
     """Count, for every raw table, the distinct things of each kind that the run met."""
 
-    def things(rows: DataFrame, feed, kind, number, position=0) -> DataFrame:
-        return rows.select(F.lit(feed), F.lit(kind), number, F.lit(position))
+    def things(
+        rows: DataFrame, feed: Column | str, kind: Column | str, number: Column | str, at: Column | int = 0
+    ) -> DataFrame:
+        return rows.select(F.lit(feed), F.lit(kind), number, F.lit(at))
 
     is_version = F.col("key").isNotNull()
     kind = F.when(is_version, "version").when(F.col("position").isNull(), "failed").otherwise("skipped")

@@ -38,16 +38,12 @@ def start_session(name: str = "gleanery") -> SparkSession:
     )
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def _shared_folder(spark: SparkSession) -> Folder:
     """The folder in `spark.checkpoint.dir`. Only a local session may do without that setting."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not runs_on_one_machine(spark):
+        if not spark.sparkContext.master.startswith("local"):
             raise GleaneryError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="gleanery-"))
         shared = context.getCheckpointDir()

@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType, StringType, StructField, StructType,
 
 from gleanery.errors import GleaneryError
 from gleanery.operators.keyed import absent_from
-from gleanery.session import runs_on_one_machine, scratch_folder, stage
+from gleanery.session import scratch_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new in-memory Derby database, for trials. Only this process can see it."""
-        if not runs_on_one_machine(spark):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise GleaneryError(f"executors cannot see an embedded database; set {URL_SETTING}")
         log_file = f"{scratch_folder(spark, 'derby').removeprefix('file:')}/derby.log"
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", log_file)

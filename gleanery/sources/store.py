@@ -144,13 +144,14 @@ class Commit(Snapshot):
         """Replace the files that hold any of `keys` with `change` applied to all their rows.
 
         Other files are only read for their key columns, so the cost follows the size of the
-        change. Only file names are collected. The table must not be partitioned.
+        change. A key is shuffled once per file, however many rows have it, and only file names are
+        collected. The table must not be partitioned.
         """
         stored = self.read(name, schema)
         files = {_plain_path(file) for file in stored.inputFiles()}
         touched = files
         if len(files) > 1:
-            holders = stored.select(*keys.columns, "_metadata.file_path")
+            holders = stored.select(*keys.columns, "_metadata.file_path").distinct()
             holders = holders.join(keys, keys.columns, "left_semi").select("file_path").distinct()
             touched = {_plain_path(row.file_path) for row in holders.collect()}
         changed = change(self._scan(name, sorted(touched), schema))

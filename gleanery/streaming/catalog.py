@@ -69,11 +69,11 @@ def stream_archive(listings: Inbox, responses: Inbox, store: Store, shop: Shop =
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         arrived = batch.where("is_listing").select("crawl_id", "fetched_at", "status", "body")
-        answers = batch.where(~F.col("is_listing"))
+        answers = batch.where(~F.col("is_listing")).select(*TABLES["page_responses"].names)
         side_by_side(
             store.spark,
             lambda: commit.append("waiting_crawls", read_listings(arrived, shop)),
-            lambda: commit.append("waiting_pages", answers.select(*TABLES["page_responses"].names)),
+            lambda: commit.append("waiting_pages", thin_out_copies(answers)),
         )
         crawls = commit.read("waiting_crawls").distinct()
         _, outcomes = append_passing(commit, crawls, commit.read("waiting_pages"))

@@ -5,7 +5,7 @@ that the stream has written by the time it has drained.
 """
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from gleanery.plans.catalog.crawl import ARCHIVE
 from gleanery.plans.goals.feeds import FEEDS, GOALS
 from gleanery.plans.goals.sync import raw_schema
 from gleanery.schemas import TABLES
+from gleanery.session import side_by_side
 from gleanery.sources.tables import read_table, trial_store
 from gleanery.streaming import catalog, goals
 from gleanery.streaming.replay import replay
@@ -44,8 +45,8 @@ def stream_new_low_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_crawl_archive(spark: SparkSession, folder: str) -> DataFrame:
     """A new archive, to which each crawl was added as soon as all its pages had arrived."""
     store = trial_store(spark, folder)
-    inboxes = [_replayed(spark, folder, name) for name in ("listing_responses", "page_responses")]
-    catalog.stream_archive(*inboxes, store)
+    replays = (partial(_replayed, spark, folder, name) for name in ("listing_responses", "page_responses"))
+    catalog.stream_archive(*side_by_side(spark, *replays), store)
     archive = store.read("raw_pages", ARCHIVE)
     return archive.select("crawl_id", "url", "crawl_date", "response_id", "html")
 

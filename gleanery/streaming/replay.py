@@ -14,7 +14,7 @@ from gleanery.streaming.runner import Inbox
 def replay(rows: DataFrame, arrival: str, batches: int = 3) -> Inbox:
     """An inbox that delivers all rows, unchanged, in order of `arrival`, in about so many batches.
 
-    A table too large for that comes in more batches of the usual size.
+    `rows` must be the scan of a table. One too large for that comes in more batches of the usual size.
     """
     spark = rows.sparkSession
     splits = parse_tasks(rows) or max(rows.rdd.getNumPartitions(), 1)
@@ -22,9 +22,9 @@ def replay(rows: DataFrame, arrival: str, batches: int = 3) -> Inbox:
     files_per_batch = max(math.ceil(splits / batches), min(splits, cores))
     inbox = Folder(spark, f"{scratch_folder(spark, 'replay')}/inbox")
     # The second sort key lets a flood of rows with one arrival value span several files.
-    ordered = rows.withColumn("_source", F.spark_partition_id())
-    ordered = ordered.repartitionByRange(files_per_batch * batches, arrival, "_source")
-    ordered.drop("_source").write.parquet(inbox.path)
+    ordered = rows.withColumn("_place", F.monotonically_increasing_id())
+    ordered = ordered.repartitionByRange(files_per_batch * batches, arrival, "_place")
+    ordered.drop("_place").write.parquet(inbox.path)
     date_in_order(inbox)
     return Inbox(inbox.path, min(files_per_batch, Inbox.files_per_batch))
 
