@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from gleanery.sources.filesystem import Folder
 from gleanery.sources.store import Store
 from gleanery.streaming import catalog, goals
-from gleanery.streaming.replay import date_in_order
+from gleanery.streaming.replay import date_in_order, replay
 from gleanery.streaming.runner import Inbox
 from tests.builders import (
     api_response,
@@ -84,6 +84,12 @@ def test_a_file_that_arrives_with_an_old_date_is_read(store, deliver):
     assert_same_rows(rows_of(store.read("ads").select("price")), [(100,), (90,)])
 
 
+def test_a_replay_spreads_a_flood_of_copies_over_its_files(spark):
+    inbox = replay(spark.range(3000, numPartitions=1).selectExpr("id DIV 2900 AS id"), arrival="id")
+    files = [pq.read_table(file).num_rows for file in Path(inbox.path.removeprefix("file:")).glob("part-*")]
+    assert sum(files) == 3000 and max(files) < 1500
+
+
 def test_a_replay_keeps_its_order_beyond_a_hundred_thousand_files(spark, tmp_path):
     files = [tmp_path / f"part-{task:05d}-x.parquet" for task in (7, 20_000, 100_000)]
     for file in files:
