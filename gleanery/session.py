@@ -1,5 +1,6 @@
 """Starting a session, saving intermediate results and running independent steps side by side."""
 
+import gc
 import math
 import tempfile
 from collections.abc import Callable, Iterator
@@ -74,9 +75,26 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     Unlike a cache, the copy outlives any executor, cuts the lineage, and lets later steps read
     only the columns they need.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
-    staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stage_in(scratch_folder(rows.sparkSession, "stage"), rows, partition_by)
+
+
+def stage_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `steps` returns, and give back the disk space that it used on the way.
+
+    Its own staged tables are removed. Spark drops shuffle files only after their plan has been
+    garbage collected, which it prompts just twice an hour, so that is prompted here.
+    """
+    folder = scratch_folder(spark, "stage")
+    with short_lived_scratch(spark):
+        result = _stage_in(folder, steps())
+    gc.collect()
+    spark._jvm.System.gc()
+    return result
+
+
+def _stage_in(folder: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by, compression="zstd")
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
     return staged.select(*rows.columns) if partition_by else staged
 
 
