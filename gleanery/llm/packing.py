@@ -8,7 +8,7 @@ length can so differ widely in cost, and the dearest one holds up a training ste
 import heapq
 import math
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.batches import binaries, ranges, values_of
 from gleanery.llm.corpus import texts_of, with_offsets
-from gleanery.llm.tokens import Vocabulary, encode
+from gleanery.llm.tokens import Vocabulary, task_encoder
 from gleanery.session import stage
 
 
@@ -37,7 +37,8 @@ def pack(
     depend on how the input is partitioned.
     """
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    pieces = stage(texts_of(docs).mapInArrow(partial(_pieces, vocabulary, capacity), schema))
+    cut_up = partial(_pieces, task_encoder(docs.sparkSession, vocabulary), capacity)
+    pieces = stage(texts_of(docs).mapInArrow(cut_up, schema))
     pools = max(1, math.ceil(pieces.count() / pool))
     pieces = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)))
     sizes = pieces.groupBy("pool").agg(F.ceil(F.sum("length") / capacity).alias("sequences"))
@@ -102,10 +103,8 @@ def balance(lengths: Sequence[int], capacity: int, parity: float) -> Iterator[tu
         heapq.heappush(by_cost, (cost + cost_of(length, parity), sequence, used + length))
 
 
-def _pieces(
-    vocabulary: Vocabulary, capacity: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for doc_ids, ids, bounds in encode(batches, vocabulary):
+def _pieces(encode: Callable, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for doc_ids, ids, bounds in encode(batches):
         tokens = np.diff(bounds)
         counts = -(-tokens // capacity)
         rows = np.repeat(np.arange(len(counts)), counts)

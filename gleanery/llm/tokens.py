@@ -1,21 +1,35 @@
-"""Turning texts into token ids with a vocabulary file of the `tokenizers` library."""
+"""Turning texts into token ids with a vocabulary file of the `tokenizers` library.
+
+Many tokenizers drop white space, ignore case and split punctuation from words. A text's ids are then
+those of its parts, and a worker tokenizes each part once instead of once per use.
+"""
 
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from gleanery.llm.batches import WHITE_SPACE, Words, binaries, bounds_of, slices, values_of, word_rule
 
+# Some documents' `doc_id`s, all their token ids, and the bounds of each one's among those.
+Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _CASED_WORDS = word_rule(WHITE_SPACE, lower=False)
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 4096
-_WHITE_SPACE_PROBE = " It's\ta  probe,\n\n 12 of\vthe\fdéjà-vu\r\nkind ! ? "
+# Only a word of these letters, followed by these marks, is taken apart.
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_MARKS = '.,;:!?")]#$%&*'
+_PLAIN_WORD = f"^[{_LETTERS}]+[{re.escape(_MARKS)}]* $"
+_PROBE = f" It's\ta  probe,\n\n 12 OF\v{_LETTERS}{_MARKS}\fdéjà-vu\r\n" + " No".join(_MARKS)
+_REMEMBERED_PARTS = 650_000
 
 
 @dataclass(frozen=True)
@@ -29,7 +43,6 @@ class Vocabulary:
     end_id: int
     dtype: np.dtype
     reads_special_tokens: bool
-    drops_white_space: bool
 
     @staticmethod
     def load(
@@ -41,56 +54,95 @@ class Vocabulary:
         document can forge its own end.
         """
         definition = Path(folder or os.environ["TOKENIZER_DIR"], file).read_text(encoding="utf-8")
-        tokenizer = Tokenizer.from_str(definition)
-        whole = tokenizer.encode(_WHITE_SPACE_PROBE, add_special_tokens=False)
-        by_word = tokenizer.encode(_WHITE_SPACE_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-        dtype = np.dtype("<u2" if max(tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4")
-        return Vocabulary(definition, end_id, dtype, reads_special_tokens, whole.ids == by_word.ids)
-
-
-def encode(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For a task's texts, a few at a time: their `doc_id`s, all their token ids, and each one's bounds.
-
-    Where the tokenizer drops white space, a text's ids are those of its words, so a word is looked up
-    once per task instead of once per use.
-    """
-    tokenizer = Tokenizer.from_str(vocabulary.definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = not vocabulary.reads_special_tokens
-    known: dict[bytes, bytes] = {}
-    for batch in slices(batches, 2 << 20):
-        if vocabulary.drops_white_space:
-            ids, bounds = _by_word(tokenizer, batch["text"], vocabulary.dtype, known)
-        else:
-            ids, bounds = _by_text(tokenizer, batch["text"], vocabulary.dtype)
-        ended = np.insert(ids, bounds[1:], vocabulary.end_id)
-        yield batch["doc_id"].to_numpy(), ended, bounds + np.arange(len(bounds))
-
-
-def _by_text(tokenizer: Tokenizer, texts: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    encoded = (tokenizer.encode(text, add_special_tokens=False) for text in values_of(texts))
-    each = [np.array(text.ids, dtype) for text in encoded]
-    return np.concatenate(each), bounds_of([len(ids) for ids in each])
-
-
-def _by_word(
-    tokenizer: Tokenizer, texts: pa.Array, dtype: np.dtype, known: dict[bytes, bytes]
-) -> tuple[np.ndarray, np.ndarray]:
-    if len(known) > _REMEMBERED_WORDS:
-        known.clear()
-    words = Words(texts, _CASED_WORDS)
-    coded = words.array().dictionary_encode()
-    distinct = values_of(coded.dictionary)
-    new = [word for word in distinct if word not in known]
-    for start in range(0, len(new), _WORDS_PER_CALL):
-        some = new[start : start + _WORDS_PER_CALL]
-        spelled = b"".join(some).decode(errors="replace").split(" ")[:-1]
-        encoded = tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
-        known.update(zip(some, values_of(binaries(np.array(encoded.ids, dtype), bounds * dtype.itemsize))))
-    packed = pa.array([known[word] for word in distinct], pa.large_binary()).take(coded.indices)
-    bounds = bounds_of(pc.binary_length(packed).to_numpy())[words.bounds] // dtype.itemsize
-    return np.frombuffer(packed.buffers()[2], dtype, bounds[-1]), bounds
+        greatest = max(Tokenizer.from_str(definition).get_vocab_size() - 1, end_id)
+        dtype = np.dtype("<u2" if greatest < 1 << 16 else "<u4")
+        return Vocabulary(definition, end_id, dtype, reads_special_tokens)
+
+
+def task_encoder(
+    spark: SparkSession, vocabulary: Vocabulary
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Encoded]]:
+    """`Encoder.encode` for use in tasks. A worker keeps a broadcast value, and so one encoder for all."""
+    kept = spark.sparkContext.broadcast([])
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+        if not kept.value:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            kept.value.append(Encoder(vocabulary))
+        return kept.value[0].encode(batches)
+
+    return encode
+
+
+class Encoder:
+    """Encodes `by_part` if that gives the tokenizer's own ids for a probe text, else whole texts."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._dtype, self._end_id = vocabulary.dtype, vocabulary.end_id
+        self._known: dict[bytes, bytes] = {}
+        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = not vocabulary.reads_special_tokens
+
+    @cached_property
+    def by_part(self) -> bool:
+        if self._tokenizer.pre_tokenizer is None:
+            return False
+        probe = pa.array([_PROBE])
+        return np.array_equal(self._of_parts(probe)[0], self._of_texts(probe)[0])
+
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+        """The rows of `doc_id` and `text`, a few megabytes at a time, each text followed by the end id."""
+        for batch in slices(batches, 2 << 20):
+            ids, bounds = (self._of_parts if self.by_part else self._of_texts)(batch["text"])
+            ended = np.insert(ids, bounds[1:], self._end_id)
+            yield batch["doc_id"].to_numpy(), ended, bounds + np.arange(len(bounds))
+
+    def _tokenized(self, texts: list[bytes], per_call: int = 256) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = [], []
+        for some in batched((text.decode(errors="replace") for text in texts), per_call):
+            for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids += encoded.ids
+                counts.append(len(encoded))
+        return np.array(ids, self._dtype), bounds_of(counts)
+
+    def _tokenized_stems(self, stems: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """A stem needs no further splitting, so it goes straight to the model, at half the cost."""
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        for stem in stems:
+            ids += [token.id for token in tokenize(stem.decode().translate(self._spellings))]
+            bounds.append(len(ids))
+        return np.array(ids, self._dtype), np.array(bounds)
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return {ord(letter): "".join(piece for piece, _ in split(letter)) for letter in _LETTERS}
+
+    def _of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._tokenized(values_of(texts.cast(pa.large_binary())), 1)
+
+    def _of_parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(texts, _CASED_WORDS)
+        coded = words.array().dictionary_encode()
+        distinct = coded.dictionary.view(pa.string())
+        is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
+        plain = pc.if_else(is_plain, distinct, "")
+        stems = self._packed(pc.utf8_lower(pc.ascii_rtrim(plain, f"{_MARKS} ")), self._tokenized_stems)
+        rests = self._packed(pc.if_else(is_plain, pc.utf8_ltrim(plain, _LETTERS), distinct), self._tokenized)
+        packed = pc.binary_join_element_wise(stems, rests, b"").take(coded.indices)
+        bounds = bounds_of(pc.binary_length(packed).to_numpy())[words.bounds] // self._dtype.itemsize
+        return np.frombuffer(packed.buffers()[2], self._dtype, bounds[-1]), bounds
+
+    def _packed(self, parts: pa.Array, tokenize: Callable) -> pa.Array:
+        """Each part's ids. The parts met last are the rarest, so those are forgotten first."""
+        while len(self._known) > _REMEMBERED_PARTS:
+            self._known.popitem()
+        coded = parts.view(pa.binary()).dictionary_encode()
+        packed = pa.array(map(self._known.get, values_of(coded.dictionary)), pa.binary())
+        new = values_of(coded.dictionary.filter(packed.is_null()))
+        ids, bounds = tokenize(new)
+        learned = binaries(ids, bounds * ids.itemsize)
+        self._known.update(zip(new, values_of(learned)))
+        return pc.replace_with_mask(packed, packed.is_null(), learned).take(coded.indices)
