@@ -12,6 +12,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.errors import BadData, ConcurrentWrite
+from gleanery.functions.binding import once
 from gleanery.llm.batches import binaries, changes, lists_of, mix, values_of
 from gleanery.llm.files import locate
 from gleanery.llm.tokens import Vocabulary
-from gleanery.session import stage
+from gleanery.session import stage_result
 from gleanery.sources.filesystem import Folder
 
 MANIFEST = "manifest.json"
@@ -72,7 +74,13 @@ def permute(numbers: np.ndarray, count: int, key: str) -> np.ndarray:
 
 
 def write_shards(
-    pieces: DataFrame, vocabulary: Vocabulary, folder: str, key: str, length: int = 2048, per_shard: int = 4096
+    pieces: DataFrame,
+    vocabulary: Vocabulary,
+    folder: str,
+    key: str,
+    length: int = 2048,
+    per_shard: int = 4096,
+    waves: int = 2,
 ) -> DataFrame:
     """Write the stored result of `packing.pack` to `folder`, padding sequences with the end id.
 
@@ -81,7 +89,8 @@ def write_shards(
     count once, and pieces with a null are left out. No pieces give a manifest without shards.
 
     A shard appears by a rename, so a repeated task does no harm. The manifest comes last: a stopped
-    run has published nothing, and a folder that has a manifest is refused.
+    run has published nothing, and a folder that has a manifest is refused. The shards are written in
+    `waves`, each of which reads all pieces but shuffles only its own, so more waves need less disk.
     """
     target = Folder(pieces.sparkSession, folder)
     if target.has(MANIFEST):
@@ -101,17 +110,21 @@ def write_shards(
     def write(own: pa.Table) -> pa.Table:
         return _write_shard(root, layout, own)
 
-    slotted = pieces.withColumn("slot", slot_of("sequence_id"))
+    slotted = pieces.withColumn("slot", once(slot_of("sequence_id")))
     ranged = slotted.withColumn("shard", F.expr(f"int(slot div {per_shard})"))
     schema = "slot long, sequence_id long, shard int, byte_offset long, n_tokens long, crc32 long"
-    index = stage(
-        ranged.repartitionById(max(layout.shards, 1), "shard")
-        .groupBy("shard")
-        .applyInArrow(write, f"{schema}, doc_ids array<long>")
-    )
+    per_wave = max(math.ceil(layout.shards / waves), 1)
+
+    def write_wave(first: int) -> DataFrame:
+        own = ranged.where(F.col("shard").between(first, first + per_wave - 1))
+        by_shard = own.repartitionById(per_wave, "shard").groupBy("shard")
+        return by_shard.applyInArrow(write, f"{schema}, doc_ids array<long>")
+
+    firsts = range(0, max(layout.shards, 1), per_wave)
+    indexes = [stage_result(pieces.sparkSession, partial(write_wave, first)) for first in firsts]
     if not target.create_text(MANIFEST, json.dumps(asdict(layout))):
         raise ConcurrentWrite(f"{target.path} already holds shards")
-    return index
+    return reduce(DataFrame.union, indexes)
 
 
 def read_shards(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFrame:
