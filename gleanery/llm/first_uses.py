@@ -1,0 +1,114 @@
+"""Linking each of very many small records to the first one with the same key.
+
+As rows, such records would cost far more to shuffle than to make, so they travel packed. A *parcel*
+holds those of a few megabytes of text. Only its own first use of each key goes to the task that owns
+the key, which thus sees even the hottest key once per parcel. The answer comes back to the parcel,
+where the later uses have waited.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gleanery.llm.batches import binaries, changes, numbers_in
+from gleanery.session import stage
+
+# A key's use at a position of a document. It stands for the positions from `start` up to `stop`.
+USE = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("position", "<i4"), ("start", "<i4"), ("stop", "<i4")])
+LINK = np.dtype([("use", USE), ("source_id", "<i8"), ("source_position", "<i4")])
+PARCEL = "keys long, firsts binary, others binary"
+
+_KEYS_PER_OWNER = 400_000
+
+
+def parcel(*fields: np.ndarray) -> pa.RecordBatch:
+    """One row of `PARCEL` from the fields of `USE`. Keys should be hashes."""
+    uses = np.rec.fromarrays(fields, USE).view(np.ndarray)
+    is_first = _first_of(uses) == np.arange(len(uses))
+    packed = {"firsts": [uses.compress(is_first).tobytes()], "others": [uses.compress(~is_first).tobytes()]}
+    return pa.record_batch({"keys": [int(is_first.sum())]} | packed)
+
+
+def link_to_first(parcels: DataFrame, finish: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
+    """What `finish` makes of each parcel's `LINK`s: all its uses but the very first of their key.
+
+    "First" goes by `doc_id` and then `position`, so the links do not depend on how uses were packed.
+    """
+    parcels = stage(parcels.withColumn("parcel", F.monotonically_increasing_id()))
+    owners = math.ceil((parcels.agg(F.sum("keys")).first()[0] or 1) / _KEYS_PER_OWNER)
+    answers = (
+        parcels.select("parcel", "firsts")
+        .mapInArrow(partial(_ask, owners), "owner long, uses binary, parcel long")
+        .groupBy("owner")
+        .applyInArrow(_answer, "parcel long, links binary")
+    )
+
+    def complete(waiting: pa.Table, answered: pa.Table) -> pa.Table:
+        firsts, others = (numbers_in(waiting[name], USE)[0] for name in ("firsts", "others"))
+        links = numbers_in(answered["links"], LINK)[0]
+        known = np.concatenate([links, _linked(firsts, firsts)])
+        keys, places = np.unique(known["use"]["key"], return_index=True)
+        inherited = known.take(places[np.searchsorted(keys, others["key"])])
+        inherited["use"] = others
+        return finish(np.concatenate([links, inherited]))
+
+    waiting = parcels.mapInArrow(_waiting, "parcel long, firsts binary, others binary")
+    return waiting.groupBy("parcel").cogroup(answers.groupBy("parcel")).applyInArrow(complete, schema)
+
+
+def _first_of(uses: np.ndarray) -> np.ndarray:
+    """For each use, the place of the first one with its key."""
+    order = np.argsort(uses["key"])
+    opens = changes(uses["key"][order])
+    shared = order[~(opens & np.roll(opens, -1))]
+    shared = shared[np.lexsort([uses[name][shared] for name in ("position", "doc_id", "key")])]
+    opens, first = changes(uses["key"][shared]), np.arange(len(uses))
+    first[shared] = shared[opens][np.cumsum(opens) - 1]
+    return first
+
+
+def _linked(uses: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    links = np.empty(len(uses), LINK)
+    links["use"], links["source_id"], links["source_position"] = uses, sources["doc_id"], sources["position"]
+    return links
+
+
+def _dealt(records: np.ndarray, targets: np.ndarray) -> list[pa.Array]:
+    """The distinct targets, and the packed records of each."""
+    order = np.argsort(targets, kind="stable")
+    cuts = np.flatnonzero(changes(targets[order]))
+    packed = binaries(records.take(order).tobytes(), np.append(cuts, len(order)) * records.itemsize)
+    return [pa.array(targets[order][cuts]), packed]
+
+
+def _parcels_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+
+
+def _ask(owners: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for own in _parcels_in(batches):
+        uses = np.frombuffer(own["firsts"], USE)
+        targets, packed = _dealt(uses, uses["key"] % owners)
+        yield pa.record_batch({"owner": targets, "uses": packed, "parcel": np.full(len(targets), own["parcel"])})
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    uses, bounds = numbers_in(asked["uses"], USE)
+    first = _first_of(uses)
+    later = np.flatnonzero(first != np.arange(len(uses)))
+    askers = np.repeat(asked["parcel"].to_numpy(), np.diff(bounds))[later]
+    return pa.table(_dealt(_linked(uses.take(later), uses.take(first[later])), askers), ["parcel", "links"])
+
+
+def _waiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A parcel's later uses, and its first ones of their keys in case no earlier one is found."""
+    for own in _parcels_in(batches):
+        firsts, others = (np.frombuffer(own[name], USE) for name in ("firsts", "others"))
+        needed = firsts.compress(pc.is_in(firsts["key"], pa.array(others["key"])))
+        yield pa.record_batch({"parcel": [own["parcel"]], "firsts": [needed.tobytes()], "others": [own["others"]]})

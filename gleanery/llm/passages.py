@@ -27,11 +27,14 @@ from pyspark.sql import functions as F
 
 from gleanery.llm import batches as flat
 from gleanery.llm.corpus import texts_of, with_texts
+from gleanery.llm.first_uses import PARCEL, link_to_first, parcel
 from gleanery.operators.joins import broadcast_if_small
 from gleanery.session import stage, stage_result
 
 _PASSAGES_PER_EXCERPT = 512
+_PARCEL_TEXT_BYTES = 2 << 20
 _OUTSIDE = 0
+_MATCH = "doc_id long, start long, end long, source_id long, source_start long, similarity double"
 
 
 @dataclass(frozen=True)
@@ -63,31 +66,22 @@ def near_duplicate_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
     return _matches(texts_of(docs), likeness)
 
 
-def remove_near_duplicate_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Cut out the passages that are like earlier ones, so that the first use of each stays.
+def passages_per_document(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """One row per document with its share of the matches, in words.
 
-    Returns `doc_id`, `n_words`, `n_repeated` (words in a match, as copy or as source), `n_removed`, the
-    sorted `source_ids` of what was removed, and the remaining `text`.
+    Returns `doc_id`, `n_repeated` (in a match, as copy or as source), `n_copied`, the longest `copied`
+    runs (`start`, exclusive `end`), and the sorted `source_doc_ids` of those.
     """
     texts = texts_of(docs)
+    every = texts.select("doc_id").join(broadcast_if_small(_marks(texts, likeness)), "doc_id", "left")
+    return every.fillna(0).withColumns({name: F.coalesce(name, F.array()) for name in ("copied", "source_doc_ids")})
 
-    def marks_per_document() -> DataFrame:
-        size = F.col("end") - F.col("start")
-        copy = F.struct("doc_id", "start", "end", "source_id")
-        source = F.struct("source_id", "source_start", F.col("source_start") + size, F.lit(None).cast("long"))
-        sides = F.array(copy, source.cast("struct<doc_id: long, start: long, end: long, source_id: long>"))
-        span = F.struct("start", "end", F.col("source_id").isNotNull().alias("is_copy"))
-        return (
-            _matches(texts, likeness)
-            .select(F.inline(sides))
-            .distinct()
-            .groupBy("doc_id")
-            .agg(F.collect_set(span).alias("spans"), F.sort_array(F.collect_set("source_id")).alias("sources"))
-        )
 
-    marked = with_texts(texts, stage_result(docs.sparkSession, marks_per_document))
-    schema = "doc_id long, n_words long, n_repeated long, n_removed long, source_ids array<long>, text string"
-    return marked.withColumn("sources", F.coalesce("sources", F.array())).mapInArrow(_cut_copies, schema)
+def remove_near_duplicate_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """Each `doc_id` and its `text` without the passages that are like earlier ones. First uses stay."""
+    texts = texts_of(docs)
+    marked = with_texts(texts, _marks(texts, likeness).select("doc_id", "copied"))
+    return marked.mapInArrow(_cut_copies, "doc_id long, text string")
 
 
 def cartesian_extents(values: list[int]) -> tuple[list[int], list[int]]:
@@ -102,36 +96,35 @@ def cartesian_extents(values: list[int]) -> tuple[list[int], list[int]]:
 
 
 def _matches(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    def candidates() -> DataFrame:
+        windows = texts.mapInArrow(partial(_compact_windows, likeness), PARCEL)
+        schema = "doc_id long, start long, passages long, source_id long, source_start long"
+        return link_to_first(windows, partial(_join_intervals, likeness.votes), schema)
+
     spark = texts.sparkSession
-    candidates = stage_result(spark, lambda: _candidates(texts, likeness))
-    checked = stage_result(spark, lambda: _verify(texts, candidates, likeness))
-    matched = checked.where(F.col("contents").isNull()).drop("contents")
-    return matched.unionByName(_verbatim(checked, likeness))
-
-
-def _with_first(rows: DataFrame, key: str, position: str) -> DataFrame:
-    """The stored rows that are not the first of their key, with its `source_id` and `source_start`."""
-    repeated = stage(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
-    rows = stage(rows.join(broadcast_if_small(repeated), key, "left_semi"))
-    place = F.struct(F.col("doc_id").alias("source_id"), F.col(position).alias("source_start"))
-    firsts = stage(rows.groupBy(key).agg(F.min(place).alias("first")))
-    later = rows.join(broadcast_if_small(firsts), key).where(place != F.col("first"))
-    return later.select(*rows.columns, "first.*")
-
-
-def _candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    schema = "doc_id long, signature long, centre int, before int, after int"
-    windows = stage(texts.mapInArrow(partial(_compact_windows, likeness), schema))
-    centre = F.col("centre")
-    link = F.struct(
-        (centre - F.col("before")).alias("start"),
-        (centre + F.col("after") - likeness.shingles + 2).alias("stop"),
-        "source_id",
-        (F.col("source_start") - centre).alias("shift"),
+    checked = stage_result(spark, lambda: _verify(texts, stage_result(spark, candidates), likeness))
+    has_failed = F.col("contents").isNotNull()
+    failed = checked.where(has_failed).select("doc_id", "start", "contents").mapInArrow(_whole_passages, PARCEL)
+    verbatim = link_to_first(failed, partial(_verbatim, likeness.passage_words), _MATCH)
+    return checked.where(~has_failed).drop("contents").unionByName(verbatim)
+
+
+def _marks(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    copy = F.struct("doc_id", "start", "end", "source_id")
+    source_end = F.col("source_start") + F.col("end") - F.col("start")
+    source = F.struct("source_id", "source_start", source_end, F.lit(None).cast("long"))
+    sides = F.array(copy, source.cast("struct<doc_id: long, start: long, end: long, source_id: long>"))
+    span = F.struct("start", "end", F.col("source_id").isNotNull().alias("is_copy"))
+    schema = "doc_id long, n_repeated long, n_copied long, copied array<struct<start: long, end: long>>"
+    return stage_result(
+        texts.sparkSession,
+        lambda: _matches(texts, likeness)
+        .select(F.inline(sides))
+        .distinct()
+        .groupBy("doc_id")
+        .agg(F.collect_list(span).alias("spans"), F.sort_array(F.collect_set("source_id")).alias("sources"))
+        .mapInArrow(_merge_marks, f"{schema}, source_doc_ids array<long>"),
     )
-    linked = _with_first(windows, "signature", "centre").groupBy("doc_id").agg(F.collect_list(link).alias("links"))
-    schema = "doc_id long, start long, passages long, source_id long, source_start long"
-    return linked.mapInArrow(partial(_join_intervals, likeness.votes), schema)
 
 
 def _verify(texts: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
@@ -141,19 +134,8 @@ def _verify(texts: DataFrame, candidates: DataFrame, likeness: Likeness) -> Data
     schema = "doc_id long, start long, passages long, shingles binary"
     excerpts = stage(with_texts(texts, wanted, "inner").mapInArrow(partial(_excerpts, likeness), schema))
     paired = candidates.join(excerpts.toDF(*source, "source_shingles").hint("merge"), source)
-    schema = "doc_id long, start long, end long, source_id long, source_start long, similarity double"
-    return paired.join(excerpts.hint("merge"), own).mapInArrow(
-        partial(_compare, likeness), f"{schema}, contents array<long>"
-    )
-
-
-def _verbatim(checked: DataFrame, likeness: Likeness) -> DataFrame:
-    failed = checked.select("doc_id", "start", F.posexplode("contents").alias("place", "content"))
-    passages = failed.select("doc_id", (F.col("start") + F.col("place")).alias("start"), "content")
-    start, words = F.col("start"), likeness.passage_words
-    is_apart = (F.col("doc_id") != F.col("source_id")) | (start - F.col("source_start") >= words)
-    copies = _with_first(passages, "content", "start").where(is_apart).drop("content").distinct()
-    return copies.withColumns({"end": start + words, "similarity": F.lit(1.0)})
+    paired = paired.join(excerpts.hint("merge"), own)
+    return paired.mapInArrow(partial(_compare, likeness), f"{_MATCH}, contents binary")
 
 
 def _shingles(batch: pa.RecordBatch, likeness: Likeness) -> tuple[flat.Words, np.ndarray]:
@@ -162,67 +144,68 @@ def _shingles(batch: pa.RecordBatch, likeness: Likeness) -> tuple[flat.Words, np
 
 
 def _compact_windows(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each window's least shingle, and how many `before` and `after` it can share a passage with it.
+    """Each window as a use of its signature at its least shingle, for the passages that lie in it.
 
     The wide nodes are those that are least in some passage. They form the top of the tree, so the
     tree of them alone has the same extents.
     """
-    for batch in flat.slices(batches):
+    width = likeness.shingles
+    for batch in flat.slices(batches, _PARCEL_TEXT_BYTES):
         words, shingles = _shingles(batch, likeness)
-        owners = words.owners()
-        passages = flat.ranges(words.bounds[:-1], np.maximum(words.counts - likeness.passage_words + 1, 0))
+        owners, doc_ids, windows = words.owners(), batch["doc_id"].to_numpy(), []
+        counts = np.maximum(words.counts - likeness.passage_words + 1, 0)
+        passages = flat.ranges(words.bounds[:-1], counts)
         for seed in range(likeness.hashes):
             hashes = flat.mix(shingles, seed)
-            least = flat.sliding_least(hashes, likeness.shingles)[passages]
+            least = flat.sliding_least(hashes, width)[passages]
             centres = least[flat.changes(least)]
-            rows = owners[centres]
             lefts, rights = cartesian_extents((hashes[centres] >> np.uint64(32)).tolist())
-            first = np.maximum(np.append(centres, -1)[lefts] + 1, words.bounds[rows])
-            text_ends = words.bounds[rows + 1] - likeness.shingle_words
-            last = np.minimum(np.append(centres, len(hashes))[rights] - 1, text_ends)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(rows),
-                    "signature": hashes[centres].view(np.int64),
-                    "centre": (centres - words.bounds[rows]).astype(np.int32),
-                    "before": np.minimum(centres - first, likeness.shingles - 1).astype(np.int32),
-                    "after": np.minimum(last - centres, likeness.shingles - 1).astype(np.int32),
-                }
-            )
-
-
-def _join_intervals(votes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = owners[centres]
+            origins = words.bounds[rows]
+            starts = np.maximum(np.append(centres, -1)[lefts], centres - width) + 1 - origins
+            stops = np.minimum(np.append(centres, len(hashes))[rights] - width, centres) + 1 - origins
+            covered = np.maximum(starts, 0), np.minimum(stops, counts[rows])
+            windows.append((hashes[centres].view(np.int64), doc_ids[rows], centres - origins, *covered))
+        yield parcel(*map(np.concatenate, zip(*windows)))
+
+
+def _aligned_runs(links: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Merge the passages of links with one document, source and shift; return those three and the runs."""
+    uses = links["use"]
+    alignment = np.array([uses["doc_id"], links["source_id"], links["source_position"] - uses["position"]])
+    order = np.lexsort(alignment)
+    is_new = flat.changes(*alignment[:, order])
+    runs, starts, stops = flat.merged_spans(np.cumsum(is_new) - 1, uses["start"][order], uses["stop"][order])
+    return *alignment[:, order[is_new][runs]], starts, stops
+
+
+def _join_intervals(votes: int, links: np.ndarray) -> pa.Table:
     """Intersect the passages that lie in `votes` linked windows with those of each alignment."""
-    for batch in batches:
-        rows, starts, stops, sources, shifts = flat.elements_of(batch["links"])
-        opens, closes = np.sort(rows << 32 | starts)[votes - 1 :], np.sort(rows << 32 | stops)
-        is_deep = opens < closes[: len(opens)]
-        opens, closes = opens[is_deep], closes[: len(opens)][is_deep]
-        zone_rows, opens, closes = flat.merged_spans(opens >> 32, opens & 0xFFFFFFFF, closes & 0xFFFFFFFF)
-
-        order = np.lexsort((shifts, sources, rows))
-        is_new = flat.changes(rows[order], sources[order], shifts[order])
-        alignments, starts, stops = flat.merged_spans(np.cumsum(is_new) - 1, starts[order], stops[order])
-        links = order[is_new][alignments]
-
-        low = np.searchsorted(zone_rows << 32 | closes, rows[links] << 32 | starts, "right")
-        counts = np.searchsorted(zone_rows << 32 | opens, rows[links] << 32 | stops) - low
-        zones, links = flat.ranges(low, counts), np.repeat(links, counts)
-        starts = np.maximum(np.repeat(starts, counts), opens[zones])
-        stops = np.minimum(np.repeat(stops, counts), closes[zones])
-
-        counts = -((starts - stops) // _PASSAGES_PER_EXCERPT)
-        starts = np.repeat(starts, counts) + flat.ranges(np.zeros_like(counts), counts) * _PASSAGES_PER_EXCERPT
-        links = np.repeat(links, counts)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(rows[links]),
-                "start": starts,
-                "passages": np.minimum(np.repeat(stops, counts) - starts, _PASSAGES_PER_EXCERPT),
-                "source_id": sources[links],
-                "source_start": starts + shifts[links],
-            }
-        )
+    known_ids, rows = np.unique(links["use"]["doc_id"], return_inverse=True)
+    opens = np.sort(rows << 32 | links["use"]["start"])[votes - 1 :]
+    closes = np.sort(rows << 32 | links["use"]["stop"])[: len(opens)]
+    opens, closes = opens[opens < closes], closes[opens < closes]
+    zone_rows, opens, closes = flat.merged_spans(opens >> 32, opens & 0xFFFFFFFF, closes & 0xFFFFFFFF)
+
+    doc_ids, sources, shifts, starts, stops = _aligned_runs(links)
+    rows = np.searchsorted(known_ids, doc_ids)
+    low = np.searchsorted(zone_rows << 32 | closes, rows << 32 | starts, "right")
+    counts = np.searchsorted(zone_rows << 32 | opens, rows << 32 | stops) - low
+    zones, runs = flat.ranges(low, counts), np.repeat(np.arange(len(counts)), counts)
+    starts, stops = np.maximum(starts[runs], opens[zones]), np.minimum(stops[runs], closes[zones])
+
+    counts = -((starts - stops) // _PASSAGES_PER_EXCERPT)
+    starts = np.repeat(starts, counts) + flat.ranges(np.zeros_like(counts), counts) * _PASSAGES_PER_EXCERPT
+    runs = np.repeat(runs, counts)
+    return pa.table(
+        {
+            "doc_id": doc_ids[runs],
+            "start": starts,
+            "passages": np.minimum(np.repeat(stops, counts) - starts, _PASSAGES_PER_EXCERPT),
+            "source_id": sources[runs],
+            "source_start": starts + shifts[runs],
+        }
+    )
 
 
 def _excerpts(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,16 +248,17 @@ def _compare(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[
         is_whole = (other[places] != _OUTSIDE) & (other[places + width - 1] != _OUTSIDE)
         matches = (similarity >= likeness.similarity) & is_apart[rows] & is_whole
 
-        opens = flat.changes(rows, matches)
-        runs, sums = np.flatnonzero(opens), np.append(np.uint64(0), np.cumsum(flat.mix(own.astype(np.uint64))))
+        runs = np.flatnonzero(flat.changes(rows, matches))
+        sums = np.append(np.uint64(0), np.cumsum(flat.mix(own.astype(np.uint64))))
         contents = (sums[places + width] - sums[places]).view(np.int64)[~matches]
-        failed = flat.lists_of(pa.array(contents), np.cumsum(opens)[~matches] - 1, len(runs))
+        lengths = np.diff(runs, append=len(places))
+        failed = flat.binaries(contents, flat.bounds_of(lengths * ~matches[runs]) * contents.itemsize)
         skipped, rows = (places - bounds[rows])[runs], rows[runs]
         yield pa.record_batch(
             {
                 "doc_id": doc_id[rows],
                 "start": start[rows] + skipped,
-                "end": start[rows] + skipped + np.diff(runs, append=len(places)) + likeness.passage_words - 1,
+                "end": start[rows] + skipped + lengths + likeness.passage_words - 1,
                 "source_id": source_id[rows],
                 "source_start": source_start[rows] + skipped,
                 "similarity": np.minimum.reduceat(similarity, runs),
@@ -283,24 +267,37 @@ def _compare(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[
         )
 
 
+def _whole_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in flat.slices(batches, 1 << 20, "contents"):
+        contents, bounds = flat.numbers_in(batch["contents"], np.int64)
+        starts = flat.ranges(batch["start"].to_numpy(), np.diff(bounds))
+        yield parcel(contents, np.repeat(batch["doc_id"].to_numpy(), np.diff(bounds)), starts, starts, starts + 1)
+
+
+def _verbatim(passage_words: int, links: np.ndarray) -> pa.Table:
+    doc_ids, sources, shifts, starts, stops = _aligned_runs(links)
+    own = {"doc_id": doc_ids, "start": starts, "end": stops + passage_words - 1}
+    found = own | {"source_id": sources, "source_start": starts + shifts, "similarity": np.ones(len(starts))}
+    return pa.table(found).filter((doc_ids != sources) | (shifts <= -passage_words))
+
+
+def _merge_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        *spans, is_copy = flat.elements_of(batch["spans"])
+        repeated, copied = flat.merged_spans(*spans), flat.merged_spans(*(part[is_copy] for part in spans))
+        counts = {
+            name: np.bincount(rows, ends - starts, len(batch)).astype(np.int64)
+            for name, (rows, starts, ends) in (("n_repeated", repeated), ("n_copied", copied))
+        }
+        rows, starts, ends = copied
+        runs = flat.lists_of(flat.structs_of(start=starts, end=ends), rows, len(batch))
+        yield pa.record_batch({"doc_id": batch["doc_id"], **counts, "copied": runs, "sources": batch["sources"]})
+
+
 def _cut_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in flat.slices(batches):
         words = flat.Words(batch["text"], flat.BETWEEN_PUNCTUATION)
-        *spans, is_copy = flat.elements_of(batch["spans"])
-        repeated, removed = flat.merged_spans(*spans), flat.merged_spans(*(part[is_copy] for part in spans))
-        n_repeated, n_removed = (
-            np.bincount(rows, ends - starts, len(batch)).astype(np.int64)
-            for rows, starts, ends in (repeated, removed)
-        )
-        rows, starts, ends = removed
+        rows, starts, ends = flat.elements_of(batch["copied"])
         cuts = words.starts[words.bounds[rows] + starts], words.ends[words.bounds[rows] + ends - 1]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_words": words.counts,
-                "n_repeated": n_repeated,
-                "n_removed": n_removed,
-                "source_ids": batch["sources"],
-                "text": flat.cut_out(words.data, words.text_starts, *cuts).view(pa.string()),
-            }
-        )
+        kept = flat.cut_out(words.data, words.text_starts, *cuts)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "text": kept.view(pa.string())})

@@ -30,9 +30,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the words in nearly repeated passages, and what is left without the later uses."""
-    cleaned = passages.remove_near_duplicate_passages(read(spark, folder, "documents"))
-    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+    """Per document, the words in nearly repeated passages, and where the copied ones were first used."""
+    return passages.passages_per_document(read(spark, folder, "documents"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
