@@ -3,10 +3,13 @@
 Each feature multiplies the price by some factor, so the model is a ridge regression on a
 logarithmic scale. It is fitted with weights that shrink as a price strays from the fit, because a
 few mistyped prices would otherwise pull every factor their way.
+
+Features are hashed into the model's slots, so every one takes part and none is ever listed. The
+ridge penalty does not grow with the data: it holds back only the features that few products have.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +23,8 @@ from gleanery.sources.store import Store
 
 MODEL = "price"
 
-# The size of the model: it has a factor for this many of the most common features.
-_FACTORS = 200
-_RIDGE = 0.01
+# The penalty weighs as much as so many products on which a feature has no effect.
+_RIDGE_PRODUCTS = 0.25
 # The distances on the logarithmic scale at which a price counts half, in the two fits.
 _ROUGH_TOLERANCE, _FINE_TOLERANCE = 1.0, 0.2
 
@@ -42,15 +44,18 @@ def product_features(readable: DataFrame) -> DataFrame:
     )
 
 
-def fit(training: DataFrame, median_price: float) -> PipelineModel:
-    """Fit the model to products with `features` and a `price`."""
-    counts = training.select(F.explode("features").alias("feature")).groupBy("feature").count()
-    common = [row.feature for row in counts.orderBy(F.desc("count"), "feature").take(_FACTORS)]
-    encoder = CountVectorizerModel.from_vocabulary(common, "features", "vector", binary=True)
+def fit(training: DataFrame, median_price: float, slots: int = 1 << 16) -> PipelineModel:
+    """Fit the model to products with `features` and a `price`. Features may share one of the `slots`.
+
+    The products are put in a fixed order first, because the solver's sums depend on it.
+    """
+    encoder = HashingTF(numFeatures=slots, binary=True, inputCol="features", outputCol="vector")
+    ridge = _RIDGE_PRODUCTS / training.count()
+    training = training.repartition("id_num").sortWithinPartitions("id_num")
     # asinh is the logarithm for ordinary prices, and stays defined at zero and below.
     examples = encoder.transform(training).withColumn("label", F.asinh("price"))
     regression = LinearRegression(
-        featuresCol="vector", weightCol="weight", regParam=_RIDGE, solver="normal"
+        featuresCol="vector", weightCol="weight", regParam=ridge, standardization=False, solver="l-bfgs"
     )
     rough = regression.fit(_weighted(examples, F.asinh(F.lit(median_price)), _ROUGH_TOLERANCE))
     fine = regression.fit(_weighted(rough.transform(examples), F.col("prediction"), _FINE_TOLERANCE))

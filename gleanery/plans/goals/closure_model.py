@@ -9,10 +9,11 @@ from datetime import datetime
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import json_values as J
+from gleanery.operators.ordered import with_total_before
 from gleanery.plans.goals import feeds
 from gleanery.plans.goals.feeds import CLOSED, GOALS, OPEN
 from gleanery.plans.goals.scorecards import DAY_SECONDS, epoch_seconds, with_metric_progress
@@ -115,17 +116,17 @@ def train_closure_model(
 def ranking_quality(scores: DataFrame) -> DataFrame:
     """For training and held-out goals, the `auc`: how often a closed goal outscores an open one.
 
-    Scores are compared to four places, which bounds the sorted window; ties count half.
+    Ties count half.
     """
     levels = (
         scores.where(F.col("closed").isNotNull())
-        .groupBy("held_out", F.round("score", 4).alias("level"))
+        .groupBy("held_out", "score")
         .agg(F.count_if("closed").alias("closed"), F.count_if(~F.col("closed")).alias("open"))
     )
-    beaten = F.sum("open").over(Window.partitionBy("held_out").orderBy("level")) - F.col("open") / 2
-    wins, pairs = F.sum(F.col("closed") * F.col("beaten")), F.sum("closed") * 1.0 * F.sum("open")
+    beaten = F.col("total_before") + F.col("open") / 2
+    wins, pairs = F.sum(F.col("closed") * beaten), F.sum("closed") * 1.0 * F.sum("open")
     return (
-        levels.withColumn("beaten", beaten)
+        with_total_before(levels, "held_out", ["score"], "open")
         .groupBy("held_out")
         .agg((F.sum("closed") + F.sum("open")).alias("goals"), F.try_divide(wins, pairs).alias("auc"))
     )

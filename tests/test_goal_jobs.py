@@ -165,3 +165,8 @@ def test_held_out_labels_do_not_steer_the_closure_model(frame, store):
     assert honest == sorted(honest) and honest[0] < 0.1 < 0.9 < honest[-1]
     assert scores(lambda n: (n > 50) != (n % 4 == 0)) == pytest.approx(honest)
     assert_same_rows(rows_of(store.read("closure_model_quality")), [(False, 67, 1.0), (True, 23, 0.0)])
+
+
+def test_the_auc_tells_the_closest_scores_apart(table):
+    scores = [(False, True, 0.500002), (False, False, 0.500001), (False, False, 0.500002)]
+    assert rows_of(closure_model.ranking_quality(table(scores, "held_out closed score"))) == [(False, 3, 0.75)]
