@@ -3,7 +3,7 @@
 Spark's typed `from_json` silently turns "12" into null, so every field is read as a string and
 cast afterwards. That alone loses two things: fractions pass through a double (50.10 becomes 50.1,
 and long decimals lose digits), and the string "[]" looks like the array []. So `guard` first
-rewrites just those scalars into marked strings:
+rewrites just those scalars, and integers too long for any type, into marked strings:
 
     50.10  ->  "~50.10~"        "[]"  ->  "~~[]"
 
@@ -12,6 +12,7 @@ only if it is an object or array, which can be parsed further as it is. The `as_
 a value into what it stands for.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -19,14 +20,18 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.binding import let
 
-# Accept nothing but JSON, and do not mistake a very long string for a broken document.
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+# Accept nothing but JSON, and do not mistake a very long string or numeral for a broken document.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT |= dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
+
+# Field names that no input can know.
+_FIRST, _LAST = uuid.uuid4().hex, uuid.uuid4().hex
 
 # Every repetition is possessive: the scan is linear and needs no stack, whatever the input.
 _CHARACTERS = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _FIELD_NAME = rf'"{_CHARACTERS}"\s*+:\s*+'
 _UNMISTAKABLE_STRING = rf'"(?![{{\[~]|\\u00(?i:7b|5b|7e)){_CHARACTERS}"'
-_INTEGER = r"(?!-0)-?\d++(?![.eE])"
+_INTEGER = r"(?!-0)-?\d{1,40}+(?![\d.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 # In Spark's compact spelling: a marked number (group 1), or the opening quote (group 2) and mark of
@@ -60,18 +65,19 @@ def parse_whole(json: Column, data_type: str, **options: str) -> Column:
     """The text read as `data_type`; null unless all of it is one JSON value of that shape.
 
     `from_json` alone ignores whatever follows the first value and keeps the parts of a broken
-    one, so the text is read as the first of exactly two array elements, with errors recorded.
+    one. So the text is read, with errors recorded, as the first of exactly two fields. Text that
+    closes that object early cannot supply their names.
     """
     parsed = F.from_json(
-        F.concat(F.lit('{"both":['), json, F.lit(",null]}")),
-        f"both array<{data_type}>, broken string",
+        F.concat(F.lit(f'{{"both":{{"{_FIRST}":'), json, F.lit(f',"{_LAST}":null}}}}')),
+        f"both map<string,{data_type}>, broken string",
         {**_STRICT, **options, "columnNameOfCorruptRecord": "broken"},
     )
 
     def first(result: Column) -> Column:
         both = result["both"]
-        whole = result["broken"].isNull() & (F.array_size(both) == 2) & F.get(both, 1).isNull()
-        return F.when(whole, F.get(both, 0))
+        whole = result["broken"].isNull() & (F.map_keys(both) == F.lit([_FIRST, _LAST]))
+        return F.when(whole, F.get(F.map_values(both), 0))
 
     return let(parsed, first)
 
@@ -94,6 +100,11 @@ def fields_of(value: Column, names: Iterable[str]) -> Column:
     return F.when(is_object(value), F.from_json(value, struct_of(names), _STRICT))
 
 
+def elements_of(value: Column) -> Column:
+    """An array as an array of values; null for any other value."""
+    return F.when(is_array(value), F.from_json(value, "array<string>", _STRICT))
+
+
 def objects_of(value: Column, names: Iterable[str]) -> Column:
     """An array of objects as an array of structs of values; null for anything else."""
     parsed = F.when(is_array(value), F.from_json(value, f"array<{struct_of(names)}>", _STRICT))

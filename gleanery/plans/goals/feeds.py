@@ -93,7 +93,23 @@ def _content(feed: Feed, guarded: Column) -> Column:
         return F.when(fits, F.struct(records.alias("records"), people.alias("people")))
 
     envelope = f"struct<data:struct<{feed.payload}:{feed.payload_type}>>"
-    return let(J.parse_whole(guarded, envelope)["data"][feed.payload], unpack)
+    at_once = J.parse_whole(guarded, envelope)["data"][feed.payload]
+    return let(F.coalesce(at_once, _level_by_level(feed, guarded)), unpack)
+
+
+def _level_by_level(feed: Feed, guarded: Column) -> Column:
+    """The payload of a body that the typed read refuses, as it does a misshapen field that is repeated."""
+
+    def person(fields: Column) -> Column:
+        return fields.withField("people_goals", J.elements_of(fields["people_goals"]))
+
+    def typed(payload: Column) -> Column:
+        if feed == GOALS:
+            return F.transform(J.objects_of(payload, ["user_email", "people_goals"]), person)
+        return payload if feed == MEMBERS else J.elements_of(payload)
+
+    data = J.parse_whole(guarded, J.struct_of(["data"]))["data"]
+    return let(let(data, lambda value: J.fields_of(value, [feed.payload])[feed.payload]), typed)
 
 
 def _person(person: Column) -> Column:

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 from pyspark.sql import functions as F
 
 from gleanery.functions.json_values import as_json
-from gleanery.plans.goals import feeds
+from gleanery.plans.goals import feeds, typed
+from gleanery.plans.goals.shapes import stored_records
 from gleanery.schemas import TABLES
 from tests.builders import day, envelope, moment
 from tests.comparing import rows_of
@@ -39,3 +40,30 @@ def test_a_damaged_body_is_usable_exactly_if_it_is_still_json_of_its_shape(frame
         assert (records is None) == (documents.entries(response) is None), response.body
         expected = [record.value for record in documents.records(response)]
         assert list(map(documents.decode, records or [])) == expected, response.body
+
+
+def keys_and_problems(frame, *bodies: tuple[str, str]) -> list[tuple]:
+    rows = [(n, day(0), moment(0), feed, None, None, 200, body) for n, (feed, body) in enumerate(bodies)]
+    found = feeds.records(frame("api_responses", rows)).orderBy("response_id", "position")
+    return rows_of(found.select("key", "problem"))
+
+
+def test_the_last_of_a_repeated_envelope_field_counts(frame):
+    assert keys_and_problems(
+        frame,
+        ("users", '{"data":{"user":"x","user":[{"user_id":1}]}}'),
+        ("teams", '{"data":7,"data":{"team":[{"team_id":2}]}}'),
+        ("members", '{"data":[],"data":{"team":{"team_id":3}}}'),
+        ("goals", '{"data":{"goal":[{"people_goals":1.5,"people_goals":[{"goal_id":4}]}]}}'),
+        ("users", '{"data":{"user":[{"user_id":5}],"user":"x"}}'),
+        ("users", '{"data":{"user":[{"user_id":6}]}},null]} not json'),
+    ) == [(1, None), (2, None), (3, None), (4, None), (None, "bad_body"), (None, "bad_body")]
+
+
+def test_a_huge_numeral_spoils_only_its_own_value(frame):
+    huge = "9" * 1200
+    body = envelope("users", f'{{"user_id":{huge}}}', f'{{"user_id":2,"other":-{huge}}}')
+    assert keys_and_problems(frame, ("users", body)) == [(None, "bad_key"), (2, None)]
+    stored = frame("users_raw", [(1, None, f'{{"org_id":{huge}}}'), (2, None, f'{{"email":{huge}}}')])
+    users = typed.type_records(stored_records(stored, feeds.USERS), [typed.USERS]).orderBy("users.raw_key")
+    assert rows_of(users.select("users.detail", "users.email")) == [("org_id", None), (None, huge)]

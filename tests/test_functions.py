@@ -120,6 +120,7 @@ def test_json_types_tell_quoted_from_bare(check):
 def test_only_one_whole_json_object_has_fields(check):
     broken = ['{"a": 1} x', '{"a": 1}}', '{"a": 1},{"a": 2}', '[{"a": 1}]', '{"a": 1, "b": "\\x"}', ""]
     broken += ["{'a': 1}", '{"a": NaN}', '{"a": 01.5}', '{"a": 1, 1.5: 2}', '{"a": 1,', '{"a": 1.}']
+    broken += ['{"a": 1},null]} x', '{"a": 1},"b":null}} x', '{"a": 1},"b":null},"both":{"c":{"a": 2}']
     whole = {' {"a": 1}\n': "1", '{"a": 1, "\\u0061": 2}': "2", '{"A": 1}': None}
     check(lambda text: J.parse_whole(J.guard(text), "struct<a:string>")["a"], whole | dict.fromkeys(broken))
 
