@@ -63,7 +63,8 @@ def enforce(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Give rows that break a rule its `reason`, and its column as `detail`; the first rule wins.
 
     `rows` should be staged and have those two columns. Rows that already have a reason keep it
-    and take no part in the checks.
+    and take no part in the checks. Each broken rule costs a join, so pass only the columns that
+    the rules need. If none is broken, `rows` itself is returned.
     """
     standing = rows.where(F.col("reason").isNull())
 

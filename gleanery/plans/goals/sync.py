@@ -5,8 +5,8 @@ row remembers which versions it came from, so merging the same responses again,
 later, cannot undo anything.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from gleanery.functions import json_values as J
 from gleanery.operators.constraints import dangling
-from gleanery.operators.joins import balanced_join
+from gleanery.operators.joins import balanced_join, fits_broadcast
 from gleanery.plans.goals import feeds
 from gleanery.plans.goals.feeds import FEEDS, GOALS, MEMBERS, TEAMS, USERS, Feed
 from gleanery.plans.quarantine import set_aside, stop_on_any
@@ -33,23 +33,29 @@ def raw_schema(feed: Feed) -> StructType:
     return columns(*TABLES[feed.table], first_version=VERSION, last_version=VERSION)
 
 
-def upsert(stored: DataFrame, feed_versions: DataFrame, feed: Feed) -> DataFrame:
-    """The rows of a raw table after the versions have been applied.
-
-    `datetime_load` is when the key was first seen: a stored row keeps its own, and a new key takes
-    the fetch time of its first version. The result is clustered by key, so that a later batch
-    about a few organisations touches few files.
-    """
-    incoming = feed_versions.select(
+def winners(records: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's records as rows of its raw table: each key's last version, with the time of its first."""
+    incoming = records.where((F.col("feed") == feed.name) & F.col("key").isNotNull()).select(
         F.col("key").alias(feed.key),
         F.col("fetched_at").alias("datetime_load"),
         F.col("record").alias(feed.document),
         feeds.load_order().alias("first_version"),
         feeds.load_order().alias("last_version"),
     )
-    winners = _one_row_per_key(incoming, feed)
-    winners = winners.withColumn(feed.document, J.as_json(F.col(feed.document)))
-    return _one_row_per_key(stored.unionByName(winners).repartitionByRange(feed.key), feed)
+    return _one_row_per_key(incoming, feed).withColumn(feed.document, J.as_json(F.col(feed.document)))
+
+
+def upsert(stored: DataFrame, changes: DataFrame, feed: Feed) -> DataFrame:
+    """The rows of a raw table after `changes`, which are results of `winners`, have been applied.
+
+    `datetime_load` is when the key was first seen: a stored row keeps its own. While the changed keys
+    are few, the other documents are passed on without a shuffle.
+    """
+    keys = changes.select(feed.key)
+    if not fits_broadcast(keys):
+        return _one_row_per_key(stored.unionByName(changes), feed)
+    touched, untouched = (stored.join(F.broadcast(keys), feed.key, how) for how in ("left_semi", "left_anti"))
+    return untouched.unionByName(_one_row_per_key(touched.unionByName(changes), feed))
 
 
 def _one_row_per_key(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -62,10 +68,9 @@ def _one_row_per_key(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def merge_feed(commit: Commit, staged_records: DataFrame, feed: Feed) -> None:
-    """Apply a feed's versions to its raw table, rewriting only the files that hold their keys."""
-    versions = staged_records.where((F.col("feed") == feed.name) & F.col("key").isNotNull())
-    keys = versions.select(F.col("key").alias(feed.key)).distinct()
-    commit.rewrite(feed.table, keys, lambda rows: upsert(rows, versions, feed), raw_schema(feed))
+    """Apply a feed's versions to its raw table."""
+    stored = commit.read(feed.table, raw_schema(feed))
+    commit.replace(feed.table, upsert(stored, winners(staged_records, feed), feed))
 
 
 def set_aside_rejects(commit: Commit, staged_records: DataFrame) -> None:
@@ -103,11 +108,18 @@ def ingest(
         _load_and_set_aside(commit, records, feed)
 
 
-def sync(responses: DataFrame, store: Store, run_id: str, strict: bool = False) -> DataFrame:
+def sync(
+    responses: DataFrame,
+    store: Store,
+    run_id: str,
+    strict: bool = False,
+    member_responses: Callable[[], DataFrame] | None = None,
+) -> DataFrame:
     """Load all four feeds, the members after the teams, and report per table what changed.
 
     Each load is published as it ends. If the run stops, calling this again with the same `run_id`
     does only the missing loads. The store is ready for a rebuild once all four are in.
+    `member_responses` supplies further responses, and is called once the teams are stored.
     """
     store.snapshot().require(*(feed.table for feed in FEEDS))
     records = _staged_records(responses, FEEDS, strict)
@@ -123,6 +135,8 @@ def sync(responses: DataFrame, store: Store, run_id: str, strict: bool = False)
                 commit.marks[f"{SYNC_MARK}.{feed.name}"] = run["start"]
 
     side_by_side(store.spark, *(partial(load, feed, records) for feed in (USERS, TEAMS, GOALS)))
+    if member_responses:
+        records = records.unionByName(_staged_records(member_responses(), [MEMBERS], strict=False))
     with store.commit() as commit:
         taken = _without_strays(records, commit)
         _load_and_set_aside(commit, taken, MEMBERS)
@@ -130,6 +144,23 @@ def sync(responses: DataFrame, store: Store, run_id: str, strict: bool = False)
     return _report(store.snapshot(run["start"]), commit, taken)
 
 
+def all_documents(store: Store) -> DataFrame:
+    """The four raw tables together, with the response and position that each document came from."""
+    snapshot = store.snapshot()
+    tables = (
+        snapshot.read(feed.table, raw_schema(feed)).select(
+            F.lit(feed.name).alias("feed"),
+            F.col(feed.key).alias("record_id"),
+            "datetime_load",
+            "last_version.response_id",
+            "last_version.position",
+            F.col(feed.document).alias("document"),
+        )
+        for feed in FEEDS
+    )
+    return reduce(DataFrame.union, tables)
+
+
 def before_latest_sync(store: Store) -> Snapshot:
     """The store as its latest sync found it, or as it is if it has never been synced."""
     run = store.snapshot().marks.get(SYNC_MARK)

@@ -3,12 +3,12 @@
 import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampType
 
@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.gleanery.jdbc.url"
 
+_EPOCH = "1970-01-01"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -78,15 +80,15 @@ class Database:
         table: str,
         schema: StructType,
         key: Sequence[str] = (),
-        references: Mapping[str, str] | None = None,
+        references: Sequence[tuple[str, str]] = (),
     ) -> None:
-        """Create the table unless it exists. `references` maps columns to the tables they refer to."""
+        """Create the table unless it exists. `references` pairs columns with their parent tables."""
         if self.has_table(table):
             return
         parts = [self._column(column, column.name in key) for column in schema]
         if key:
             parts.append(f"PRIMARY KEY ({_quoted(key)})")
-        for column, parent in (references or {}).items():
+        for column, parent in references:
             parts.append(f'FOREIGN KEY ("{column}") REFERENCES {parent}')
         self.execute(f"CREATE TABLE {table} ({', '.join(parts)})")
 
@@ -118,28 +120,59 @@ class Database:
                     raise
                 log.warning("delivery %d to %s stopped part of the way; resuming", attempt, table)
 
-    def refill(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the rows of existing tables, given parents first, in one transaction.
+    def read_as(self, table: str, schema: StructType) -> DataFrame:
+        """Scan a table that was delivered from `schema`, split by its first column, with those types."""
+        epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+
+        def typed(column: StructField) -> Column:
+            if isinstance(column.dataType, TimestampType):
+                return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(column.name)))
+            return F.col(column.name).cast(column.dataType)
+
+        return self.read(table, schema.names[0]).select(*(typed(column).alias(column.name) for column in schema))
 
-        The executors load a holding table for each, which is dropped afterwards. A holding table
-        is counted before use, since a task that is repeated after its commit inserts twice.
+    def count(self, table: str) -> int:
+        return self._first_row(f"SELECT COUNT(*) AS counted FROM {table}")[0]
+
+    def upsert(self, table: str, rows: DataFrame, key: str, replaced: str) -> None:
+        """Insert the stored rows with a new `key`, and set the column `replaced` for the known keys.
+
+        It is one transaction, and other rows and columns stay in place.
         """
-        holding = {}
-        try:
-            for table, rows in tables.items():
-                name = f"{table}_{uuid.uuid4().hex[:12]}"
-                self.ensure_table(name, rows.schema)
-                holding[table] = name
-                self._insert(name, rows)
-                if self._first_row(f"SELECT COUNT(*) AS loaded FROM {name}")[0] != rows.count():
-                    raise GleaneryError(f"a repeated task loaded rows of {table} twice; run again")
+        with self._holding(table, rows, [key]) as holding:
+            same_key = f'new_rows."{key}" = {table}."{key}"'
+            self.execute(
+                f'UPDATE {table} SET "{replaced}" = (SELECT "{replaced}" FROM {holding} new_rows WHERE {same_key})'
+                f' WHERE "{key}" IN (SELECT "{key}" FROM {holding})',
+                f"INSERT INTO {table} ({_quoted(rows.columns)}) SELECT * FROM {holding} new_rows"
+                f" WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {same_key})",
+            )
+
+    def refill(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the rows of existing tables, given parents first, in one transaction."""
+        with ExitStack() as held:
             copies = [
-                f"INSERT INTO {table} ({_quoted(rows.columns)}) SELECT * FROM {holding[table]}"
+                f"INSERT INTO {table} ({_quoted(rows.columns)})"
+                f" SELECT * FROM {held.enter_context(self._holding(table, rows))}"
                 for table, rows in tables.items()
             ]
-            self.execute(*(f"DELETE FROM {table}" for table in reversed(holding)), *copies)
+            self.execute(*(f"DELETE FROM {table}" for table in reversed(tables)), *copies)
+
+    @contextmanager
+    def _holding(self, table: str, rows: DataFrame, key: Sequence[str] = ()) -> Iterator[str]:
+        """A new table that the executors have loaded with the rows, and that is dropped afterwards.
+
+        It is counted before use, since a task that is repeated after its commit inserts twice.
+        """
+        name = f"{table}_{uuid.uuid4().hex[:12]}"
+        self.ensure_table(name, rows.schema, key)
+        try:
+            self._insert(name, rows)
+            if self.count(name) != rows.count():
+                raise GleaneryError(f"a repeated task loaded rows of {table} twice; run again")
+            yield name
         finally:
-            self.execute(*(f"DROP TABLE {name}" for name in holding.values()))
+            self.execute(f"DROP TABLE {name}")
 
     def _first_row(self, query: str) -> Row:
         found = self.spark.read.jdbc(self.url, f"({query}) AS answer", properties=dict(self.properties))
@@ -148,7 +181,7 @@ class Database:
     def _insert(self, table: str, rows: DataFrame) -> None:
         properties = {**self.properties, "numPartitions": str(self.connections), "batchsize": "5000"}
         # Instants are written as UTC, whatever time zone the executors are in.
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        epoch = F.lit(_EPOCH).cast("timestamp_ntz")
         in_utc = {
             column.name: F.timestamp_add("MICROSECOND", F.unix_micros(column.name), epoch)
             for column in rows.schema

@@ -77,7 +77,7 @@ def test_responses_are_opened_once_in_the_jvm_and_never_shuffled(all_plans_of, n
 def test_goals_and_metrics_are_typed_in_one_pass_without_a_shuffle(spark, odd_folder, plan_of):
     records = stored_records(read_table(spark, odd_folder, GOALS.table), GOALS)
     plan = plan_of(typed.type_records(records, [typed.GOALS, typed.METRICS]).where("metrics.metric_id > 0"))
-    assert not steps(plan, "Exchange") and plan.count('{"both":[') == 1
+    assert not steps(plan, "Exchange") and plan.count('{"both":') == 1
 
 
 @pytest.mark.parametrize(
@@ -105,3 +105,9 @@ def test_one_crawl_date_is_read_alone(spark, frame, store, plan_of):
         commit.append("raw_pages", frame("raw_pages", [(n, day(n), "url", "html") for n in range(2)]))
     plan = plan_of(read_table(spark, store.path, "raw_pages", since=day(1)))
     assert re.search(r"PartitionFilters: .*crawl_date#\d+ >= 2024-03-05", plan)
+
+
+def test_the_rebuild_shuffles_each_wide_table_at_most_once(all_plans_of, no_broadcast):
+    exchanges = steps(all_plans_of("rebuild_typed_tables"), "Exchange")
+    for wide_column in ("last_visited_at#", "team_type#", "team_role#", "goal_narrative#", "metric_name#"):
+        assert sum(wide_column in exchange for exchange in exchanges) <= 1
