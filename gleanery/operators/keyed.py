@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import fits_broadcast
+from gleanery.operators.joins import broadcast_if_small, fits_broadcast
 from gleanery.session import stage
 
 # `monotonically_increasing_id` keeps the row's place in its task in the lower 33 bits.
@@ -58,6 +58,16 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(known, same, "left_anti")
 
 
+def among(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows with a key of the staged `batch`. The others are dropped unshuffled while it is small."""
+    return rows.join(broadcast_if_small(batch.select(key)), key, "left_semi").select(*rows.columns)
+
+
+def apart_from(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows without a key of the staged `batch`. They are not shuffled while it is small."""
+    return rows.join(broadcast_if_small(batch.select(key)), key, "left_anti").select(*rows.columns)
+
+
 def new_wide_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """One row for each key of the staged `rows` that `stored` lacks, where rows are large.
 

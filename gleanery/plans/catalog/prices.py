@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.operators.joins import balanced_join
-from gleanery.operators.keyed import first_per_key
+from gleanery.operators.keyed import among, first_per_key
 from gleanery.operators.ordered import medians, periods
 from gleanery.plans.catalog.pages import current_pages, day_pages, release_year, screen_size
 from gleanery.session import stage
@@ -123,15 +123,16 @@ def record_lows(readable: DataFrame, known_prices: DataFrame) -> DataFrame:
     """The pages that are cheaper than `known_prices` and all earlier pages of their product.
 
     `previous_low` is null for a product's very first price. Only the first page at a price can
-    set a record, so the window sees each of a product's prices once.
+    set a record, so the window sees each of a product's prices once. The known prices of
+    other products take no part.
     """
     pages = readable.select("id", "id_num", "crawl_date", "price")
-    known = known_prices.groupBy("id_num").agg(F.min("price").alias("price"))
+    firsts = stage(first_per_key(pages, ["id_num", "price"], ["id"]))
+    known = among(known_prices, firsts, "id_num").groupBy("id_num").agg(F.min("price").alias("price"))
     earlier = Window.partitionBy("id_num").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     low = F.col("previous_low")
     return (
-        first_per_key(pages, ["id_num", "price"], ["id"])
-        .unionByName(known, allowMissingColumns=True)
+        firsts.unionByName(known, allowMissingColumns=True)
         .withColumn("previous_low", F.min("price").over(earlier))
         .where(F.col("id").isNotNull() & (low.isNull() | (F.col("price") < low)))
     )

@@ -2,7 +2,7 @@
 
 Plain Parquet can neither be replaced in one step nor be overwritten while it is read. So a job
 writes its rows to new folders and then adds one small, numbered JSON file to `_commits/` that
-names the paths of every table. Readers follow the highest number. A job that stops early leaves
+names the folders of every table. Readers follow the highest number. A job that stops early leaves
 folders that nobody reads, and nothing is ever overwritten or deleted.
 """
 
@@ -10,18 +10,16 @@ import json
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.errors import ConcurrentWrite, MissingTable
-from gleanery.operators.joins import balanced_join
 from gleanery.sources.filesystem import Folder
 
 _PUBLISHING = threading.Lock()
@@ -134,37 +132,9 @@ class Commit(Snapshot):
         self.create(name, rows.schema)
         return self._write(name, rows, [], rebalance)
 
-    def rewrite(
-        self,
-        name: str,
-        keys: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
-        schema: StructType | None = None,
-    ) -> None:
-        """Replace the files that hold any of `keys` with `change` applied to all their rows.
-
-        Other files are only read for their key columns, so the cost follows the size of the
-        change. A key is shuffled once per file, however many rows have it, and only file names are
-        collected. The table must not be partitioned.
-        """
-        stored = self.read(name, schema)
-        files = {_plain_path(file) for file in stored.inputFiles()}
-        touched = files
-        if len(files) > 1:
-            holders = stored.select(*keys.columns, "_metadata.file_path").distinct()
-            holders = holders.join(keys, keys.columns, "left_semi").select("file_path").distinct()
-            touched = {_plain_path(row.file_path) for row in holders.collect()}
-        changed = change(self._scan(name, sorted(touched), schema))
-        self._write(name, changed, kept=sorted(files - touched))
-
-    def swap(self, name: str, keys: DataFrame, rows: DataFrame | None = None) -> None:
-        """Take out the rows whose key is in the staged one-column table `keys`, and put in `rows`."""
-
-        def change(stored: DataFrame) -> DataFrame:
-            others = balanced_join(stored, keys, *keys.columns, "left_anti").select(*stored.columns)
-            return others if rows is None else others.unionByName(rows)
-
-        self.rewrite(name, keys, change)
+    def clear(self, name: str) -> None:
+        """Leave a table without rows."""
+        self.tables[name] = {**self.tables[name], "paths": []}
 
     def _write(self, name: str, rows: DataFrame, kept: list[str], rebalance: bool = False) -> DataFrame:
         table = self.tables[name]
@@ -220,9 +190,8 @@ class Store:
         """
         unused = []
         for name, table in self.snapshot().tables.items():
-            used = {*table["paths"], *(path.rpartition("/")[0] for path in table["paths"])}
             home = Folder(self.spark, f"{self.path}/{name}")
-            unused += {f"{home.path}/{folder}" for folder in home.names("write=*")} - used
+            unused += {f"{home.path}/{folder}" for folder in home.names("write=*")} - set(table["paths"])
         return sorted(unused)
 
     def _publish(self, base: Snapshot, tables: dict, marks: dict) -> None:
@@ -254,8 +223,3 @@ def _log_name(version: int) -> str:
 
 def _changed(before: dict, after: dict) -> dict:
     return {name: value for name, value in after.items() if before.get(name) != value}
-
-
-def _plain_path(uri: str) -> str:
-    """One spelling for a file that Spark reports as a percent-encoded URI."""
-    return unquote(uri).replace(":///", ":/", 1)

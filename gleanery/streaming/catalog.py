@@ -5,22 +5,24 @@ Prices, crawls and response ids never expire, so none of these streams has a wat
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from gleanery.operators.keyed import thin_out_copies
-from gleanery.plans.catalog.crawl import append_passing, read_listings, succeeded
+from gleanery.operators.keyed import among, apart_from, new_wide_rows, thin_out_copies
+from gleanery.plans.catalog import crawl
 from gleanery.plans.catalog.ledger import add_offers
 from gleanery.plans.catalog.pages import readable_pages
 from gleanery.plans.catalog.prices import record_lows
 from gleanery.plans.catalog.shop import SHOP, Shop
-from gleanery.schemas import BIGINT, DATE, INT, STRING, TABLES, columns
+from gleanery.schemas import BIGINT, DATE, INT, STRING, TABLES, TIME, columns
 from gleanery.session import side_by_side, stage
 from gleanery.sources.store import Commit, Store
 from gleanery.sources.tables import ensure_table
 from gleanery.streaming.runner import Inbox, drain
 
 ALERTS = columns(id=BIGINT, id_num=STRING, crawl_date=DATE, price=INT, previous_low=INT)
+WAITING_CRAWLS = columns(crawl_id=BIGINT, fetched_at=TIME, status=INT, links=ArrayType(STRING))
 
 
 def stream_ledger(pages: Inbox, store: Store, run_date: date, shop: Shop = SHOP) -> None:
@@ -62,39 +64,62 @@ def stream_low_alerts(pages: Inbox, store: Store, shop: Shop = SHOP) -> None:
 def stream_archive(listings: Inbox, responses: Inbox, store: Store, shop: Shop = SHOP) -> None:
     """Append each crawl to `raw_pages` as soon as its listing and all its pages have arrived.
 
-    Whatever arrives first waits in `waiting_crawls` or `waiting_pages`, for as long as it takes.
+    Whatever arrives first waits in `waiting_crawls` or `waiting_pages`, for as long as it takes. A
+    batch gates only the crawls that it brings news of, and only appends. Once the stream has drained,
+    the settled crawls leave those two tables and `failed_crawls` is brought up to date.
     """
     with store.commit() as commit:
         ensure_table(commit, "raw_pages")
+        commit.create("archived_crawls", crawl.ARCHIVED_CRAWLS)
+        commit.create("waiting_crawls", WAITING_CRAWLS)
+        commit.create("waiting_pages", TABLES["page_responses"])
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        arrived = batch.where("is_listing").select("crawl_id", "fetched_at", "status", "body")
-        answers = batch.where(~F.col("is_listing")).select(*TABLES["page_responses"].names)
-        side_by_side(
-            store.spark,
-            lambda: commit.append("waiting_crawls", read_listings(arrived, shop)),
-            lambda: commit.append("waiting_pages", thin_out_copies(answers)),
+        touched = stage(batch.select("crawl_id").distinct())
+        held_crawls, held_pages, archived = (
+            among(commit.read(name), touched, "crawl_id")
+            for name in ("waiting_crawls", "waiting_pages", "archived_crawls")
         )
-        crawls = commit.read("waiting_crawls").distinct()
-        _, outcomes = append_passing(commit, crawls, commit.read("waiting_pages"))
-        is_waiting = F.col("outcome") == "missing_pages"
-        waiting = crawls.join(outcomes.where(is_waiting), "crawl_id", "left_semi")
-        settled = commit.read("failed_crawls").where(~is_waiting).select("crawl_id")
-        settled = settled.union(commit.read("archived_crawls").select("crawl_id"))
-        held = commit.read("waiting_pages").select("crawl_id").distinct()
+        bodies = batch.where("is_listing").select("crawl_id", "fetched_at", "status", "body")
+        arrived = stage(crawl.read_listings(bodies, shop))
+        answers = batch.where(~F.col("is_listing")).select(*TABLES["page_responses"].names)
+        crawls = held_crawls.unionByName(arrived).distinct().join(archived, "crawl_id", "left_anti")
+        requests = stage(crawl.match_answers(crawls, held_pages.unionByName(answers)))
+        outcomes = stage(crawl.gate(requests))
+        settled = outcomes.where(~_is_waiting()).select("crawl_id").union(archived.select("crawl_id"))
+        early = new_wide_rows(apart_from(answers, settled, "crawl_id"), held_pages, "response_id")
         side_by_side(
             store.spark,
-            lambda: commit.replace("waiting_crawls", waiting),
-            lambda: commit.swap("waiting_pages", stage(held.join(settled, "crawl_id", "left_semi"))),
+            lambda: crawl.append_passing(commit, requests, outcomes, held_pages.unionByName(answers)),
+            lambda: commit.append("waiting_crawls", among(arrived, outcomes.where("outcome != 'passed'"), "crawl_id")),
+            lambda: commit.append("waiting_pages", early),
         )
 
-    fetched = responses.read(store.spark, "page_responses").where(succeeded())
+    fetched = responses.read(store.spark, "page_responses").where(crawl.succeeded())
     both = (
         listings.read(store.spark, "listing_responses")
         .withColumn("is_listing", F.lit(True))
         .unionByName(fetched.withColumn("is_listing", F.lit(False)), allowMissingColumns=True)
     )
     drain(both, store, "archive", apply_batch)
+    with store.commit() as commit:
+        _release_settled(commit)
+
+
+def _is_waiting() -> Column:
+    return F.col("outcome") == "missing_pages"
+
+
+def _release_settled(commit: Commit) -> None:
+    held = {name: commit.read(name) for name in ("waiting_crawls", "waiting_pages")}
+    _, outcomes = crawl.gate_unarchived(commit, held["waiting_crawls"].distinct(), held["waiting_pages"])
+    crawl.record_failures(commit, outcomes)
+    lost = commit.read("failed_crawls").where(~_is_waiting())
+    settled = lost.select("crawl_id").union(commit.read("archived_crawls").select("crawl_id"))
+    for name, rows in held.items():
+        leaving = stage(rows.select("crawl_id").distinct().join(settled, "crawl_id", "left_semi"))
+        if not leaving.isEmpty():
+            commit.replace(name, apart_from(rows, leaving, "crawl_id"))
 
 
 def fetch_health(responses: DataFrame, window: str = "10 minutes") -> DataFrame:
@@ -126,13 +151,14 @@ def fetch_health(responses: DataFrame, window: str = "10 minutes") -> DataFrame:
 
 
 def stream_health(responses: Inbox, store: Store, window: str = "10 minutes") -> None:
-    """Keep the table `fetch_health` current. Each batch rewrites only the windows it changed."""
+    """Keep the table `fetch_health` current. The calendar bounds it, so each batch writes it anew."""
     counts = fetch_health(responses.read(store.spark, "page_responses"), window)
     with store.commit() as commit:
         commit.create("fetch_health", counts.schema)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         changed = stage(batch)
-        commit.swap("fetch_health", changed.select("window_start"), changed.hint("rebalance"))
+        others = apart_from(commit.read("fetch_health"), changed, "window_start")
+        commit.replace("fetch_health", others.unionByName(changed), rebalance=True)
 
     drain(counts, store, "health", apply_batch, output_mode="update")

@@ -5,14 +5,13 @@ that the stream has written by the time it has drained.
 """
 
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gleanery.plans.catalog.crawl import ARCHIVE
 from gleanery.plans.goals.feeds import FEEDS, GOALS
-from gleanery.plans.goals.sync import raw_schema
+from gleanery.plans.goals.sync import all_documents
 from gleanery.schemas import TABLES
 from gleanery.session import side_by_side
 from gleanery.sources.tables import read_table, trial_store
@@ -62,18 +61,7 @@ def stream_raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The four raw tables together, kept current batch by batch as responses arrive."""
     store = trial_store(spark, folder, *(feed.table for feed in FEEDS))
     goals.stream_raw_tables(_replayed(spark, folder, "api_responses"), store)
-    tables = (
-        store.read(feed.table, raw_schema(feed)).select(
-            F.lit(feed.name).alias("feed"),
-            F.col(feed.key).alias("record_id"),
-            "datetime_load",
-            "last_version.response_id",
-            "last_version.position",
-            F.col(feed.document).alias("document"),
-        )
-        for feed in FEEDS
-    )
-    return reduce(DataFrame.union, tables)
+    return all_documents(store)
 
 
 def stream_typed_metrics(spark: SparkSession, folder: str) -> DataFrame:

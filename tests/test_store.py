@@ -68,15 +68,13 @@ def test_a_serial_number_is_never_handed_out_again(spark, store):
             assert commit.highest("a", "id") == highest
 
 
-def test_a_swap_rewrites_only_the_files_that_hold_its_keys(spark, store):
+def test_a_commit_names_folders_however_many_files_they_hold(spark, store):
     with store.commit() as commit:
         commit.append("a", spark.range(0, 40, numPartitions=4))
-    before = set(store.read("a").inputFiles())
-    with store.commit() as commit:
-        commit.swap("a", spark.range(12, 15), spark.range(100, 101))
-    assert ids(store.read("a")) == [*range(12), *range(15, 40), 100]
-    assert len(before & set(store.read("a").inputFiles())) == 3
-    assert store.unused_folders() == []
+        commit.append("b", spark.range(3))
+        commit.clear("b")
+    assert [len(table["paths"]) for table in store.snapshot().tables.values()] == [1, 0]
+    assert (ids(store.read("a")), ids(store.read("b"))) == (list(range(40)), [])
 
 
 def test_compacting_keeps_the_rows_and_deletes_nothing(spark, store):
@@ -129,3 +127,15 @@ def test_short_lived_scratch_removes_only_what_was_staged_inside_it(spark):
         inside = [staged_file(), *session.side_by_side(spark, staged_file)]
         assert all(file.exists() for file in inside)
     assert [file.exists() for file in (before, *inside, staged_file())] == [True, False, False, True]
+
+
+def test_a_staged_result_outlives_the_tables_that_led_to_it(spark):
+    files = []
+
+    def steps():
+        first = session.stage(spark.range(3, numPartitions=1))
+        files.extend(first.inputFiles())
+        return first.where("id > 0")
+
+    assert ids(session.stage_result(spark, steps)) == [1, 2]
+    assert not Path(files[0].removeprefix("file:")).exists()

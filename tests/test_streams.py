@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gleanery.plans.goals.feeds import USERS
 from gleanery.sources.filesystem import Folder
 from gleanery.sources.store import Store
 from gleanery.streaming import catalog, goals
@@ -118,6 +119,7 @@ def test_a_crawl_waits_across_restarts_for_whichever_part_is_late(store, deliver
     responses = deliver("page_responses", answer(1, 1, "A"), answer(2, 2, "A"), answer(3, 3, "A"))
     crash_after_writing(catalog.stream_archive, listings, responses, store)
     assert rows_of(store.read("raw_pages").select("crawl_id")) == [(1,)]
+    assert_same_rows(rows_of(store.read("waiting_pages").select("crawl_id")), [(2,), (3,)])
 
     deliver("listing_responses", listing(3, "A"), listing(1, "A"), listing(2, "A", "B"))
     deliver("page_responses", answer(1, 1, "A"), answer(4, 2, "A"), answer(5, 2, "B"), answer(6, 5, "A"))
@@ -134,6 +136,7 @@ def test_late_and_repeated_responses_count_once_in_their_own_window(store, deliv
     catalog.stream_health(deliver("page_responses", first, (3, 1, moment(0), "u", None, "x")), store)
     expected = [(moment(0), 2, 1, 0, 0, 1, 0, 3), (moment(3), 1, 0, 1, 0, 0, 0, 0)]
     assert_same_rows(rows_of(store.read("fetch_health")), expected)
+    assert "RocksDBStateStoreProvider" in Folder(store.spark, store.path).read_text("_streams/health/offsets/0")
 
 
 def test_an_older_response_moves_the_stamp_but_not_the_document(store_with, deliver, crash_after_writing):
@@ -161,3 +164,14 @@ def test_a_late_version_brings_no_deleted_metric_back(store_with, deliver, crash
     assert_same_rows(rows_of(metrics), [(2, 2, 21), (3, 1, 30)])
     rejects = store.read("live_metrics_rejects").select("goal_id", "position")
     assert_same_rows(rows_of(rejects), [(2, 1), (3, 2)])
+
+
+def test_a_small_batch_writes_only_its_own_documents(store_with, deliver, crash_after_writing):
+    users = [raw_row(key, email="old") for key in range(5000)]
+    store = store_with(users_raw=users, teams_raw=[], team_members_raw=[], goals_raw=[])
+    changed = api_response(1, 0, "users", *({"user_id": key, "email": "new"} for key in (7, 4000, 9000)))
+    crash_after_writing(goals.stream_raw_tables, deliver("api_responses", changed), store)
+    written = Path(store.path.removeprefix("file:")).glob("*_raw*/*/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 3
+    current = goals.current_documents(store.snapshot(), USERS).collect()
+    assert len(current) == 5001 and {row.user_id for row in current if "new" in row.user_data} == {7, 4000, 9000}
