@@ -2,18 +2,19 @@
 
 It rests on prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
 Detection", 2008). With every set's tokens ordered from rare to common, two similar sets must share
-a token near the front of both, so only sets that do are compared. Three things keep hot groups
+a token near the front of both, so only sets that do are compared. Four things keep hot groups
 from becoming quadratic:
 
 * Equal sets are compared once, however many rows hold them.
 * A token that very many sets hold comes last in each, where it brings no sets together.
 * Where many sets still share a front token, they must also share a second one, then a third, and
   so on. The tokens required so far are a *signature*.
+* Sets that meet are first compared by a bit sketch, so most never become a candidate row.
 """
 
 import math
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,9 @@ from gleanery.session import stage
 
 # A signature that more sets than this share is made longer instead of pairing them up.
 CROWD = 48
-# Signatures are not made longer for sets that would then have more of them than this.
+# A set may have this many longer signatures, or as many as the crowd that they break up.
 _SIGNATURES_PER_SET = 512
+_SKETCH_WORDS = 8
 
 
 def set_digest(tokens: Column) -> Column:
@@ -45,7 +47,7 @@ def similar_sets(
     rows = stage(rows.select("item", tokens.alias("tokens"), set_digest(tokens).alias("set")))
     rows = rows.withColumn("size", F.array_size("tokens")).where(F.col("size") > 0)
     sets = stage(_rare_tokens_first(rows))
-    pairs = _verified(_candidates(sets, threshold, crowd), sets, threshold)
+    pairs = _verified(_candidates(sets, threshold, crowd), sets.drop("sketch"), threshold)
     if include_equal:
         repeated = rows.groupBy("set", "size").count().where(F.col("count") > 1)
         pairs = pairs.union(repeated.select("set", "set", "size"))
@@ -53,11 +55,18 @@ def similar_sets(
 
 
 def _rare_tokens_first(rows: DataFrame) -> DataFrame:
-    """The distinct sets with their `size` and those `tokens` that another set has too."""
+    """The distinct sets with their `size`, those `tokens` that another set has too, and their `sketch`.
+
+    Every token flips one bit of the sketch, so two sets differ in at least as many tokens as bits.
+    """
     held = stage(rows.select("set", "size", F.explode("tokens").alias("token")).distinct())
     common = held.groupBy("token").count().where(F.col("count") > 1)
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    return balanced_join(held, common, "token").groupBy("set", "size").agg(by_rarity.alias("tokens"))
+    bit = F.pmod(F.hash("token"), F.lit(64 * _SKETCH_WORDS))
+    flips = [f"bit_xor(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0))" for word in range(_SKETCH_WORDS)]
+    sketch = F.struct(F.count("*").alias("tokens"), F.array(*map(F.expr, flips)).alias("words"))
+    shared = balanced_join(held, common, "token").withColumn("bit", bit)
+    return shared.groupBy("set", "size").agg(by_rarity.alias("tokens"), sketch.alias("sketch"))
 
 
 def _suffices(shared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
@@ -77,7 +86,7 @@ def _lengthened(entries: DataFrame, length: int, threshold: Fraction) -> DataFra
     least_shared = F.ceil(size.cast("bigint") * threshold.numerator / threshold.denominator)
     choices = F.greatest(rest + length - least_shared, F.lit(0)).cast("int")
     options = entries.select(
-        *("set", "size", "signature", "used", "leads"),
+        *("set", "size", "sketch", "signature", "used", "leads"),
         (rest + length - 1).alias("best"),
         F.slice("tokens", F.col("used") + 1, choices).alias("next"),
     ).select("*", F.posexplode("next").alias("skipped", "token"))
@@ -85,6 +94,7 @@ def _lengthened(entries: DataFrame, length: int, threshold: Fraction) -> DataFra
     return options.select(
         "set",
         "size",
+        "sketch",
         F.xxhash64("signature", "token").alias("signature"),
         (F.col("used") + F.col("skipped") + 1).alias("used"),
         reach.alias("reach"),
@@ -92,11 +102,14 @@ def _lengthened(entries: DataFrame, length: int, threshold: Fraction) -> DataFra
     )
 
 
-def _refinable_sizes(length: int, threshold: Fraction) -> tuple[int, int]:
-    """The sizes of leading sets for which signatures of `length` tokens are exact and few."""
-    smallest = math.floor((length - 1) * (1 + threshold) / (2 * threshold)) + 1
-    skips = next(n for n in count() if math.comb(n + 1 + length, length) > _SIGNATURES_PER_SET)
-    return smallest, math.floor(skips * threshold / (1 - threshold)) if threshold < 1 else 0
+def _worth_lengthening(size: Column, length: int, threshold: Fraction) -> Column:
+    """Whether a leading set of `size` and its partners may have signatures of `length` tokens.
+
+    A large set has many, so it takes them on only in a crowd whose `count` would cost it more.
+    """
+    skips = F.ceil(size * float((1 - threshold) / threshold) - 1e-9)
+    signatures = math.prod((skips + step) / step for step in range(1, length + 1))
+    return signatures <= F.greatest(F.lit(_SIGNATURES_PER_SET), "count")
 
 
 def _candidates(sets: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
@@ -107,9 +120,17 @@ def _candidates(sets: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
     found = []
     for length in count(1):
         entries = stage(_lengthened(unsettled, length, threshold))
-        smallest, largest = _refinable_sizes(length + 1, threshold)
-        refinable = F.col("leads") & F.col("size").between(smallest, largest)
-        crowded = entries.where(refinable).groupBy("signature").count().where(F.col("count") > crowd)
+        # A smaller set can reach the threshold with fewer tokens than a longer signature has.
+        is_exact = F.col("size") > math.floor(length * (1 + threshold) / (2 * threshold))
+        is_worth = partial(_worth_lengthening, length=length + 1, threshold=threshold)
+        refinable = F.col("leads") & is_exact & is_worth(F.col("size"))
+        crowded = (
+            entries.where(F.col("leads") & is_exact)
+            .groupBy("signature")
+            .agg(F.count("*").alias("count"), F.min("size").alias("least"))
+            .where((F.col("count") > crowd) & is_worth(F.col("least")))
+            .drop("least")
+        )
         if crowded.isEmpty():
             found.append(_paired(entries.where("leads"), entries, threshold))
             return reduce(DataFrame.union, found).distinct()
@@ -117,16 +138,17 @@ def _candidates(sets: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
         is_crowded = F.col("count").isNotNull()
         settled = entries.where(F.col("leads") & ~(is_crowded & refinable))
         found.append(_paired(settled, entries, threshold))
-        carried = entries.where(is_crowded & F.col("size").between(smallest, largest // threshold))
-        unsettled = carried.withColumn("leads", refinable).join(sets.drop("size"), "set")
+        carried = entries.where(is_crowded & is_exact & is_worth(F.floor(F.col("size") * float(threshold))))
+        unsettled = carried.withColumn("leads", refinable).join(sets.select("set", "tokens"), "set")
 
 
 def _paired(leaders: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("signature", F.struct("size", "set", "reach").alias(name))
+        return rows.select("signature", F.struct("size", "set", "reach", "sketch.*").alias(name))
 
     one, other = F.col("one"), F.col("other")
-    reach = F.least(one["reach"], other["reach"])
+    differing = sum(F.bit_count(one["words"][at].bitwiseXOR(other["words"][at])) for at in range(_SKETCH_WORDS))
+    reach = F.least(one["reach"], other["reach"], F.shiftright(one["tokens"] + other["tokens"] - differing, 1))
     return (
         balanced_join(side(entries, "other"), side(leaders, "one"), "signature")
         .where((one < other) & (one["set"] != other["set"]))
