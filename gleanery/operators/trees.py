@@ -88,21 +88,33 @@ def _staged_with_extent(walks: DataFrame) -> tuple[DataFrame, Row]:
 
 
 def root_paths(forest: Forest) -> DataFrame:
-    """The forest's nodes with their `path` from the root down; null for a node in or below a loop."""
-    above = _with_ancestors(forest.nodes.where(F.col("loop").isNull()), forest)
-    from_root = F.sort_array(F.collect_list(F.struct("steps", "ancestor")), asc=False)["ancestor"]
-    rooted = above.groupBy(*forest.nodes.columns).agg(from_root.alias("path"))
-    return rooted.unionByName(forest.nodes.where(F.col("loop").isNotNull()), allowMissingColumns=True)
+    """The forest's nodes with their `path` from the root down; null for a node in or below a loop.
+
+    Each node keeps one row, whose path doubles by taking on that of the node `top` just above it. The
+    paths can be far larger than the links, so the rows are dealt out over all cores first.
+    """
+    facts, top = forest.nodes.columns, F.col("top")
+    rooted = forest.nodes.where(F.col("loop").isNull())
+    paths = rooted.repartition(rooted.sparkSession.sparkContext.defaultParallelism)
+    paths = paths.withColumns({"top": F.col("parent"), "path": F.array("node")})
+    for level in range(len(forest.jumps)):
+        size = forest.size * 2 ** max(level - 1, 0)
+        if level % _SMALL_PASSES_AT_ONCE == 0 or not fits_broadcast(paths, size):
+            paths = stage(paths)
+        above = paths.select("node", "top", "path").toDF("top", "further", "upper")
+        path = F.when(top.isNull(), F.col("path")).otherwise(F.concat("upper", "path"))
+        joined = balanced_join(paths, above, "top", "left", size)
+        paths = joined.select(*facts, F.col("further").alias("top"), path.alias("path"))
+    looping = forest.nodes.where(F.col("loop").isNotNull())
+    return paths.drop("top").unionByName(looping, allowMissingColumns=True)
 
 
 def _with_ancestors(nodes: DataFrame, forest: Forest) -> DataFrame:
-    """Each row once per `ancestor` of its node, itself included, with the `steps` up to it."""
-    reached = nodes.withColumns({"ancestor": F.col("node"), "steps": F.lit(0)})
-    for level, jump in enumerate(forest.jumps):
-        here = F.struct("ancestor", "steps")
-        there = F.struct(F.col("top").alias("ancestor"), (F.col("steps") + 2**level).alias("steps"))
+    """Each `node` of a shallow forest once per `ancestor`, itself included."""
+    reached = nodes.select("node", F.col("node").alias("ancestor"))
+    for jump in forest.jumps:
         reached = lookup(reached, jump.toDF("ancestor", "top"), "ancestor", size=forest.size)
-        reached = reached.select(*nodes.columns, F.inline(F.array(here, there))).dropna(subset="ancestor")
+        reached = reached.select("node", F.explode(F.array("ancestor", "top")).alias("ancestor")).dropna()
     return reached
 
 
@@ -122,7 +134,7 @@ def subtree_totals(
     trees = Forest(forest.nodes.where(~in_loop), [jump.select("node", "top") for jump in jumps], forest.size)
     loops = forest.nodes.where(loop.isNotNull()).select("node", loop.alias("ancestor"))
     if len(trees.jumps) <= shallow_jumps:
-        above = _with_ancestors(trees.nodes.select("node"), trees).drop("steps")
+        above = _with_ancestors(trees.nodes, trees)
         totals = _totals_by_ancestor(stage(above.union(loops)), own, holdings)
     else:
         totals = _deep_totals(trees, own, holdings).unionByName(_totals_by_ancestor(loops, own, holdings))

@@ -62,3 +62,11 @@ def test_a_huge_chain_and_a_huge_loop_are_never_expanded_into_pairs(spark):
     totals = trees.subtree_totals(forest, nodes, stage(nodes.withColumn("item", node % 20_000)))
     sizes = [*range(half, 0, -1), *[half] * half]
     assert sorted(rows_of(totals)) == [(n, size, min(size, 20_000)) for n, size in enumerate(sizes)]
+
+
+def test_the_paths_of_a_long_chain_are_spread_over_the_tasks(spark):
+    links = spark.range(4000, numPartitions=1).selectExpr("id AS node", "id - 1 AS parent")
+    paths = trees.root_paths(trees.follow_parents(links))
+    right = paths.selectExpr("spark_partition_id() AS task", "if(path = sequence(0L, node), node + 1, 0) AS steps")
+    loads = [steps for _, steps in rows_of(right.groupBy("task").sum("steps"))]
+    assert sum(loads) == 4000 * 4001 // 2 and max(loads) <= 2 * sum(loads) / spark.sparkContext.defaultParallelism
