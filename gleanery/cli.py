@@ -11,17 +11,17 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.errors import GleaneryError
-from gleanery.plans import imports, landing
+from gleanery.plans import exports, imports, landing, rehearsals
 from gleanery.plans.catalog import archive, crawl, ledger, pages
 from gleanery.plans.catalog import queries as catalog_queries
 from gleanery.plans.catalog.price_model import train_price_model
-from gleanery.plans.catalog.requests import fetch_crawls, fetch_missing_pages
+from gleanery.plans.catalog.requests import crawl_and_archive, fetch_crawls, fetch_missing_pages
 from gleanery.plans.catalog.shop import SHOP, Shop
 from gleanery.plans.goals import changes, sync, typed
 from gleanery.plans.goals import queries as goal_queries
 from gleanery.plans.goals.closure_model import train_closure_model
 from gleanery.plans.goals.feeds import CLOSED, FEEDS, OPEN
-from gleanery.plans.goals.requests import fetch_sync
+from gleanery.plans.goals.requests import fetch_and_sync, fetch_sync, list_requests
 from gleanery.session import start_session
 from gleanery.sources.database import Database
 from gleanery.sources.http import AccessToken, Fetcher
@@ -37,7 +37,7 @@ DATABASE_VARIABLE = "GLEANERY_JDBC_URL"
 
 QUERIES = {
     name: function
-    for module in (catalog_queries, goal_queries, stream_queries)
+    for module in (catalog_queries, goal_queries, stream_queries, rehearsals)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -55,6 +55,9 @@ _OPTIONS = {
     "urls": dict(required=True, nargs="+", help="the listing pages to crawl"),
     "origin": dict(default=SHOP.origin, help="what is put in front of a listing's links"),
     "api": dict(required=True, help=f"the API's base url; the token comes from {TOKEN_VARIABLE}"),
+    "tasks": dict(type=int, help="the most tasks that fetch at once (default: by the number of requests)"),
+    "threads": dict(type=int, default=Fetcher.threads, help="the requests that each task keeps open"),
+    "connections": dict(type=int, default=Database.connections, help="the most database connections at once"),
     "run_date": dict(type=date.fromisoformat, default=_NOW.date(), help="default: today, in UTC"),
     "since": dict(type=date.fromisoformat, help="read only the crawl or sync dates from this one on"),
     "as_of": dict(type=datetime.fromisoformat, default=_NOW, help="the report time (default: now)"),
@@ -83,8 +86,16 @@ def _secret(variable: str) -> str:
     return os.environ[variable]
 
 
-def _database(store: Store) -> Database:
-    return Database(store.spark, _secret(DATABASE_VARIABLE))
+def _database(store: Store, connections: int) -> Database:
+    return Database(store.spark, _secret(DATABASE_VARIABLE), connections=connections)
+
+
+def _api(api: str, tasks: int | None, threads: int) -> Fetcher:
+    return Fetcher(token=AccessToken(api, _secret(TOKEN_VARIABLE)), tasks=tasks, threads=threads)
+
+
+def _listings(store: Store, urls: list[str]) -> DataFrame:
+    return store.spark.createDataFrame([(url,) for url in urls], "url string")
 
 
 def _shop(origin: str) -> Shop:
@@ -124,23 +135,35 @@ def import_responses(store, path):
 
 
 @_command
-def import_table(store, source_table, table, rename):
+def import_table(store, source_table, table, rename, connections):
     """Add the rows of a database table to a landing table."""
     renamed = dict(pair.split("=", 1) for pair in rename)
-    imports.import_database_table(_database(store), source_table, store, table, renamed)
+    imports.import_database_table(_database(store, connections), source_table, store, table, renamed)
 
 
 @_command
-def fetch_pages(store, urls, origin):
+def import_database(store, connections):
+    """Move the six landing tables of an existing database into the store."""
+    imports.import_database(_database(store, connections), store)
+
+
+@_command
+def fetch_pages(store, urls, origin, tasks, threads):
     """Fetch listing pages and the pages they link to."""
-    listing_urls = store.spark.createDataFrame([(url,) for url in urls], "url string")
-    fetch_crawls(listing_urls, store, Fetcher(), _shop(origin))
+    fetch_crawls(_listings(store, urls), store, Fetcher(tasks=tasks, threads=threads), _shop(origin))
+
+
+@_command
+def crawl_shop(store, urls, origin, run_date, tasks, threads):
+    """Fetch listings and their pages, once per run date, and archive the complete crawls."""
+    crawl_and_archive(_listings(store, urls), store, Fetcher(tasks=tasks, threads=threads), run_date, _shop(origin))
+    return store.read("failed_crawls")
 
 
 @_command
-def retry_pages(store, run_date, since, origin):
+def retry_pages(store, run_date, since, origin, tasks, threads):
     """Fetch again the pages that incomplete crawls lack, by default for those of the run date."""
-    attempts = fetch_missing_pages(store, Fetcher(), _shop(origin), since or run_date)
+    attempts = fetch_missing_pages(store, Fetcher(tasks=tasks, threads=threads), _shop(origin), since or run_date)
     return attempts.groupBy("status").count()
 
 
@@ -182,15 +205,27 @@ def train_prices(store, source):
 
 
 @_command
-def publish_ledger(store):
+def publish_ledger(store, connections):
     """Deliver the ledger's absent rows to the database."""
-    ledger.publish_ledger(store.read("ads"), _database(store))
+    ledger.publish_ledger(store.read("ads"), _database(store, connections))
+
+
+@_command
+def publish_raw(store, source, since, connections):
+    """Deliver the absent pages and documents to the database, and upsert the API's responses there."""
+    exports.publish_raw_layer(store, _input(store, source, "api_responses", since), _database(store, connections))
 
 
 @_command
-def fetch_api(store, api, run_date):
+def fetch_api(store, api, run_date, tasks, threads):
     """Fetch one sync's users, teams, members and goals."""
-    fetch_sync(store, Fetcher(token=AccessToken(api, _secret(TOKEN_VARIABLE))), run_date, api)
+    fetch_sync(list_requests(store.spark, api), store, _api(api, tasks, threads), run_date, api)
+
+
+@_command
+def sync_api(store, api, run_date, strict, tasks, threads):
+    """Fetch and load the lists, then the members of every stored team, once per run date."""
+    return fetch_and_sync(list_requests(store.spark, api), store, _api(api, tasks, threads), run_date, api, strict)
 
 
 @_command
@@ -236,9 +271,9 @@ def train_closures(store, source, since, as_of):
 
 
 @_command
-def publish_goals(store):
+def publish_goals(store, connections):
     """Replace the five typed tables in the database, in one transaction."""
-    typed.publish_typed_tables(store, _database(store))
+    typed.publish_typed_tables(store, _database(store, connections))
 
 
 @_command

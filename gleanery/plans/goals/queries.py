@@ -6,13 +6,14 @@ defaults, so that a folder always gives the same result; the command line passes
 """
 
 from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions import json_values as J
 from gleanery.operators.documents import TEXT, Shape, open_documents
-from gleanery.plans import landing
+from gleanery.plans import exports, landing
 from gleanery.plans.goals import (
     changes,
     feed_audits,
@@ -26,11 +27,16 @@ from gleanery.plans.goals import (
 from gleanery.plans.goals.closure_model import train_closure_model
 from gleanery.plans.goals.feeds import FEEDS, GOALS, MEMBERS, OPEN, TEAMS, USERS, Feed
 from gleanery.plans.goals.shapes import LIST_FIELDS
+from gleanery.schemas import TABLES
+from gleanery.sources.database import Database
 from gleanery.sources.store import Store
 from gleanery.sources.tables import read_table, trial_store
 
 REPORT_TIME = datetime(2024, 3, 4)
 
+# The field in which the API tells when a record last changed.
+_CHANGE_STAMPS = {USERS: "last_visited_at", TEAMS: "updated_at", GOALS: "goal_modified_at"}
+
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "api_responses")
@@ -113,6 +119,37 @@ def sync_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     return sync.sync(_responses(spark, folder), _store(spark, folder, *FEEDS), run_id="trial")
 
 
+def publish_raw_tables_to_database(spark: SparkSession, folder: str) -> DataFrame:
+    """The page archive and the four raw tables as a database holds them after delivery and upsert."""
+    database = Database.of_session(spark)
+    exports.publish_raw_layer(trial_store(spark, folder, *exports.RAW_LAYER), _responses(spark, folder), database)
+    tables = {"raw_pages": database.read_as("raw_pages", TABLES["raw_pages"])}
+    for feed in FEEDS:
+        rows = database.read_as(feed.table, TABLES[feed.table]).toDF("id", "datetime_load", "document")
+        field = _CHANGE_STAMPS.get(feed) or LIST_FIELDS[feed]
+        opened = open_documents(rows, J.guard(F.col("document")), Shape(**{field: TEXT}))
+        value = F.col("values")[field]
+        members = F.coalesce(F.array_size(J.objects_of(value, ["id"])), F.lit(0)).alias("members")
+        shown = members if feed == MEMBERS else J.as_text(value).alias("stamp")
+        tables[feed.table] = opened.select(*rows.columns, shown)
+    return _stacked(tables)
+
+
+def publish_typed_tables_to_database(spark: SparkSession, folder: str) -> DataFrame:
+    """The five typed tables as a database holds them, under all their keys, after two deliveries."""
+    store, database = _store(spark, folder, *FEEDS), Database.of_session(spark)
+    typed.rebuild(store, store)
+    for _ in range(2):
+        typed.publish_typed_tables(store, database)
+    names = (table.name for table in typed.TYPED_TABLES)
+    return _stacked({name: database.read_as(name, store.read(name).schema) for name in names})
+
+
+def _stacked(tables: dict[str, DataFrame]) -> DataFrame:
+    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
 def _built(spark: SparkSession, folder: str, table: typed.TypedTable) -> DataFrame:
     store = _store(spark, folder, table.feed)
     typed.rebuild(store, store, [table])

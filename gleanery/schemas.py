@@ -55,6 +55,8 @@ TABLES = {
         status=INT,
         body=STRING,
     ),
+    "list_requests": columns(request_id=BIGINT, feed=STRING, goal_status=INT, url=STRING),
+    "http_replies": columns(reply_id=BIGINT, url=STRING, attempt=INT, status=INT, body=STRING),
     "users_raw": columns(user_id=BIGINT, datetime_load=TIME, user_data=STRING),
     "teams_raw": columns(team_id=BIGINT, datetime_load=TIME, team_data=STRING),
     "team_members_raw": columns(team_id=BIGINT, datetime_load=TIME, team_member_data=STRING),

@@ -69,7 +69,20 @@ ODD_BODIES = [
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows for every landing table, with one hot key wherever a key can be hot."""
     random = Random(seed)
-    return {**_shop_tables(random), **_crawl_tables(random), **_goal_tables(random)}
+    tables = {**_shop_tables(random), **_crawl_tables(random), **_goal_tables(random)}
+    return {**tables, **_network_tables(random, tables)}
+
+
+def _network_tables(random: Random, tables: dict) -> dict:
+    """The landed responses again, as replies to random attempts."""
+    replies = [row[-3:] for name in ("listing_responses", "page_responses") for row in tables[name]]
+    requests = {}
+    for response_id, _, _, feed, team, goal_status, status, body in tables["api_responses"]:
+        url = f"https://api.example.com/team/{team}" if feed == "members" else f"{feed}/{response_id % 7}"
+        requests[response_id] = (response_id, feed, goal_status, url)
+        replies.append((url, status, body))
+    scripted = [(n, url, random.choice([0, 1, 1, 2, 4, 7]), *reply) for n, (url, *reply) in enumerate(replies)]
+    return {"list_requests": list(requests.values()), "http_replies": scripted}
 
 
 def _hot_choice(random: Random, choices):

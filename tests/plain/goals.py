@@ -190,6 +190,25 @@ def stream_raw_upsert(t):
             yield feed, key, row.loaded, row.response_id, row.position, d.encode(row.value)
 
 
+def publish_raw_tables_to_database(t):
+    yield from (("raw_pages", *vars(page).values(), None, d.encode(None), None, None) for page in t.raw_pages)
+    stamps = {"users": "last_visited_at", "teams": "updated_at", "goals": "goal_modified_at"}
+    for feed, table in RAW_TABLES.items():
+        for key, row in _loaded(t, feed, False).items():
+            stamp = d.text(d.fields(row.value).get(stamps.get(feed)))
+            members = len(d.listed("team_members", key, row.value) or []) if feed == "members" else None
+            yield table, key, None, None, None, row.loaded, d.encode(row.value), stamp, members
+
+
+def publish_typed_tables_to_database(t):
+    rows, columns = [], {}
+    for table, things in _published(t, _stored)[1].items():
+        names = [d.KEY_FIELDS[FEED_OF[table]], *(field.partition(":")[0] for field in d.FIELDS[table].split())]
+        columns |= dict.fromkeys(names)
+        rows += [(table, dict(zip(names, (thing.key, *thing.row)))) for thing in things]
+    return [(table, *map(row.get, columns)) for table, row in rows]
+
+
 def stream_typed_metrics(t):
     return [(metric.key, metric.position, *metric.row) for metric in valid(t, "metrics", _loaded)]
 

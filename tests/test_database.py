@@ -5,11 +5,12 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from gleanery.plans import imports
+from gleanery.errors import MissingTable
+from gleanery.plans import exports, imports
 from gleanery.plans.catalog.ledger import publish_ledger
 from gleanery.plans.goals import typed
 from gleanery.sources.database import Database
-from tests.builders import LONG_AGO, day, raw_row
+from tests.builders import LONG_AGO, api_response, day, moment, raw_row
 from tests.comparing import assert_same_rows, rows_of
 
 LEDGER = [(n, day(0), None, "a", 100 + n, "", " É ", None) for n in range(20)]
@@ -53,6 +54,9 @@ def test_typed_tables_are_replaced_together_under_their_keys(store_with, databas
         typed.publish_typed_tables(store, database)
     with pytest.raises(Py4JJavaError, match="foreign key"):
         database.refill({name: store.read(name).limit(0) for name in ("users", "team_members")})
+    for raw_table in ("users_raw", "teams_raw", "goals_raw"):
+        with pytest.raises(Py4JJavaError, match="foreign key"):
+            database.execute(f"DELETE FROM {raw_table}")
     assert database.read("team_members", "team_id").count() == 2
     assert rows_of(database.read("metrics", "metric_id").select("metric_target", "metric_create_at")) == [
         (Decimal("1e-9"), LONG_AGO)
@@ -68,3 +72,20 @@ def test_a_database_table_is_imported_under_the_landing_names_and_types(store, d
     for _ in range(2):
         pages = imports.import_database_table(database, "old_pages", store, "raw_pages", renamed)
         assert_same_rows(rows_of(pages), [(1, day(0), "a", ""), (7, day(1), None, "<p>")])
+
+
+def test_a_database_without_all_six_tables_is_not_imported(frame, store, database):
+    publish_ledger(frame("ads", LEDGER), database)
+    with pytest.raises(MissingTable, match="raw, users_raw"):
+        imports.import_database(database, store)
+    assert store.snapshot().version == 0
+
+
+def test_delivering_the_raw_layer_again_changes_nothing(frame, store_with, database):
+    store = store_with(**dict.fromkeys(exports.RAW_LAYER, []) | {"users_raw": [raw_row(1), raw_row(2)]})
+    responses = frame("api_responses", [api_response(5, 0, "users", {"user_id": 2}, {"user_id": 3}, {})])
+    expected = [(1, LONG_AGO, "{}"), (2, LONG_AGO, '{"user_id":2}'), (3, moment(0, 5), '{"user_id":3}')]
+    for _ in range(2):
+        exports.publish_raw_layer(store, responses, database)
+        assert_same_rows(rows_of(database.read("users_raw", "user_id")), expected)
+        assert store.read("skipped_records").count() == 1

@@ -16,13 +16,17 @@ import gleanery
 from gleanery.cli import QUERIES
 from gleanery.schemas import TABLES
 from tests.comparing import assert_same_rows, rows_of
-from tests.plain import catalog, goals
+from tests.plain import catalog, fetching, goals
 from tests.plain.basics import Tables, grouped
 from tests.plain.pages import product
 
+# The odd tables are joined as large ones are, without broadcasts.
 DATA = ("sample", "odd", "empty")
 PLAIN = {
-    name: getattr(module, name) for module in (catalog, goals) for name in QUERIES if name in dir(module)
+    name: getattr(module, name)
+    for module in (catalog, goals, fetching)
+    for name in QUERIES
+    if name in dir(module)
 }
 BOUNDED = ("approx_distinct_products", "approx_price_quantiles", "price_model")
 SQL_FILES = {path.stem: path for path in sorted(Path(gleanery.__file__).parent.rglob("*.sql"))}
@@ -30,6 +34,7 @@ SQL_FILES = {path.stem: path for path in sorted(Path(gleanery.__file__).parent.r
 # The queries that hand out new ids, and the table whose ids those must lie above.
 NEW_IDS = {
     "crawl_to_archive": "raw_pages",
+    "fetch_and_archive_crawl": "raw_pages",
     "load_price_ledger": "ads",
     "catalog_end_to_end": "ads",
     "stream_price_ledger": "ads",
@@ -45,14 +50,16 @@ def tables_of(request):
 @pytest.fixture(scope="module")
 def running(request, spark, tables_of):
     """Starts every query that a selected test needs, a few at a time, each once."""
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
 
-    def run(folder: str, name: str) -> pa.Table:
-        return QUERIES[name](spark, folder).toArrow()
+    def run(data: str, folder: str, name: str) -> pa.Table:
+        return QUERIES[name](shuffling if data == "odd" else spark, folder).toArrow()
 
     cases = (item.callspec.params for item in request.session.items if "result" in item.fixturenames)
     needed = dict.fromkeys((case["data"], case["name"]) for case in cases)
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {(data, name): pool.submit(run, tables_of(data).folder, name) for data, name in needed}
+    yield {(data, name): pool.submit(run, data, tables_of(data).folder, name) for data, name in needed}
     pool.shutdown(cancel_futures=True)
 
 
