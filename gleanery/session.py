@@ -1,6 +1,5 @@
 """Starting a session, saving intermediate results and running independent steps side by side."""
 
-import gc
 import math
 import tempfile
 from collections.abc import Callable, Iterator
@@ -20,6 +19,8 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 # About this much compressed HTML or JSON is worth a task of its own.
 _PARSE_TASK_BYTES = 192 << 10
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _BLOCK_SCRATCH: ContextVar[str | None] = ContextVar("block_scratch", default=None)
 
 
@@ -81,15 +82,16 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 def stage_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Stage what `steps` returns, and give back the disk space that it used on the way.
 
-    Its own staged tables are removed. Spark drops shuffle files only after their plan has been
-    garbage collected, which it prompts just twice an hour, so that is prompted here.
+    Its own staged tables are removed at the end. Its shuffle files go as soon as each query has ended,
+    instead of whenever their plan happens to be garbage collected.
     """
-    folder = scratch_folder(spark, "stage")
-    with short_lived_scratch(spark):
-        result = _stage_in(folder, steps())
-    gc.collect()
-    spark._jvm.System.gc()
-    return result
+    folder, cleans_up = scratch_folder(spark, "stage"), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        with short_lived_scratch(spark):
+            return _stage_in(folder, steps())
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleans_up)
 
 
 def _stage_in(folder: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
