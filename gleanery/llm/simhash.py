@@ -4,6 +4,9 @@ Split the 64 bits into parts and give each part a threshold, -1 or more, so that
 one add up to the allowed distance plus one. Two fingerprints within that distance are then within
 the threshold in some part (Qin et al., "GPH: Similarity Search in Hamming Space", 2018). Any such
 allocation is exact, so every fingerprint takes the one that promises it the fewest candidates.
+
+Rows without a `doc_id` are left out, and of rows that share one the greatest text counts. Other columns
+play no part, texts of any length are read whole, and an empty table gives an empty result.
 """
 
 import math
@@ -14,13 +17,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.batches import BETWEEN_WHITE_SPACE, Words, changes, hash_spans, ranges, slices
 from gleanery.llm.corpus import texts_of, without
 from gleanery.operators.graph import connected_components
-from gleanery.operators.joins import balanced_join, lookup, salted_join
+from gleanery.operators.joins import balanced_join, broadcast_if_small, salted_join
 from gleanery.session import stage, stage_result
 
 _SEED = 42
@@ -37,7 +40,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
     Words lie between ASCII white space, with A to Z in lower case. A bit is set if it is set in the
     XXH64 of more than half of the shingles, repeats included. A text shorter than a shingle is one
-    shingle, and a text without words has the fingerprint 0.
+    shingle, and a null text or one without words has the fingerprint 0.
     """
     return texts_of(docs).mapInArrow(partial(_fingerprints, shingle_words), "doc_id long, fingerprint long")
 
@@ -59,19 +62,16 @@ def group_fingerprints(printed: DataFrame, distance: int = 4, parts: int | None
     Fingerprints link if they differ in at most `distance` bits. Equal ones are searched once. The
     number of `parts` changes only the work; by default a part has about one value per fingerprint.
     """
-    distinct = stage(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    roots = stage_result(
-        printed.sparkSession,
-        lambda: connected_components(_links(distinct.select("fingerprint"), distance, parts)),
-    )
-    rooted = stage(
-        distinct.join(roots.toDF("fingerprint", "root").hint("merge"), "fingerprint", "left").select(
-            "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-        )
+    first, has_copies = F.min("doc_id").alias("first"), (F.count("*") > 1).alias("has_copies")
+    distinct = stage(printed.groupBy("fingerprint").agg(first, has_copies))
+    linked = stage_result(printed.sparkSession, lambda: connected_components(_links(distinct, distance, parts)))
+    in_groups = stage(
+        distinct.join(broadcast_if_small(linked.toDF("first", "least")), "first", "left")
+        .where(F.col("has_copies") | F.col("least").isNotNull())
+        .select("fingerprint", F.coalesce("least", "first").alias("least"))
     )
-    named = lookup(rooted, rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root")
-    grouped = balanced_join(printed, stage(named.select("fingerprint", "component_id")), "fingerprint")
-    return grouped.select("doc_id", "fingerprint", "component_id")
+    grouped = balanced_join(printed, in_groups, "fingerprint", "left")
+    return grouped.select("doc_id", "fingerprint", F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def _fingerprints(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,44 +210,49 @@ def _estimates(distinct: DataFrame, count: int, grouped: list[list[int]], distan
 
 
 def _links(distinct: DataFrame, distance: int, parts: int | None) -> DataFrame:
-    """Edges between fingerprints that connect exactly what all links would connect."""
+    """Edges between the fingerprints' `first` documents that connect exactly what all links would connect."""
     count = max(distinct.count(), 2)
-    grouped = correlated_parts(distinct, count, parts or min(max(round(64 / math.log2(count)), 2), 4))
-    task = partial(_probes, _estimates(distinct, count, grouped, distance), count)
-    probes = stage(distinct.mapInArrow(task, "bucket long, probe long"))
+    values = distinct.select("fingerprint")
+    grouped = correlated_parts(values, count, parts or min(max(round(64 / math.log2(count)), 2), 4))
+    task = partial(_probes, _estimates(values, count, grouped, distance), count)
+    probes = stage(distinct.mapInArrow(task, "bucket long, probe long, first long"))
 
     buckets = F.array(*(F.col("fingerprint").bitwiseAND(_mask(places)) for places in grouped))
-    entries = distinct.select("fingerprint", F.explode(F.array_distinct(buckets)).alias("bucket"))
+    entries = distinct.select("fingerprint", "first", F.explode(F.array_distinct(buckets)).alias("bucket"))
     needed = entries.groupBy("bucket").agg(F.ceil(F.count("*") / _FINGERPRINTS_PER_ROW).alias("rows"))
     index = stage(
         balanced_join(entries, stage(needed.where(F.col("rows") > 1)), "bucket", "left")
         .groupBy("bucket", F.pmod(F.xxhash64("fingerprint"), F.col("rows")).alias("row"))
-        .agg(F.collect_list("fingerprint").alias("others"))
+        .agg(F.collect_list(F.struct("fingerprint", "first")).alias("others"))
     )
-    probe = F.col("probe")
-    close = F.filter("others", lambda other: (other < probe) & (F.bit_count(other.bitwiseXOR(probe)) <= distance))
-    verified = salted_join(probes, index, "bucket").select("probe", close.alias("close"))
+
+    def is_linked(other: Column) -> Column:
+        differing = F.bit_count(other["fingerprint"].bitwiseXOR(F.col("probe")))
+        return (other["first"] < F.col("first")) & (differing <= distance)
+
+    close = F.filter("others", is_linked)["first"].alias("close")
+    verified = salted_join(probes, index, "bucket").select("first", close)
     return verified.where(F.size("close") > 0).mapInArrow(_spanning_edges, "high long, low long")
 
 
 def _probes(parts: list[_Part], count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values = batch["fingerprint"].to_numpy()
+        values, firsts = batch["fingerprint"].to_numpy(), batch["first"].to_numpy()
         bits = _bits(values)
         thresholds = allocate([part.costs(bits, count) for part in parts])
         for part, own in zip(parts, thresholds.T):
             for radius in range(own.max(initial=-1) + 1):
                 flips = np.array([_mask(places) for places in combinations(part.places, radius)])
-                asking = values[own >= radius]
+                asking = np.flatnonzero(own >= radius)
                 for some in np.array_split(asking, math.ceil(len(asking) * len(flips) / _PROBES_PER_STEP)):
-                    buckets = (some[:, None] ^ flips) & _mask(part.places)
-                    yield pa.record_batch({"bucket": buckets.ravel(), "probe": np.repeat(some, len(flips))})
+                    buckets, rows = (values[some, None] ^ flips) & _mask(part.places), np.repeat(some, len(flips))
+                    yield pa.record_batch({"bucket": buckets.ravel(), "probe": values[rows], "first": firsts[rows]})
 
 
 def _spanning_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a batch's links with one edge per fingerprint, so that no group leaves as all its pairs."""
+    """Replace a batch's links with one edge per document, so that no group leaves as all its pairs."""
     for batch in batches:
-        probes = np.repeat(batch["probe"].to_numpy(), batch["close"].value_lengths().to_numpy())
+        probes = np.repeat(batch["first"].to_numpy(), batch["close"].value_lengths().to_numpy())
         coded = pa.array(np.append(probes, batch["close"].flatten().to_numpy())).dictionary_encode()
         nodes, ends = coded.dictionary.to_numpy(), coded.indices.to_numpy().reshape(2, -1)
         root = np.arange(len(nodes), dtype=ends.dtype)
