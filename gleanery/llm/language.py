@@ -53,7 +53,8 @@ def train(
 
     An n-gram enters a language's filter if it makes up `least_rate` of that language's n-grams, and
     `least_share` of its rate in the language that uses it most. Mere presence would not do: in a large
-    corpus, quotations and wrong labels put nearly every n-gram into every language.
+    corpus, quotations and wrong labels put nearly every n-gram into every language. Repeated rows count
+    each time, and no rows give filters without languages.
     """
     rows = spread(labelled.select(F.col("lang").cast("string"), _readable(F.col("text")).alias("text")).dropna())
     partial_counts = rows.mapInArrow(_count_grams, "lang string, gram long, uses long")
@@ -106,7 +107,8 @@ def predict(filters: LanguageFilters, text: Column) -> Column:
 def keep_recognised(docs: DataFrame, filters: LanguageFilters, least_score: float = 0.2) -> DataFrame:
     """The documents, with all their columns, that are in a learned language by at least `least_score`.
 
-    Filters that have learned nothing reject only the texts without a letter.
+    Filters that have learned nothing reject only the texts without a letter. Rows without a `doc_id` are
+    left out, and of rows that share one the greatest text counts.
     """
     if not filters.languages:
         return identified(docs).where(F.col("text").rlike(r"\p{L}"))

@@ -3,6 +3,9 @@
 With attention confined to each document, a piece of `n` tokens costs `n + n² / parity`, where
 `parity` is the length at which attention costs as much as all the other layers. Sequences of equal
 length can so differ widely in cost, and the dearest one holds up a training step.
+
+Rows without a `doc_id` are left out, and of rows that share one the greatest text counts. Other columns
+play no part, texts of any length are read whole, and an empty table gives an empty result.
 """
 
 import heapq
@@ -30,7 +33,7 @@ def pack(
     Returns `doc_id`, `start` (the document's tokens before the piece), `length`, `doc_tokens`,
     `sequence_id` (dense from 0), `offset` (gapless from 0), `cost`, `ids` packed as `vocabulary.dtype`,
     and `ids_crc32`, which is taken over 32-bit ids whatever that is. Every token lies in exactly one
-    piece; an empty text has only its end id.
+    piece; a null or empty text has only its end id.
 
     Documents are cut at `capacity`, and the pieces are dealt by hash into pools of about `pool`. Each
     pool gets the fewest sequences that can hold it, so it wastes less than one. The result does not

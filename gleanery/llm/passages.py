@@ -11,9 +11,13 @@ least one passage wide matter, and a text has about two of those per passage len
 3. Each such passage is compared, exactly, with the passages that its links align it with.
 4. A passage stitched together from common lines may be linked only to their separate first uses. So
    the passages that fail are grouped by their whole content, and no verbatim repeat is ever missed.
+   An edited copy of such a patchwork can be.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A text
-shorter than a passage takes no part. "Earlier" goes by `doc_id`, then by position.
+that is null or shorter than a passage takes no part. "Earlier" goes by `doc_id`, then by position.
+
+Rows without a `doc_id` are left out, and of rows that share one the greatest text counts. Other columns
+play no part, texts of any length are read whole, and an empty table gives an empty result.
 """
 
 from collections.abc import Iterator

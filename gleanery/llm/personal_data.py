@@ -7,6 +7,9 @@ fills a trusted pattern (Agichtein and Gravano, "Snowball", 2000). So "card numb
 and then finds the numbers that no rule describes.
 
 Only hashes of the identifiers leave the task that read them.
+
+Rows without a `doc_id` are left out, and of rows that share one the greatest text counts. Other columns
+play no part, texts of any length are read whole, and an empty table gives an empty result.
 """
 
 import re
@@ -18,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm import batches as flat
@@ -64,7 +67,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     """Each document's `doc_id` and `spans`, ordered by kind as in `KINDS` and then by start.
 
     A span has a `kind`, a `start` and an exclusive `end` in code points. Spans of different rules may
-    overlap; learned spans overlap no other.
+    overlap; learned spans overlap no other. A null or empty text has no spans.
     """
     texts = texts_of(docs)
     found = texts.select("doc_id").join(broadcast_if_small(_spans(texts, bootstrap)), "doc_id", "left")
@@ -86,8 +89,9 @@ def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     marked = docs.select("doc_id", F.struct("*").alias("row")).join(found, "doc_id", "left")
     new_text = replaced(F.when(F.col("spans").isNotNull(), F.make_valid_utf8("row.text")), "spans")
     new = {"text": new_text, "n_chars": F.length(new_text)}
-    old = {name: F.col("row").getField(name) for name in docs.columns}
-    return marked.select(*((F.coalesce(new[name], old[name]) if name in new else old[name]).alias(name) for name in old))
+    values = {name: F.col("row").getField(name) for name in docs.columns}
+    values |= {name: F.coalesce(new[name], values[name]) for name in new if name in values}
+    return marked.select(*(value.alias(name) for name, value in values.items()))
 
 
 def rule_spans(text: bytes) -> Iterator[tuple[str, int, int]]:
@@ -175,7 +179,7 @@ def _trusted_patterns(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap)
     identifiers, patterns, known = seeds, graph.select("pattern").limit(0), 0
     for _ in range(0 if graph.isEmpty() else bootstrap.iterations):
         trusted = stage(identifiers.groupBy("identifier").agg(F.max("trust").alias("trust")))
-        weight: Column = F.sum(F.col("trust") * F.col("uses"))
+        weight = F.sum(F.col("trust") * F.col("uses"))
         against = F.max("plain") + bootstrap.doubt * (F.max("filled") - weight)
         scored = (
             balanced_join(graph, trusted, "identifier")
@@ -184,7 +188,8 @@ def _trusted_patterns(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap)
         )
         is_trusted = (F.col("support") >= bootstrap.support) & (F.col("confidence") >= bootstrap.confidence)
         patterns = stage(scored.where(is_trusted).drop("support"))
-        if known == (known := patterns.count()):
+        before, known = known, patterns.count()
+        if known == before:
             break
         identifiers = seeds.union(balanced_join(graph, patterns, "pattern").select("identifier", "confidence"))
     return patterns

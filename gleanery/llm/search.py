@@ -19,7 +19,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.errors import BadData
@@ -50,7 +50,7 @@ def top_k(
 
     Both tables are results of `quantise`, and should be stored or staged. A query never finds its own
     id, ties go to the lesser id, and a vector that is shorter than others ends in zeros. Scores that
-    might not fit 64 bits raise `BadData`.
+    might not fit 64 bits raise `BadData`. Without queries or other vectors there are no rows.
 
     The queries go to the tasks in blocks of about `block_cells` numbers; the vectors stay in place for
     the first two phases. More `lists` mean a lower cutoff and more entries. Of equal vectors only the
@@ -126,7 +126,7 @@ def _answer(vectors: DataFrame, queries: _Queries, k: int) -> DataFrame:
     seen = stage(vectors.mapInArrow(partial(_above_cutoff, queries, cutoffs), schema))
     whole = stage(_best(seen.where("is_whole"), k).select("query_id", "vec_id", "score"))
 
-    may_win: Column = F.col("floor").isNull() | (F.col("score") >= F.col("floor"))
+    may_win = F.col("floor").isNull() | (F.col("score") >= F.col("floor"))
     unsettled = seen.where(~F.col("is_whole")).join(F.broadcast(kth(whole)), "query_id", "left").where(may_win)
     scored = whole.union(_resolve(vectors, queries, unsettled))
     return _best(scored, k).select("query_id", "rank", "vec_id", "score")

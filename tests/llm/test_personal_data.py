@@ -7,7 +7,7 @@ from gleanery.llm import personal_data, queries
 from tests.llm import plain
 from tests.llm.conftest import by_id
 
-FRAGMENTS = ["a", "_", "@", ".", "b.c", "+", "1", "25", "256", "007", "1.2", " ", "-", "(", "4111111111111111", "5550100"]
+FRAGMENTS = [*"a_@.+1 -(", "b.c", "25", "256", "007", "1.2", "4111111111111111", "5550100"]
 
 
 def test_rule_spans_equal_the_plain_patterns(spark, corpus):

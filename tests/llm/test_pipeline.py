@@ -10,7 +10,8 @@ def test_each_stage_takes_out_its_own_cases_and_keeps_the_columns(spark, tmp_pat
     # The address and the number are made up for the test.
     private = {50: f"{plain.prose(50, 80)} é jo.1@example.com, +1 555 010 0100"}
     unreadable = {30: None, 31: "", 32: "12 + 34", 35: plain.prose(35, 100, "कखगघचछ")}
-    copies, quoting = {41: clean[1], 42: clean[2].title().replace("É", "é") + "\n"}, {46: f"{plain.prose(46, 90)} {item}"}
+    copies = {41: clean[1], 42: clean[2].title().replace("É", "é") + "\n"}
+    quoting = {46: f"{plain.prose(46, 90)} {item}"}
     extra = [(None, clean[3], "xx"), (4, clean[4], "xx")]
     corpus = write_corpus(tmp_path, clean | private | unreadable | copies | quoting, [(1, item)], extra)
 
