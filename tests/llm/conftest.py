@@ -1,5 +1,7 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,10 +10,12 @@ import pytest
 from tokenizers import Tokenizer
 
 from gleanery.llm.queries import VOCABULARY_FILE
+from gleanery.session import stage
 from tests.llm import plain
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()})
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
+CORPORA = ("awkward", "sample", "empty")
 CLASHING = ("count", "row", "spans", "fingerprint", "component_id", "start", "guess", "odd.name")
 
 
@@ -66,14 +70,28 @@ def sample(sample_folder) -> Corpus:
     return Corpus(sample_folder, dict(pairs("documents")), pairs("benchmark"))
 
 
-@pytest.fixture(params=["awkward", "sample", "empty"])
+@pytest.fixture(params=CORPORA)
 def corpus(request) -> Corpus:
-    """Each corpus in turn. The awkward one takes the joins that large tables take."""
-    if request.param == "awkward":
-        request.getfixturevalue("no_broadcast")
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def result_of(spark, awkward, sample, empty):
+    """Gives a query's staged result on a corpus. It runs on all three at once when it is first asked for.
+
+    The awkward corpus is joined as large tables are, without broadcasts.
+    """
+    sessions = {corpus.folder: spark.newSession() for corpus in (awkward, sample, empty)}
+    sessions[awkward.folder].conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    @cache
+    def running(query):
+        return {folder: pool.submit(lambda own: stage(query(sessions[own], own)), folder) for folder in sessions}
+
+    with ThreadPoolExecutor() as pool:
+        yield lambda query, corpus: running(query)[corpus.folder].result()
+
+
 @pytest.fixture
 def docs_of(spark):
     """Makes a table of documents from texts by id."""

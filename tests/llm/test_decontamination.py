@@ -10,8 +10,8 @@ from tests.llm import plain
 from tests.llm.conftest import by_id
 
 
-def test_overlap_equals_a_search_for_every_window(spark, corpus):
-    found = queries.benchmark_overlap(spark, corpus.folder)
+def test_overlap_equals_a_search_for_every_window(result_of, corpus):
+    found = result_of(queries.benchmark_overlap, corpus)
     columns = ("n_words", "n_hit", "n_items", "items_sha256", "contaminated")
     assert by_id(found, *columns) == plain.benchmark_overlap(corpus.texts, corpus.items)
 

@@ -9,21 +9,21 @@ from tests.llm import plain
 from tests.llm.conftest import by_id
 
 
-def test_held_out_documents_get_their_language(spark, sample):
-    found = by_id(queries.document_languages(spark, sample.folder), "held_out", "lang_pred", "score")
+def test_held_out_documents_get_their_language(spark, result_of, sample):
+    found = by_id(result_of(queries.document_languages, sample), "held_out", "lang_pred", "score")
     labels = by_id(read(spark, sample.folder, "documents"), "lang")
     held_out = [doc_id for doc_id in labels if zlib.crc32(str(doc_id).encode()) % 4 == 2]
     assert {doc_id for doc_id, row in found.items() if row[0]} == set(held_out)
     assert np.mean([found[doc_id][1] == labels[doc_id][0] for doc_id in held_out]) >= 0.98
 
 
-def test_only_texts_without_a_letter_are_undetermined(spark, awkward, empty):
-    found = by_id(queries.document_languages(spark, awkward.folder), "lang_pred", "score")
+def test_only_texts_without_a_letter_are_undetermined(result_of, awkward, empty):
+    found = by_id(result_of(queries.document_languages, awkward), "lang_pred", "score")
     assert found.keys() == awkward.texts.keys()
     for doc_id, (lang, score) in found.items():
         has_letter = any(map(str.isalpha, awkward.texts[doc_id] or ""))
         assert (lang == "xx" and 0 <= score <= 1) if has_letter else (lang, score) == ("und", 0)
-    assert queries.document_languages(spark, empty.folder).collect() == []
+    assert result_of(queries.document_languages, empty).collect() == []
 
 
 def test_a_crowded_filter_does_not_win_by_false_positives(table):

@@ -15,8 +15,8 @@ from gleanery.llm.tokens import Encoder, Vocabulary
 from tests.llm import plain
 
 
-def test_every_token_lies_in_one_piece_and_sequences_have_no_gaps(spark, corpus, tokenizer):
-    pieces = queries.packed_sequences(spark, corpus.folder).collect()
+def test_every_token_lies_in_one_piece_and_sequences_have_no_gaps(result_of, corpus, tokenizer):
+    pieces = result_of(queries.packed_sequences, corpus).collect()
     ids = {d: tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for d, text in corpus.texts.items()}
     taken, filled = defaultdict(int), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.start):

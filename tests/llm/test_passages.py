@@ -8,8 +8,8 @@ from tests.llm import plain
 from tests.llm.conftest import by_id
 
 
-def test_verbatim_passages_are_found_and_documents_without_shared_text_are_not(spark, corpus):
-    found = by_id(queries.repeated_passages(spark, corpus.folder), "n_repeated", "n_copied", "copied")
+def test_verbatim_passages_are_found_and_documents_without_shared_text_are_not(result_of, corpus):
+    found = by_id(result_of(queries.repeated_passages, corpus), "n_repeated", "n_copied", "copied")
     assert found.keys() == corpus.texts.keys()
     shingles = {doc_id: plain.runs(plain.words(text), 5) for doc_id, text in sorted(corpus.texts.items())}
     uses, first = Counter(shingle for own in shingles.values() for shingle in own), {}

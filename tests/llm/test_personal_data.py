@@ -10,9 +10,9 @@ from tests.llm.conftest import by_id
 FRAGMENTS = [*"a_@.+1 -(", "b.c", "25", "256", "007", "1.2", "4111111111111111", "5550100"]
 
 
-def test_rule_spans_equal_the_plain_patterns(spark, corpus):
+def test_rule_spans_equal_the_plain_patterns(result_of, corpus):
     columns = ("n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans")
-    found = by_id(queries.personal_data_spans(spark, corpus.folder), *columns)
+    found = by_id(result_of(queries.personal_data_spans, corpus), *columns)
     assert found.keys() == corpus.texts.keys()
     for doc_id, (*counts, digest, spans) in found.items():
         expected = plain.personal_data(corpus.texts[doc_id])

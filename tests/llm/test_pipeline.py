@@ -28,12 +28,12 @@ def test_each_stage_takes_out_its_own_cases_and_keeps_the_columns(spark, tmp_pat
     assert {row.doc_id for row in pieces.collect()} == expected.keys()
 
 
-def test_the_whole_run_packs_the_first_uncontaminated_document_of_each_group(spark, sample):
+def test_the_whole_run_packs_the_first_uncontaminated_document_of_each_group(result_of, sample):
     groups = plain.components({doc_id: plain.fingerprint(text) for doc_id, text in sample.texts.items()})
     overlap = plain.benchmark_overlap(sample.texts, sample.items)
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, sample.folder).select("doc_id").collect()}
+    packed = {row.doc_id for row in result_of(corpus_pipeline.run, sample).select("doc_id").collect()}
     assert packed == {doc_id for doc_id in groups.values() if not overlap[doc_id][-1]}
 
 
-def test_no_documents_give_no_pieces(spark, empty):
-    assert corpus_pipeline.run(spark, empty.folder).collect() == []
+def test_no_documents_give_no_pieces(result_of, empty):
+    assert result_of(corpus_pipeline.run, empty).collect() == []

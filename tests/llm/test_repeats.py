@@ -7,8 +7,8 @@ from tests.llm import plain
 from tests.llm.conftest import by_id
 
 
-def test_removal_equals_counting_every_window(spark, corpus):
-    found = by_id(queries.verbatim_repeats(spark, corpus.folder), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+def test_removal_equals_counting_every_window(result_of, corpus):
+    found = by_id(result_of(queries.verbatim_repeats, corpus), "n_bytes", "n_removed", "n_spans", "kept_sha256")
     assert found == plain.verbatim_repeats(corpus.texts)
 
 

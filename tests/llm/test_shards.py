@@ -22,8 +22,8 @@ def test_the_key_alone_decides_the_order():
     assert np.abs(np.corrcoef([numbers, one, other, np.roll(one, 1)]) - np.eye(4)).max() < 0.05
 
 
-def test_the_index_accounts_for_every_token_and_document(spark, corpus, tokenizer):
-    index = queries.training_shards(spark, corpus.folder).collect()
+def test_the_index_accounts_for_every_token_and_document(result_of, corpus, tokenizer):
+    index = result_of(queries.training_shards, corpus).collect()
     tokenizer.encode_special_tokens = True
     assert sorted(row.slot for row in index) == sorted(row.sequence_id for row in index) == list(range(len(index)))
     assert sum(row.n_tokens for row in index) == sum(len(tokenizer.encode(t or "")) + 1 for t in corpus.texts.values())

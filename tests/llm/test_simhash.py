@@ -13,10 +13,10 @@ def signed(value: int) -> int:
     return value - (value >> 63 << 64)
 
 
-def test_groups_equal_comparing_all_pairs(spark, corpus):
+def test_groups_equal_comparing_all_pairs(result_of, corpus):
     fingerprints = {doc_id: plain.fingerprint(text) for doc_id, text in corpus.texts.items()}
     expected = {d: (f"{fingerprints[d]:016x}", least) for d, least in plain.components(fingerprints).items()}
-    assert by_id(queries.simhash_groups(spark, corpus.folder), "fingerprint", "component_id") == expected
+    assert by_id(result_of(queries.simhash_groups, corpus), "fingerprint", "component_id") == expected
 
 
 @pytest.mark.parametrize("parts", [2, 4])
