@@ -14,7 +14,10 @@ such an interval:
 3. The other segments are fetched, as *strings* that run on for as long as anchors keep repeating.
    Equal strings are sorted once. The suffixes of an anchor form one bucket of the array.
 
-Texts are UTF-8 bytes. A repeat never leaves its document, and its occurrences may overlap.
+Texts are UTF-8 bytes, and null is empty. A repeat never leaves its document; its occurrences may overlap.
+
+Rows without a `doc_id` are left out, and of rows that share one the greatest text counts. Other columns
+play no part, texts of any length are read whole, and an empty table gives an empty result.
 """
 
 import math
@@ -171,17 +174,17 @@ def _split_crowds(strings: DataFrame, limits: Limits) -> DataFrame:
     Fewer windows have more bytes in common, and those pick the new bucket. At one window per string, a
     bucket's strings are all equal.
     """
-    settled, hot = [strings.where(~F.col("is_hot"))], strings.where("is_hot")
-    width = limits.anchors_per_window
+    settled, width = [], limits.anchors_per_window
     while width > 1:
-        sizes = hot.groupBy("bucket").agg(F.count_distinct(F.xxhash64("text", "lead")).alias("strings"))
+        different = F.count_distinct(F.xxhash64("text", "lead")).alias("strings")
+        sizes = strings.where("is_hot").groupBy("bucket").agg(different)
         overfull = stage(sizes.where(F.col("strings") > limits.crowd).select("bucket"))
         if overfull.isEmpty():
             break
         overfull, width = broadcast_if_small(overfull), math.ceil(width / 4)
-        settled.append(hot.join(overfull, "bucket", "left_anti"))
-        hot = stage(_narrowed(hot.join(overfull, "bucket", "left_semi"), width, limits.length))
-    return reduce(DataFrame.unionByName, settled, hot)
+        settled.append(strings.join(overfull, "bucket", "left_anti"))
+        strings = stage(_narrowed(strings.join(overfull, "bucket", "left_semi"), width, limits.length))
+    return reduce(DataFrame.unionByName, settled, strings)
 
 
 def _narrowed(strings: DataFrame, width: int, length: int) -> DataFrame:
@@ -303,7 +306,7 @@ def _all_occurrences(arrays: Iterator[tuple[list, list]]) -> Iterator[tuple]:
         for low, high, length in intervals:
             first, start = suffixes[low]
             group_id = int.from_bytes(xxhash.xxh64_digest(first.text[start : start + length]), signed=True)
-            yield from ((string, group_id, length, offset) for string, offset in suffixes[low:high])
+            yield from ((string, group_id, length, offset) for string, offset in set(suffixes[low:high]))
 
 
 def _covered_stretches(arrays: Iterator[tuple[list, list]]) -> Iterator[tuple]:
