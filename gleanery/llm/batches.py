@@ -145,10 +145,14 @@ def cut_out(data: bytes, text_starts: np.ndarray, starts: np.ndarray, ends: np.n
     return binaries(np.frombuffer(data, np.uint8)[kept], text_starts - lost)
 
 
+def spans_of(data: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    return map(data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+
+
 def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
     """The XXH64 of each span of `data`."""
-    spans = map(data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
-    return np.fromiter(map(xxhash.xxh64_intdigest, spans, repeat(seed)), np.uint64, len(starts))
+    hashes = map(xxhash.xxh64_intdigest, spans_of(data, starts, ends), repeat(seed))
+    return np.fromiter(hashes, np.uint64, len(starts))
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:

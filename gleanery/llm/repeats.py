@@ -39,7 +39,8 @@ from gleanery.operators.joins import broadcast_if_small
 from gleanery.session import stage, stage_result
 
 _WINDOWS_PER_STEP = 1 << 15
-_ROWS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 4096
+_STRINGS_PER_ROW = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,11 @@ def remove_repeats(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     def spans_per_document() -> DataFrame:
         found = _scan(texts, limits, _covered_stretches, "offset", "end")
-        span = F.struct(*((F.col("start") + F.col(name)).alias(name) for name in ("offset", "end")))
-        return found.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+        start, end = F.col("start") + F.col("offset"), F.col("start") + F.col("end")
+        # Spans that start within one least length overlap, so a text of many short periods has few.
+        near = found.groupBy("doc_id", F.floor(start / limits.length))
+        spans = near.agg(F.struct(F.min(start).alias("start"), F.max(end).alias("end")).alias("span"))
+        return spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
     marked = with_texts(texts, stage_result(docs.sparkSession, spans_per_document))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -154,18 +158,34 @@ def _wanted_strings(segments: DataFrame, limits: Limits) -> DataFrame:
         .withColumn("size", F.max(end).over(Window.partitionBy("doc_id", "stretch")) - start + limits.length - 1)
     )
     string = F.struct("anchor", "start", "windows", "lead", "size", "is_first", "is_hot")
-    begins_repeat = F.col("is_diverse") | F.col("is_first")
-    return stretches.where(begins_repeat).groupBy("doc_id").agg(F.collect_list(string).alias("strings"))
+    return (
+        stretches.where(F.col("is_diverse") | F.col("is_first"))
+        .withColumn("row", F.floor(F.row_number().over(in_order) / _STRINGS_PER_ROW))
+        .groupBy("doc_id", "row")
+        .agg(F.collect_list(string).alias("strings"))
+    )
 
 
 def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    joined = with_texts(texts.withColumn("text", F.col("text").cast("binary")), wanted, "inner")
-    return joined.select("doc_id", "text", F.inline("strings")).select(
-        F.col("anchor").alias("bucket"),
-        *("doc_id", "start", "windows", "lead", "is_hot"),
-        F.substring("text", F.col("start"), (~F.col("is_first")).cast("int")).alias("before"),
-        F.substring("text", F.col("start") + 1, F.col("size")).alias("text"),
-    )
+    """The wanted strings. Spark's `substring` would copy a binary text once for each of its strings."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in flat.slices(batches):
+            data, text_starts = flat.flatten(batch["text"])
+            fields = flat.elements_of(batch["strings"])
+            for at in range(0, len(fields[0]), _ROWS_PER_BATCH):
+                some = (field[at : at + _ROWS_PER_BATCH] for field in fields)
+                rows, anchors, starts, windows, leads, sizes, is_first, is_hot = some
+                places = text_starts[rows] + starts
+                contents = (
+                    pa.array(flat.spans_of(data, *span), pa.binary())
+                    for span in ((places - ~is_first, places), (places, places + sizes))
+                )
+                columns = [batch["doc_id"].take(rows), anchors, starts, windows, leads, is_hot, *contents]
+                yield pa.record_batch(columns, [field.split()[0] for field in schema.split(",")])
+
+    schema = "doc_id long, bucket long, start int, windows int, lead int, is_hot boolean, before binary, text binary"
+    return with_texts(texts, wanted, "inner").mapInArrow(cut, schema)
 
 
 def _split_crowds(strings: DataFrame, limits: Limits) -> DataFrame:

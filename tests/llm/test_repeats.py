@@ -36,3 +36,8 @@ def test_an_interval_whose_suffixes_all_follow_one_byte_is_not_reported():
     shared = [9, 5, 0, 7]
     assert list(repeats.maximal_intervals(shared, [1, 1, 2, 3, 3])) == [(0, 3, 5)]
     assert list(repeats.maximal_intervals(shared, [1, 2, 2, None, None])) == [(0, 2, 9), (0, 3, 5), (3, 5, 7)]
+
+
+def test_a_very_long_run_of_one_byte_is_one_span(docs_of):
+    found = repeats.remove_repeats(docs_of({1: f"<{'a' * 300_000}>"})).first()
+    assert (list(map(tuple, found.spans)), found.kept) == ([(1, 300_001)], b"<>")
