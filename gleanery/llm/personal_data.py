@@ -45,6 +45,7 @@ _CANDIDATE = re.compile(
 # Each pattern's number of words, and whether they follow the mention.
 _PATTERNS = ((1, False), (2, False), (2, True))
 _SIEVE_BITS = 1 << 26
+_COUNTED_TOGETHER_BYTES = 32 << 20
 _SCORE = "decimal(7, 6)"
 
 
@@ -212,10 +213,15 @@ def _patterns_at(words: flat.Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count_patterns(sieve: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in flat.slices(batches):
-        for patterns, fits in _patterns_at(flat.Words(batch["text"], flat.BETWEEN_PUNCTUATION)):
-            passes = sieve[(patterns & _SIEVE_BITS - 1) >> 6] >> (patterns & 63) & fits
-            yield pa.record_batch(list(np.unique(patterns[passes > 0], return_counts=True)), ["pattern", "uses"])
+    def counts_in(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for some in flat.slices([batch]):
+            for patterns, fits in _patterns_at(flat.Words(some["text"], flat.BETWEEN_PUNCTUATION)):
+                passes = sieve[(patterns & _SIEVE_BITS - 1) >> 6] >> (patterns & 63) & fits
+                yield pa.record_batch(list(np.unique(patterns[passes > 0], return_counts=True)), ["pattern", "uses"])
+
+    for batch in flat.slices(batches, _COUNTED_TOGETHER_BYTES):
+        totals = pa.Table.from_batches(counts_in(batch)).group_by("pattern", False).aggregate([("uses", "sum")])
+        yield from totals.select(["pattern", "uses_sum"]).to_batches()
 
 
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
