@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm import batches as flat
 from gleanery.llm.corpus import identified, texts_of
+from gleanery.llm.sieves import Sieve
 from gleanery.operators.joins import balanced_join, broadcast_if_small
 from gleanery.session import stage
 
@@ -44,8 +45,9 @@ _CANDIDATE = re.compile(
 )
 # Each pattern's number of words, and whether they follow the mention.
 _PATTERNS = ((1, False), (2, False), (2, True))
-_SIEVE_BITS = 1 << 26
 _COUNTED_TOGETHER_BYTES = 32 << 20
+# Every word of the corpus is tried against the patterns, so their sieve must be a fine one.
+_SIEVE_ODDS = 4096
 _SCORE = "decimal(7, 6)"
 
 
@@ -86,13 +88,14 @@ def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
         return pa.array(map(_replace, texts.to_pylist(), spans.to_pylist()), pa.string())
 
     docs = identified(docs)
-    found = broadcast_if_small(_spans(texts_of(docs), bootstrap))
-    marked = docs.select("doc_id", F.struct("*").alias("row")).join(found, "doc_id", "left")
+    found = _spans(texts_of(docs), bootstrap)
+    suspects, cleared = Sieve.of(found, "doc_id").split(docs, F.col("doc_id"))
+    marked = suspects.select("doc_id", F.struct("*").alias("row")).join(broadcast_if_small(found), "doc_id", "left")
     new_text = replaced(F.when(F.col("spans").isNotNull(), F.make_valid_utf8("row.text")), "spans")
     new = {"text": new_text, "n_chars": F.length(new_text)}
     values = {name: F.col("row").getField(name) for name in docs.columns}
     values |= {name: F.coalesce(new[name], values[name]) for name in new if name in values}
-    return marked.select(*(value.alias(name) for name, value in values.items()))
+    return cleared.union(marked.select(*values.values()))
 
 
 def rule_spans(text: bytes) -> Iterator[tuple[str, int, int]]:
@@ -167,7 +170,8 @@ def _graph(texts: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataF
     edges = stage(in_context.groupBy("pattern", "identifier").agg(F.count("*").alias("uses")))
     per_pattern = edges.groupBy("pattern").agg(F.count("*").alias("support"), F.sum("uses").alias("filled"))
     patterns = stage(per_pattern.where(F.col("support") >= bootstrap.support))
-    counted = texts.mapInArrow(partial(_count_patterns, _sieve(patterns)), "pattern long, uses long")
+    sieve = Sieve.of(patterns, "pattern", _SIEVE_ODDS)
+    counted = texts.mapInArrow(partial(_count_patterns, sieve), "pattern long, uses long")
     totals = counted.groupBy("pattern").agg(F.sum("uses").alias("total")).join(patterns.hint("merge"), "pattern")
     hopeful = totals.where(F.col("filled") >= bootstrap.confidence * F.col("total"))
     plain = F.greatest(F.col("total") - F.col("filled"), F.lit(0)).alias("plain")
@@ -196,15 +200,6 @@ def _trusted_patterns(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap)
     return patterns
 
 
-def _sieve(patterns: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size that lets all these patterns pass, and few others."""
-    word = F.shiftright(F.col("pattern").bitwiseAND(_SIEVE_BITS - 1), 6).alias("word")
-    filled = patterns.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(pattern & 63))) AS bits")).toArrow()
-    sieve = np.zeros(_SIEVE_BITS // 64, np.int64)
-    sieve[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return sieve
-
-
 def _patterns_at(words: flat.Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each of `_PATTERNS`, the pattern that starts at every word, and whether it fits its text."""
     hashes, room = words.hashes(), np.repeat(words.bounds[1:], words.counts) - np.arange(words.bounds[-1])
@@ -212,12 +207,12 @@ def _patterns_at(words: flat.Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield flat.mix(flat.shingle_hashes(hashes, size), seed).view(np.int64), room >= size
 
 
-def _count_patterns(sieve: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_patterns(sieve: Sieve, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counts_in(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for some in flat.slices([batch]):
             for patterns, fits in _patterns_at(flat.Words(some["text"], flat.BETWEEN_PUNCTUATION)):
-                passes = sieve[(patterns & _SIEVE_BITS - 1) >> 6] >> (patterns & 63) & fits
-                yield pa.record_batch(list(np.unique(patterns[passes > 0], return_counts=True)), ["pattern", "uses"])
+                wanted = patterns[sieve.passes(patterns) & fits]
+                yield pa.record_batch(list(np.unique(wanted, return_counts=True)), ["pattern", "uses"])
 
     for batch in flat.slices(batches, _COUNTED_TOGETHER_BYTES):
         totals = pa.Table.from_batches(counts_in(batch)).group_by("pattern", False).aggregate([("uses", "sum")])
