@@ -70,6 +70,31 @@ def slices(
             yield batch.slice(start, end - start)
 
 
+def summed(counts: Iterable[pa.RecordBatch], limit: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """Add up the last column by the others, holding about `limit` rows at a time.
+
+    A key comes more than once only if there are over half that many keys.
+    """
+
+    def totals(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        *keys, value = names = held[0].schema.names
+        table = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([(value, "sum")])
+        return table.select([*keys, f"{value}_sum"]).rename_columns(names).to_batches()
+
+    held, rows = [], 0
+    for batch in filter(len, counts):
+        held.append(batch)
+        rows += len(batch)
+        if rows > limit:
+            held = totals(held)
+            rows = sum(map(len, held))
+            if 2 * rows > limit:
+                yield from held
+                held, rows = [], 0
+    if held:
+        yield from totals(held)
+
+
 def flatten(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The texts' bytes, each text followed by a space, and the bounds of the texts in them."""
     each = values_of(texts.cast(pa.large_binary()).fill_null(b""))

@@ -12,6 +12,8 @@ from gleanery.operators.joins import broadcast_if_small
 from gleanery.operators.ordered import with_total_before
 from gleanery.session import spread, stage
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -33,7 +35,19 @@ def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
 def texts_of(docs: DataFrame) -> DataFrame:
     """Each document's `doc_id` and `text`, which is never null."""
     narrow = identified(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
-    return spread(narrow.fillna({"text": ""}))
+    return for_tasks(narrow.fillna({"text": ""}))
+
+
+def for_tasks(texts: DataFrame) -> DataFrame:
+    """Prepare a scan of texts for Python tasks: on all cores, and a few megabytes at a time.
+
+    By default Spark hands over up to 10,000 texts at once. The executor and each of its workers then
+    keep several buffers of that size outside the heap. A session that has a limit of its own keeps it.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, "4m")
+    return spread(texts)
 
 
 def with_texts(texts: DataFrame, notes: DataFrame, how: str = "left") -> DataFrame:

@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.errors import BadData
-from gleanery.llm.batches import Words, mix, slices, structs_of, word_rule
-from gleanery.llm.corpus import identified
-from gleanery.session import spread, stage
+from gleanery.llm.batches import Words, mix, slices, structs_of, summed, word_rule
+from gleanery.llm.corpus import for_tasks, identified
+from gleanery.session import stage
 
 UNDETERMINED = "und"
 
 _LETTERS = word_rule(code for code in range(128) if not chr(code).isalpha())
 _GRAM_BYTES = (3, 5)
+_GRAM_BITS = 8 * max(_GRAM_BYTES)
+_COUNTED_TOGETHER = 1 << 19
 _PROBES = 3
 _SLOTS_PER_GRAM = 8
 _MOST_LANGUAGES = 4096
@@ -56,7 +59,7 @@ def train(
     corpus, quotations and wrong labels put nearly every n-gram into every language. Repeated rows count
     each time, and no rows give filters without languages.
     """
-    rows = spread(labelled.select(F.col("lang").cast("string"), _readable(F.col("text")).alias("text")).dropna())
+    rows = for_tasks(labelled.select(F.col("lang").cast("string"), _readable(F.col("text")).alias("text")).dropna())
     partial_counts = rows.mapInArrow(_count_grams, "lang string, gram long, uses long")
     counts = stage(partial_counts.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")))
     totals = counts.groupBy("lang").agg(F.sum("uses").alias("total"))
@@ -113,7 +116,7 @@ def keep_recognised(docs: DataFrame, filters: LanguageFilters, least_score: floa
     if not filters.languages:
         return identified(docs).where(F.col("text").rlike(r"\p{L}"))
     guess = predict(filters, F.col("text"))
-    return spread(identified(docs)).where((guess["lang"] != UNDETERMINED) & (guess["score"] >= least_score))
+    return for_tasks(identified(docs)).where((guess["lang"] != UNDETERMINED) & (guess["score"] >= least_score))
 
 
 def _readable(text: Column) -> Column:
@@ -141,15 +144,18 @@ def _slots(grams: np.ndarray, count: int) -> list[np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, 8 << 20):
+    def counts_in(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for lang in batch["lang"].unique():
-            own = slices([batch.filter(pc.equal(batch["lang"], lang))])
-            found = [np.unique(grams, return_counts=True) for some in own for grams, _ in _grams(some["text"])]
-            if found:
-                grams, uses = map(np.concatenate, zip(*found))
-                distinct, which = np.unique(grams.view(np.int64), return_inverse=True)
-                uses = np.bincount(which, uses).astype(np.int64)
-                yield pa.record_batch({"lang": pa.repeat(lang, len(uses)), "gram": distinct, "uses": uses})
+            number = numbers.setdefault(lang.as_py(), len(numbers))
+            for some in slices([batch.filter(pc.equal(batch["lang"], lang))]):
+                for grams, _ in _grams(some["text"]):
+                    distinct, uses = np.unique(grams.view(np.int64), return_counts=True)
+                    yield pa.record_batch({"key": number << _GRAM_BITS | distinct, "uses": uses})
+
+    numbers: dict[str, int] = {}
+    for totals in summed(chain.from_iterable(map(counts_in, batches)), _COUNTED_TOGETHER):
+        own, grams = np.divmod(totals["key"].to_numpy(), 1 << _GRAM_BITS)
+        yield pa.record_batch({"lang": pa.array(list(numbers)).take(own), "gram": grams, "uses": totals["uses"]})
 
 
 def _fill(typical: DataFrame, shape: tuple[int, int]) -> np.ndarray:

@@ -45,7 +45,6 @@ _CANDIDATE = re.compile(
 )
 # Each pattern's number of words, and whether they follow the mention.
 _PATTERNS = ((1, False), (2, False), (2, True))
-_COUNTED_TOGETHER_BYTES = 32 << 20
 # Every word of the corpus is tried against the patterns, so their sieve must be a fine one.
 _SIEVE_ODDS = 4096
 _SCORE = "decimal(7, 6)"
@@ -209,14 +208,11 @@ def _patterns_at(words: flat.Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _count_patterns(sieve: Sieve, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counts_in(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for some in flat.slices([batch]):
-            for patterns, fits in _patterns_at(flat.Words(some["text"], flat.BETWEEN_PUNCTUATION)):
-                wanted = patterns[sieve.passes(patterns) & fits]
-                yield pa.record_batch(list(np.unique(wanted, return_counts=True)), ["pattern", "uses"])
-
-    for batch in flat.slices(batches, _COUNTED_TOGETHER_BYTES):
-        totals = pa.Table.from_batches(counts_in(batch)).group_by("pattern", False).aggregate([("uses", "sum")])
-        yield from totals.select(["pattern", "uses_sum"]).to_batches()
+        for patterns, fits in _patterns_at(flat.Words(batch["text"], flat.BETWEEN_PUNCTUATION)):
+            wanted = patterns[sieve.passes(patterns) & fits]
+            yield pa.record_batch(list(np.unique(wanted, return_counts=True)), ["pattern", "uses"])
+
+    return flat.summed(counts for batch in flat.slices(batches) for counts in counts_in(batch))
 
 
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
