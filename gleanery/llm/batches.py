@@ -70,6 +70,19 @@ def slices(
             yield batch.slice(start, end - start)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Consecutive batches as non-empty tables, each closed as soon as it has `limit` rows."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= limit:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
 def summed(counts: Iterable[pa.RecordBatch], limit: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Add up the last column by the others, holding about `limit` rows at a time.
 

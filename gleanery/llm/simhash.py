@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.batches import BETWEEN_WHITE_SPACE, Words, changes, hash_spans, ranges, slices
+from gleanery.llm.batches import BETWEEN_WHITE_SPACE, Words, changes, gathered, hash_spans, ranges, slices
 from gleanery.llm.corpus import texts_of, without
 from gleanery.operators.graph import connected_components
 from gleanery.operators.joins import balanced_join, broadcast_if_small, salted_join
@@ -33,6 +33,7 @@ _HISTOGRAM_BITS = 16
 _PROBE_COST = 30
 _FINGERPRINTS_PER_ROW = 256
 _PROBES_PER_STEP = 1 << 19
+_EDGES_PER_TASK = 1 << 20
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -64,7 +65,7 @@ def group_fingerprints(printed: DataFrame, distance: int = 4, parts: int | None
     """
     first, has_copies = F.min("doc_id").alias("first"), (F.count("*") > 1).alias("has_copies")
     distinct = stage(printed.groupBy("fingerprint").agg(first, has_copies))
-    linked = stage_result(printed.sparkSession, lambda: connected_components(_links(distinct, distance, parts)))
+    linked = stage_result(printed.sparkSession, lambda: _components(stage(_links(distinct, distance, parts))))
     in_groups = stage(
         distinct.join(broadcast_if_small(linked.toDF("first", "least")), "first", "left")
         .where(F.col("has_copies") | F.col("least").isNotNull())
@@ -254,12 +255,28 @@ def _spanning_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         probes = np.repeat(batch["first"].to_numpy(), batch["close"].value_lengths().to_numpy())
         coded = pa.array(np.append(probes, batch["close"].flatten().to_numpy())).dictionary_encode()
-        nodes, ends = coded.dictionary.to_numpy(), coded.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes), dtype=ends.dtype)
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"high": nodes, "low": nodes[root]}).filter(nodes != nodes[root])
+        yield _stars(coded.dictionary.to_numpy(), coded.indices.to_numpy().reshape(2, -1))
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    """The components of stored edges. Tasks first join up bounded shares, which saves shuffled passes."""
+
+    def joined_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in gathered(batches, _EDGES_PER_TASK):
+            nodes, ends = np.unique(np.append(share["high"], share["low"]), return_inverse=True)
+            yield _stars(nodes, ends.reshape(2, -1))
+
+    tasks = max(math.ceil(edges.count() / _EDGES_PER_TASK), 1)
+    return connected_components(edges.coalesce(tasks).mapInArrow(joined_up, edges.schema))
+
+
+def _stars(nodes: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """An edge from each node to the first of the `nodes` that it reaches. `ends` are places among those."""
+    root = np.arange(len(nodes), dtype=ends.dtype)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.record_batch({"high": nodes, "low": nodes[root]}).filter(nodes != nodes[root])

@@ -19,8 +19,10 @@ def test_groups_equal_comparing_all_pairs(result_of, corpus):
     assert by_id(result_of(queries.simhash_groups, corpus), "fingerprint", "component_id") == expected
 
 
-@pytest.mark.parametrize("parts", [2, 4])
-def test_chains_crowds_and_shared_parts_lose_no_link(table, parts):
+@pytest.mark.parametrize(("parts", "edges_per_task"), [(2, 1 << 20), (4, 50)])
+def test_chains_crowds_and_shared_parts_lose_no_link(table, monkeypatch, configure, parts, edges_per_task):
+    monkeypatch.setattr(simhash, "_EDGES_PER_TASK", edges_per_task)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     chance = random.Random(parts)
 
     def flipped(value: int, bits: int) -> int:
