@@ -68,6 +68,9 @@ def task_encoder(
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
         if not kept.value:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            # Arrow's own allocator would keep its freed blocks apart from those of numpy and the tokenizer.
+            pa.default_memory_pool().release_unused()
+            pa.set_memory_pool(pa.system_memory_pool())
             kept.value.append(Encoder(vocabulary))
         return kept.value[0].encode(batches)
 
