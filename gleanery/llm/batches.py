@@ -211,12 +211,16 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return shingles
 
 
-def sliding_least(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For every `width` consecutive hashes, the place of the first that is least in its upper half."""
-    least = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
+def sliding_least(hashes: np.ndarray, width: int, place_bits: int = 32) -> np.ndarray:
+    """For every `width` consecutive unsigned hashes, the place of the first least one.
+
+    The lowest `place_bits` of a hash are not compared. They must be enough to number the hashes.
+    """
+    places = hashes.dtype.type((1 << place_bits) - 1)
+    least = hashes & ~places | np.arange(len(hashes), dtype=hashes.dtype)
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
         least = np.minimum(least[:-step], least[step:])
         covered += step
-    return least.view(np.int64) & 0xFFFFFFFF
+    return (least & places).view(f"i{hashes.itemsize}")

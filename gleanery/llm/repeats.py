@@ -30,6 +30,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -233,8 +234,8 @@ def _segments(limits: Limits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         steps = range(0, len(data) - limits.length + 1, _WINDOWS_PER_STEP)
         if not steps:
             continue
-        starts, places, anchors = map(np.concatenate, zip(*(_anchors(data, step, limits) for step in steps)))
-        starts, places, anchors = (values[flat.changes(places)] for values in (starts, places, anchors))
+        starts, places = map(np.concatenate, zip(*(_anchors(data, step, limits) for step in steps)))
+        starts, places = (values[flat.changes(places)] for values in (starts, places))
         rows = np.searchsorted(text_starts, places, "right") - 1
         ends = np.minimum(np.append(starts[1:], len(data)), text_starts[rows + 1] - limits.length)
         starts = np.maximum(starts, text_starts[rows])
@@ -243,23 +244,33 @@ def _segments(limits: Limits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             "start": (starts - text_starts[rows]).astype(np.int32),
             "windows": (ends - starts).astype(np.int32),
             "lead": (places - starts).astype(np.int32),
-            "anchor": anchors.view(np.int64),
+            "anchor": _anchor_hashes(data, places, limits.anchor_bytes).view(np.int64),
             "context": flat.hash_spans(data, np.maximum(starts - 1, 0), places).view(np.int64),
         }
         yield pa.record_batch(segments).filter(starts < ends)
 
 
-def _anchors(data: bytes, first: int, limits: Limits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For a step's windows: those at which the anchor moves, and its new place and hash."""
-    covered = np.frombuffer(data[first : first + _WINDOWS_PER_STEP + limits.length - 1], np.uint8)
-    hashes, size = covered.astype(np.uint64), 1
-    while size < limits.anchor_bytes:
-        head = hashes[:-size] << np.uint64(8 * size) if size < 8 else flat.mix(hashes[:-size], size)
-        hashes, size = head + hashes[size:], 2 * size
-    hashes = flat.mix(hashes)
-    places = flat.sliding_least(hashes, limits.anchors_per_window)
+def _anchors(data: bytes, first: int, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
+    """For a step's windows: those at which the anchor moves, and its new place.
+
+    Any rule picks equal anchors in equal windows, so a short, cheap hash will do here. It shares 32 bits
+    with the place, which lets the leftmost of a tie win.
+    """
+    covered = np.frombuffer(data, np.uint8)[first : first + _WINDOWS_PER_STEP + limits.length - 1]
+    doublings = limits.anchor_bytes.bit_length() - 1
+    factors = flat.mix(np.arange(doublings + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+    hashes = covered.astype(np.uint32) * factors[-1]
+    for doubling in range(doublings):
+        hashes = hashes[: -(1 << doubling)] * factors[doubling] + hashes[1 << doubling :]
+    places = flat.sliding_least(hashes, limits.anchors_per_window, (_WINDOWS_PER_STEP + limits.length).bit_length())
     moves = np.flatnonzero(flat.changes(places))
-    return first + moves, first + places[moves], hashes[places[moves]]
+    return first + moves, first + places[moves].astype(np.int64)
+
+
+def _anchor_hashes(data: bytes, places: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of the `size` bytes at each place. The size is a power of two."""
+    words = sliding_window_view(np.frombuffer(data, np.uint8), size)[places].view(f"<u{min(size, 8)}")
+    return reduce(lambda hashes, word: flat.mix(hashes + word), words.T, np.zeros(len(places), np.uint64))
 
 
 class _String(NamedTuple):
