@@ -83,6 +83,19 @@ def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """The rows as non-empty tables that cut no run of one number in `column`, each a batch and a run at most."""
+    held = []
+    for batch in filter(len, batches):
+        last_run = np.flatnonzero(changes(batch[column].to_numpy()))[-1]
+        if last_run or held and held[-1][column][0] != batch[column][0]:
+            yield pa.Table.from_batches([*held, batch.slice(0, last_run)])
+            held = []
+        held.append(batch.slice(last_run))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def summed(counts: Iterable[pa.RecordBatch], limit: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Add up the last column by the others, holding about `limit` rows at a time.
 

@@ -31,7 +31,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm import batches as flat
@@ -142,29 +142,47 @@ def _wanted_strings(segments: DataFrame, limits: Limits) -> DataFrame:
     A string ends at a *fence*, where another begins with nothing before it. Fences are anchors, not
     places, so all occurrences of a text are cut alike.
     """
-    in_order = Window.partitionBy("doc_id").orderBy("start")
-    start, end = F.col("start"), F.col("start") + F.col("windows")
-    follows = F.lag(end).over(in_order).eqNullSafe(start)
-    runs = segments.withColumn("follows", follows).withColumn(
-        "depth", start - F.max(F.when(~F.col("follows"), start)).over(in_order)
-    )
-    passes_reach = F.col("depth") % limits.reach + F.col("windows") >= limits.reach
-    fences = stage(runs.where(passes_reach).select("anchor", F.lit(True).alias("is_fence")).distinct())
-
-    begins_anew = F.col("is_fence").isNotNull() | F.col("is_hot") | follows & F.lag("is_hot").over(in_order)
-    stretches = (
-        segments.join(broadcast_if_small(fences), "anchor", "left")
-        .withColumns({"follows": follows, "is_first": begins_anew | (start == 0)})
-        .withColumn("stretch", F.count_if(F.col("is_first") | ~F.col("follows")).over(in_order))
-        .withColumn("size", F.max(end).over(Window.partitionBy("doc_id", "stretch")) - start + limits.length - 1)
-    )
-    string = F.struct("anchor", "start", "windows", "lead", "size", "is_first", "is_hot")
-    return (
-        stretches.where(F.col("is_diverse") | F.col("is_first"))
-        .withColumn("row", F.floor(F.row_number().over(in_order) / _STRINGS_PER_ROW))
-        .groupBy("doc_id", "row")
-        .agg(F.collect_list(string).alias("strings"))
-    )
+
+    def along_documents(rows: DataFrame, step: Callable, schema: str) -> DataFrame:
+        ordered = rows.repartition("doc_id").sortWithinPartitions("doc_id", "start")
+        return ordered.mapInArrow(lambda batches: map(step, flat.whole_runs(batches, "doc_id")), schema)
+
+    narrow = segments.select("doc_id", "start", "windows", "anchor")
+    fences = along_documents(narrow, partial(_fences, limits.reach), "anchor long").distinct()
+    marked = segments.join(broadcast_if_small(stage(fences.withColumn("is_fence", F.lit(True)))), "anchor", "left")
+    string = "anchor: long, start: int, windows: int, lead: int, size: int, is_first: boolean, is_hot: boolean"
+    schema = f"doc_id long, strings array<struct<{string}>>"
+    return along_documents(marked.fillna({"is_fence": False}), partial(_strings, limits.length), schema)
+
+
+def _extents(segments: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the windows of each ordered segment start and end, and whether a gap lies before it."""
+    starts = segments["start"].to_numpy()
+    ends = starts + segments["windows"].to_numpy()
+    return starts, ends, flat.changes(segments["doc_id"].to_numpy()) | (starts != np.roll(ends, 1))
+
+
+def _fences(reach: int, segments: pa.Table) -> pa.RecordBatch:
+    """The anchors at which a gapless run of segments passes a multiple of `reach`."""
+    starts, ends, after_gap = _extents(segments)
+    depths = starts - starts[after_gap][np.cumsum(after_gap) - 1]
+    passes_reach = depths % reach + (ends - starts) >= reach
+    return pa.record_batch({"anchor": np.unique(segments["anchor"].to_numpy()[passes_reach])})
+
+
+def _strings(length: int, segments: pa.Table) -> pa.RecordBatch:
+    starts, ends, after_gap = _extents(segments)
+    of = {name: segments[name].to_numpy() for name in segments.column_names}
+    of["is_first"] = of["is_fence"] | of["is_hot"] | ~after_gap & np.roll(of["is_hot"], 1) | (starts == 0)
+    opens = of["is_first"] | after_gap
+    of["size"] = ends[np.roll(opens, -1)][np.cumsum(opens) - 1] - starts + np.int32(length - 1)
+    wanted = np.flatnonzero(of["is_diverse"] | of["is_first"])
+    fields = ("anchor", "start", "windows", "lead", "size", "is_first", "is_hot")
+    strings = flat.structs_of(**{name: of[name][wanted] for name in fields})
+    opens_row = flat.changes(of["doc_id"][wanted], np.arange(len(wanted)) // _STRINGS_PER_ROW)
+    doc_ids = of["doc_id"][wanted[opens_row]]
+    lists = flat.lists_of(strings, np.cumsum(opens_row) - 1, len(doc_ids))
+    return pa.record_batch({"doc_id": doc_ids, "strings": lists})
 
 
 def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:

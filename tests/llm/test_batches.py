@@ -24,6 +24,16 @@ def test_sums_are_whole_whatever_the_limit(keys, limit):
     assert len(rows) == len(totals) or 2 * len(totals) > limit
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9), max_size=40).map(sorted), st.integers(1, 7))
+def test_no_run_is_cut_and_little_more_than_one_is_held(keys, size):
+    given_batches = pa.table([keys, keys], schema=COUNTS).to_batches(size)
+    tables = [table["key"].to_pylist() for table in batches.whole_runs(given_batches, "key")]
+    assert [key for table in tables for key in table] == keys
+    assert sum(len(set(table)) for table in tables) == len(set(keys))
+    assert all(len(table) <= table.count(table[0]) + size for table in tables)
+
+
 def test_texts_reach_tasks_whole_and_a_few_megabytes_at_a_time(spark):
     def sizes(given):
         return (pa.record_batch({"rows": [len(batch)], "size": [batch.nbytes]}) for batch in given)
