@@ -21,10 +21,12 @@ play no part, texts of any length are read whole, and an empty table gives an em
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial, reduce
-from itertools import batched, groupby, pairwise
+from itertools import batched, chain, groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -113,13 +115,15 @@ def maximal_intervals(shared: Sequence[int], before: Sequence[int | None]) -> It
 def _scan(texts: DataFrame, limits: Limits, report: Callable, *columns: str) -> DataFrame:
     """The `columns` that `report` gives for a bucket's strings, at each `doc_id` and `start` of those."""
     wanted = stage_result(texts.sparkSession, lambda: _wanted_strings(_repeated_segments(texts, limits), limits))
-    strings = _split_crowds(stage(_fetch(texts, wanted)), limits)
-    content = ("text", "before", "lead", "windows")
-    strings = strings.withColumn("string", F.xxhash64(*content))
-    distinct = strings.groupBy("bucket", "string", *content).agg((F.count("*") > 1).alias("has_copies"))
+    strings = _split_crowds(stage(_named(_fetch(texts, wanted))), limits)
+    # Only a hot anchor can have too many copies for a task. Those of the others are folded where they are sorted.
+    fields = _String._fields[:-1]
+    folded = strings.where("is_hot").groupBy(*fields).agg((F.count("*") > 1).alias("has_copies"))
+    others = strings.where(~F.col("is_hot")).select(*fields, F.lit(False))
     names = ["bucket", "string", *columns]
     reported = (
-        distinct.repartition("bucket")
+        folded.union(others)
+        .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_scan_buckets, report, limits.length, names), ", ".join(f"{n} long" for n in names))
     )
@@ -127,6 +131,11 @@ def _scan(texts: DataFrame, limits: Limits, report: Callable, *columns: str) ->
     return places.join(broadcast_if_small(stage(reported)), ["bucket", "string"])
 
 
+def _named(strings: DataFrame) -> DataFrame:
+    """Add `string`, a hash that equal strings share, so that later steps need not read their bytes."""
+    return strings.withColumn("string", F.xxhash64("text", "before", "lead", "windows"))
+
+
 def _repeated_segments(texts: DataFrame, limits: Limits) -> DataFrame:
     schema = "doc_id long, start int, windows int, lead int, anchor long, context long"
     segments = stage(texts.mapInArrow(partial(_segments, limits), schema))
@@ -215,8 +224,7 @@ def _split_crowds(strings: DataFrame, limits: Limits) -> DataFrame:
     """
     settled, width = [], limits.anchors_per_window
     while width > 1:
-        different = F.count_distinct(F.xxhash64("text", "lead")).alias("strings")
-        sizes = strings.where("is_hot").groupBy("bucket").agg(different)
+        sizes = strings.where("is_hot").groupBy("bucket").agg(F.count_distinct("string").alias("strings"))
         overfull = stage(sizes.where(F.col("strings") > limits.crowd).select("bucket"))
         if overfull.isEmpty():
             break
@@ -243,7 +251,7 @@ def _narrowed(strings: DataFrame, width: int, length: int) -> DataFrame:
         "lead": farthest,
         "text": text_from(farthest, windows + length - 1),
     }
-    return strings.withColumn("edge", F.explode(edges)).withColumns(narrowed).drop("edge")
+    return _named(strings.withColumn("edge", F.explode(edges)).withColumns(narrowed).drop("edge"))
 
 
 def _segments(limits: Limits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -306,16 +314,22 @@ class _String(NamedTuple):
 def _scan_buckets(
     report: Callable, length: int, names: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    strings = (_String(*row) for batch in batches for row in zip(*map(flat.values_of, batch.columns)))
+    strings = chain.from_iterable(zip(*map(flat.values_of, batch.columns)) for batch in batches)
     rows = (
         (string.bucket, string.string, *found)
-        for _, bucket in groupby(strings, lambda string: string.bucket)
-        for string, *found in report(_enhanced_arrays(list(bucket), length))
+        for _, bucket in groupby(strings, itemgetter(0))
+        for string, *found in report(_enhanced_arrays(_at_most_twice(bucket), length))
     )
     for some in batched(rows, _ROWS_PER_BATCH):
         yield pa.record_batch(list(np.array(some, np.int64).T), names)
 
 
+def _at_most_twice(bucket: Iterable[tuple]) -> list[_String]:
+    """Each different string of a bucket, and once more if it has copies. A third would add no interval."""
+    counted = [(_String._make(row), count) for row, count in Counter(bucket).items()]
+    return [string for string, _ in counted] + [string for string, count in counted if count > 1 or string.has_copies]
+
+
 def _common_prefix(one: bytes, other: bytes) -> int:
     size = min(len(one), len(other))
     return size - ((int.from_bytes(one[:size]) ^ int.from_bytes(other[:size])).bit_length() + 7) // 8
@@ -328,7 +342,6 @@ def _enhanced_arrays(strings: list[_String], length: int) -> Iterator[tuple[list
     own. It can be left-diverse only where strings begin or part ways. The bytes from the anchor on are
     sorted and compared once, for all parts.
     """
-    strings += [string for string in strings if string.has_copies]
     strings.sort(key=lambda string: string.text[string.lead :])
     tails = [string.text[string.lead :] for string in strings]
     shared_tail = cache(lambda one, other: _common_prefix(tails[one], tails[other]))
@@ -344,6 +357,8 @@ def _enhanced_arrays(strings: list[_String], length: int) -> Iterator[tuple[list
             distance + shared_tail(one, other) if head == other_head else 0
             for (head, one), (other_head, other) in pairwise(ordered)
         ]
+        if max(shared, default=0) < length:
+            continue
         before = [heads[at][-distance - 1] if len(heads[at]) > distance else None for _, at in ordered]
         intervals = list(maximal_intervals([size if size >= length else 0 for size in shared], before))
         if intervals:
