@@ -1,0 +1,71 @@
+"""Telling, for every position of every document, about how often its hash occurs in the whole corpus.
+
+Uses travel packed, eight bytes each, from a *parcel* of documents to the task that owns their hash and
+back. A parcel sends only a few uses of any one hash; its other uses inherit the answer.
+"""
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
+
+from gleanery.errors import GleaneryError
+from gleanery.llm import batches as flat
+
+QUESTIONS = "owner long, parcel long, uses binary, layout binary"
+
+_USES_SENT = 16
+_HALF = np.uint64(32)
+_ANSWER = np.dtype([("place", "<u4"), ("level", "u1")])
+
+
+def questions(owners: int, doc_ids: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """The rows of `QUESTIONS` for a parcel whose documents have so many `hashes` each, not none in all."""
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    opens = flat.changes(hashes)
+    firsts = np.flatnonzero(opens)[np.cumsum(opens) - 1]
+    is_sent = np.arange(len(order)) - firsts < _USES_SENT
+    layout = np.concatenate([[len(doc_ids)], doc_ids, sizes, order[~is_sent], order[firsts[~is_sent]]])
+    targets = ((hashes[is_sent] >> _HALF) * np.uint64(owners) >> _HALF).view(np.int64)
+    uses = hashes[is_sent] << _HALF | order[is_sent].view(np.uint64)
+    cuts = np.flatnonzero(flat.changes(targets))
+    parcel = xxhash.xxh3_64_intdigest(doc_ids.tobytes()) >> 1
+    layouts = [b""] * len(cuts)
+    layouts[parcel % len(cuts)] = layout.tobytes()
+    packed = {"uses": flat.binaries(uses, np.append(cuts, len(uses)) * 8), "layout": layouts}
+    return pa.record_batch({"owner": targets[cuts], "parcel": np.full(len(cuts), parcel)} | packed)
+
+
+def use_levels(asked: DataFrame) -> DataFrame:
+    """Each `doc_id` with its `levels`: a byte per hash that grows with the logarithm of its uses.
+
+    A hash of level 0 is certain to occur only once. A level may be too high, as only part of a hash is sent.
+    """
+    answers = asked.groupBy("owner").applyInArrow(_count, "parcel long, asked long, answers binary, layout binary")
+    return answers.groupBy("parcel").applyInArrow(_per_document, "doc_id long, levels binary")
+
+
+def _count(asked: pa.Table) -> pa.Table:
+    uses, bounds = flat.numbers_in(asked["uses"], np.uint64)
+    ordered = np.sort(uses >> _HALF << _HALF | np.arange(len(uses), dtype=np.uint64))
+    counts = np.diff(np.flatnonzero(flat.changes(ordered >> _HALF)), append=len(uses))
+    levels = np.empty(len(uses), np.uint8)
+    levels[ordered.astype(np.uint32)] = np.repeat(np.ceil(np.log2(counts)).astype(np.uint8), counts)
+    repeated = np.flatnonzero(levels)
+    answers = np.rec.fromarrays([uses[repeated].astype(np.uint32), levels[repeated]], _ANSWER)
+    packed = flat.binaries(answers.tobytes(), np.searchsorted(repeated, bounds) * _ANSWER.itemsize)
+    return pa.table({"parcel": asked["parcel"], "asked": np.diff(bounds), "answers": packed, "layout": asked["layout"]})
+
+
+def _per_document(answered: pa.Table) -> pa.Table:
+    layout = flat.numbers_in(answered["layout"], np.int64)[0]
+    count = layout[:1].sum()
+    doc_ids, sizes, inherited = np.split(layout[1:], [count, 2 * count])
+    heirs, firsts = np.split(inherited, 2)
+    if answered["asked"].to_numpy().sum() != sizes.sum() - len(heirs):
+        raise GleaneryError("a repeated task read its documents in another order; stage them and run again")
+    answers, levels = flat.numbers_in(answered["answers"], _ANSWER)[0], np.zeros(sizes.sum(), np.uint8)
+    levels[answers["place"]] = answers["level"]
+    levels[heirs] = levels[firsts]
+    return pa.table({"doc_id": doc_ids, "levels": flat.binaries(levels, flat.bounds_of(sizes))})

@@ -1,0 +1,153 @@
+"""An exact search for the passages that are like others but lie in no known match yet.
+
+A shingle that occurs only once is shared with nothing, so matches lie in *islands*, the parts of a text
+that have few of those. An island with open passages picks *probes*: so many of its rarest shingles that
+every match must hold one. It is compared with the islands that hold a probe, earliest first and in
+growing waves, until nothing of it is open or no such island is left.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched, chain, groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gleanery.llm import batches as flat
+from gleanery.llm.sieves import Sieve
+from gleanery.llm.stretches import Island, Rule, recurring_key
+from gleanery.operators.joins import broadcast_if_small
+from gleanery.operators.ordered import with_total_before
+from gleanery.session import stage, stage_result
+
+ISLAND = "doc_id long, start long, codes binary, levels binary"
+MATCH = "doc_id long, start long, end long, source_id long, source_start long, source_end long, similarity double"
+
+_PLACE = ["doc_id", "start"]
+_OTHER_PLACE = ["other_id", "other_start"]
+_FIRST_WAVE = 4
+_WAVE_GROWTH = 8
+_ROWS_PER_BATCH = 4096
+
+
+def marked_spans(matches: DataFrame) -> DataFrame:
+    """Each `doc_id` with the `spans` that it has in the matches, on either side, and its sorted `sources`."""
+    copy = F.struct("doc_id", "start", "end", "source_id")
+    source = F.struct("source_id", "source_start", "source_end", F.lit(None).cast("long"))
+    sides = F.array(copy, source.cast("struct<doc_id: long, start: long, end: long, source_id: long>"))
+    span = F.struct("start", "end", F.col("source_id").isNotNull().alias("is_copy"))
+    return (
+        matches.select(F.inline(sides))
+        .distinct()
+        .groupBy("doc_id")
+        .agg(F.collect_list(span).alias("spans"), F.sort_array(F.collect_set("source_id")).alias("sources"))
+    )
+
+
+def completed(matches: DataFrame, islands: DataFrame, rule: Rule) -> DataFrame:
+    """The staged `matches`, and more of them until all that is like anything in the `islands` lies in one."""
+    spark = islands.sparkSession
+    fresh = islands.withColumn("state", F.lit(b""))
+    asking = stage_result(spark, partial(_still_open, fresh, matches, rule))
+    if asking.isEmpty():
+        return matches
+    holders = stage_result(spark, partial(_holders, islands, asking, rule))
+    low, high = 0, _FIRST_WAVE
+    while not asking.isEmpty():
+        wave = holders.where(F.col("rank").between(low, high - 1))
+        found = stage_result(spark, partial(_compared, islands, asking, wave, rule))
+        matches = matches.unionByName(found)
+        unfinished = _pairs(asking, holders.where(F.col("rank") == high)).hint("merge")
+        asking = stage_result(spark, partial(_still_open, asking.join(unfinished, _PLACE, "left_semi"), found, rule))
+        low, high = high, high * _WAVE_GROWTH
+    return matches
+
+
+def _still_open(islands: DataFrame, matches: DataFrame, rule: Rule) -> DataFrame:
+    marked = islands.join(marked_spans(matches).hint("merge"), "doc_id", "left")
+    schema = f"{ISLAND}, state binary, probes array<struct<key: long, looks_ahead: boolean>>"
+    return marked.select(*_PLACE, "codes", "levels", "state", "spans").mapInArrow(partial(_probe, rule), schema)
+
+
+def _holders(islands: DataFrame, asking: DataFrame, rule: Rule) -> DataFrame:
+    """The islands that hold each probe, with their `rank` from the earliest on. No later wave has new probes."""
+    keys = stage(asking.select(F.explode("probes.key").alias("key")).distinct())
+    held = islands.select(*_PLACE, "codes").mapInArrow(
+        partial(_held_keys, Sieve.of(keys, "key"), rule), "key long, other_id long, other_start long"
+    )
+    held = stage(held.join(broadcast_if_small(keys), "key", "left_semi")).withColumn("one", F.lit(1))
+    ranked = with_total_before(held, "key", _OTHER_PLACE, "one")
+    return ranked.select("key", *_OTHER_PLACE, F.col("total_before").alias("rank"))
+
+
+def _pairs(asking: DataFrame, holders: DataFrame) -> DataFrame:
+    is_later = F.array(*_OTHER_PLACE) > F.array(*_PLACE)
+    met = asking.select(*_PLACE, F.inline("probes")).join(holders.hint("merge"), "key")
+    return met.where(F.col("looks_ahead") | ~is_later).select(*_PLACE, *_OTHER_PLACE).distinct()
+
+
+def _compared(islands: DataFrame, asking: DataFrame, holders: DataFrame, rule: Rule) -> DataFrame:
+    """The new matches. An island travels once, as the row ahead of all those it is compared with."""
+    others = islands.select(*_PLACE, "codes").toDF(*_OTHER_PLACE, "codes")
+    pairs = _pairs(asking, holders).where(F.array(*_OTHER_PLACE) != F.array(*_PLACE))
+    return (
+        pairs.join(others.hint("merge"), _OTHER_PLACE)
+        .unionByName(asking.select(*_PLACE, "codes", "state"), allowMissingColumns=True)
+        .repartition(*_PLACE)
+        .sortWithinPartitions(*_PLACE, *_OTHER_PLACE)
+        .select(*_PLACE, "codes", "state", *(F.coalesce(name, F.lit(0)).alias(name) for name in _OTHER_PLACE))
+        .mapInArrow(partial(_compare, rule), MATCH)
+    )
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*map(flat.values_of, batch.columns))
+
+
+def _probe(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in flat.slices(batches, column="codes"):
+        owners, *spans = flat.elements_of(batch["spans"])
+        spans, bounds = np.column_stack(spans), np.searchsorted(owners, np.arange(len(batch) + 1))
+        kept, states, probes = [], [], []
+        for row, (doc_id, start, codes, levels, state) in enumerate(_rows(batch.drop_columns("spans"))):
+            island = Island(rule, doc_id, start, codes, state)
+            for span in spans[bounds[row] : bounds[row + 1]].tolist():
+                island.settle(*span)
+            keys, looks_ahead = island.probes(np.frombuffer(levels, np.uint8))
+            if len(keys):
+                probes.append((np.full(len(keys), len(kept)), keys, looks_ahead))
+                kept.append(row)
+                states.append(island.state.tobytes())
+        if kept:
+            rows, keys, looks_ahead = map(np.concatenate, zip(*probes))
+            lists = flat.lists_of(flat.structs_of(key=keys, looks_ahead=looks_ahead), rows, len(kept))
+            own = {name: batch[name].take(kept) for name in (*_PLACE, "codes", "levels")}
+            yield pa.record_batch(own | {"state": states, "probes": lists})
+
+
+def _held_keys(sieve: Sieve, rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in flat.slices(batches, column="codes"):
+        codes, bounds = flat.numbers_in(batch["codes"], np.int64)
+        rows = np.repeat(np.arange(len(batch)), np.diff(bounds))
+        recurs = rule.near_recurrence(codes + rows)
+        keys, rows = np.append(codes, recurring_key(codes[recurs])), np.append(rows, rows[recurs])
+        held = pa.table({"key": keys, "row": rows}).filter(sieve.passes(keys))
+        for some in held.group_by(["key", "row"], use_threads=False).aggregate([]).to_batches():
+            places = (batch[name].take(some["row"]) for name in _PLACE)
+            yield pa.record_batch([some["key"], *places], ["key", *_OTHER_PLACE])
+
+
+def _compare(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def matches() -> Iterator[tuple]:
+        for _, rows in groupby(chain.from_iterable(map(_rows, batches)), itemgetter(0, 1)):
+            island = Island(rule, *next(rows)[:4])
+            for _, _, codes, _, other_id, other_start in rows:
+                yield from island.matches(other_id, other_start, np.frombuffer(codes, np.int64))
+            yield from island.matches_within()
+
+    names = [field.split()[0] for field in MATCH.split(",")]
+    for some in batched(matches(), _ROWS_PER_BATCH):
+        yield pa.record_batch([np.array(column) for column in zip(*some)], names)

@@ -9,9 +9,10 @@ least one passage wide matter, and a text has about two of those per passage len
    million documents share costs a million links rather than all their pairs.
 2. An interval join over a document's linked windows keeps the passages on which enough hashes agree.
 3. Each such passage is compared, exactly, with the passages that its links align it with.
-4. A passage stitched together from common lines may be linked only to their separate first uses. So
-   the passages that fail are grouped by their whole content, and no verbatim repeat is ever missed.
-   An edited copy of such a patchwork can be.
+4. That settles most copies, but not an edit of an edit or a patchwork of common lines. What is still
+   open goes to the exact search of `islands`, so no passage that is like another is missed.
+
+A count of all shingles comes first. It spares these steps the texts that share too little with any other.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A text
 that is null or shorter than a passage takes no part. "Earlier" goes by `doc_id`, then by position.
@@ -20,6 +21,7 @@ Rows without a `doc_id` are left out, and of rows that share one the greatest te
 play no part, texts of any length are read whole, and an empty table gives an empty result.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -30,23 +32,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm import batches as flat
+from gleanery.llm import census
 from gleanery.llm.corpus import texts_of, with_texts
 from gleanery.llm.first_uses import PARCEL, link_to_first, parcel
+from gleanery.llm.islands import MATCH, completed, marked_spans
+from gleanery.llm.stretches import Rule
 from gleanery.operators.joins import broadcast_if_small
 from gleanery.session import stage, stage_result
 
 _PASSAGES_PER_EXCERPT = 512
 _PARCEL_TEXT_BYTES = 2 << 20
 _OUTSIDE = 0
-_MATCH = "doc_id long, start long, end long, source_id long, source_start long, similarity double"
+_OWNER_TEXT_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
 class Likeness:
     """Passages of `passage_words` are alike if their sets of shingles have this Jaccard `similarity`.
 
-    They are compared if `votes` of the `hashes` agree. With the defaults, that is so for 98.3% of the
-    pairs right at the threshold and for 99.9% of those at 0.9.
+    A passage is first compared where `votes` of its `hashes` lead. The words found depend on neither.
     """
 
     passage_words: int = 50
@@ -59,12 +63,16 @@ class Likeness:
     def shingles(self) -> int:
         return self.passage_words - self.shingle_words + 1
 
+    @property
+    def rule(self) -> Rule:
+        return Rule(self.shingles, self.shingle_words - 1, self.similarity)
+
 
 def near_duplicate_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Stretches in which every passage is like the one at the same place of an earlier stretch.
 
-    Returns `doc_id`, `start`, exclusive `end`, `source_id`, `source_start`, all in words, and the least
-    `similarity` of its passages. The source may be in the same document, if the passages do not
+    Returns `doc_id`, `start`, exclusive `end`, `source_id`, `source_start`, `source_end`, all in words, and
+    the least `similarity` of its passages. The source may be in the same document, if the passages do not
     overlap. Stretches may overlap, and a long one comes in several rows.
     """
     return _matches(texts_of(docs), likeness)
@@ -101,36 +109,71 @@ def cartesian_extents(values: list[int]) -> tuple[list[int], list[int]]:
 
 def _matches(texts: DataFrame, likeness: Likeness) -> DataFrame:
     def candidates() -> DataFrame:
-        windows = texts.mapInArrow(partial(_compact_windows, likeness), PARCEL)
+        windows = suspects.mapInArrow(partial(_compact_windows, likeness), PARCEL)
         schema = "doc_id long, start long, passages long, source_id long, source_start long"
         return link_to_first(windows, partial(_join_intervals, likeness.votes), schema)
 
     spark = texts.sparkSession
-    checked = stage_result(spark, lambda: _verify(texts, stage_result(spark, candidates), likeness))
-    has_failed = F.col("contents").isNotNull()
-    failed = checked.where(has_failed).select("doc_id", "start", "contents").mapInArrow(_whole_passages, PARCEL)
-    verbatim = link_to_first(failed, partial(_verbatim, likeness.passage_words), _MATCH)
-    return checked.where(~has_failed).drop("contents").unionByName(verbatim)
+    charted = stage_result(spark, lambda: _with_islands(texts, likeness))
+    suspects = charted.select("doc_id", "text")
+    matches = stage_result(spark, lambda: _verify(suspects, stage_result(spark, candidates), likeness))
+    return completed(matches, charted.select("doc_id", F.inline("islands")), likeness.rule)
 
 
 def _marks(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    copy = F.struct("doc_id", "start", "end", "source_id")
-    source_end = F.col("source_start") + F.col("end") - F.col("start")
-    source = F.struct("source_id", "source_start", source_end, F.lit(None).cast("long"))
-    sides = F.array(copy, source.cast("struct<doc_id: long, start: long, end: long, source_id: long>"))
-    span = F.struct("start", "end", F.col("source_id").isNotNull().alias("is_copy"))
-    schema = "doc_id long, n_repeated long, n_copied long, copied array<struct<start: long, end: long>>"
+    copied = "copied array<struct<start: long, end: long>>"
+    schema = f"doc_id long, n_repeated long, n_copied long, {copied}, source_doc_ids array<long>"
     return stage_result(
-        texts.sparkSession,
-        lambda: _matches(texts, likeness)
-        .select(F.inline(sides))
-        .distinct()
-        .groupBy("doc_id")
-        .agg(F.collect_list(span).alias("spans"), F.sort_array(F.collect_set("source_id")).alias("sources"))
-        .mapInArrow(_merge_marks, f"{schema}, source_doc_ids array<long>"),
+        texts.sparkSession, lambda: marked_spans(_matches(texts, likeness)).mapInArrow(_merge_marks, schema)
     )
 
 
+def _with_islands(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The texts in which a match may lie, with their `islands`."""
+
+    def located() -> DataFrame:
+        owners = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / _OWNER_TEXT_BYTES)
+        levels = census.use_levels(texts.mapInArrow(partial(_all_shingles, likeness, owners), census.QUESTIONS))
+        return levels.mapInArrow(partial(_locate_islands, likeness.rule), "doc_id long, levels binary, extents binary")
+
+    marked = with_texts(texts, stage_result(texts.sparkSession, located), "inner")
+    schema = "doc_id long, text string, islands array<struct<start: long, codes: binary, levels: binary>>"
+    return marked.mapInArrow(partial(_cut_islands, likeness), schema)
+
+
+def _all_shingles(likeness: Likeness, owners: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in flat.slices(batches, _PARCEL_TEXT_BYTES):
+        words, shingles = _shingles(batch, likeness)
+        rows = np.flatnonzero(words.counts >= likeness.passage_words)
+        if len(rows):
+            sizes = words.counts[rows] - likeness.shingle_words + 1
+            hashes = flat.mix(shingles[flat.ranges(words.bounds[rows], sizes)])
+            yield census.questions(owners, batch["doc_id"].to_numpy()[rows], sizes, hashes)
+
+
+def _locate_islands(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = (rule.islands(np.frombuffer(levels, np.uint8) == 0) for levels in flat.values_of(batch["levels"]))
+        extents = [np.array(own, np.int64).tobytes() if own else None for own in found]
+        yield batch.append_column("extents", pa.array(extents, pa.binary())).drop_null()
+
+
+def _cut_islands(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in flat.slices(batches):
+        words, shingles = _shingles(batch, likeness)
+        levels, level_bounds = flat.numbers_in(batch["levels"], np.uint8)
+        extents, extent_bounds = flat.numbers_in(batch["extents"], np.int64)
+        rows = np.repeat(np.arange(len(batch)), np.diff(extent_bounds) // 2)
+        starts, sizes = extents[::2], extents[1::2] - extents[::2]
+        bounds = flat.bounds_of(sizes)
+        islands = flat.structs_of(
+            start=starts,
+            codes=flat.binaries(flat.mix(shingles[flat.ranges(words.bounds[rows] + starts, sizes)]), bounds * 8),
+            levels=flat.binaries(levels[flat.ranges(level_bounds[rows] + starts, sizes)], bounds),
+        )
+        yield batch.select(["doc_id", "text"]).append_column("islands", flat.lists_of(islands, rows, len(batch)))
+
+
 def _verify(texts: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     own, source = ["doc_id", "start", "passages"], ["source_id", "source_start", "passages"]
     asked = candidates.select(own).union(candidates.select(source)).distinct()
@@ -139,7 +182,7 @@ def _verify(texts: DataFrame, candidates: DataFrame, likeness: Likeness) -> Data
     excerpts = stage(with_texts(texts, wanted, "inner").mapInArrow(partial(_excerpts, likeness), schema))
     paired = candidates.join(excerpts.toDF(*source, "source_shingles").hint("merge"), source)
     paired = paired.join(excerpts.hint("merge"), own)
-    return paired.mapInArrow(partial(_compare, likeness), f"{_MATCH}, contents binary")
+    return paired.mapInArrow(partial(_compare, likeness), MATCH)
 
 
 def _shingles(batch: pa.RecordBatch, likeness: Likeness) -> tuple[flat.Words, np.ndarray]:
@@ -237,7 +280,7 @@ def _distinct_counts(codes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _compare(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of passages that match, and runs that fail, the latter with a hash of each one's `contents`."""
+    """Runs of passages that match."""
     width = likeness.shingles
     for batch in flat.slices(batches, 1 << 19, "shingles"):
         own, bounds = flat.numbers_in(batch["shingles"], np.uint32)
@@ -253,10 +296,7 @@ def _compare(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[
         matches = (similarity >= likeness.similarity) & is_apart[rows] & is_whole
 
         runs = np.flatnonzero(flat.changes(rows, matches))
-        sums = np.append(np.uint64(0), np.cumsum(flat.mix(own.astype(np.uint64))))
-        contents = (sums[places + width] - sums[places]).view(np.int64)[~matches]
         lengths = np.diff(runs, append=len(places))
-        failed = flat.binaries(contents, flat.bounds_of(lengths * ~matches[runs]) * contents.itemsize)
         skipped, rows = (places - bounds[rows])[runs], rows[runs]
         yield pa.record_batch(
             {
@@ -265,24 +305,10 @@ def _compare(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 "end": start[rows] + skipped + lengths + likeness.passage_words - 1,
                 "source_id": source_id[rows],
                 "source_start": source_start[rows] + skipped,
+                "source_end": source_start[rows] + skipped + lengths + likeness.passage_words - 1,
                 "similarity": np.minimum.reduceat(similarity, runs),
-                "contents": failed.take(pa.array(np.arange(len(runs)), mask=matches[runs])),
             }
-        )
-
-
-def _whole_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in flat.slices(batches, 1 << 20, "contents"):
-        contents, bounds = flat.numbers_in(batch["contents"], np.int64)
-        starts = flat.ranges(batch["start"].to_numpy(), np.diff(bounds))
-        yield parcel(contents, np.repeat(batch["doc_id"].to_numpy(), np.diff(bounds)), starts, starts, starts + 1)
-
-
-def _verbatim(passage_words: int, links: np.ndarray) -> pa.Table:
-    doc_ids, sources, shifts, starts, stops = _aligned_runs(links)
-    own = {"doc_id": doc_ids, "start": starts, "end": stops + passage_words - 1}
-    found = own | {"source_id": sources, "source_start": starts + shifts, "similarity": np.ones(len(starts))}
-    return pa.table(found).filter((doc_ids != sources) | (shifts <= -passage_words))
+        ).filter(matches[runs])
 
 
 def _merge_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,0 +1,235 @@
+"""Exact comparisons between two runs of shingles, and the bounds that tell where none is needed."""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+
+from gleanery.llm import batches as flat
+
+# How open a passage or word is: it lies in no copy, or in no match at all. Zero is settled.
+AS_COPY, AT_ALL = 1, 2
+
+_TILE = 256
+# Bounds lean this far to the safe side, so that rounding rules out nothing right at the threshold.
+_SLACK = 1e-6
+
+
+def recurring_key(codes: np.ndarray) -> np.ndarray:
+    """The second key of shingles, held only by passages that have some shingle twice."""
+    return ~codes
+
+
+@dataclass(frozen=True)
+class Rule:
+    """Passages have `width` shingles and `overhang` more words, and are alike at this Jaccard `similarity`."""
+
+    width: int
+    overhang: int
+    similarity: float
+
+    @property
+    def words(self) -> int:
+        return self.width + self.overhang
+
+    def per_passage(self, flags: np.ndarray) -> np.ndarray:
+        totals = _totals(flags)
+        return totals[self.width :] - totals[: -self.width]
+
+    def islands(self, is_unique: np.ndarray) -> list[list[int]]:
+        """The start and end of each run of a text's shingles in which matches may lie."""
+        starts = (self.per_passage(is_unique) <= (1 - self.similarity) * self.width + _SLACK).nonzero()[0]
+        inside = _covered(starts, starts + self.width, len(is_unique))
+        return _runs(inside) if inside.any() else []
+
+    def near_recurrence(self, codes: np.ndarray) -> np.ndarray:
+        """Whether each shingle is in a passage that has some shingle twice."""
+        before = _previous(codes)
+        again = np.flatnonzero((before >= 0) & (np.arange(len(codes)) - before < self.width))
+        ends = np.minimum(before[again] + self.width, len(codes))
+        return _covered(np.maximum(again - self.width + 1, 0), ends, len(codes))
+
+    def set_sizes(self, before: np.ndarray) -> np.ndarray:
+        """The number of different shingles of each passage, given where each shingle last stood."""
+        return _depths(*self._first_in(before), len(before) - self.width + 1)
+
+    def similarities(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The similarity of each passage of `own` to each of `other`.
+
+        Two equal shingles count for the pairs of passages in which both are first of their kind: a rectangle.
+        """
+        (top, bottom), (left, right) = self._first_in(_previous(own)), self._first_in(_previous(other))
+        height, breadth = len(own) - self.width + 2, len(other) - self.width + 2
+        sizes = _depths(top, bottom, height - 1)[:, None] + _depths(left, right, breadth - 1)
+        rows, columns = (own[:, None] == other).nonzero()
+        top, bottom, left, right = top[rows] * breadth, bottom[rows] * breadth, left[columns], right[columns]
+        corners = np.concatenate([top + left, bottom + right]), np.concatenate([top + right, bottom + left])
+        shared = _depths(*corners, height * breadth).reshape(height, breadth).cumsum(0)[:-1, :-1]
+        return shared / (sizes - shared)
+
+    def _first_in(self, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each shingle, the range of the passages in which it is the first of its kind."""
+        places = np.arange(len(before))
+        stops = np.minimum(places, len(before) - self.width) + 1
+        return np.minimum(np.maximum(before, places - self.width) + 1, stops), stops
+
+
+class Island:
+    """The shingles of a document from `start` on, and how open each of their passages and words is."""
+
+    def __init__(self, rule: Rule, doc_id: int, start: int, codes: bytes, state: bytes = b""):
+        self.rule, self.doc_id, self.start, self.codes = rule, doc_id, start, np.frombuffer(codes, np.int64)
+        passages, words = len(self.codes) - rule.width + 1, len(self.codes) + rule.overhang
+        self.state = np.frombuffer(state or bytes([AT_ALL]) * (passages + words), np.uint8).copy()
+        self.passages, self.words = self.state[:passages], self.state[passages:]
+
+    @cached_property
+    def _before(self) -> np.ndarray:
+        return _previous(self.codes)
+
+    @cached_property
+    def _sizes(self) -> np.ndarray:
+        return self.rule.set_sizes(self._before)
+
+    @cached_property
+    def _kinds(self) -> set[int]:
+        return set(self.codes.tolist())
+
+    @cached_property
+    def _least_shared(self) -> float:
+        return self.rule.similarity * self._sizes.min() - _SLACK
+
+    def settle(self, start: int, end: int, is_copy: bool) -> None:
+        """Take note that these words of the document are one side of a match."""
+        start, end = max(start - self.start, 0), max(end - self.start, 0)
+        for part in (self.passages[start : max(end - self.rule.words + 1, 0)], self.words[start:end]):
+            np.minimum(part, 0 if is_copy else AS_COPY, out=part)
+
+    def probes(self, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of which every match of something open holds one, and whether later holders matter."""
+        keys = self._probes(levels, AS_COPY)
+        looks_ahead = np.zeros(len(keys), bool)
+        if len(keys):
+            looks_ahead[keys.searchsorted(self._probes(levels, AT_ALL))] = True
+        return keys, looks_ahead
+
+    def _probes(self, levels: np.ndarray, openness: int) -> np.ndarray:
+        rule, is_open = self.rule, self.passages >= openness
+        if not is_open.any():
+            return self.codes[:0]
+        is_first = self._before < 0
+        # Equally rare shingles are taken a third at a time, since a part of them is mostly enough.
+        rarity = np.where(levels > 0, levels.astype(np.int64) * 3 + self.codes % 3, 0)
+
+        def picked(in_reach: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+            """Give up the rarest shingles in reach of a match, until no match can do without them."""
+            is_picked, is_lost = np.zeros(len(rarity), bool), rarity == 0
+            while (left := in_reach(is_lost) & ~is_lost).any():
+                is_lost = rarity <= rarity[left].min()
+                is_picked |= left & is_lost
+            return self.codes[is_picked]
+
+        def passages_keeping(share: float) -> Callable[[np.ndarray], np.ndarray]:
+            spare = np.where(is_open, (1 - share) * self._sizes + _SLACK, -1)
+
+            def in_reach(is_lost: np.ndarray) -> np.ndarray:
+                starts = (rule.per_passage(is_lost & is_first) <= spare).nonzero()[0]
+                return _covered(starts, starts + rule.width, len(is_lost))
+
+            return in_reach
+
+        # A passage may lack more of the shingles only if it is the smaller set, and so has some twice.
+        keys = [
+            picked(passages_keeping(2 * rule.similarity / (1 + rule.similarity))),
+            recurring_key(picked(passages_keeping(rule.similarity))),
+        ]
+        keys = np.sort(np.concatenate(keys))
+        return keys[flat.changes(keys)]
+
+    def matches_within(self) -> Iterator[tuple]:
+        """Like `matches`, between the parts of this island."""
+        if len(self._kinds) < len(self.codes):
+            yield from self.matches(self.doc_id, self.start, self.codes)
+
+    def matches(self, other_id: int, other_start: int, other: np.ndarray) -> Iterator[tuple]:
+        """Settle what is like a part of another island, and give each match as copy, source and similarity."""
+        if not self.passages.any() or len(self._kinds.intersection(other.tolist())) < self._least_shared:
+            return
+        place, other_place = (self.doc_id, self.start), (other_id, other_start)
+        for is_copy in [True] * (other_place <= place) + [False] * (other_place >= place):
+            # Where the other begins, counted from this one. Another document is further off than any overlap.
+            distant = (len(self.words) + len(other) + self.rule.words) * (-1 if is_copy else 1)
+            offset = other_start - self.start if other_id == self.doc_id else distant
+            for start, end, low, high, similarity in self._alike(other, offset, is_copy):
+                own = self.doc_id, self.start + start, self.start + end
+                partner = other_id, other_start + low, other_start + high
+                self.settle(*own[1:], is_copy)
+                yield (*own, *partner, similarity) if is_copy else (*partner, *own, similarity)
+
+    def _alike(self, other: np.ndarray, offset: int, is_copy: bool) -> Iterator[tuple]:
+        is_shared = _among(self.codes, other)
+        yield from self._alike_passages(other, is_shared, offset, is_copy)
+
+    def _alike_passages(self, other: np.ndarray, is_shared: np.ndarray, offset: int, is_copy: bool) -> Iterator[tuple]:
+        rule = self.rule
+        has_enough = rule.per_passage(is_shared) >= rule.similarity * self._sizes - _SLACK
+        for first, stop in _tiles(has_enough & (self.passages >= (AS_COPY if is_copy else AT_ALL))):
+            own, starts = self.codes[first : stop + rule.width - 1], np.arange(first, stop)
+            best, partners = np.zeros(len(starts)), np.zeros(len(starts), np.int64)
+            needed = rule.similarity * self._sizes[first:stop].min() - _SLACK
+            for low, high in _tiles(rule.per_passage(_among(other, own)) >= needed):
+                lead = starts[:, None] - np.arange(low + offset, high + offset)
+                is_apart = (lead if is_copy else -lead) >= rule.words
+                if not is_apart.any():
+                    continue
+                scores = rule.similarities(own, other[low : high + rule.width - 1]) * is_apart
+                highest = scores.max(1)
+                partners, best = np.where(highest > best, low + scores.argmax(1), partners), np.maximum(highest, best)
+                if best.min() >= rule.similarity:
+                    break
+            cuts = [*np.flatnonzero(flat.changes(best >= rule.similarity, partners - starts)).tolist(), len(starts)]
+            for at, end in zip(cuts, cuts[1:]):
+                if best[at] >= rule.similarity:
+                    size, low = end - at + rule.words - 1, int(partners[at])
+                    yield first + at, first + at + size, low, low + size, best[at:end].min()
+
+
+def _totals(values: np.ndarray) -> np.ndarray:
+    totals = np.zeros(len(values) + 1, np.int64)
+    values.cumsum(out=totals[1:])
+    return totals
+
+
+def _previous(codes: np.ndarray) -> np.ndarray:
+    """For each code, the last place before it with the same one, or -1."""
+    order, before = codes.argsort(kind="stable"), np.full(len(codes), -1)
+    ordered = codes[order]
+    again = (ordered[1:] == ordered[:-1]).nonzero()[0]
+    before[order[again + 1]] = order[again]
+    return before
+
+
+def _among(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    others = np.sort(others)
+    return others.take(others.searchsorted(codes), mode="clip") == codes
+
+
+def _depths(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """In how many of the spans each of `size` places lies."""
+    return (np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size].cumsum()
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    return _depths(starts, ends, size) > 0 if len(starts) else np.zeros(size, bool)
+
+
+def _runs(flags: np.ndarray) -> list[list[int]]:
+    padded = np.zeros(len(flags) + 2, bool)
+    padded[1:-1] = flags
+    return (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2).tolist()
+
+
+def _tiles(flags: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The runs of set flags, in pieces that are small enough to compare each with each."""
+    return ((at, min(at + _TILE, end)) for start, end in _runs(flags) for at in range(start, end, _TILE))

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import combinations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,6 +58,27 @@ def test_the_first_use_stays_and_a_crowd_links_only_to_it(docs_of):
     assert kept == {n: ("<>",) for n in texts} | {0: ("",), 1: (texts[1],)}
 
 
+def test_chains_of_edits_and_edited_patchworks_equal_brute_force(docs_of):
+    # All texts, and the edits to them, are made up for the test.
+    lines = [plain.prose(("line", n), 13) for n in range(12)]
+    texts = {n: f"{plain.prose(n, 20)} {line} {plain.prose(-n - 1, 20)}" for n, line in enumerate(lines)}
+    for n in range(8):
+        base, patchwork = plain.prose(("chain", n), 50), " ".join(lines[n : n + 4])
+        texts |= {20 + n: base, 30 + n: plain.edited(base, 15), 40 + n: plain.edited(base, 15, 35)}
+        texts |= {50 + n: patchwork, 60 + n: plain.edited(patchwork, 20)}
+    base, fork = plain.prose("crowd", 50), plain.prose("fork", 50)
+    texts |= {100 + n: plain.edited(base, 10, 30).replace("edit", f"edit{n % 40}x") for n in range(80)}
+    texts |= {200: base, 201: plain.edited(base, 20), 202: "la " * 120}
+    texts |= {210: plain.edited(fork, 10), 211: plain.edited(fork, 30), 212: fork}
+    copied, repeated = ({doc_id: set() for doc_id in texts} for _ in range(2))
+    for ((source_id, low), source), ((doc_id, at), own) in combinations(plain.passages(texts).items(), 2):
+        if (source_id, low + 50) <= (doc_id, at) and plain.jaccard(own, source) >= 0.8:
+            copied[doc_id].update(range(at, at + 50))
+            repeated[source_id].update(range(low, low + 50))
+    found = by_id(passages.passages_per_document(docs_of(texts)), "n_repeated", "n_copied")
+    assert found == {doc_id: (len(own | repeated[doc_id]), len(own)) for doc_id, own in copied.items()}
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 5), max_size=20))
 def test_compact_windows_hold_every_stretch_exactly_once(values):
