@@ -47,6 +47,14 @@ def marked_spans(matches: DataFrame) -> DataFrame:
     )
 
 
+def islands_of(starts: np.ndarray, sizes: np.ndarray, codes: np.ndarray, levels: np.ndarray) -> pa.Array:
+    """Structs of so many shingles each. Islands that differ only in unique shingles have one `content`."""
+    bounds, places = flat.bounds_of(sizes), flat.ranges(np.zeros_like(sizes), sizes).view(np.uint64)
+    content = np.add.reduceat(flat.mix(codes * (levels > 0) + places), bounds[:-1]).view(np.int64)
+    packed = {"codes": flat.binaries(codes, bounds * 8), "levels": flat.binaries(levels, bounds)}
+    return flat.structs_of(start=starts, **packed, content=content)
+
+
 def completed(matches: DataFrame, islands: DataFrame, rule: Rule) -> DataFrame:
     """The staged `matches`, and more of them until all that is like anything in the `islands` lies in one."""
     spark = islands.sparkSession
@@ -75,7 +83,7 @@ def _still_open(islands: DataFrame, matches: DataFrame, rule: Rule) -> DataFrame
 def _holders(islands: DataFrame, asking: DataFrame, rule: Rule) -> DataFrame:
     """The islands that hold each probe, with their `rank` from the earliest on. No later wave has new probes."""
     keys = stage(asking.select(F.explode("probes.key").alias("key")).distinct())
-    held = islands.select(*_PLACE, "codes").mapInArrow(
+    held = _representatives(islands).mapInArrow(
         partial(_held_keys, Sieve.of(keys, "key"), rule), "key long, other_id long, other_start long"
     )
     held = stage(held.join(broadcast_if_small(keys), "key", "left_semi")).withColumn("one", F.lit(1))
@@ -83,6 +91,13 @@ def _holders(islands: DataFrame, asking: DataFrame, rule: Rule) -> DataFrame:
     return ranked.select("key", *_OTHER_PLACE, F.col("total_before").alias("rank"))
 
 
+def _representatives(islands: DataFrame) -> DataFrame:
+    """The first and last island of each `content`. Whatever is like one between them is like these too."""
+    place = F.struct(*_PLACE)
+    outer = islands.groupBy("content").agg(F.array_distinct(F.array(F.min(place), F.max(place))).alias("places"))
+    return islands.join(broadcast_if_small(stage(outer.select(F.inline("places")))), _PLACE, "left_semi")
+
+
 def _pairs(asking: DataFrame, holders: DataFrame) -> DataFrame:
     is_later = F.array(*_OTHER_PLACE) > F.array(*_PLACE)
     met = asking.select(*_PLACE, F.inline("probes")).join(holders.hint("merge"), "key")
@@ -132,7 +147,7 @@ def _held_keys(sieve: Sieve, rule: Rule, batches: Iterator[pa.RecordBatch]) -> I
     for batch in flat.slices(batches, column="codes"):
         codes, bounds = flat.numbers_in(batch["codes"], np.int64)
         rows = np.repeat(np.arange(len(batch)), np.diff(bounds))
-        recurs = rule.near_recurrence(codes + rows)
+        recurs = rule.in_smaller_sets(codes + rows, flat.numbers_in(batch["levels"], np.uint8)[0] == 0)
         keys, rows = np.append(codes, recurring_key(codes[recurs])), np.append(rows, rows[recurs])
         held = pa.table({"key": keys, "row": rows}).filter(sieve.passes(keys))
         for some in held.group_by(["key", "row"], use_threads=False).aggregate([]).to_batches():

@@ -9,8 +9,8 @@ least one passage wide matter, and a text has about two of those per passage len
    million documents share costs a million links rather than all their pairs.
 2. An interval join over a document's linked windows keeps the passages on which enough hashes agree.
 3. Each such passage is compared, exactly, with the passages that its links align it with.
-4. That settles most copies, but not an edit of an edit or a patchwork of common lines. What is still
-   open goes to the exact search of `islands`, so no passage that is like another is missed.
+4. That settles most copies, but not an edit of an edit, a patchwork of common lines, or a passage that is
+   alike only over more than the least length. What is still open goes to the exact search of `islands`.
 
 A count of all shingles comes first. It spares these steps the texts that share too little with any other.
 
@@ -35,7 +35,7 @@ from gleanery.llm import batches as flat
 from gleanery.llm import census
 from gleanery.llm.corpus import texts_of, with_texts
 from gleanery.llm.first_uses import PARCEL, link_to_first, parcel
-from gleanery.llm.islands import MATCH, completed, marked_spans
+from gleanery.llm.islands import MATCH, completed, islands_of, marked_spans
 from gleanery.llm.stretches import Rule
 from gleanery.operators.joins import broadcast_if_small
 from gleanery.session import stage, stage_result
@@ -48,7 +48,10 @@ _OWNER_TEXT_BYTES = 6 << 20
 
 @dataclass(frozen=True)
 class Likeness:
-    """Passages of `passage_words` are alike if their sets of shingles have this Jaccard `similarity`.
+    """Passages of `passage_words` or more are alike if their sets of shingles have this Jaccard `similarity`.
+
+    Longer ones may differ in length. Each begins and ends with a shingle that the other has too, so the
+    unrelated text around a long copy is no part of it.
 
     A passage is first compared where `votes` of its `hashes` lead. The words found depend on neither.
     """
@@ -69,11 +72,11 @@ class Likeness:
 
 
 def near_duplicate_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Stretches in which every passage is like the one at the same place of an earlier stretch.
+    """Stretches that are like an earlier stretch, in each of their shortest passages or else as a whole.
 
     Returns `doc_id`, `start`, exclusive `end`, `source_id`, `source_start`, `source_end`, all in words, and
-    the least `similarity` of its passages. The source may be in the same document, if the passages do not
-    overlap. Stretches may overlap, and a long one comes in several rows.
+    the least `similarity` of those passages, or that of the whole. The source may be in the same document,
+    if the passages do not overlap. Stretches may overlap, and a long one comes in several rows.
     """
     return _matches(texts_of(docs), likeness)
 
@@ -137,7 +140,8 @@ def _with_islands(texts: DataFrame, likeness: Likeness) -> DataFrame:
         return levels.mapInArrow(partial(_locate_islands, likeness.rule), "doc_id long, levels binary, extents binary")
 
     marked = with_texts(texts, stage_result(texts.sparkSession, located), "inner")
-    schema = "doc_id long, text string, islands array<struct<start: long, codes: binary, levels: binary>>"
+    island = "start: long, codes: binary, levels: binary, content: long"
+    schema = f"doc_id long, text string, islands array<struct<{island}>>"
     return marked.mapInArrow(partial(_cut_islands, likeness), schema)
 
 
@@ -165,12 +169,8 @@ def _cut_islands(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Itera
         extents, extent_bounds = flat.numbers_in(batch["extents"], np.int64)
         rows = np.repeat(np.arange(len(batch)), np.diff(extent_bounds) // 2)
         starts, sizes = extents[::2], extents[1::2] - extents[::2]
-        bounds = flat.bounds_of(sizes)
-        islands = flat.structs_of(
-            start=starts,
-            codes=flat.binaries(flat.mix(shingles[flat.ranges(words.bounds[rows] + starts, sizes)]), bounds * 8),
-            levels=flat.binaries(levels[flat.ranges(level_bounds[rows] + starts, sizes)], bounds),
-        )
+        codes = flat.mix(shingles[flat.ranges(words.bounds[rows] + starts, sizes)])
+        islands = islands_of(starts, sizes, codes, levels[flat.ranges(level_bounds[rows] + starts, sizes)])
         yield batch.select(["doc_id", "text"]).append_column("islands", flat.lists_of(islands, rows, len(batch)))
 
 

@@ -11,7 +11,7 @@ from gleanery.llm import batches as flat
 # How open a passage or word is: it lies in no copy, or in no match at all. Zero is settled.
 AS_COPY, AT_ALL = 1, 2
 
-_TILE = 256
+_TILE = 96
 # Bounds lean this far to the safe side, so that rounding rules out nothing right at the threshold.
 _SLACK = 1e-6
 
@@ -23,7 +23,7 @@ def recurring_key(codes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Rule:
-    """Passages have `width` shingles and `overhang` more words, and are alike at this Jaccard `similarity`."""
+    """The shortest passages have `width` shingles and `overhang` more words. All are alike at this `similarity`."""
 
     width: int
     overhang: int
@@ -33,22 +33,106 @@ class Rule:
     def words(self) -> int:
         return self.width + self.overhang
 
+    @property
+    def share_of_smaller(self) -> float:
+        """How much of the smaller set the other must have."""
+        return 2 * self.similarity / (1 + self.similarity)
+
     def per_passage(self, flags: np.ndarray) -> np.ndarray:
         totals = _totals(flags)
         return totals[self.width :] - totals[: -self.width]
 
     def islands(self, is_unique: np.ndarray) -> list[list[int]]:
         """The start and end of each run of a text's shingles in which matches may lie."""
+        if len(is_unique) - np.count_nonzero(is_unique) < self.similarity * self.width - _SLACK:
+            return []
         starts = (self.per_passage(is_unique) <= (1 - self.similarity) * self.width + _SLACK).nonzero()[0]
-        inside = _covered(starts, starts + self.width, len(is_unique))
-        return _runs(inside) if inside.any() else []
+        longer = self.longer_stretches(~is_unique, is_unique)
+        return _runs(_covered(starts, starts + self.width, len(is_unique)) | _covered(*longer, len(is_unique)))
+
+    def longer_stretches(self, may_be_shared: np.ndarray, is_lost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where a match of any length may start, and its farthest end. Lost shingles are all different."""
+        credit = np.arange(len(is_lost) + 1) * (1 - self.similarity) - _totals(is_lost)
+        starts = may_be_shared.nonzero()[0]
+        best_ahead = np.maximum.accumulate(credit[starts[::-1] + 1])
+        ends = starts.take(len(starts) - 1 - best_ahead.searchsorted(credit[starts] - _SLACK), mode="clip") + 1
+        is_long = ends - starts >= self.width
+        return starts[is_long], ends[is_long]
+
+    def longer_matches(self, own: np.ndarray, other: np.ndarray, is_open: np.ndarray, room: int) -> Iterator[tuple]:
+        """Matches of any length, in shingles, until they hold every open word of `own` that one can hold.
+
+        Each side begins and ends with a shingle that the other side has. That in `other` ends at most `room`
+        places after the start of that in `own`.
+        """
+        other_before, is_known = _previous(other), _among(other, own)
+        if not len(self.longer_stretches(is_known, ~is_known & (other_before < 0))[0]):
+            return
+        before, may_collide = _previous(own), room < len(other)
+        order = other.argsort(kind="stable")
+        first_places = order.take(other[order].searchsorted(own), mode="clip")
+        is_shared = (other[first_places] == own) & (first_places < np.arange(len(own)) + room)
+        starts, farthest = self.longer_stretches(is_shared, ~is_shared & (before < 0))
+        opens = _totals(is_open)
+        is_useful = opens[farthest + self.overhang] > opens[starts]
+        if not is_useful.any():
+            return
+        may_start, may_end = is_shared.copy(), is_shared.copy()
+        if not may_collide:
+            # A match only gains from a neighbour that its outermost shingle has wherever `other` uses it.
+            uses, joint_uses = _uses(own, other), _uses(own[:-1] * 3 + own[1:], other[:-1] * 3 + other[1:])
+            may_start[1:] &= joint_uses < uses[1:]
+            may_end[:-1] &= joint_uses < uses[:-1]
+        is_useful &= may_start[starts]
+        own, other = np.split(np.unique(np.append(own, other), return_inverse=True)[1], [len(own)])
+        for start, stop in zip(starts[is_useful].tolist(), farthest[is_useful].tolist()):
+            reachable = other[: max(start + room, 0)]
+            if len(reachable) < self.width or not is_open[start : stop + self.overhang].any():
+                continue
+            is_new = before[start:stop] < start
+            sizes, shared = is_new.cumsum(), (is_new & is_shared[start:stop]).cumsum()
+            lasts = (may_end[start:stop] & (shared >= self.similarity * sizes - _SLACK)).nonzero()[0]
+            lasts = lasts[lasts >= max(self.width - 1, is_open[start:].argmax() - self.overhang)]
+            while len(lasts):
+                end = start + int(lasts[-1]) + 1
+                partner, largest = self._partner(own[start:end], sizes[lasts[-1]], reachable, other_before)
+                if partner:
+                    is_open[start : end + self.overhang] = False
+                    yield start, end, *partner
+                    break
+                lasts = lasts[:-1][sizes[lasts[:-1]] <= largest]
+
+    def _partner(self, own: np.ndarray, size: int, other: np.ndarray, before: np.ndarray) -> tuple[tuple | None, float]:
+        """A stretch of `other` like all of `own`, or else the greatest `size` of a part that might have one.
 
-    def near_recurrence(self, codes: np.ndarray) -> np.ndarray:
-        """Whether each shingle is in a passage that has some shingle twice."""
-        before = _previous(codes)
-        again = np.flatnonzero((before >= 0) & (np.arange(len(codes)) - before < self.width))
-        ends = np.minimum(before[again] + self.width, len(codes))
-        return _covered(np.maximum(again - self.width + 1, 0), ends, len(codes))
+        Two sets are alike if one's size is at most their shared shingles over the threshold, less the other's rest.
+        Shingles come as small numbers here.
+        """
+        is_held = np.zeros(own.max() + 2, bool)
+        is_held[own] = True
+        is_shared = is_held.take(other, mode="clip")
+        skipped, stop = int(is_shared.argmax()), len(other) - int(is_shared[::-1].argmax())
+        other, is_shared, before = other[skipped:stop], is_shared[skipped:stop], before[skipped:stop] - skipped
+        gains = _totals(is_shared) / self.similarity - _totals(~is_shared & (before < 0))
+        lows = (is_shared & flat.changes(is_shared)).nonzero()[0]
+        bounds = np.maximum.accumulate(gains[::-1])[::-1][lows] - gains[lows]
+        for at in (bounds >= size - _SLACK).nonzero()[0]:
+            low = int(lows[at])
+            is_new = before[low:] < low
+            shared, rest = (is_new & is_shared[low:]).cumsum(), (is_new & ~is_shared[low:]).cumsum()
+            has_first, has_last = (np.logical_or.accumulate(other[low:] == code) for code in (own[0], own[-1]))
+            scores = (shared / (size + rest) * (is_shared[low:] & has_first & has_last))[self.width - 1 :]
+            if scores.max(initial=0) >= self.similarity:
+                return (skipped + low, skipped + low + self.width + int(scores.argmax()), scores.max()), size
+            bounds[at] = ((shared / self.similarity - rest) * is_shared[low:])[self.width - 1 :].max(initial=0)
+        return None, bounds.max(initial=0) + _SLACK
+
+    def in_smaller_sets(self, codes: np.ndarray, is_unique: np.ndarray) -> np.ndarray:
+        """Whether each shingle is in a passage that has some shingle twice and may be like a larger set."""
+        sizes = self.set_sizes(_previous(codes))
+        has_enough = self.per_passage(is_unique) <= (1 - self.share_of_smaller) * sizes + _SLACK
+        starts = (has_enough & (sizes < self.width)).nonzero()[0]
+        return _covered(starts, starts + self.width, len(codes))
 
     def set_sizes(self, before: np.ndarray) -> np.ndarray:
         """The number of different shingles of each passage, given where each shingle last stood."""
@@ -109,9 +193,10 @@ class Island:
     def probes(self, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Keys of which every match of something open holds one, and whether later holders matter."""
         keys = self._probes(levels, AS_COPY)
+        if not len(keys) or AS_COPY not in self.state:
+            return keys, np.ones(len(keys), bool)
         looks_ahead = np.zeros(len(keys), bool)
-        if len(keys):
-            looks_ahead[keys.searchsorted(self._probes(levels, AT_ALL))] = True
+        looks_ahead[keys.searchsorted(self._probes(levels, AT_ALL))] = True
         return keys, looks_ahead
 
     def _probes(self, levels: np.ndarray, openness: int) -> np.ndarray:
@@ -139,10 +224,18 @@ class Island:
 
             return in_reach
 
+        opens = _totals(self.words >= openness)
+
+        def longer_in_reach(is_lost: np.ndarray) -> np.ndarray:
+            starts, ends = rule.longer_stretches(~is_lost, is_lost & is_first)
+            is_useful = opens[ends + rule.overhang] > opens[starts]
+            return _covered(starts[is_useful], ends[is_useful], len(is_lost))
+
         # A passage may lack more of the shingles only if it is the smaller set, and so has some twice.
         keys = [
-            picked(passages_keeping(2 * rule.similarity / (1 + rule.similarity))),
+            picked(passages_keeping(rule.share_of_smaller)),
             recurring_key(picked(passages_keeping(rule.similarity))),
+            picked(longer_in_reach) if opens[-1] else self.codes[:0],
         ]
         keys = np.sort(np.concatenate(keys))
         return keys[flat.changes(keys)]
@@ -168,17 +261,38 @@ class Island:
                 yield (*own, *partner, similarity) if is_copy else (*partner, *own, similarity)
 
     def _alike(self, other: np.ndarray, offset: int, is_copy: bool) -> Iterator[tuple]:
-        is_shared = _among(self.codes, other)
-        yield from self._alike_passages(other, is_shared, offset, is_copy)
-
-    def _alike_passages(self, other: np.ndarray, is_shared: np.ndarray, offset: int, is_copy: bool) -> Iterator[tuple]:
-        rule = self.rule
-        has_enough = rule.per_passage(is_shared) >= rule.similarity * self._sizes - _SLACK
-        for first, stop in _tiles(has_enough & (self.passages >= (AS_COPY if is_copy else AT_ALL))):
+        yield from self._alike_passages(other, offset, is_copy)
+        rule, size = self.rule, len(self.codes)
+        is_open = self.words >= (AS_COPY if is_copy else AT_ALL)
+        if not is_open.any():
+            return
+        if is_copy:
+            found = rule.longer_matches(self.codes, other, is_open, -offset - rule.overhang)
+        else:
+            # Read backwards, a later partner is an earlier one.
+            room = offset + len(other) - size - rule.overhang
+            mirrored = rule.longer_matches(self.codes[::-1], other[::-1], is_open[::-1], room)
+            found = (
+                (size - end, size - start, len(other) - high, len(other) - low, score)
+                for start, end, low, high, score in mirrored
+            )
+        for start, end, low, high, similarity in found:
+            yield start, end + rule.overhang, low, high + rule.overhang, similarity
+
+    def _alike_passages(self, other: np.ndarray, offset: int, is_copy: bool) -> Iterator[tuple]:
+        rule, is_shared = self.rule, _among(self.codes, other)
+        share = rule.share_of_smaller if len(set(other.tolist())) == len(other) else rule.similarity
+        has_enough = rule.per_passage(is_shared) >= share * self._sizes - _SLACK
+        has_enough &= self.passages >= (AS_COPY if is_copy else AT_ALL)
+        if not has_enough.any():
+            return
+        is_foreign = ~_among(other, self.codes) & (_previous(other) < 0)
+        may_match = rule.per_passage(is_foreign) <= (1 - rule.similarity) * rule.width + _SLACK
+        for first, stop in _tiles(has_enough & may_match.any()):
             own, starts = self.codes[first : stop + rule.width - 1], np.arange(first, stop)
             best, partners = np.zeros(len(starts)), np.zeros(len(starts), np.int64)
-            needed = rule.similarity * self._sizes[first:stop].min() - _SLACK
-            for low, high in _tiles(rule.per_passage(_among(other, own)) >= needed):
+            needed = share * self._sizes[first:stop].min() - _SLACK
+            for low, high in _tiles(may_match & (rule.per_passage(_among(other, own)) >= needed)):
                 lead = starts[:, None] - np.arange(low + offset, high + offset)
                 is_apart = (lead if is_copy else -lead) >= rule.words
                 if not is_apart.any():
@@ -215,6 +329,11 @@ def _among(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
     return others.take(others.searchsorted(codes), mode="clip") == codes
 
 
+def _uses(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    others = np.sort(others)
+    return others.searchsorted(codes, "right") - others.searchsorted(codes)
+
+
 def _depths(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """In how many of the spans each of `size` places lies."""
     return (np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size].cumsum()

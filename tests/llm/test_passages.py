@@ -1,10 +1,13 @@
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gleanery.llm import passages, queries
+from gleanery.llm.batches import mix
+from gleanery.llm.stretches import Island, Rule
 from tests.llm import plain
 from tests.llm.conftest import by_id
 
@@ -79,6 +82,43 @@ def test_chains_of_edits_and_edited_patchworks_equal_brute_force(docs_of):
     assert found == {doc_id: (len(own | repeated[doc_id]), len(own)) for doc_id, own in copied.items()}
 
 
+def test_passages_that_are_alike_only_at_a_greater_length_are_found(docs_of):
+    # All texts, and the edits to them, are made up for the test.
+    texts, expected = {}, {}
+    for size in (60, 70, 80, 90):
+        for kind, (dropped, added) in enumerate([(2, 2), (0, 3), (12, 12)]):
+            first, half = 100 * size + 2 * kind, size // 2
+            words = plain.prose(("long", first), size).split()
+            copy = [*words[: half - 1], *(f"new{n}" for n in range(added)), *words[half - 1 + dropped :]]
+            for doc_id, own in ((first, words), (first + 1, copy)):
+                texts[doc_id] = " ".join([plain.prose(doc_id, 30), *own, plain.prose(-doc_id, 30)])
+            # 45 equal words and any five after them are a 50-word passage at 41/51.
+            extra = 5 if len(words[half - 1 + dropped :]) >= 45 else 0
+            expected[first] = (size + extra, 0, []) if added < 12 else (0, 0, [])
+            expected[first + 1] = (len(copy) + extra, len(copy) + extra, [first]) if added < 12 else (0, 0, [])
+    found = passages.passages_per_document(docs_of(texts))
+    assert by_id(found, "n_repeated", "n_copied", "source_doc_ids") == expected
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(0, 11), min_size=4, max_size=16), st.lists(st.integers(0, 11), min_size=4, max_size=16))
+def test_an_island_finds_the_copied_words_of_every_length(own, other):
+    def stretches_of(codes: list[int]) -> list[tuple]:
+        return [(low, high, codes[low:high]) for low, high in combinations(range(len(codes) + 1), 2) if high - low >= 4]
+
+    def are_alike(one: list[int], two: list[int]) -> bool:
+        has_ends = len(one) == len(two) == 4 or {one[0], one[-1], two[0], two[-1]} <= set(one) & set(two)
+        return has_ends and plain.jaccard(set(one), set(two)) >= 0.7
+
+    expected = set()
+    for start, end, one in stretches_of(own):
+        if any(are_alike(one, two) for *_, two in stretches_of(other) + stretches_of(own[: max(start - 1, 0)])):
+            expected.update(range(start, end + 1))
+    island = Island(Rule(width=4, overhang=1, similarity=0.7), 2, 0, mix(np.array(own, np.uint64)).tobytes())
+    found = [*island.matches(1, 0, mix(np.array(other, np.uint64)).view(np.int64)), *island.matches_within()]
+    assert {at for _, start, end, *_ in found for at in range(start, end)} == expected
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 5), max_size=20))
 def test_compact_windows_hold_every_stretch_exactly_once(values):
