@@ -22,6 +22,20 @@ def test_groups_are_the_maximal_repeats_with_all_their_occurrences(docs_of):
     assert {(length, frozenset(own)) for (_, length), own in groups.items()} == plain.maximal_repeats(texts, 12)
 
 
+def test_fences_and_split_buckets_leave_every_group_whole(docs_of):
+    # All texts, and the edit to one, are made up for the test.
+    base, line = plain.prose("base", 40), plain.prose("line", 5)
+    texts = {n: plain.prose(n, 2, "ab") + line + plain.prose(-n, 2, "ab") for n in range(1, 9)}
+    texts |= {20: base, 21: base, 22: base[30:170], 23: plain.edited(base, 20), 24: "z" * 40}
+    texts |= {30 + n: f"{n}{plain.prose('left', 6)}{line}{plain.prose('right', 6)}{n}" for n in range(2)}
+    groups = defaultdict(list)
+    for row in repeats.repeat_groups(docs_of(texts), repeats.Limits(length=12, reach=32, crowd=3)).collect():
+        groups[row.group_id, row.length].append((row.doc_id, row.start))
+    encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
+    expected = sorted((length, sorted(own)) for length, own in plain.maximal_repeats(encoded, 12))
+    assert sorted((length, sorted(own)) for (_, length), own in groups.items()) == expected
+
+
 def test_fences_and_split_buckets_lose_no_byte(docs_of):
     base, passage = plain.prose("base", 150), plain.prose("passage", 9)
     texts = {n: plain.edited(base, 3 * n, 149 - n) for n in range(30)}
