@@ -23,6 +23,7 @@ def word_rule(separators: Iterable[int], lower: bool = True) -> bytes:
 WHITE_SPACE = b" \t\n\v\f\r"
 BETWEEN_WHITE_SPACE = word_rule(WHITE_SPACE)
 BETWEEN_PUNCTUATION = word_rule(code for code in range(128) if not chr(code).isalnum())
+BETWEEN_NON_LETTERS = word_rule(code for code in range(128) if not chr(code).isalpha())
 
 
 class Words:

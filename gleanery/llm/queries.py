@@ -3,7 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.llm import decontamination, language, packing, passages, personal_data, repeats, search, shards, simhash
+from gleanery.llm import (
+    decontamination,
+    divergence,
+    filter_audit,
+    language,
+    packing,
+    passages,
+    personal_data,
+    repeats,
+    search,
+    shards,
+    simhash,
+    splitters,
+)
 from gleanery.llm.corpus import identified, read, texts_of
 from gleanery.llm.tokens import Vocabulary
 from gleanery.session import scratch_folder, stage, stage_result
@@ -96,5 +109,30 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what each step removes in every order of the five standard filters."""
+    measured = filter_audit.measure_texts(read(spark, folder, "documents"), part=F.col("lang"))
+    flags = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    labelled = filter_audit.with_labels(measured, read(spark, folder, "labels"), **flags)
+    return filter_audit.interactions(labelled, filter_audit.standard_filters(), {name: F.col(name) for name in flags})
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language and source, the other sources by their distance from it, and its most overused terms."""
+    return divergence.audit_sources(read(spark, folder, "documents"))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to 24 scratch shards of nearly equal bytes; where each one is found there."""
+    target = f"{scratch_folder(spark, 'shards')}/documents"
+    return splitters.write_sharded(read(spark, folder, "documents"), target, splitters.Sharding(24)).select(
+        *("doc_id", "size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        *("shard", "slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def _count(array: Column | str) -> Column:
     return F.size(array).cast("long")

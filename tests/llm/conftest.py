@@ -13,10 +13,14 @@ from gleanery.llm.queries import VOCABULARY_FILE
 from gleanery.session import stage
 from tests.llm import plain
 
-DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()})
+DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
+LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 CORPORA = ("awkward", "sample", "empty")
-CLASHING = ("count", "row", "spans", "fingerprint", "component_id", "start", "guess", "odd.name")
+CLASHING = (
+    *("count", "row", "spans", "fingerprint", "component_id", "start", "guess", "odd.name"),
+    *("part", "words", "term", "key", "size", "shard", "file"),
+)
 
 
 @dataclass(frozen=True)
@@ -27,12 +31,19 @@ class Corpus:
     texts: dict[int, str | None]
     items: list[tuple]
 
+    def rows(self, table: str) -> dict[int, dict]:
+        """The row of `documents` or `labels` that counts for each id."""
+        stored = pq.read_table(f"{self.folder}/{table}.parquet").to_pylist()
+        known = (row for row in stored if row["doc_id"] in self.texts)
+        return {row["doc_id"]: row for row in known if table == "labels" or row["text"] == self.texts[row["doc_id"]]}
+
 
 def write_corpus(folder: Path, texts: dict, items: list[tuple] = (), extra: list[tuple] = ()) -> Corpus:
     def table_of(rows: list[tuple], schema: pa.Schema) -> pa.Table:
         return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
-    rows = [(doc_id, text, "xx" if doc_id % 5 else None) for doc_id, text in texts.items()]
+    rows = [(n, text, "xx" if n % 5 else None, (None, "web", "Éd", "books")[n % 4]) for n, text in texts.items()]
+    labels = [(n, n % 2, (0, 1, None)[n % 3]) for n in texts if n % 11]
     documents = table_of([*rows, *extra], DOCUMENTS)
     for name in CLASHING:
         documents = documents.append_column(name, pa.array([name] * len(documents), pa.string()))
@@ -41,6 +52,7 @@ def write_corpus(folder: Path, texts: dict, items: list[tuple] = (), extra: list
         own = documents.take(pa.array(range(part, len(documents), 3), pa.int64()))
         pq.write_table(own, folder / "documents.parquet" / f"{part}.parquet")
     pq.write_table(table_of(items, BENCHMARK), folder / "benchmark.parquet")
+    pq.write_table(table_of([*labels, *labels[:3], (None, 1, 1)], LABELS), folder / "labels.parquet")
     return Corpus(str(folder), texts, list(items))
 
 
@@ -53,7 +65,7 @@ def awkward(tmp_path_factory) -> Corpus:
         *((2, "two words"), (2, "two words"), (3, None), (4, "..."), (None, "la " * 12), (5, "words one")),
         (6, " ".join(base[300:309]) + " unheard of"),
     ]
-    extra = [(None, "no id", "xx"), (1, texts[1], "xx"), (1, "A lesser text", "xx"), (8, None, None)]
+    extra = [(None, "no id", "xx"), (1, texts[1], "xx", "web"), (1, "A lesser text", "yy"), (8, None, None)]
     return write_corpus(tmp_path_factory.mktemp("awkward"), texts, items, extra)
 
 

@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, permutations
 
 import xxhash
 
@@ -147,3 +147,58 @@ def components(fingerprints: dict[int, int], distance: int = 4) -> dict[int, int
                     least[doc_id] = root
                     waiting.append(doc_id)
     return least
+
+
+def failed_filters(texts: dict) -> dict[int, set[str]]:
+    seen, failed = set(), {}
+    for doc_id in sorted(texts):
+        text = texts[doc_id] or ""
+        own = re.findall(r"[^\x20\x09-\x0D]+", text)
+        fails = (
+            len(own) < 200,
+            100 * len(set(own)) < 50 * len(own),
+            100 * len(re.findall("[A-Z]", text)) > 3 * len(text),
+            any(symbol in text for symbol in "#$%&*|"),
+            text in seen,
+        )
+        failed[doc_id] = {name for name, has_failed in zip("ABCDE", fails) if has_failed}
+        seen.add(text)
+    return failed
+
+
+def filter_steps(failed: dict[int, set], names: str, *losses: set[int]) -> list[tuple]:
+    """Apply the filters to the documents in every order, one step after the other."""
+    rows, shapley = [], Counter()
+    for order in permutations(names):
+        left = set(failed)
+        for step, name in enumerate(order, 1):
+            failing = {doc_id for doc_id in failed if name in failed[doc_id]}
+            removed, left = left & failing, left - failing
+            shapley[name] += len(removed)
+            counts = len(left), len(removed), len(failing - removed), sum(own == {name} for own in failed.values())
+            rows.append(("".join(order), step, *counts, *(len(removed & lost) for lost in losses)))
+    return [(*row, shapley[row[0][row[1] - 1]]) for row in rows]
+
+
+def source_divergences(docs: list[dict], least_documents: int = 30, top_terms: int = 50) -> list[tuple]:
+    counts, spread, rows = defaultdict(lambda: defaultdict(Counter)), defaultdict(Counter), []
+    for doc in docs:
+        terms = words(doc["text"], r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+        counts[doc["lang"] or ""][doc["source"] or ""].update(terms)
+        spread[doc["lang"] or ""].update(set(terms))
+    for lang, groups in counts.items():
+        kept = [term for term, documents in spread[lang].items() if documents >= least_documents]
+
+        def prices(own: Counter) -> dict[str, int]:
+            mass = sum(own[term] + 5 for term in kept)
+            return {term: 1 + 10**9 * (own[term] + 5) // mass for term in kept}
+
+        usual, priced = prices(sum(groups.values(), Counter())), {name: prices(own) for name, own in groups.items()}
+        for source, own in priced.items():
+            others = priced.keys() - {source}
+            pairs = {other: sum(abs(own[term] - priced[other][term]) for term in kept) for other in others}
+            terms = {term: own[term] - usual[term] for term in kept if groups[source][term] and own[term] > usual[term]}
+            for part, values, most in (("pair", pairs, None), ("term", terms, top_terms)):
+                ranked = sorted(values, key=lambda item: (-values[item], item.encode()))[:most]
+                rows += [(lang, source, part, item, values[item], rank) for rank, item in enumerate(ranked, 1)]
+    return rows
