@@ -6,6 +6,9 @@ languages that have an n-gram. The language with the most hits wins, after the h
 would give by chance have been taken off.
 
 N-grams are 3 and 5 bytes of the lower-cased words, with single spaces around them.
+
+A null text has no letter. Rows without a `doc_id` are left out, and of rows that share one the greatest text
+counts. Other columns play no part, texts of any length are read whole, and an empty table gives no rows.
 """
 
 import math
@@ -21,19 +24,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.errors import BadData
-from gleanery.llm.batches import Words, mix, slices, structs_of, summed, word_rule
+from gleanery.llm.batches import BETWEEN_NON_LETTERS, Words, mix, slices, structs_of, summed
 from gleanery.llm.corpus import for_tasks, identified
+from gleanery.operators.joins import balanced_join
 from gleanery.session import stage
 
 UNDETERMINED = "und"
 
-_LETTERS = word_rule(code for code in range(128) if not chr(code).isalpha())
 _GRAM_BYTES = (3, 5)
 _GRAM_BITS = 8 * max(_GRAM_BYTES)
 _COUNTED_TOGETHER = 1 << 19
 _PROBES = 3
-_SLOTS_PER_GRAM = 8
-_MOST_LANGUAGES = 4096
+_LEAST_SLOTS = 4096
 _STEP_BYTES = 1 << 18
 
 
@@ -50,38 +52,44 @@ class LanguageFilters:
 
 
 def train(
-    labelled: DataFrame, least_rate: float = 1e-6, least_share: float = 0.25, most_bytes: int = 32 << 20
+    labelled: DataFrame,
+    least_rate: float = 1e-6,
+    least_share: float = 0.25,
+    false_positive_rate: float = 0.03,
+    most_bytes: int = 256 << 20,
 ) -> LanguageFilters:
-    """Learn filters of at most `most_bytes` from all rows that have a `text` and a `lang`.
+    """Learn filters from all rows that have a `text` and a `lang`.
 
     An n-gram enters a language's filter if it makes up `least_rate` of that language's n-grams, and
     `least_share` of its rate in the language that uses it most. Mere presence would not do: in a large
     corpus, quotations and wrong labels put nearly every n-gram into every language. Repeated rows count
-    each time, and no rows give filters without languages.
+    each time. No rows, or no column `lang`, give filters without languages.
+
+    The filters are sized so that the fullest has about `false_positive_rate` at most. They go to every task, so
+    `BadData` is raised if that takes more than `most_bytes`; by default 256 languages always fit.
     """
-    rows = for_tasks(labelled.select(F.col("lang").cast("string"), _readable(F.col("text")).alias("text")).dropna())
+    lang = F.col("lang") if "lang" in labelled.columns else F.lit(None)
+    rows = for_tasks(labelled.select(lang.cast("string"), _readable(F.col("text"))).toDF("lang", "text").dropna())
     partial_counts = rows.mapInArrow(_count_grams, "lang string, gram long, uses long")
     counts = stage(partial_counts.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")))
-    totals = counts.groupBy("lang").agg(F.sum("uses").alias("total"))
-    ranked = totals.orderBy(F.desc("total"), "lang").take(_MOST_LANGUAGES + 1)
-    if len(ranked) > _MOST_LANGUAGES:
-        raise BadData(f"lang has more than {_MOST_LANGUAGES} different values")
-    if not ranked:
-        return LanguageFilters([], np.zeros((0, 64), np.uint8))
-
-    numbered = pa.Table.from_pylist([row.asDict() | {"language": at} for at, row in enumerate(ranked)])
-    rate = F.col("uses") / F.col("total")
+    totals, rate = counts.groupBy("lang").agg(F.sum("uses").alias("total")), F.col("uses") / F.col("total")
     typical = stage(
-        counts.join(F.broadcast(counts.sparkSession.createDataFrame(numbered)), "lang")
+        balanced_join(counts, stage(totals), "lang")
         .where(rate >= least_rate)
         .withColumn("share", rate / F.max(rate).over(Window.partitionBy("gram")))
         .where(F.col("share") >= least_share)
-        .select("language", "gram")
+        .select("lang", "total", "gram")
     )
-    largest = typical.groupBy("language").count().agg(F.max("count")).first()[0] or 1
-    planes = math.ceil(len(ranked) / 8)
-    slot_bits = min(math.ceil(math.log2(largest * _SLOTS_PER_GRAM)), int(math.log2(most_bytes / planes)))
-    return LanguageFilters([row.lang for row in ranked], _fill(typical, (planes, 1 << max(slot_bits, 6))))
+    learned = typical.groupBy("lang", "total").count()
+    languages, grams = learned.agg(F.count("*"), F.max("count")).first()
+    if not languages:
+        return LanguageFilters([], np.zeros((0, _LEAST_SLOTS), np.uint8))
+    slots = grams * -_PROBES / math.log1p(-(false_positive_rate ** (1 / _PROBES)))
+    shape = math.ceil(languages / 8), 1 << math.ceil(math.log2(max(slots, _LEAST_SLOTS)))
+    if math.prod(shape) > most_bytes:
+        raise BadData(f"filters for {languages} languages take {math.prod(shape)} bytes, more than most_bytes")
+    ranked = [row.lang for row in learned.orderBy(F.desc("total"), "lang").collect()]
+    return LanguageFilters(ranked, _fill(typical.drop("total"), ranked, shape))
 
 
 def predict(filters: LanguageFilters, text: Column) -> Column:
@@ -125,7 +133,7 @@ def _readable(text: Column) -> Column:
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The texts' n-grams as numbers, a bounded number at a time, with the bounds of the texts in them."""
-    words = Words(pc.utf8_lower(texts), _LETTERS)
+    words = Words(pc.utf8_lower(texts), BETWEEN_NON_LETTERS)
     bounds = words.offsets[words.bounds]
     eights = np.ndarray(len(words.joined), "<u8", b" " + words.joined + bytes(7), strides=(1,))
     for start in range(0, len(eights), _STEP_BYTES):
@@ -158,19 +166,21 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"lang": pa.array(list(numbers)).take(own), "gram": grams, "uses": totals["uses"]})
 
 
-def _fill(typical: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+def _fill(typical: DataFrame, languages: list[str], shape: tuple[int, int]) -> np.ndarray:
     """Let every task fill filters of its own, and OR them together eight slots at a time."""
-    parts = typical.mapInArrow(partial(_fill_part, shape), "place long, slots long")
+    parts = typical.mapInArrow(partial(_fill_part, languages, shape), "place long, slots long")
     filled = parts.groupBy("place").agg(F.bit_or("slots").alias("slots")).toArrow()
     planes = np.zeros(shape, np.uint8)
     planes.ravel().view(np.int64)[filled["place"].to_numpy()] = filled["slots"].to_numpy()
     return planes
 
 
-def _fill_part(shape: tuple[int, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fill_part(
+    languages: list[str], shape: tuple[int, int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     planes = np.zeros(shape, np.uint8)
     for batch in batches:
-        language = batch["language"].to_numpy()
+        language = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
         for slots in _slots(batch["gram"].to_numpy().view(np.uint64), shape[1]):
             np.bitwise_or.at(planes, (language // 8, slots), (1 << language % 8).astype(np.uint8))
     packed = planes.ravel().view(np.int64)

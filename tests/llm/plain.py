@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
+from statistics import fmean
 
 import xxhash
 
@@ -202,3 +203,49 @@ def source_divergences(docs: list[dict], least_documents: int = 30, top_terms: i
                 ranked = sorted(values, key=lambda item: (-values[item], item.encode()))[:most]
                 rows += [(lang, source, part, item, values[item], rank) for rank, item in enumerate(ranked, 1)]
     return rows
+
+
+def language_shares(labelled: list[tuple[str, str]], texts: list[str], least_rate: float) -> list[dict[str, float]]:
+    """For each text, the share of its n-grams that is typical of each language."""
+
+    def grams(text: str) -> list[bytes]:
+        spaced = " ".join(["", *re.findall(r"[^\x00-\x60\x7B-\x7F]+", text.lower()), ""]).encode()
+        return runs(spaced, 3) + runs(spaced, 5)
+
+    counts = {lang: Counter(grams(text)) for text, lang in labelled}
+    rates = {lang: {gram: uses / own.total() for gram, uses in own.items()} for lang, own in counts.items()}
+
+    def is_typical(gram: bytes, lang: str) -> bool:
+        return rates[lang].get(gram, 0) >= max(least_rate, *(own.get(gram, 0) / 4 for own in rates.values()))
+
+    return [{lang: fmean(is_typical(gram, lang) for gram in grams(text)) for lang in rates} for text in texts]
+
+
+def cheapest_first(lengths: list[int], capacity: int, parity: float) -> list[tuple]:
+    """Cost-balanced packing that looks at every sequence for every piece."""
+    waiting, placed = [(-length, piece, 0) for piece, length in enumerate(lengths)], []
+    sequences = [[0.0, number, 0] for number in range(-(-sum(lengths) // capacity))]
+    while waiting:
+        negated, piece, skipped = waiting.pop(waiting.index(min(waiting)))
+        fitting = [sequence for sequence in sequences if sequence[2] - negated <= capacity]
+        chosen = min(fitting) if fitting else min(sequences, key=lambda sequence: (sequence[2], *sequence))
+        length = min(-negated, capacity - chosen[2])
+        waiting += [(negated + length, piece, skipped + length)] * (length < -negated)
+        placed.append((piece, skipped, length, *chosen[1:]))
+        chosen[0] += length + length * length / parity
+        chosen[2] += length
+    return placed
+
+
+def slot(number: int, count: int, key: str) -> int:
+    """Six Feistel rounds of SplitMix64 on whole numbers, again and again until the result is below `count`."""
+    side, digest = 2, hashlib.blake2b(key.encode(), digest_size=48).digest()
+    while side * side < count:
+        side *= 2
+    left, right = divmod(number, side)
+    for at in range(0, 48, 8):
+        mixed = ((right ^ int.from_bytes(digest[at : at + 8], "little")) + 0x9E3779B97F4A7C15) % 2**64
+        mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB % 2**64
+        left, right = right, left ^ (mixed ^ mixed >> 31) % side
+    return left * side + right if left * side + right < count else slot(left * side + right, count, key)

@@ -1,8 +1,10 @@
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from gleanery.errors import BadData
 from gleanery.llm import language, queries
 from gleanery.llm.corpus import read
 from tests.llm import plain
@@ -30,10 +32,35 @@ def test_a_crowded_filter_does_not_win_by_false_positives(table):
     alphabets = {f"l{n}": "".join(chr(0x430 + 3 * n + at) for at in range(3)) for n in range(10)}
     alphabets["crowded"] = "abcdefghijklmnopqrstuvwxyz"
     labelled = table([(plain.prose(0, 3000, own), lang) for lang, own in alphabets.items()], "text lang")
-    filters = language.train(labelled, most_bytes=1 << 16)
-    assert filters.planes.nbytes <= 1 << 16 and filters.false_positive_rates().max() > 0.3
+    filters = language.train(labelled, false_positive_rate=0.75)
+    assert 0.3 < filters.false_positive_rates().max() <= 0.75
+    with pytest.raises(BadData, match="most_bytes"):
+        language.train(labelled, most_bytes=filters.planes.nbytes)
 
     unseen = [(lang, plain.prose(1, 400, own)) for lang, own in (alphabets | {"unknown": "कखगघचछजझटठडढ"}).items()]
     guesses = dict(table(unseen, "lang text").select("lang", language.predict(filters, F.col("text"))).collect())
     assert guesses.pop("unknown").score < 0.2
     assert all(guess.lang == lang for lang, guess in guesses.items())
+
+
+def test_without_false_positives_the_filters_decide_as_plain_sets_do(table):
+    alphabets = {"one": "abcdé", "two": "cdéfg", "three": "afgh"}
+    labelled = [(plain.prose(lang, 500, own).title(), lang) for lang, own in alphabets.items()]
+    texts = [plain.prose(n, 1 + n, "abcdéfgh"[n % 5 :][:4]) + ", 12 AB" for n in range(40)]
+    filters = language.train(table(labelled, "text lang"), least_rate=5e-4, false_positive_rate=1e-9)
+    guesses = dict(table(zip(texts), "text").select("text", language.predict(filters, F.col("text"))).collect())
+    for text, shares in zip(texts, plain.language_shares(labelled, texts, least_rate=5e-4)):
+        assert shares[guesses[text].lang] == max(shares.values()) == pytest.approx(guesses[text].score)
+
+
+def test_held_out_labels_change_no_prediction(spark, result_of, sample, tmp_path):
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read(spark, sample.folder, "documents").withColumn("lang", F.when(held_out, "zz").otherwise(F.col("lang")))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    honest, misled = result_of(queries.document_languages, sample), queries.document_languages(spark, str(tmp_path))
+    assert by_id(misled, "lang_pred", "score") == by_id(honest, "lang_pred", "score")
+
+
+def test_without_a_lang_column_every_text_with_a_letter_is_kept(docs_of):
+    docs = docs_of({1: "some words", 2: "12", 3: None})
+    assert by_id(language.keep_recognised(docs, language.train(docs))) == {1: ()}
