@@ -1,7 +1,7 @@
 """Finding personal data by fixed rules, and more of it by the contexts in which that data appears.
 
-The rules' findings are the seeds. The words around a mention are its patterns: the word before it,
-the two before it and the two after it. Patterns and identifiers form a graph, which is scored back
+The rules' findings are the seeds. The words around a mention are its patterns: the one, two and
+three before it and the two after it. Patterns and identifiers form a graph, which is scored back
 and forth. A pattern is trusted if what fills it is mostly trusted, and an identifier is trusted if it
 fills a trusted pattern (Agichtein and Gravano, "Snowball", 2000). So "card number" teaches itself,
 and then finds the numbers that no rule describes.
@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from gleanery.llm import batches as flat
 from gleanery.llm.corpus import identified, texts_of
@@ -39,12 +40,14 @@ _DOMAIN = re.compile(rb"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(rb"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(rb"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(rb"\+[0-9][ ().0-9-]+[0-9]")
-# What may be an identifier at all: grouped digits, or six or more characters with a digit or an at sign.
+# What may be an identifier at all: six or more characters that are grouped digits, or have a digit or an at sign.
 _CANDIDATE = re.compile(
-    rb"(?<![\w.@/+-])(?:\(?[0-9][0-9 ().-]{4,30}[0-9](?![\w@/-])|(?=[\w.@/+-]*[0-9@])[\w.@/+-]{5,}\w)"
+    rb"(?<![\w.@/+-])(?:\(?[0-9](?=[0-9 ().-]{5})(?:[ ().-]*+[0-9][0-9-]*+(?<!-)(?![\w@/]))++"
+    rb"|(?=[\w.@/+-]*[0-9@])[\w.@/+-]{5,}\w)"
 )
+_LEAST_CANDIDATE = 6
 # Each pattern's number of words, and whether they follow the mention.
-_PATTERNS = ((1, False), (2, False), (2, True))
+_PATTERNS = ((1, False), (2, False), (3, False), (2, True))
 # Every word of the corpus is tried against the patterns, so their sieve must be a fine one.
 _SIEVE_ODDS = 4096
 _SCORE = "decimal(7, 6)"
@@ -56,13 +59,12 @@ class Bootstrap:
 
     Its confidence is the trusted share of all its uses in the corpus. A use with an ordinary word
     counts against it in full, and one with an unknown identifier by the weight `doubt`. Learning ends
-    when no pattern is added, or after `iterations`.
+    only when no pattern is added.
     """
 
     support: int = 3
     confidence: float = 0.7
     doubt: float = 0.1
-    iterations: int = 5
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -79,7 +81,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """The documents, with all their columns, and each span replaced by its kind, such as `[EMAIL]`.
 
-    Overlapping spans become one. A null text stays null, and a column `n_chars` follows a changed text.
+    Overlapping spans become one. A null text stays null, and a numeric column `n_chars` follows a changed text.
     """
 
     @F.arrow_udf("string")
@@ -91,9 +93,10 @@ def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     suspects, cleared = Sieve.of(found, "doc_id").split(docs, F.col("doc_id"))
     marked = suspects.select("doc_id", F.struct("*").alias("row")).join(broadcast_if_small(found), "doc_id", "left")
     new_text = replaced(F.when(F.col("spans").isNotNull(), F.make_valid_utf8("row.text")), "spans")
-    new = {"text": new_text, "n_chars": F.length(new_text)}
     values = {name: F.col("row").getField(name) for name in docs.columns}
-    values |= {name: F.coalesce(new[name], values[name]) for name in new if name in values}
+    values["text"] = F.coalesce(new_text, values["text"])
+    if "n_chars" in values and isinstance(docs.schema["n_chars"].dataType, NumericType):
+        values["n_chars"] = F.coalesce(F.length(new_text), values["n_chars"])
     return cleared.union(marked.select(*values.values()))
 
 
@@ -178,10 +181,12 @@ def _graph(texts: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataF
 
 
 def _trusted_patterns(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """Each trusted `pattern` with its `confidence`. Scores are decimals, so no order of sums matters."""
+    """Each trusted `pattern`. Trust only grows, so this ends. Scores are decimals, so no order of sums matters."""
     seeds = seeds.withColumn("trust", F.lit(1).cast(_SCORE))
-    identifiers, patterns, known = seeds, graph.select("pattern").limit(0), 0
-    for _ in range(0 if graph.isEmpty() else bootstrap.iterations):
+    identifiers, known = seeds, 0
+    if graph.isEmpty():
+        return graph.select("pattern")
+    while True:
         trusted = stage(identifiers.groupBy("identifier").agg(F.max("trust").alias("trust")))
         weight = F.sum(F.col("trust") * F.col("uses"))
         against = F.max("plain") + bootstrap.doubt * (F.max("filled") - weight)
@@ -194,9 +199,8 @@ def _trusted_patterns(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap)
         patterns = stage(scored.where(is_trusted).drop("support"))
         before, known = known, patterns.count()
         if known == before:
-            break
+            return patterns
         identifiers = seeds.union(balanced_join(graph, patterns, "pattern").select("identifier", "confidence"))
-    return patterns
 
 
 def _patterns_at(words: flat.Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -254,5 +258,5 @@ def _spans_and_candidates(text: bytes) -> Iterator[tuple[str, int, int]]:
         taken[start:end] = b"\1" * (end - start)
         yield kind, start, end
     for candidate in _CANDIDATE.finditer(text):
-        if taken.find(1, *candidate.span()) < 0:
+        if len(candidate[0]) >= _LEAST_CANDIDATE and taken.find(1, *candidate.span()) < 0:
             yield LEARNED_KIND, *candidate.span()

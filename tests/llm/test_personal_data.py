@@ -2,6 +2,7 @@
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gleanery.llm import personal_data, queries
 from tests.llm import plain
@@ -32,6 +33,12 @@ def test_long_runs_take_linear_time():
         assert not list(personal_data.rule_spans(text))
 
 
+def test_grouped_digits_of_any_length_are_one_candidate_in_linear_time():
+    digits = b"12 34-56 " * 10**5 + b"7"
+    assert list(personal_data._spans_and_candidates(b"no. " + digits + b" x")) == [("identifier", 4, 4 + len(digits))]
+    assert not list(personal_data._spans_and_candidates(b"1- " * 10**5))
+
+
 def test_patterns_teach_identifiers_and_those_teach_further_patterns(docs_of):
     texts = {n: f"é🙂 reach me at user{n}@example.com" for n in range(4)}
     texts |= {10 + n: f"é🙂 Reach me at: handle_{n}77" for n in range(4)}
@@ -46,3 +53,23 @@ def test_patterns_teach_identifiers_and_those_teach_further_patterns(docs_of):
         30: "logged in as [IDENTIFIER].",
         **{40 + n: "see the [IP]" for n in range(4)},
     }
+
+
+def test_learning_goes_on_for_as_many_generations_as_there_are(docs_of):
+    cues = [f"cue{letter} says" for letter in "abcdefg"]
+    known = [[f"user{n}@example.com" for n in range(3)], *([f"id-{age}-{n}00" for n in range(3)] for age in range(7))]
+    texts = dict(enumerate(f"{cue} {one}" for age, cue in enumerate(cues) for one in known[age] + known[age + 1]))
+    redacted = personal_data.redact(docs_of(texts).withColumn("n_chars", F.lit("a clash"))).collect()
+    assert all(row.text.endswith("]") and row.n_chars == "a clash" for row in redacted) and len(redacted) == 42
+
+
+def test_planted_identifiers_that_no_rule_knows_are_found_by_their_contexts(sample, docs_of):
+    cues, texts, planted = ("reach me at", "account holder", "signed in as"), dict(sample.texts), {}
+    for n, doc_id in enumerate(sorted(texts)[::5]):
+        unknown = (f"handle_{n:03d}x", f"KD-{n:05d}/Q", f"(020) {n:04d} 7946")[n % 7 % 3]
+        texts[doc_id] = f"{cues[n % 3]} {unknown if n % 4 else f'user{n}@example.com'} today. {texts[doc_id]}"
+        if n % 4:
+            planted[doc_id] = [("identifier", len(cues[n % 3]) + 1, len(cues[n % 3]) + 1 + len(unknown))]
+    found = by_id(personal_data.find_personal_data(docs_of(texts)), "spans")
+    learned = {doc_id: [span for span in spans if span.kind == "identifier"] for doc_id, (spans,) in found.items()}
+    assert {doc_id: spans for doc_id, spans in learned.items() if spans} == planted
