@@ -61,7 +61,7 @@ def group_fingerprints(printed: DataFrame, distance: int = 4, parts: int | None
     """Add `component_id` to stored fingerprints: the least `doc_id` that a chain of links reaches.
 
     Fingerprints link if they differ in at most `distance` bits. Equal ones are searched once. The
-    number of `parts` changes only the work; by default a part has about one value per fingerprint.
+    number of `parts` changes only the work; by default it is the one that promises the least.
     """
     first, has_copies = F.min("doc_id").alias("first"), (F.count("*") > 1).alias("has_copies")
     distinct = stage(printed.groupBy("fingerprint").agg(first, has_copies))
@@ -146,6 +146,16 @@ def allocate(costs: Sequence[np.ndarray]) -> np.ndarray:
     return np.column_stack([left, *reversed(units)]) - 1
 
 
+def even_work(count: int, distance: int, parts: int) -> float:
+    """What searching for one of `count` evenly spread fingerprints costs with so many parts.
+
+    More parts mean fewer probes but fuller buckets. Taking the cheaper lets the work grow without a jump.
+    """
+    width = 64 // parts
+    probes = sum(math.comb(width, unit // parts) for unit in range(distance + 1))
+    return probes * (_PROBE_COST + count / 2**width)
+
+
 def correlated_parts(distinct: DataFrame, count: int, parts: int) -> list[list[int]]:
     """Split the bits into equal parts, greedily keeping together those that vary together.
 
@@ -214,7 +224,7 @@ def _links(distinct: DataFrame, distance: int, parts: int | None) -> DataFrame:
     """Edges between the fingerprints' `first` documents that connect exactly what all links would connect."""
     count = max(distinct.count(), 2)
     values = distinct.select("fingerprint")
-    grouped = correlated_parts(values, count, parts or min(max(round(64 / math.log2(count)), 2), 4))
+    grouped = correlated_parts(values, count, parts or min(range(2, 5), key=partial(even_work, count, distance)))
     task = partial(_probes, _estimates(values, count, grouped, distance), count)
     probes = stage(distinct.mapInArrow(task, "bucket long, probe long, first long"))
 

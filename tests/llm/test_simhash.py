@@ -50,3 +50,9 @@ def test_bits_that_vary_together_share_a_part(table):
     values = [(signed(chance.getrandbits(64) & ~twins | twins * chance.getrandbits(1)),) for _ in range(500)]
     parts = simhash.correlated_parts(table(values, "fingerprint"), 500, 4)
     assert sorted(sum(parts, [])) == list(range(64)) and {3, 20, 41, 62} <= set(parts[0])
+
+
+def test_the_work_grows_without_a_jump_and_two_parts_wait_for_a_huge_corpus():
+    works = [[simhash.even_work(2**power, 4, parts) for parts in (2, 3, 4)] for power in range(10, 36)]
+    assert all(min(larger) <= 2 * min(smaller) for smaller, larger in zip(works, works[1:]))
+    assert simhash.even_work(500_000_000, 4, parts=3) < simhash.even_work(500_000_000, 4, parts=2)
