@@ -66,3 +66,9 @@ def test_ids_equal_those_of_the_tokenizer_on_whole_texts(file, by_part):
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
     check()
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 16), max_size=40))
+def test_placement_equals_looking_at_every_sequence(lengths):
+    assert list(packing.balance(lengths, 16, 8.0)) == plain.cheapest_first(lengths, 16, 8.0)

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from gleanery.errors import BadData
+from gleanery.llm.queries import END_OF_TEXT
 from gleanery.llm.separators import document_lengths
 
 END = 9
@@ -26,6 +27,14 @@ def test_documents_are_stitched_across_any_number_of_blocks(spark, tmp_path, dty
     assert sorted((row.file.rpartition("/")[2], *row[1:]) for row in found) == sorted(expected)
 
 
+def test_null_empty_repeated_and_very_long_texts_get_their_own_counts(spark, tmp_path, awkward, tokenizer):
+    tokenizer.encode_special_tokens = True
+    documents = [[*tokenizer.encode(text or "").ids, END_OF_TEXT] for text in awkward.texts.values()]
+    np.concatenate(documents).astype("<u2").tofile(tmp_path / "corpus.bin")
+    found = document_lengths(spark, str(tmp_path), END_OF_TEXT, block_tokens=1000).orderBy("ordinal").collect()
+    assert [row.n_tokens for row in found] == list(map(len, documents))
+
+
 def test_an_empty_folder_has_no_documents_and_a_torn_file_is_refused(spark, tmp_path):
     assert document_lengths(spark, str(tmp_path), END).collect() == []
     (tmp_path / "torn.bin").write_bytes(b"\1\0\1")

@@ -8,6 +8,7 @@ from gleanery.llm import packing, queries, shards
 from gleanery.llm.corpus import read
 from gleanery.llm.tokens import Vocabulary
 from gleanery.session import stage
+from tests.llm import plain
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 4, 5, 17, 1000, 4097])
@@ -15,6 +16,12 @@ def test_slots_are_a_permutation(count):
     assert sorted(shards.permute(np.arange(count), count, "key")) == list(range(count))
 
 
+@pytest.mark.parametrize("count", [1, 5, 16, 17, 1000, 2**40 + 1])
+def test_slots_equal_walking_the_network_one_number_at_a_time(count):
+    numbers = range(0, count, max(count // 300, 1))
+    assert shards.permute(np.array(numbers), count, "key").tolist() == [plain.slot(n, count, "key") for n in numbers]
+
+
 def test_the_key_alone_decides_the_order():
     numbers = np.arange(5000)
     one, other = (shards.permute(numbers, 5000, key) for key in ("one", "other"))
@@ -26,6 +33,7 @@ def test_the_index_accounts_for_every_token_and_document(result_of, corpus, toke
     index = result_of(queries.training_shards, corpus).collect()
     tokenizer.encode_special_tokens = True
     assert sorted(row.slot for row in index) == sorted(row.sequence_id for row in index) == list(range(len(index)))
+    assert all(row.slot == plain.slot(row.sequence_id, len(index), "epoch 1") for row in index)
     assert sum(row.n_tokens for row in index) == sum(len(tokenizer.encode(t or "")) + 1 for t in corpus.texts.values())
     assert {doc_id for row in index for doc_id in row.doc_ids} == corpus.texts.keys()
 
