@@ -1,18 +1,20 @@
 """Reading and filling the tables of a relational database over JDBC, from the executors."""
 
 import logging
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampType
 
-from gleanery.errors import GleaneryError
+from gleanery.errors import ConcurrentWrite, GleaneryError
 from gleanery.operators.keyed import absent_from
 from gleanery.session import scratch_folder, stage
 
@@ -93,13 +95,19 @@ class Database:
         self.execute(f"CREATE TABLE {table} ({', '.join(parts)})")
 
     def read(self, table: str, split_by: str) -> DataFrame:
-        """Scan a table over several connections, split by ranges of a whole-numbered column."""
+        """Scan a table over several connections, each taking about as many rows as the others.
+
+        The ranges end at quantiles of the whole-numbered column `split_by`, so gaps and far values in it do
+        not matter. The rows of one value are never split, and nulls go with the first range.
+        """
         properties = {**self.properties, "fetchsize": "10000", "preferTimestampNTZ": "true"}
-        limits = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}'
-        low, high = self._first_row(limits)
-        return self.spark.read.jdbc(
-            self.url, table, split_by, low or 0, high or 0, self.connections, properties=properties
-        )
+        column = f'"{split_by}"'
+        ends = list(self._quantiles(table, column))
+        if not ends:
+            return self.spark.read.jdbc(self.url, table, properties=properties)
+        inner = (f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(ends))
+        ranges = [f"{column} <= {ends[0]} OR {column} IS NULL", *inner, f"{column} > {ends[-1]}"]
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
 
     def insert_absent(
         self, table: str, rows: DataFrame, key: Sequence[str], split_by: str, attempts: int = 3
@@ -132,7 +140,7 @@ class Database:
         return self.read(table, schema.names[0]).select(*(typed(column).alias(column.name) for column in schema))
 
     def count(self, table: str) -> int:
-        return self._first_row(f"SELECT COUNT(*) AS counted FROM {table}")[0]
+        return self._number(f"SELECT COUNT(*) FROM {table}")
 
     def upsert(self, table: str, rows: DataFrame, key: str, replaced: str) -> None:
         """Insert the stored rows with a new `key`, and set the column `replaced` for the known keys.
@@ -174,9 +182,28 @@ class Database:
         finally:
             self.execute(f"DROP TABLE {name}")
 
-    def _first_row(self, query: str) -> Row:
-        found = self.spark.read.jdbc(self.url, f"({query}) AS answer", properties=dict(self.properties))
-        return found.collect()[0]
+    def _quantiles(self, table: str, column: str) -> Iterator[int]:
+        """Values that each end an equal share of the rows above the one before.
+
+        The database steps from one to the next along the column's index, so no row leaves it. After a value
+        with more than a share of rows, the rest is shared anew.
+        """
+        above = f"FROM {table} WHERE {column} IS NOT NULL"
+        rows = self._number(f"SELECT COUNT(*) {above}")
+        for shares in range(self.connections, 1, -1):
+            if rows > 1:
+                share = f"OFFSET {math.ceil(rows / shares) - 1} ROWS FETCH FIRST 1 ROW ONLY"
+                end = self._number(f"SELECT {column} {above} ORDER BY {column} {share}")
+                rows -= self._number(f"SELECT COUNT(*) {above} AND {column} <= {end}")
+                above = f"FROM {table} WHERE {column} > {end}"
+                yield end
+
+    def _number(self, query: str) -> int:
+        with self._connection() as connection:
+            answer = connection.createStatement().executeQuery(query)
+            if not answer.next():
+                raise ConcurrentWrite("rows left a table of the database while it was being measured; run again")
+            return answer.getLong(1)
 
     def _insert(self, table: str, rows: DataFrame) -> None:
         properties = {**self.properties, "numPartitions": str(self.connections), "batchsize": "5000"}

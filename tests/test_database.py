@@ -1,9 +1,13 @@
 """Delivering to and importing from a database, with an embedded one that needs no server."""
 
+from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from gleanery.errors import MissingTable
 from gleanery.plans import exports, imports
@@ -89,3 +93,20 @@ def test_delivering_the_raw_layer_again_changes_nothing(frame, store_with, datab
         exports.publish_raw_layer(store, responses, database)
         assert_same_rows(rows_of(database.read("users_raw", "user_id")), expected)
         assert store.read("skipped_records").count() == 1
+
+
+@pytest.mark.parametrize(
+    ("ids", "shares"),
+    [
+        ([-(2**63), *range(398), 2**63 - 1], [100, 100, 100, 100]),
+        ([*[7] * 160, *range(10, 250), None], [161, 80, 80, 80]),
+        ([None, 5], [2]),
+        ([], []),
+    ],
+)
+def test_a_scan_is_balanced_whatever_the_gaps_between_its_ids(spark, database, ids, shares):
+    database.execute('CREATE TABLE spread ("id" BIGINT)')
+    spark.createDataFrame(pa.table({"id": pa.array(ids, pa.int64())})).write.jdbc(database.url, "spread", "append")
+    scanned = rows_of(replace(database, connections=4).read("spread", "id").select("id", F.spark_partition_id()))
+    assert Counter(key for key, _ in scanned) == Counter(ids)
+    assert [rows for _, rows in sorted(Counter(task for _, task in scanned).items())] == shares
