@@ -2,6 +2,8 @@
 
 import math
 import tempfile
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,6 +25,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _BLOCK_SCRATCH: ContextVar[str | None] = ContextVar("block_scratch", default=None)
 
+# For each session and setting, the `setting_default` blocks that rely on it at this moment.
+_DEFAULT_USERS, _DEFAULTS_LOCK = Counter(), threading.Lock()
+
 
 def start_session(name: str = "gleanery") -> SparkSession:
     """A session for the command line. Master and resources are left to `spark-submit`.
@@ -40,6 +45,25 @@ def start_session(name: str = "gleanery") -> SparkSession:
     )
 
 
+@contextmanager
+def setting_default(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A block in which a setting has `value`, unless the session's owner has set it. Blocks may overlap in time."""
+    with _DEFAULTS_LOCK:
+        is_ours = _DEFAULT_USERS[spark, name] > 0 or spark.conf.get(name, None) is None
+        if is_ours:
+            spark.conf.set(name, value)
+            _DEFAULT_USERS[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _DEFAULTS_LOCK:
+            if is_ours:
+                _DEFAULT_USERS[spark, name] -= 1
+                if not _DEFAULT_USERS[spark, name]:
+                    del _DEFAULT_USERS[spark, name]
+                    spark.conf.unset(name)
+
+
 def _shared_folder(spark: SparkSession) -> Folder:
     """The folder in `spark.checkpoint.dir`. Only a local session may do without that setting."""
     context = spark.sparkContext
@@ -85,13 +109,9 @@ def stage_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFra
     Its own staged tables are removed at the end. Its shuffle files go as soon as each query has ended,
     instead of whenever their plan happens to be garbage collected.
     """
-    folder, cleans_up = scratch_folder(spark, "stage"), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
-        with short_lived_scratch(spark):
-            return _stage_in(folder, steps())
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleans_up)
+    folder = scratch_folder(spark, "stage")
+    with setting_default(spark, _SHUFFLE_CLEANUP, "true"), short_lived_scratch(spark):
+        return _stage_in(folder, steps())
 
 
 def _stage_in(folder: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:

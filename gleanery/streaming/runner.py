@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.schemas import TABLES
-from gleanery.session import short_lived_scratch
+from gleanery.session import setting_default, short_lived_scratch
 from gleanery.sources.store import Commit, Store
 
 # By default Spark passes over a file that arrives dated a week before the newest one.
@@ -40,8 +40,8 @@ def drain(
 
     Progress is kept in the store's `_streams/<name>`. Each batch's number is published in the same
     commit as its rows, so a batch that Spark repeats after a stop is recognised and writes nothing.
-    No state here expires, so the session is set to keep it in RocksDB, off the heap, unless it has
-    chosen a state store itself.
+    No state here expires, so it is kept in RocksDB, off the heap, unless the session has chosen a state
+    store itself.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -55,15 +55,14 @@ def drain(
                 apply_batch(commit, batch)
                 commit.marks[f"stream.{name}"] = progress
 
-    if not stream.sparkSession.conf.get(_STATE_SETTING, None):
-        stream.sparkSession.conf.set(_STATE_SETTING, _STATE_ON_DISK)
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.path}/_streams/{name}")
-        .trigger(availableNow=True)
-        .foreachBatch(on_batch)
-        .start()
-    )
+    with setting_default(stream.sparkSession, _STATE_SETTING, _STATE_ON_DISK):
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{store.path}/_streams/{name}")
+            .trigger(availableNow=True)
+            .foreachBatch(on_batch)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:

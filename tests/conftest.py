@@ -15,12 +15,13 @@ from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # The time zone is deliberately not UTC: no result may depend on it.
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -104,7 +105,8 @@ def configure(spark, request):
     """Changes a setting of the session until the test ends."""
 
     def configure(name: str, value) -> None:
-        request.addfinalizer(partial(spark.conf.set, name, spark.conf.get(name)))
+        before = spark.conf.get(name, None)
+        request.addfinalizer(partial(spark.conf.set, name, before) if before else partial(spark.conf.unset, name))
         spark.conf.set(name, value)
 
     return configure
