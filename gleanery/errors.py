@@ -10,7 +10,7 @@ class MissingTable(GleaneryError):
 
 
 class ConcurrentWrite(GleaneryError):
-    """Another job changed a table while this one was working on it; nothing was published."""
+    """Another job wrote to the same place while this one was working; nothing was published."""
 
 
 class BadData(GleaneryError):

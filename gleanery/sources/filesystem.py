@@ -20,8 +20,11 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names in the folder that match a glob; none if the folder is missing."""
-        found = self._fs.globStatus(self._child(pattern)) or []
-        return sorted(status.getPath().getName() for status in found)
+        return [path.rpartition("/")[2] for path in self.paths(pattern)]
+
+    def paths(self, pattern: str) -> list[str]:
+        """The sorted whole paths below the folder that match a glob."""
+        return sorted(status.getPath().toString() for status in self._fs.globStatus(self._child(pattern)) or [])
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))

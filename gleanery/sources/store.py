@@ -1,34 +1,36 @@
-"""A folder of Parquet tables that change together or not at all.
+"""A folder of Parquet tables behind one atomic pointer.
 
-Plain Parquet can neither be replaced in one step nor be overwritten while it is read. So a job
-writes its rows to new folders and then adds one small, numbered JSON file to `_commits/` that
-names the folders of every table. Readers follow the highest number. A job that stops early leaves
-folders that nobody reads, and nothing is ever overwritten or deleted.
+Plain Parquet can neither be replaced in one step nor be overwritten while it is read. So a job writes its
+rows to new folders and then moves the *pointer*: a small JSON file that names the current folders of every
+table and holds the jobs' progress *marks*. A job that stops early leaves folders that nobody reads.
+
+Making a new file is the only atomic step that file systems have in common, so the pointer moves by
+appearing under the next number. Only the highest is ever read.
 """
 
 import json
-import threading
 import uuid
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
+from dataclasses import asdict, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.errors import ConcurrentWrite, MissingTable
+from gleanery.sources import names
 from gleanery.sources.filesystem import Folder
+from gleanery.sources.layout import Layout
 
-_PUBLISHING = threading.Lock()
+# The mark that lists the namespaces which follow the store.
+_NAMESPACES = "namespaces"
 
 
 class Snapshot:
-    """The tables of a store as one commit left them. Later commits do not affect it."""
+    """The tables and marks of a store as the pointer named them when it was read."""
 
-    def __init__(self, store: "Store", version: int, tables: dict, marks: dict[str, Any]):
+    def __init__(self, store: "Store", version: int, tables: dict[str, Layout], marks: dict[str, Any]):
         self.store = store
         self.spark = store.spark
         self.version = version
@@ -47,33 +49,7 @@ class Snapshot:
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Scan a table. Columns of `schema` that its older files lack read as null."""
         self.require(name)
-        return self._scan(name, self.tables[name]["paths"], schema)
-
-    def read_since(self, version: int, name: str, schema: StructType | None = None) -> DataFrame:
-        """Scan only the files that a table has gained after a commit, rewritten ones included."""
-        self.require(name)
-        earlier = set(self.store.snapshot(version).tables.get(name, {}).get("paths", ()))
-        return self._scan(name, [path for path in self.tables[name]["paths"] if path not in earlier], schema)
-
-    def _scan(self, name: str, paths: list[str], schema: StructType | None) -> DataFrame:
-        table = self.tables[name]
-        schema = schema or StructType.fromJson(table["schema"])
-        # Spark reads several partitioned folders in one scan only if told their common parent.
-        by_parent = defaultdict(list)
-        for path in paths:
-            parent = (path.rpartition("/write=")[0] or None) if table["partition_by"] else None
-            by_parent[parent].append(path)
-        scans = [
-            self.spark.read.schema(schema)
-            .options(**({"basePath": parent} if parent else {}))
-            .parquet(*group)
-            .select(*schema.names)
-            for parent, group in by_parent.items()
-        ]
-        if not scans:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        return reduce(DataFrame.union, scans)
+        return self.tables[name].scan(self.spark, schema)
 
 
 class Commit(Snapshot):
@@ -83,15 +59,11 @@ class Commit(Snapshot):
     tables. Different tables of one commit may be written from different threads.
     """
 
-    def __init__(self, base: Snapshot):
-        super().__init__(base.store, base.version, dict(base.tables), dict(base.marks))
-
     def create(self, name: str, schema: StructType, partition_by: str | None = None) -> bool:
         """Create an empty table unless it exists, and tell whether it was created."""
-        if self.has(name):
-            return False
-        self.tables[name] = {"schema": schema.jsonValue(), "partition_by": partition_by, "paths": []}
-        return True
+        is_new = not self.has(name)
+        self.tables.setdefault(name, Layout(schema.jsonValue(), partition_by))
+        return is_new
 
     def adopt(self, name: str, path: str) -> None:
         """Add existing Parquet files to a table without copying them.
@@ -99,71 +71,59 @@ class Commit(Snapshot):
         The store never changes them, and their owner must not either.
         """
         self.require(name)
-        table, path = self.tables[name], Folder(self.spark, path).path
-        if path not in table["paths"]:
-            self.tables[name] = {**table, "paths": [*table["paths"], path]}
-
-    def share(self, source: Snapshot, name: str) -> None:
-        """Start a table as that of another store, on the same terms as `adopt`."""
-        source.require(name)
-        self.tables.setdefault(name, source.tables[name])
-
-    def highest(self, name: str, column: str) -> int:
-        """The greatest number, at least 0, that a serial column has held.
-
-        It is remembered, so only the files added since the last time are read.
-        """
-        mark = f"highest.{name}.{column}"
-        known = self.marks.get(mark, {"version": 0, "value": 0})
-        found = self.read_since(known["version"], name).agg(F.max(column)).collect()[0][0]
-        self.marks[mark] = {"version": self.version, "value": max(known["value"], found or 0)}
-        return self.marks[mark]["value"]
+        table = self.tables[name].unbucketed()
+        self.tables[name] = replace(table, paths=[*table.paths, *table.leaves_of(Folder(self.spark, path))])
 
     def append(self, name: str, rows: DataFrame, rebalance: bool = False) -> DataFrame:
         """Add rows to a table, creating it if need be, and return a scan of the added rows.
 
         `rebalance` spends a shuffle on getting few files of even size.
         """
-        self.create(name, rows.schema)
-        return self._write(name, rows, self.tables[name]["paths"], rebalance)
+        return self.replace(name, rows, rebalance, keep=lambda partition: True)
 
-    def replace(self, name: str, rows: DataFrame, rebalance: bool = False) -> DataFrame:
-        """Make `rows` the whole content of a table and return a scan of it."""
+    def replace(
+        self, name: str, rows: DataFrame, rebalance: bool = False, keep: Callable[[str | None], bool] | None = None
+    ) -> DataFrame:
+        """Make `rows` the content of a table, but for the partitions to `keep`, and return a scan of them."""
         self.create(name, rows.schema)
-        return self._write(name, rows, [], rebalance)
+        table, folder = self.tables[name].unbucketed(), self.new_folder(name)
+        if rebalance:
+            rows = rows.hint("rebalance", *filter(None, [table.partition_by]))
+        rows.write.parquet(folder.path, partitionBy=table.partition_by)
+        written = Layout(rows.schema.jsonValue(), table.partition_by, table.leaves_of(folder))
+        self.tables[name] = table.only(keep).extended(written) if keep else written
+        return written.scan(self.spark)
 
-    def clear(self, name: str) -> None:
-        """Leave a table without rows."""
-        self.tables[name] = {**self.tables[name], "paths": []}
+    def forget(self, name: str) -> None:
+        """Take a table, if there is one, out of the store. Its files stay."""
+        self.tables.pop(name, None)
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str], rebalance: bool = False) -> DataFrame:
-        table = self.tables[name]
-        if rebalance:
-            rows = rows.hint("rebalance", *filter(None, [table["partition_by"]]))
-        path = f"{self.store.path}/{name}/write=w{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=table["partition_by"])
-        fields = {field.name: field for field in StructType.fromJson(table["schema"]) if kept}
-        fields.update((field.name, field) for field in rows.schema)
-        schema = StructType(list(fields.values())).jsonValue()
-        self.tables[name] = {**table, "schema": schema, "paths": [*kept, path]}
-        return self._scan(name, [path], rows.schema)
+    def new_folder(self, name: str) -> Folder:
+        """Where a write to a table may go. It does not exist yet."""
+        return Folder(self.spark, f"{self.store.path}/{name}/write=w{uuid.uuid4().hex}")
 
 
 class Store:
-    """The tables kept under one folder."""
+    """The tables kept under one folder. Any number of jobs may read them, and one at a time may write."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._log = Folder(spark, f"{path}/_commits")
-        self.path = self._log.path.removesuffix("/_commits")
-        self._known_version = 0
+        self._pointers = Folder(spark, f"{path}/_commits")
+        self.path = self._pointers.path.removesuffix("/_commits")
+        self._version = 0
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The store as it is now, or as it was after the commit numbered `version`."""
-        version = self._latest_version() if version is None else version
-        if version == 0:
-            return Snapshot(self, 0, {}, {})
-        return Snapshot(self, version, **json.loads(self._log.read_text(_log_name(version))))
+    def snapshot(self) -> Snapshot:
+        """The store as it is now. The pointer's numbers have no gaps, so growing steps find it without a listing."""
+        version, step = self._version, 1
+        while step:
+            if self._pointers.has(_file_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        self._version = version
+        pointer = json.loads(self._pointers.read_text(_file_name(version))) if version else {}
+        tables = {name: Layout(**layout) for name, layout in pointer.get("tables", {}).items()}
+        return Snapshot(self, version, tables, pointer.get("marks", {}))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         return self.snapshot().read(name, schema)
@@ -172,54 +132,27 @@ class Store:
     def commit(self) -> Iterator[Commit]:
         """Collect changes in a `with` block and publish them if it ends without an error."""
         base = self.snapshot()
-        commit = Commit(base)
+        commit = Commit(self, base.version, dict(base.tables), dict(base.marks))
         yield commit
-        tables, marks = _changed(base.tables, commit.tables), _changed(base.marks, commit.marks)
-        if tables or marks:
-            self._publish(base, tables, marks)
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have built up into files of even size."""
-        with self.commit() as commit:
-            commit.replace(name, commit.read(name), rebalance=True)
+        if (commit.tables, commit.marks) != (base.tables, base.marks):
+            self._publish(commit)
+        for namespace in commit.marks.get(_NAMESPACES, ()):
+            names.refresh(self.spark, namespace, self.path, commit.tables)
 
-    def unused_folders(self) -> list[str]:
-        """The data folders that the latest commit does not need.
+    def name_tables(self, namespace: str) -> None:
+        """Make every table readable in SQL as `<namespace>.<table>`, now and after each later job.
 
-        They are safe to delete once no job is running and no reader holds an older snapshot.
+        No row is copied, and naming again changes nothing. See `gleanery.sources.names`.
         """
-        unused = []
-        for name, table in self.snapshot().tables.items():
-            home = Folder(self.spark, f"{self.path}/{name}")
-            unused += {f"{home.path}/{folder}" for folder in home.names("write=*")} - set(table["paths"])
-        return sorted(unused)
-
-    def _publish(self, base: Snapshot, tables: dict, marks: dict) -> None:
-        with _PUBLISHING:
-            while True:
-                latest = self.snapshot()
-                contested = sorted(_changed(base.tables, latest.tables).keys() & tables.keys())
-                if contested:
-                    raise ConcurrentWrite(f"another job changed {', '.join(contested)}; run again")
-                state = {"tables": latest.tables | tables, "marks": latest.marks | marks}
-                if self._log.create_text(_log_name(latest.version + 1), json.dumps(state)):
-                    return
-
-    def _latest_version(self) -> int:
-        """Commits are numbered without gaps, so growing steps find the last without a listing."""
-        version, step = self._known_version, 1
-        while step:
-            if self._log.has(_log_name(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        self._known_version = version
-        return version
-
+        names.claim(self.spark, namespace, self.path)
+        with self.commit() as commit:
+            commit.marks[_NAMESPACES] = sorted({*commit.marks.get(_NAMESPACES, ()), namespace})
 
-def _log_name(version: int) -> str:
-    return f"{version:010d}.json"
+    def _publish(self, commit: Commit) -> None:
+        pointer = {"tables": {name: asdict(layout) for name, layout in commit.tables.items()}, "marks": commit.marks}
+        if not self._pointers.create_text(_file_name(commit.version + 1), json.dumps(pointer)):
+            raise ConcurrentWrite(f"another job changed {self.path} first; run again")
 
 
-def _changed(before: dict, after: dict) -> dict:
-    return {name: value for name, value in after.items() if before.get(name) != value}
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -9,7 +9,7 @@ from gleanery.errors import MissingTable
 from gleanery.schemas import TABLES
 from gleanery.session import scratch_folder
 from gleanery.sources.filesystem import Folder
-from gleanery.sources.store import Commit, Store
+from gleanery.sources.store import Commit, Snapshot, Store
 
 # The tables that are laid out in one folder per day, and the column that names the day.
 PARTITION_COLUMNS = {"raw_pages": "crawl_date", "api_responses": "sync_date"}
@@ -40,6 +40,29 @@ def ensure_table(commit: Commit, name: str) -> bool:
     return commit.create(name, TABLES[name], PARTITION_COLUMNS.get(name))
 
 
+def highest_id(snapshot: Snapshot, name: str, column: str = "id") -> int:
+    """The greatest number, at least 0, that a serial column has held.
+
+    It is kept as a mark, so that next time Parquet's statistics rule out all but the newer rows.
+    """
+    mark = f"highest_id.{name}"
+    known = snapshot.marks.get(mark, 0)
+    snapshot.marks[mark] = snapshot.read(name).where(F.col(column) > known).agg(F.max(column)).first()[0] or known
+    return snapshot.marks[mark]
+
+
+def superseded_folders(store: Store, *names: str) -> list[str]:
+    """The folders that the store has written, for these tables or for all, and no longer reads.
+
+    No job deletes them. That is safe once no job is running and no reader holds an earlier snapshot.
+    """
+    current = {path for layout in store.snapshot().tables.values() for path in layout.paths}
+    partly_current, home, found = {path.rpartition("/")[0] for path in current}, Folder(store.spark, store.path), []
+    for write in (path for name in names or ["*"] for path in home.paths(f"{name}/write=*")):
+        found += Folder(store.spark, write).paths("*=*") if write in partly_current else [write]
+    return sorted(set(found) - current)
+
+
 def copy_tables(folder: str, store: Store, *names: str) -> None:
     """Start the named tables of `store` from those of `folder`; tables it has stay as they are.
 
@@ -49,8 +72,9 @@ def copy_tables(folder: str, store: Store, *names: str) -> None:
     with store.commit() as commit:
         for name in (name for name in names if not commit.has(name)):
             if source.version:
+                source.require(name)
                 for shared in (name, *filter(source.has, _COMPANIONS.get(name, ()))):
-                    commit.share(source, shared)
+                    commit.tables.setdefault(shared, source.tables[shared])
             else:
                 ensure_table(commit, name)
                 commit.adopt(name, _parquet_path(store.spark, folder, name))

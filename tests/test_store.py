@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery import session
+from gleanery import cli, session
 from gleanery.errors import ConcurrentWrite, MissingTable
 from gleanery.plans import landing
 from gleanery.sources.store import Store
-from gleanery.sources.tables import copy_tables, read_table
+from gleanery.sources.tables import copy_tables, highest_id, read_table, superseded_folders
 from tests.builders import LONG_AGO, day
 from tests.comparing import assert_same_rows, rows_of
 
@@ -39,18 +39,15 @@ def test_a_table_can_be_replaced_from_itself_under_a_reader(spark, store):
     with store.commit() as commit:
         commit.replace("a", before.withColumn("id", F.col("id") + 10))
     assert (ids(before), ids(store.read("a"))) == ([0, 1], [10, 11])
-    assert ids(store.snapshot(1).read("a")) == [0, 1]
 
 
-def test_overlapping_commits_merge_unless_they_change_one_table(spark, store):
+def test_of_two_overlapping_commits_the_later_is_refused_whole(spark, store):
     other = Store(spark, store.path)
-    with store.commit() as outer, other.commit() as inner:
-        outer.append("a", spark.range(1))
-        inner.append("b", spark.range(2))
     with pytest.raises(ConcurrentWrite), store.commit() as outer, other.commit() as inner:
         outer.append("a", spark.range(7, 8))
+        outer.append("b", spark.range(1))
         inner.append("a", spark.range(9, 10))
-    assert (ids(store.read("a")), ids(store.read("b"))) == ([0, 9], [0, 1])
+    assert ids(store.read("a")) == [9] and not store.snapshot().has("b")
 
 
 def test_the_latest_of_many_commits_is_found(spark, store):
@@ -65,25 +62,25 @@ def test_a_serial_number_is_never_handed_out_again(spark, store):
         with store.commit() as commit:
             getattr(commit, write)("a", spark.range(rows))
         with store.commit() as commit:
-            assert commit.highest("a", "id") == highest
+            assert highest_id(commit, "a") == highest
 
 
 def test_a_commit_names_folders_however_many_files_they_hold(spark, store):
     with store.commit() as commit:
         commit.append("a", spark.range(0, 40, numPartitions=4))
         commit.append("b", spark.range(3))
-        commit.clear("b")
-    assert [len(table["paths"]) for table in store.snapshot().tables.values()] == [1, 0]
-    assert (ids(store.read("a")), ids(store.read("b"))) == (list(range(40)), [])
+        commit.forget("b")
+    assert [len(layout.paths) for layout in store.snapshot().tables.values()] == [1]
+    assert ids(store.read("a")) == list(range(40))
 
 
 def test_compacting_keeps_the_rows_and_deletes_nothing(spark, store):
     for start in (0, 10):
         with store.commit() as commit:
             commit.append("a", spark.range(start, start + 10, numPartitions=3))
-    store.compact("a")
+    cli.compact_tables(store, ["a"])
     assert ids(store.read("a")) == list(range(20)) and len(store.read("a").inputFiles()) == 1
-    assert [Path(path.removeprefix("file:")).is_dir() for path in store.unused_folders()] == [True] * 2
+    assert [Path(path.removeprefix("file:")).is_dir() for path in superseded_folders(store)] == [True] * 2
 
 
 def test_preparing_twice_creates_nothing_and_keeps_every_row(store_with):
