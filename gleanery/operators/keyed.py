@@ -9,10 +9,12 @@ from functools import reduce
 from operator import and_
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.operators.joins import broadcast_if_small, fits_broadcast
+from gleanery.operators.bloom import BloomFilter
+from gleanery.operators.joins import fits_broadcast
 from gleanery.session import stage
 
 # `monotonically_increasing_id` keeps the row's place in its task in the lower 33 bits.
@@ -59,13 +61,35 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
 
 
 def among(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows with a key of the staged `batch`. The others are dropped unshuffled while it is small."""
-    return rows.join(broadcast_if_small(batch.select(key)), key, "left_semi").select(*rows.columns)
+    """The rows with a key of the staged `batch`. Hardly any others are shuffled, whatever its size."""
+    keys = batch.select(key)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi").select(*rows.columns)
+    return BloomFilter.of(keys, [key]).passing(rows).join(keys.hint("merge"), key, "left_semi").select(*rows.columns)
 
 
 def apart_from(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows without a key of the staged `batch`. They are not shuffled while it is small."""
-    return rows.join(broadcast_if_small(batch.select(key)), key, "left_anti").select(*rows.columns)
+    """The rows without a key of the staged `batch`. Hardly any of them are shuffled, whatever its size."""
+    keys = batch.select(key)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_anti").select(*rows.columns)
+    bloom = BloomFilter.of(keys, [key])
+    return bloom.stopped(rows).unionByName(bloom.passing(rows).join(keys.hint("merge"), key, "left_anti"))
+
+
+def with_row_address(rows: DataFrame) -> DataFrame:
+    """Add `address`, a hash of the row's file and its place there, which tells even exact copies apart.
+
+    So one of several wide rows can be chosen from their narrow columns, and fetched in a later scan. Rows
+    that do not come straight from one Parquet scan have no such place, and are staged first.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        origin = None
+    if origin is None or "row_index" not in rows.select(origin).schema[0].dataType.names:
+        return with_row_address(stage(rows))
+    return rows.withColumn("address", F.xxhash64(origin["file_path"], origin["row_index"]))
 
 
 def new_wide_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -2,28 +2,33 @@
 
 A key's last version replaces its whole document; fields never merge and nothing is deleted. Each
 row remembers which versions it came from, so merging the same responses again, or older ones
-later, cannot undo anything.
+later, cannot undo anything. The tables are bucketed by key, so a load shuffles only its own documents.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.functions import json_values as J
 from gleanery.operators.constraints import dangling
-from gleanery.operators.joins import balanced_join, fits_broadcast
+from gleanery.operators.joins import balanced_join
+from gleanery.operators.tallies import Tally
 from gleanery.plans.goals import feeds
 from gleanery.plans.goals.feeds import FEEDS, GOALS, MEMBERS, TEAMS, USERS, Feed
 from gleanery.plans.quarantine import set_aside, stop_on_any
 from gleanery.schemas import BIGINT, DATE, INT, TABLES, columns
 from gleanery.session import side_by_side, stage
+from gleanery.sources.buckets import KeyedTable
 from gleanery.sources.store import Commit, Snapshot, Store
 
-# The mark that tells how far the latest sync has come.
+# The mark that tells how far the latest sync has come, and what its loads have counted.
 SYNC_MARK = "sync"
+# The table that goes on showing the goals as the latest sync found them. It has no files of its own.
+GOALS_BEFORE_SYNC = "goals_raw_before_sync"
 
 VERSION = columns(sync_date=DATE, goal_status=INT, response_id=BIGINT, position=INT)
 
@@ -35,52 +40,55 @@ def raw_schema(feed: Feed) -> StructType:
 
 def winners(records: DataFrame, feed: Feed) -> DataFrame:
     """A feed's records as rows of its raw table: each key's last version, with the time of its first."""
-    incoming = records.where((F.col("feed") == feed.name) & F.col("key").isNotNull()).select(
-        F.col("key").alias(feed.key),
-        F.col("fetched_at").alias("datetime_load"),
-        F.col("record").alias(feed.document),
-        feeds.load_order().alias("first_version"),
-        feeds.load_order().alias("last_version"),
-    )
-    return _one_row_per_key(incoming, feed).withColumn(feed.document, J.as_json(F.col(feed.document)))
+    first = F.struct(feeds.load_order().alias("first_version"), F.col("fetched_at").alias("datetime_load"))
+    last = F.struct(feeds.load_order().alias("last_version"), "record")
+    picked = _versions(records, feed).groupBy(feed.key).agg(F.min(first).alias("first"), F.max(last).alias("last"))
+    rows = picked.select(feed.key, "first.*", "last.*").withColumn(feed.document, J.as_json(F.col("record")))
+    return rows.select(*raw_schema(feed).names)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, feed: Feed) -> DataFrame:
-    """The rows of a raw table after `changes`, which are results of `winners`, have been applied.
+    """The rows of a raw table after the `winners` in `changes`, and whether each `is_replaced`.
 
-    `datetime_load` is when the key was first seen: a stored row keeps its own. While the changed keys
-    are few, the other documents are passed on without a shuffle.
+    `datetime_load` is when the key was first seen. A row without versions is older than any with one, so
+    it keeps its own.
     """
-    keys = changes.select(feed.key)
-    if not fits_broadcast(keys):
-        return _one_row_per_key(stored.unionByName(changes), feed)
-    touched, untouched = (stored.join(F.broadcast(keys), feed.key, how) for how in ("left_semi", "left_anti"))
-    return untouched.unionByName(_one_row_per_key(touched.unionByName(changes), feed))
-
-
-def _one_row_per_key(rows: DataFrame, feed: Feed) -> DataFrame:
-    """A null version sorts first, so a row without versions is older than any with one."""
-    merged = rows.groupBy(feed.key).agg(
-        F.min(F.struct("first_version", "datetime_load")).alias("first"),
-        F.max(F.struct("last_version", feed.document)).alias("last"),
-    )
-    return merged.select(feed.key, "first.*", "last.*").select(*raw_schema(feed).names)
 
-
-def merge_feed(commit: Commit, staged_records: DataFrame, feed: Feed) -> None:
-    """Apply a feed's versions to its raw table."""
-    stored = commit.read(feed.table, raw_schema(feed))
-    commit.replace(feed.table, upsert(stored, winners(staged_records, feed), feed))
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        first, last = F.struct("first_version", "datetime_load"), F.struct("last_version", feed.document)
+        return rows.select(feed.key, first.alias(f"{name}_first"), last.alias(f"{name}_last"))
+
+    stays = F.col("new_last").isNull() | (F.col("old_last.last_version") >= F.col("new_last.last_version"))
+    merged = side(stored, "old").join(side(changes, "new").hint("merge"), feed.key, "full")
+    return merged.select(
+        feed.key,
+        F.least("old_first", "new_first").alias("first"),
+        F.when(stays, F.col("old_last")).otherwise(F.col("new_last")).alias("last"),
+        (F.col("old_last").isNotNull() & F.col("new_last").isNotNull()).alias("is_replaced"),
+    ).select(feed.key, "first.*", "last.*", "is_replaced")
+
+
+def merge_feed(commit: Commit, staged_records: DataFrame, feed: Feed) -> dict[str, int]:
+    """Apply a feed's versions to the cells of its raw table that they touch, and count what that did."""
+    tally = Tally(replaced=F.col("is_replaced"))
+    before, after = KeyedTable(commit, feed.table, feed.key, raw_schema(feed)).rewrite(
+        _versions(staged_records, feed), lambda stored: tally.watch(upsert(stored, winners(staged_records, feed), feed))
+    )
+    replaced = tally["replaced"]
+    changed = {"inserted": after - before, "replaced": replaced, "untouched": before - replaced}
+    return {"rows_before": before, **changed, "rows_after": after}
 
 
-def set_aside_rejects(commit: Commit, staged_records: DataFrame) -> None:
-    """Add to `unusable_responses` and `skipped_records` what they do not hold yet."""
-    unusable, skipped = feeds.unusable(staged_records), feeds.skipped(staged_records)
+def set_aside_rejects(commit: Commit, staged_records: DataFrame) -> dict[str, Tally]:
+    """Add to `skipped_records` and `unusable_responses` what they do not hold yet; count all that by feed."""
+    skipped, failed = (Tally(**{feed.name: _is_of(feed) for feed in FEEDS}) for _ in range(2))
+    position = ["response_id", "position"]
     side_by_side(
         commit.spark,
-        lambda: set_aside(commit, "unusable_responses", unusable, ["response_id"]),
-        lambda: set_aside(commit, "skipped_records", skipped, ["response_id", "position"]),
+        lambda: set_aside(commit, "skipped_records", feeds.skipped(staged_records), position, skipped),
+        lambda: set_aside(commit, "unusable_responses", feeds.unusable(staged_records), ["response_id"], failed),
     )
+    return {"skipped_records": skipped, "failed_responses": failed}
 
 
 def ingest(
@@ -117,31 +125,31 @@ def sync(
 ) -> DataFrame:
     """Load all four feeds, the members after the teams, and report per table what changed.
 
-    Each load is published as it ends. If the run stops, calling this again with the same `run_id`
-    does only the missing loads. The store is ready for a rebuild once all four are in.
-    `member_responses` supplies further responses, and is called once the teams are stored.
+    The three lists are published together, and then the members. If the run stops, calling this again with
+    the same `run_id` does only the missing loads. The store is ready for a rebuild once all four are in.
+    `member_responses` supplies further responses, and is called once the teams are stored. The report is
+    counted by the writes themselves.
     """
     store.snapshot().require(*(feed.table for feed in FEEDS))
-    records = _staged_records(responses, FEEDS, strict)
+    records, lists = _staged_records(responses, FEEDS, strict), (USERS, TEAMS, GOALS)
     with store.commit() as commit:
         run = commit.marks.get(SYNC_MARK)
         if run is None or run["ready"] or run["id"] != run_id:
-            run = commit.marks[SYNC_MARK] = {"id": run_id, "start": commit.version, "ready": False}
-
-    def load(feed: Feed, rows: DataFrame) -> None:
-        with store.commit() as commit:
-            if commit.marks.get(f"{SYNC_MARK}.{feed.name}") != run["start"]:
-                merge_feed(commit, rows, feed)
-                commit.marks[f"{SYNC_MARK}.{feed.name}"] = run["start"]
-
-    side_by_side(store.spark, *(partial(load, feed, records) for feed in (USERS, TEAMS, GOALS)))
+            commit.tables[GOALS_BEFORE_SYNC] = commit.tables[GOALS.table]
+            counted = side_by_side(store.spark, *(partial(merge_feed, commit, records, feed) for feed in lists))
+            loads = {feed.name: counts for feed, counts in zip(lists, counted)}
+            run = commit.marks[SYNC_MARK] = {"id": run_id, "ready": False, "loads": loads}
     if member_responses:
         records = records.unionByName(_staged_records(member_responses(), [MEMBERS], strict=False))
     with store.commit() as commit:
-        taken = _without_strays(records, commit)
-        _load_and_set_aside(commit, taken, MEMBERS)
-        commit.marks[SYNC_MARK] = {**run, "ready": True}
-    return _report(store.snapshot(run["start"]), commit, taken)
+        counts, rejects = _load_and_set_aside(commit, _without_strays(records, commit), MEMBERS)
+        loads = run["loads"] | {MEMBERS.name: counts}
+        commit.marks[SYNC_MARK] = {"id": run_id, "ready": True, "loads": loads}
+    report = [
+        {"table_name": feed.table, **loads[feed.name], **{name: tally[feed.name] for name, tally in rejects.items()}}
+        for feed in FEEDS
+    ]
+    return store.spark.createDataFrame(pa.Table.from_pylist(report))
 
 
 def all_documents(store: Store) -> DataFrame:
@@ -161,14 +169,16 @@ def all_documents(store: Store) -> DataFrame:
     return reduce(DataFrame.union, tables)
 
 
-def before_latest_sync(store: Store) -> Snapshot:
-    """The store as its latest sync found it, or as it is if it has never been synced."""
-    run = store.snapshot().marks.get(SYNC_MARK)
-    return store.snapshot(run["start"] if run else None)
+def _is_of(feed: Feed) -> Column:
+    return F.col("feed") == feed.name
 
 
-def _load_and_set_aside(commit: Commit, records: DataFrame, feed: Feed) -> None:
-    side_by_side(
+def _versions(records: DataFrame, feed: Feed) -> DataFrame:
+    return records.where(_is_of(feed) & F.col("key").isNotNull()).withColumn(feed.key, F.col("key"))
+
+
+def _load_and_set_aside(commit: Commit, records: DataFrame, feed: Feed) -> list:
+    return side_by_side(
         commit.spark, partial(merge_feed, commit, records, feed), partial(set_aside_rejects, commit, records)
     )
 
@@ -192,45 +202,3 @@ def _without_strays(records: DataFrame, snapshot: Snapshot) -> DataFrame:
     unknown = dangling(details, "team_id", snapshot.read(TEAMS.table).select("team_id"))
     asked = balanced_join(details, stage(unknown.select("team_id")), "team_id", "left_anti")
     return records.where(~is_detail).unionByName(asked)
-
-
-def _report(before: Snapshot, after: Snapshot, records: DataFrame) -> DataFrame:
-    """Count, for every raw table, the distinct things of each kind that the run met."""
-
-    def things(
-        rows: DataFrame, feed: Column | str, kind: Column | str, number: Column | str, at: Column | int = 0
-    ) -> DataFrame:
-        return rows.select(F.lit(feed), F.lit(kind), number, F.lit(at))
-
-    is_version = F.col("key").isNotNull()
-    kind = F.when(is_version, "version").when(F.col("position").isNull(), "failed").otherwise("skipped")
-    met = things(
-        records.where(is_version | F.col("problem").isNotNull()),
-        F.col("feed"),
-        kind,
-        F.coalesce("key", "response_id"),
-        F.when(is_version, 0).otherwise(F.col("position")),
-    )
-    for feed in FEEDS:
-        met = met.union(things(before.read(feed.table), feed.name, "before", feed.key))
-        met = met.union(things(after.read(feed.table), feed.name, "after", feed.key))
-    kinds = ("before", "after", "version", "skipped", "failed")
-    flagged = (
-        met.toDF("feed", "kind", "number", "position")
-        .groupBy("feed", "number", "position")
-        .agg(*(F.bool_or(F.col("kind") == name).alias(name) for name in kinds))
-    )
-    stored, written, loaded, was_skipped, failed = map(F.col, kinds)
-    counts = {
-        "rows_before": stored,
-        "inserted": loaded & ~stored,
-        "replaced": loaded & stored,
-        "untouched": stored & ~loaded,
-        "rows_after": written,
-        "skipped_records": was_skipped,
-        "failed_responses": failed,
-    }
-    counted = flagged.groupBy("feed").agg(*(F.count_if(c).alias(name) for name, c in counts.items()))
-    names = F.create_map(*(F.lit(text) for feed in FEEDS for text in (feed.name, feed.table)))
-    tables = after.spark.range(1, numPartitions=1).select(F.explode(names).alias("feed", "table_name"))
-    return tables.join(counted, "feed", "left").drop("feed").fillna(0)

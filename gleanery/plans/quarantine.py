@@ -3,17 +3,22 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gleanery.errors import BadData
-from gleanery.operators.keyed import absent_from
+from gleanery.operators.tallies import Tally
 from gleanery.sources.store import Commit
 
 
-def set_aside(commit: Commit, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-    """Add rows to a quarantine table, except those whose key an earlier run has put there."""
-    if commit.has(table):
-        rows = absent_from(rows, commit.read(table), key)
-    commit.append(table, rows, rebalance=True)
+def set_aside(commit: Commit, table: str, rows: DataFrame, key: Sequence[str], tally: Tally | None = None) -> None:
+    """Add rows, unique by `key`, to a quarantine table, except those that an earlier run has put there.
+
+    The `tally` counts them all.
+    """
+    commit.create(table, rows.schema)
+    known = commit.read(table).select(F.struct(*key).alias("_known"))
+    marked = rows.join(known, F.struct(*key) == F.col("_known"), "left").hint("rebalance")
+    commit.append(table, (tally.watch(marked) if tally else marked).where(F.col("_known").isNull()).drop("_known"))
 
 
 def stop_on_any(rows: DataFrame, what: str) -> None:

@@ -1,8 +1,8 @@
 """Keeping the goal tables current as API responses arrive, late or twice.
 
-A batch only appends its winning versions to a table of changes, so its cost follows its own size.
-`current_documents` and `current_metrics` show the tables with the changes applied, as of the latest
-batch. Once a stream has drained, that result is written and the changes are cleared.
+Every batch is merged into the tables themselves and published with the stream's progress, so a reader sees
+all finished batches, during the run or after a stop. The tables are bucketed by key: a batch rewrites only
+the cells that it touches, and shuffles no stored row.
 
 Both streams remember the version behind every row, so the result does not depend on the order of
 arrival or on where batches end.
@@ -13,46 +13,34 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.keyed import among, apart_from, last_per_key
+from gleanery.operators.keyed import among, last_per_key
 from gleanery.plans.goals import feeds, typed
-from gleanery.plans.goals.feeds import FEEDS, GOALS, Feed
+from gleanery.plans.goals.feeds import FEEDS, GOALS
 from gleanery.plans.goals.shapes import stored_records
-from gleanery.plans.goals.sync import VERSION, raw_schema, set_aside_rejects, upsert, winners
-from gleanery.schemas import BIGINT, STRING, TABLES, columns
+from gleanery.plans.goals.sync import VERSION, merge_feed, set_aside_rejects
+from gleanery.schemas import BIGINT, TABLES, columns
 from gleanery.session import side_by_side, stage
-from gleanery.sources.store import Commit, Snapshot, Store
+from gleanery.sources.buckets import KeyedTable
+from gleanery.sources.store import Commit, Store
 from gleanery.streaming.runner import Inbox, drain
 
+_APPLIED = "live_goal_versions"
+
 
 def stream_raw_tables(responses: Inbox, store: Store, then_rebuild: bool = True) -> None:
     """Merge each batch into the four raw tables, and rebuild the typed tables once drained."""
-    with store.commit() as commit:
-        commit.require(*(feed.table for feed in FEEDS))
-        for feed in FEEDS:
-            commit.create(_changes(feed), raw_schema(feed))
+    store.snapshot().require(*(feed.table for feed in FEEDS))
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         records = stage(feeds.records(batch), partition_by="feed")
-        appends = (partial(commit.append, _changes(feed), winners(records, feed)) for feed in FEEDS)
-        side_by_side(store.spark, *appends, partial(set_aside_rejects, commit, records))
-
-    def settle(feed: Feed) -> None:
-        with store.commit() as commit:
-            if not commit.read(_changes(feed)).isEmpty():
-                commit.replace(feed.table, current_documents(commit, feed))
-            commit.clear(_changes(feed))
+        merges = (partial(merge_feed, commit, records, feed) for feed in FEEDS)
+        side_by_side(store.spark, *merges, partial(set_aside_rejects, commit, records))
 
     drain(responses.read(store.spark, "api_responses"), store, "raw_tables", apply_batch)
-    side_by_side(store.spark, *(partial(settle, feed) for feed in FEEDS))
     if then_rebuild:
         typed.rebuild(store, store)
 
 
-def current_documents(snapshot: Snapshot, feed: Feed) -> DataFrame:
-    """A streamed raw table as of the latest batch."""
-    return upsert(snapshot.read(feed.table, raw_schema(feed)), snapshot.read(_changes(feed)), feed)
-
-
 def stream_metrics(responses: Inbox, store: Store) -> None:
     """Keep `live_metrics` current: a goal's newest version replaces all of that goal's rows.
 
@@ -61,45 +49,25 @@ def stream_metrics(responses: Inbox, store: Store) -> None:
     goal that has no metrics left.
     """
     with store.commit() as commit:
-        commit.create("live_goal_changes", columns(key=BIGINT, version=VERSION, record=STRING))
-        if commit.create("live_goal_versions", columns(goal_id=BIGINT, version=VERSION)):
-            stored = stored_records(commit.read(GOALS.table, TABLES[GOALS.table]), GOALS)
-            _replace_all(commit, _metric_tables(stored))
+        if commit.create(_APPLIED, columns(goal_id=BIGINT, version=VERSION)):
+            tables = _metric_tables(stored_records(commit.read(GOALS.table, TABLES[GOALS.table]), GOALS))
+            side_by_side(store.spark, *(partial(commit.replace, *table) for table in tables.items()))
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        versions = feeds.versions(batch, GOALS).select("key", feeds.load_order(), "record")
-        commit.append("live_goal_changes", last_per_key(versions, ["key"], ["version"]))
-
-    goal_responses = responses.read(store.spark, "api_responses").where(F.col("feed") == GOALS.name)
-    drain(goal_responses, store, "metrics", apply_batch)
-    with store.commit() as commit:
-        if not commit.read("live_goal_changes").isEmpty():
-            _replace_all(commit, current_metrics(commit))
-        commit.clear("live_goal_changes")
-
-
-def current_metrics(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """The three tables of `stream_metrics`, by name, as of the latest batch."""
-    changes = snapshot.read("live_goal_changes")
-    applied = among(snapshot.read("live_goal_versions").toDF("key", "applied"), changes, "key")
-    newer = stage(
-        last_per_key(changes, ["key"], ["version"])
-        .join(applied, "key", "left")
-        .where(F.col("applied").isNull() | (F.col("version") > F.col("applied")))
-    )
-    goals = newer.select(F.col("key").alias("goal_id"), "version")
-    return {
-        name: apart_from(snapshot.read(name), goals, "goal_id").unionByName(rows)
-        for name, rows in (_metric_tables(newer) | {"live_goal_versions": goals}).items()
-    }
+        versions = feeds.versions(batch, GOALS).select(F.col("key").alias("goal_id"), feeds.load_order(), "record")
+        latest = stage(last_per_key(versions, ["goal_id"], ["version"]))
+        applied = among(KeyedTable(commit, _APPLIED, "goal_id").near(latest), latest, "goal_id")
+        is_newer = F.col("applied").isNull() | (F.col("version") > F.col("applied"))
+        newer = stage(latest.join(applied.toDF("goal_id", "applied"), "goal_id", "left").where(is_newer))
+        tables = _metric_tables(newer.withColumnRenamed("goal_id", "key")) | {_APPLIED: newer.select(*applied.columns)}
 
+        def apply_to(name: str) -> None:
+            KeyedTable(commit, name, "goal_id").replace_keys(newer, tables[name])
 
-def _changes(feed: Feed) -> str:
-    return f"{feed.table}_changes"
+        side_by_side(store.spark, *(partial(apply_to, name) for name in tables))
 
-
-def _replace_all(commit: Commit, tables: dict[str, DataFrame]) -> None:
-    side_by_side(commit.spark, *(partial(commit.replace, *table) for table in tables.items()))
+    goal_responses = responses.read(store.spark, "api_responses").where(F.col("feed") == GOALS.name)
+    drain(goal_responses, store, "metrics", apply_batch)
 
 
 def _metric_tables(goal_records: DataFrame) -> dict[str, DataFrame]:

@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gleanery.plans.goals.feeds import USERS
+from gleanery.sources import buckets
 from gleanery.sources.filesystem import Folder
 from gleanery.sources.store import Store
+from gleanery.sources.tables import read_table
 from gleanery.streaming import catalog, goals
 from gleanery.streaming.replay import date_in_order, replay
 from gleanery.streaming.runner import Inbox
@@ -47,12 +48,12 @@ def deliver(tmp_path):
 def crash_after_writing(monkeypatch):
     """Runs a stream that stops after publishing a batch but before Spark has noted it as done."""
 
-    def run(stream, *arguments) -> None:
+    def run(stream, *arguments, batch: int = 0) -> None:
         publish = Store._publish
 
-        def publish_and_stop(store, base, tables, marks):
-            publish(store, base, tables, marks)
-            if any(name.startswith("stream.") for name in marks):
+        def publish_and_stop(store, commit):
+            publish(store, commit)
+            if any(name.startswith("stream.") and mark["batch"] == batch for name, mark in commit.marks.items()):
                 raise OSError("stopped for the test")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="for the test"):
@@ -158,6 +159,7 @@ def test_a_late_version_brings_no_deleted_metric_back(store_with, deliver, crash
     store = store_with(goals_raw=[raw_row(n, **goal(n, n * 10, "bad")) for n in (1, 2, 3)])
     inbox = deliver("api_responses", api_response(1, 5, "goals", goal(1), goal_status=1))
     crash_after_writing(goals.stream_metrics, inbox, store)
+    assert_same_rows(rows_of(store.read("live_metrics").select("metric_id")), [(20,), (30,)])
     late = api_response(2, 0, "goals", goal(1, 10, 11), goal(2, "bad", 21), goal_status=1)
     goals.stream_metrics(deliver("api_responses", late), store)
     metrics = store.read("live_metrics").select("goal_id", "position", "metric_id")
@@ -166,12 +168,20 @@ def test_a_late_version_brings_no_deleted_metric_back(store_with, deliver, crash
     assert_same_rows(rows_of(rejects), [(2, 1), (3, 2)])
 
 
-def test_a_small_batch_writes_only_its_own_documents(store_with, deliver, crash_after_writing):
+def test_after_a_stop_the_raw_tables_show_every_finished_batch(store_with, deliver, crash_after_writing, configure):
+    configure(buckets.BUCKETS_SETTING, 4)
+    configure(buckets.CELL_KEYS_SETTING, 250)
     users = [raw_row(key, email="old") for key in range(5000)]
     store = store_with(users_raw=users, teams_raw=[], team_members_raw=[], goals_raw=[])
-    changed = api_response(1, 0, "users", *({"user_id": key, "email": "new"} for key in (7, 4000, 9000)))
-    crash_after_writing(goals.stream_raw_tables, deliver("api_responses", changed), store)
-    written = Path(store.path.removeprefix("file:")).glob("*_raw*/*/*.parquet")
-    assert sum(pq.read_metadata(file).num_rows for file in written) == 3
-    current = goals.current_documents(store.snapshot(), USERS).collect()
+    for batch, keys in enumerate([(7,), (4000, 9000), (8,)]):
+        changed = api_response(2 * batch, 0, "users", *({"user_id": key, "email": "new"} for key in keys))
+        inbox = deliver("api_responses", changed, api_response(2 * batch + 1, 0, "teams", {"team_id": batch}))
+        os.utime(f"{inbox.path}/{batch}.parquet", (10**9 + batch,) * 2)
+    crash_after_writing(goals.stream_raw_tables, Inbox(inbox.path, files_per_batch=1), store, batch=1)
+
+    current = read_table(store.spark, store.path, "users_raw").collect()
     assert len(current) == 5001 and {row.user_id for row in current if "new" in row.user_data} == {7, 4000, 9000}
+    assert_same_rows(rows_of(store.read("teams_raw").select("team_id")), [(0,), (1,)])
+    # The first batch laid the table out. The second wrote one stored cell of about 250 rows, and one new one.
+    written = Path(store.path.removeprefix("file:")).glob("users_raw/*/*/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in written) < 5000 + 350
