@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from gleanery.cli import QUERIES
-from gleanery.plans.goals import typed
-from gleanery.plans.goals.feeds import GOALS
+from gleanery.plans.goals import sync, typed
+from gleanery.plans.goals.feeds import FEEDS, GOALS
 from gleanery.plans.goals.shapes import stored_records
-from gleanery.sources.tables import ensure_table, read_table
+from gleanery.sources.tables import ensure_table, read_table, trial_store
 from tests.builders import day
 
 
@@ -111,3 +111,26 @@ def test_the_rebuild_shuffles_each_wide_table_at_most_once(all_plans_of, no_broa
     exchanges = steps(all_plans_of("rebuild_typed_tables"), "Exchange")
     for wide_column in ("last_visited_at#", "team_type#", "team_role#", "goal_narrative#", "metric_name#"):
         assert sum(wide_column in exchange for exchange in exchanges) <= 1
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_archiving_drops_copies_without_comparing_html(all_plans_of, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    plan = all_plans_of("crawl_to_archive")
+
+    def with_html(name: str) -> list[str]:
+        return [step for step in steps(plan, name) if re.search(r"\b(html|body)#", step)]
+
+    assert "row_index" in plan and not with_html(r"(?:\w*Aggregate|Sort|Window)")
+    assert len(with_html("Exchange")) == (broadcast_limit == "-1")
+
+
+def test_a_sync_shuffles_no_stored_document_and_counts_while_it_writes(
+    spark, odd_folder, all_plans_of, plan_of, no_broadcast
+):
+    store = trial_store(spark, odd_folder, *(feed.table for feed in FEEDS))
+    responses = read_table(spark, odd_folder, "api_responses")
+    _, plan = (plan_of(sync.sync(responses, store, run_id)) for run_id in ("lays the tables out", "finds them so"))
+    assert sum("Bucketed: true" in scan for scan in steps(plan, "Scan")) == len(FEEDS)
+    assert not any(re.search("old_last#|_data#", exchange) for exchange in steps(plan, "Exchange"))
+    assert sum("users_raw" in scan for scan in steps(plan, "Scan")) == 1
