@@ -10,6 +10,7 @@ from tests.plain.basics import grouped
 from tests.plain.goals import RAW_TABLES
 
 RUN_TIME = datetime(2024, 3, 11)
+TEAM_URL = "https://api.example.com/team/{}"
 
 
 @cache
@@ -23,7 +24,7 @@ def _attempts(t, url, limit, settles, **request):
         applying = [(row.status, row.body) for row in _replies(t)[url] if row.attempt <= len(made) + 1]
         status, body = applying[-1] if applying else (None, None)
         # The token is made up.
-        body = body and body.replace("demo-token-0000", "[token]")
+        body = body and body.replace("demo-token-0000", "***")
         made.append(SimpleNamespace(url=url, status=status, body=body, attempt=len(made) + 1, **request))
     return made
 
@@ -38,15 +39,19 @@ def _crawls(t):
     return crawls
 
 
+def _api_attempts(t, url, **request):
+    def settles(reply):
+        return d.entries(reply) is not None or reply.feed == "members" and reply.status not in (200, None)
+
+    return _attempts(t, url, 4, settles, **request)
+
+
 @cache
 def _sync(t):
     """The last reply to every request."""
 
     def ask(url, **request):
-        def settles(reply):
-            return d.entries(reply) is not None or reply.feed == "members" and reply.status not in (200, None)
-
-        return _attempts(t, url, 4, settles, **request)[-1]
+        return _api_attempts(t, url, **request)[-1]
 
     lists = [
         ask(row.url, feed=row.feed, goal_status=row.goal_status, source_id=row.request_id)
@@ -55,14 +60,19 @@ def _sync(t):
     ]
     listed = {record.key for reply in lists if reply.feed == "teams" for record in d.records(reply)}
     teams = listed - {None} | {row.team_id for row in t.teams_raw}
-    url = "https://api.example.com/team/{}".format
-    return lists + [ask(url(team), feed="members", goal_status=None, source_id=team) for team in teams]
+    return lists + [ask(TEAM_URL.format(team), feed="members", goal_status=None, source_id=team) for team in teams]
 
 
 def fetch_live_responses(t):
-    for crawl_id, links in enumerate(_crawls(t).values(), 1):
-        yield from (("pages", crawl_id, r.url, RUN_TIME, r.status, r.body) for made in links for r in made)
-    yield from ((r.feed, r.source_id, None, RUN_TIME, r.status, r.body) for r in _sync(t))
+    made = []
+    for url, crawls in grouped(t.listing_responses, lambda row: row.url).items():
+        first = min(crawl.crawl_id for crawl in crawls)
+        made += _attempts(t, url, 6, lambda reply: pages.links(reply) is not None, feed="listing", source_id=first)
+    for row in (row for row in t.list_requests if row.feed in ("users", "teams", "goals")):
+        made += _api_attempts(t, row.url, feed=row.feed, source_id=row.request_id)
+    for row in t.teams_raw:
+        made += _api_attempts(t, TEAM_URL.format(row.team_id), feed="members", source_id=row.team_id)
+    return [(r.feed, r.source_id, r.attempt, r.url, r.status, r.body) for r in made]
 
 
 def fetch_and_archive_crawl(t):
