@@ -11,22 +11,23 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.errors import GleaneryError
-from gleanery.plans import exports, imports, landing, rehearsals
+from gleanery.plans import exports, fetching, imports, landing, rehearsals
 from gleanery.plans.catalog import archive, crawl, ledger, pages
 from gleanery.plans.catalog import queries as catalog_queries
 from gleanery.plans.catalog.price_model import train_price_model
 from gleanery.plans.catalog.requests import crawl_and_archive, fetch_crawls, fetch_missing_pages
 from gleanery.plans.catalog.shop import SHOP, Shop
-from gleanery.plans.goals import changes, sync, typed
+from gleanery.plans.goals import changes, erasure, snapshots, sync, typed
 from gleanery.plans.goals import queries as goal_queries
 from gleanery.plans.goals.closure_model import train_closure_model
 from gleanery.plans.goals.feeds import CLOSED, FEEDS, OPEN
 from gleanery.plans.goals.requests import fetch_and_sync, fetch_sync, list_requests
 from gleanery.session import start_session
+from gleanery.sources import names
 from gleanery.sources.database import Database
-from gleanery.sources.http import AccessToken, Fetcher
+from gleanery.sources.http import AccessToken, Budget, Fetcher
 from gleanery.sources.store import Store
-from gleanery.sources.tables import copy_tables, read_table
+from gleanery.sources.tables import copy_tables, read_table, superseded_folders
 from gleanery.streaming import catalog as catalog_streams
 from gleanery.streaming import goals as goal_streams
 from gleanery.streaming import queries as stream_queries
@@ -55,8 +56,8 @@ _OPTIONS = {
     "urls": dict(required=True, nargs="+", help="the listing pages to crawl"),
     "origin": dict(default=SHOP.origin, help="what is put in front of a listing's links"),
     "api": dict(required=True, help=f"the API's base url; the token comes from {TOKEN_VARIABLE}"),
-    "tasks": dict(type=int, help="the most tasks that fetch at once (default: by the number of requests)"),
-    "threads": dict(type=int, default=Fetcher.threads, help="the requests that each task keeps open"),
+    "per_second": dict(type=float, default=Budget.per_second, help="the most requests a second to one host"),
+    "at_once": dict(type=int, default=Budget.at_once, help="the most open requests to one host"),
     "connections": dict(type=int, default=Database.connections, help="the most database connections at once"),
     "run_date": dict(type=date.fromisoformat, default=_NOW.date(), help="default: today, in UTC"),
     "since": dict(type=date.fromisoformat, help="read only the crawl or sync dates from this one on"),
@@ -70,6 +71,8 @@ _OPTIONS = {
     "table": dict(required=True, choices=landing.KEYS, help="the landing table to add to"),
     "source_table": dict(required=True, help=f"a table of the database in {DATABASE_VARIABLE}"),
     "rename": dict(nargs="+", default=[], metavar="OLD=NEW", help="columns whose names differ"),
+    "namespace": dict(help="a database in Spark's catalog in which the store's tables keep their names"),
+    "statement": dict(required=True, help="a query in Spark SQL that calls the store's tables by name"),
     "name": dict(required=True, choices=QUERIES, metavar="QUERY", help="see the command `queries`"),
 }
 _COMMANDS: list[Callable] = []
@@ -90,8 +93,8 @@ def _database(store: Store, connections: int) -> Database:
     return Database(store.spark, _secret(DATABASE_VARIABLE), connections=connections)
 
 
-def _api(api: str, tasks: int | None, threads: int) -> Fetcher:
-    return Fetcher(token=AccessToken(api, _secret(TOKEN_VARIABLE)), tasks=tasks, threads=threads)
+def _network(per_second: float, at_once: int, api: str | None = None) -> Fetcher:
+    return Fetcher(token=api and AccessToken(api, _secret(TOKEN_VARIABLE)), budget=Budget(per_second, at_once))
 
 
 def _listings(store: Store, urls: list[str]) -> DataFrame:
@@ -111,9 +114,9 @@ def _crawled(store: Store, source: str | None, since: date | None) -> list[DataF
 
 
 @_command
-def prepare(store):
+def prepare(store, namespace):
     """Create the missing landing tables and count all six."""
-    return landing.prepare(store)
+    return landing.prepare(store, namespace)
 
 
 @_command
@@ -148,22 +151,30 @@ def import_database(store, connections):
 
 
 @_command
-def fetch_pages(store, urls, origin, tasks, threads):
+def fetch_requests(store, path, api, origin, run_date, per_second, at_once):
+    """Send a Parquet table of listing and API requests (feed, source_id, url), and land every attempt."""
+    requests, network = store.spark.read.parquet(path), _network(per_second, at_once, api)
+    attempts = fetching.land_responses(requests, store, network, str(run_date), _shop(origin))
+    return attempts.groupBy("feed", "status").count()
+
+
+@_command
+def fetch_pages(store, urls, origin, run_date, per_second, at_once):
     """Fetch listing pages and the pages they link to."""
-    fetch_crawls(_listings(store, urls), store, Fetcher(tasks=tasks, threads=threads), _shop(origin))
+    fetch_crawls(_listings(store, urls), store, _network(per_second, at_once), run_date, _shop(origin))
 
 
 @_command
-def crawl_shop(store, urls, origin, run_date, tasks, threads):
+def crawl_shop(store, urls, origin, run_date, per_second, at_once):
     """Fetch listings and their pages, once per run date, and archive the complete crawls."""
-    crawl_and_archive(_listings(store, urls), store, Fetcher(tasks=tasks, threads=threads), run_date, _shop(origin))
+    crawl_and_archive(_listings(store, urls), store, _network(per_second, at_once), run_date, _shop(origin))
     return store.read("failed_crawls")
 
 
 @_command
-def retry_pages(store, run_date, since, origin, tasks, threads):
+def retry_pages(store, run_date, since, origin, per_second, at_once):
     """Fetch again the pages that incomplete crawls lack, by default for those of the run date."""
-    attempts = fetch_missing_pages(store, Fetcher(tasks=tasks, threads=threads), _shop(origin), since or run_date)
+    attempts = fetch_missing_pages(store, _network(per_second, at_once), _shop(origin), since or run_date)
     return attempts.groupBy("status").count()
 
 
@@ -217,15 +228,16 @@ def publish_raw(store, source, since, connections):
 
 
 @_command
-def fetch_api(store, api, run_date, tasks, threads):
+def fetch_api(store, api, run_date, per_second, at_once):
     """Fetch one sync's users, teams, members and goals."""
-    fetch_sync(list_requests(store.spark, api), store, _api(api, tasks, threads), run_date, api)
+    fetch_sync(list_requests(store.spark, api), store, _network(per_second, at_once, api), run_date, api)
 
 
 @_command
-def sync_api(store, api, run_date, strict, tasks, threads):
+def sync_api(store, api, run_date, strict, per_second, at_once):
     """Fetch and load the lists, then the members of every stored team, once per run date."""
-    return fetch_and_sync(list_requests(store.spark, api), store, _api(api, tasks, threads), run_date, api, strict)
+    lists, network = list_requests(store.spark, api), _network(per_second, at_once, api)
+    return fetch_and_sync(lists, store, network, run_date, api, strict)
 
 
 @_command
@@ -262,10 +274,23 @@ def write_history(store, source):
     changes.write_goal_history(_input(store, source, "api_responses"), store)
 
 
+@_command
+def backfill_snapshots(store, source, since):
+    """Write every goal's state after each sync; with `since`, only from that date on."""
+    snapshots.backfill(_input(store, source, "goals_raw"), _input(store, source, "api_responses"), store, since)
+
+
+@_command
+def erase_users(store, path):
+    """Erase the people of a Parquet table (user_id) from the raw documents, and list the folders to remove."""
+    return "\n".join(erasure.erase_users(store, store.spark.read.parquet(path)))
+
+
 @_command
 def train_closures(store, source, since, as_of):
     """Learn from the goals as they were before the latest sync which of them it reports closed."""
-    goals = _input(store, source, "goals_raw") if source else sync.before_latest_sync(store).read("goals_raw")
+    is_synced = not source and store.snapshot().has(sync.GOALS_BEFORE_SYNC)
+    goals = store.read(sync.GOALS_BEFORE_SYNC) if is_synced else _input(store, source, "goals_raw")
     train_closure_model(goals, _input(store, source, "api_responses", since), store, as_of)
     return store.read("closure_model_quality")
 
@@ -315,14 +340,23 @@ def stream_metrics(store, path):
 @_command
 def compact_tables(store, tables):
     """Rewrite tables into files of even size."""
-    for table in tables:
-        store.compact(table)
+    with store.commit() as commit:
+        for table in tables:
+            commit.replace(table, commit.read(table), rebalance=True)
 
 
 @_command
 def unused_folders(store):
     """List the data folders that the store no longer needs. Nothing is deleted."""
-    return "\n".join(store.unused_folders())
+    return "\n".join(superseded_folders(store))
+
+
+@_command
+def sql(store, statement, output):
+    """Run a query in Spark SQL on the store's tables, and show it or write it as Parquet."""
+    with names.in_use(store.spark, store.path, store.snapshot().tables):
+        rows = store.spark.sql(statement)
+        return rows.write.parquet(output) if output else rows.show(truncate=80)
 
 
 @_command

@@ -144,14 +144,19 @@ def json_type(value: Column) -> Column:
 
 def as_json(value: Column) -> Column:
     """An object, an array or an array's element as ordinary JSON text, numbers as written."""
-    quoted = F.regexp_extract(F.to_json(F.array(as_text(value))), r"(?s)\A\[(.*)]\z", 1)
     return (
         F.when(is_nested(value), _unguarded(value))
-        .when(value.startswith("~~"), quoted)
+        .when(value.startswith("~~"), _quoted(as_text(value)))
         .otherwise(F.coalesce(F.btrim(value, F.lit("~")), F.lit("null")))
     )
 
 
+def object_of(fields: Column) -> Column:
+    """The JSON text of an object, from a map of its fields' names to their JSON texts."""
+    each = F.transform(F.map_entries(fields), lambda field: F.concat_ws(":", _quoted(field["key"]), field["value"]))
+    return F.concat(F.lit("{"), F.array_join(each, ","), F.lit("}"))
+
+
 def as_text(value: Column) -> Column:
     """A string's content, a number or boolean as written, an object or array as JSON."""
     return (
@@ -218,3 +223,7 @@ def _numeral(value: Column, digits: str) -> Column:
 
 def _unguarded(value: Column) -> Column:
     return F.regexp_replace(value, _MARKED, "$1$2")
+
+
+def _quoted(text: Column) -> Column:
+    return F.regexp_extract(F.to_json(F.array(text)), r"(?s)\A\[(.*)]\z", 1)

@@ -15,6 +15,7 @@ from gleanery.functions.urls import origin_of
 from gleanery.operators.html import links_in
 from gleanery.operators.markup import Selector
 from gleanery.plans.catalog import archive, crawl, ledger, pages, prices, specs
+from gleanery.plans.catalog.price_index import daily_price_index
 from gleanery.plans.catalog.price_model import train_price_model
 from gleanery.schemas import TABLES
 from gleanery.sources.database import Database
@@ -143,6 +144,11 @@ def price_history(spark: SparkSession, folder: str) -> DataFrame:
     return prices.price_history(_readable(spark, folder))
 
 
+def price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily price level, like for like, which products that sell out or come back do not move."""
+    return daily_price_index(_readable(spark, folder))
+
+
 def top_price_drops(spark: SparkSession, folder: str) -> DataFrame:
     """For each screen size, the ten products whose price fell most."""
     return prices.top_price_drops(_readable(spark, folder))

@@ -5,6 +5,7 @@ and return what they wrote there, which makes them previews of a real run. Dates
 defaults, so that a folder always gives the same result; the command line passes the current ones.
 """
 
+import uuid
 from datetime import date, datetime
 from functools import partial, reduce
 
@@ -13,13 +14,17 @@ from pyspark.sql import functions as F
 
 from gleanery.functions import json_values as J
 from gleanery.operators.documents import TEXT, Shape, open_documents
+from gleanery.operators.joins import broadcast_if_small
 from gleanery.plans import exports, landing
+from gleanery.plans.catalog.ledger import load_ledger
 from gleanery.plans.goals import (
     changes,
+    erasure,
     feed_audits,
     feeds,
     organisation,
     scorecards,
+    snapshots,
     sync,
     table_audits,
     typed,
@@ -28,6 +33,7 @@ from gleanery.plans.goals.closure_model import train_closure_model
 from gleanery.plans.goals.feeds import FEEDS, GOALS, MEMBERS, OPEN, TEAMS, USERS, Feed
 from gleanery.plans.goals.shapes import LIST_FIELDS
 from gleanery.schemas import TABLES
+from gleanery.session import stage
 from gleanery.sources.database import Database
 from gleanery.sources.store import Store
 from gleanery.sources.tables import read_table, trial_store
@@ -54,6 +60,10 @@ def _store(spark: SparkSession, folder: str, *chosen: Feed) -> Store:
     return trial_store(spark, folder, *(feed.table for feed in chosen))
 
 
+def _fresh_namespace() -> str:
+    return f"trial_{uuid.uuid4().hex}"
+
+
 def _as_loaded(store: Store, feed: Feed, *text_fields: str, **from_list: Column) -> DataFrame:
     """A raw table with the response behind each document, and some of its fields as text."""
     rows, shown = store.read(feed.table, sync.raw_schema(feed)), Shape(**dict.fromkeys(text_fields, TEXT))
@@ -70,7 +80,23 @@ def _as_loaded(store: Store, feed: Feed, *text_fields: str, **from_list: Column)
 
 def prepare_landing_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The six landing tables of a store that started with the raw document tables alone."""
-    return landing.prepare(_store(spark, folder, *FEEDS))
+    return landing.prepare(_store(spark, folder, *FEEDS), _fresh_namespace())
+
+
+def query_tables_by_name(spark: SparkSession, folder: str, run_date: date = date(2024, 3, 4)) -> DataFrame:
+    """The columns of the eleven tables as SQL finds them by name, before and after the daily loads."""
+    store, namespace = trial_store(spark, folder, *landing.KEYS), _fresh_namespace()
+    names = [*landing.KEYS, *(table.name for table in typed.TYPED_TABLES)]
+
+    def described(moment: str) -> DataFrame:
+        return stage(landing.describe_columns(spark, namespace, names).select(F.lit(moment).alias("stage"), "*"))
+
+    typed.rebuild(store, store)
+    store.name_tables(namespace)
+    before = described("before")
+    load_ledger(store.read("raw_pages"), store, run_date)
+    typed.run_goals(_responses(spark, folder), store, run_id="trial")
+    return before.union(described("after"))
 
 
 def check_landing_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +145,18 @@ def sync_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     return sync.sync(_responses(spark, folder), _store(spark, folder, *FEEDS), run_id="trial")
 
 
+def erase_users(spark: SparkSession, folder: str, status: str = "disabled") -> DataFrame:
+    """The raw users, members and goals once the people with this status have been erased from them."""
+    store = _store(spark, folder, *erasure.PERSONAL_FIELDS)
+    erasure.erase_users(store, erasure.users_with_status(store.read(USERS.table), status))
+    tables = {
+        feed.table: store.read(feed.table, TABLES[feed.table]).toDF("id", "datetime_load", "document")
+        for feed in erasure.PERSONAL_FIELDS
+    }
+    counted = _stacked(tables).join(broadcast_if_small(store.read("erasures")), ["table_name", "id"], "left")
+    return counted.select("table_name", "id", "datetime_load", "removed", "document").fillna(0, ["removed"])
+
+
 def publish_raw_tables_to_database(spark: SparkSession, folder: str) -> DataFrame:
     """The page archive and the four raw tables as a database holds them after delivery and upsert."""
     database = Database.of_session(spark)
@@ -266,6 +304,13 @@ def goal_history(spark: SparkSession, folder: str) -> DataFrame:
     return changes.write_goal_history(_responses(spark, folder), _store(spark, folder))
 
 
+def backfill_goal_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """How each team's stock of open goals moves through the daily snapshots of all goals."""
+    (goals_raw,), responses = _raw(spark, folder, GOALS), _responses(spark, folder)
+    written = snapshots.backfill(goals_raw, responses, _store(spark, folder))
+    return snapshots.open_goal_flows(written, goals_raw, snapshots.sync_dates(responses))
+
+
 def document_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Field by field, what loading the responses would change in users, teams and goals."""
     raw_tables = _raw_by_feed(spark, folder, USERS, TEAMS, GOALS)

@@ -7,6 +7,8 @@ from itertools import combinations, groupby, pairwise
 from statistics import median
 from types import SimpleNamespace
 
+import numpy as np
+
 from tests.plain import pages
 from tests.plain.basics import each_once, grouped, mean
 
@@ -221,6 +223,24 @@ def price_history(t):
             yield id_num, run[0].crawl_date, until, run[0].price, change, len(run)
 
 
+def price_index(t):
+    kept = []
+    for id_num, days in daily(t).items():
+        positive = [page for page in days if page.price > 0]
+        usual = median([page.price for page in positive] or [0])
+        kept += [(id_num, page.crawl_date, page.price) for page in positive if usual / 2 <= page.price <= usual * 2]
+    products = Counter(day for _, day, _ in kept)
+    linked = set(sorted(products)[:1])
+    for _ in products:
+        shared = {id_num for id_num, day, _ in kept if day in linked}
+        linked |= {day for id_num, day, _ in kept if id_num in shared}
+    unknowns = [*{id_num for id_num, _, _ in kept}, *products]
+    dummies = np.array([[unknown in row[:2] for unknown in unknowns] for row in kept], float)
+    fitted = dict(zip(unknowns, np.linalg.lstsq(dummies, np.log([row[2] for row in kept]))[0])) if kept else {}
+    for day, count in products.items():
+        yield day, count, float(100 * np.exp(fitted[day] - fitted[min(products)])) if day in linked else None
+
+
 def top_price_drops(t):
     fallen = [days for days in daily(t).values() if days[-1].price < days[0].price]
     fallen.sort(key=lambda days: (days[-1].price - days[0].price, days[0].id_num))

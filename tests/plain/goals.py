@@ -7,6 +7,7 @@ from functools import cache
 from itertools import combinations, groupby, pairwise
 from types import SimpleNamespace
 
+from tests.plain import catalog
 from tests.plain import documents as d
 from tests.plain.basics import SPACES, Tables, each_once, fold, grouped, mean
 
@@ -126,6 +127,32 @@ def prepare_landing_tables(t):
         yield table, False, len(getattr(t, table)), names
 
 
+def query_tables_by_name(t):
+    types = {"": "string", "name": "string", "id": "bigint", "epoch": "timestamp", "number": "decimal(38,9)"}
+    columns = {
+        "raw_pages": "id:id crawl_date:date url html",
+        "ads": "id:id load_date:date url id_num price:int release_text screen color",
+    }
+    for feed, table in RAW_TABLES.items():
+        columns[table] = f"{d.KEY_FIELDS[feed]}:id datetime_load:timestamp_ntz {table.removesuffix('s_raw')}_data"
+    for table, feed in FEED_OF.items():
+        key = "" if table == "goals" else f"{d.KEY_FIELDS[feed]}:id "
+        columns[table] = key + d.FIELDS[table].replace("goal_type:", "goal_type_name:")
+
+    for stage, source in (("before", _stored), ("after", _loaded)):
+        rows = {name: [tuple(vars(row).values()) for row in getattr(t, name)] for name in list(columns)[:6]}
+        if stage == "after":
+            rows["ads"] = [("any id", *row) for row in catalog.load_price_ledger(t)]
+            for feed, table in RAW_TABLES.items():
+                new = {key: (key, row.loaded, row.value) for key, row in source(t, feed).items() if row.position}
+                rows[table] = list(({row[0]: row for row in rows[table]} | new).values())
+        for table, things in _published(t, source)[1].items():
+            rows[table] = [thing.row if table == "goals" else (thing.key, *thing.row) for thing in things]
+        for table, own in rows.items():
+            for at, (name, _, kind) in enumerate(column.partition(":") for column in columns[table].split()):
+                yield stage, table, name, at + 1, types.get(kind, kind), len(own), sum(row[at] is None for row in own)
+
+
 def check_landing_keys(t):
     for table in ("raw_pages", "ads", *RAW_TABLES.values()):
         rows = [tuple(vars(row).values()) for row in getattr(t, table)]
@@ -184,6 +211,23 @@ def sync_raw_tables(t):
         yield table, before, after - before, before - untouched, untouched, after, skipped, failed
 
 
+def erase_users(t):
+    people = {key for key, row in _stored(t, "users").items() if d.fields(row.value).get("status") == "disabled"}
+    for table in ("users_raw", "team_members_raw", "goals_raw"):
+        for key, loaded, document in (vars(row).values() for row in getattr(t, table)):
+            value = d.decode(document)
+            own, members = d.fields(value), d.fields(value).get("team_members")
+            members = map(d.fields, members if isinstance(members, list) else [])
+            holders = {
+                "users_raw": [(own, key, "email external_id profile")],
+                "team_members_raw": [(one, d.integer(one.get("id")), "email first_name last_name") for one in members],
+                "goals_raw": [(own, d.integer(own.get("goal_owner")), "goal_owner_full_name")],
+            }
+            named = ((fields, names.split()) for fields, person, names in holders[table] if person in people)
+            removed = [fields.pop(name) for fields, names in named for name in names if name in fields]
+            yield table, key, loaded, len(removed), d.encode(value)
+
+
 def stream_raw_upsert(t):
     for feed in RAW_TABLES:
         for key, row in _loaded(t, feed, False).items():
@@ -369,6 +413,23 @@ def goal_history(t):
             yield key, start, end, *held
 
 
+def backfill_goal_snapshots(t):
+    def open_by_team(states):
+        goals = ((key, d.fields(value)) for key, value in states.items())
+        still_open = (goal for goal in goals if d.integer(goal[1].get("goal_status"), 32) == 1)
+        return grouped(still_open, lambda goal: d.integer(goal[1].get("goal_team_id")))
+
+    states = {key: row.value for key, row in _stored(t, "goals").items()}
+    for day in sorted({response.sync_date for response in t.api_responses}):
+        before = open_by_team(states)
+        states |= {version.key: version.value for version in versions(t, "goals") if version.sync_date == day}
+        now = open_by_team(states)
+        for team in {*before, *now} - {None}:
+            old, new = dict(before[team]).keys(), dict(now[team]).keys()
+            progress = [d.number(fields.get("goal_progress")) for _, fields in now[team]]
+            yield day, team, len(new), len(new - old), len(old - new), mean([p for p in progress if p is not None])
+
+
 def document_changes(t):
     for feed in ("users", "teams", "goals"):
         for key, row in _stored(t, feed).items():

@@ -51,6 +51,13 @@ def test_the_closure_model_learns_from_the_goals_before_the_sync(run, store_with
     assert rows_of(store.read("closure_model_quality")) == [(False, 4, 1.0)]
 
 
+def test_sql_calls_the_tables_by_name_and_leaves_no_trace(spark, run, store_with):
+    store, databases = store_with(users_raw=[raw_row(41)], teams_raw=[raw_row(1)]), spark.catalog.listDatabases()
+    status, printed = run("sql", "--statement", "SELECT user_id + team_id FROM users_raw NATURAL JOIN teams_raw")
+    assert status == 0 and " 42|" in printed
+    assert spark.catalog.listDatabases() == databases and store.snapshot().version == 1
+
+
 def test_secrets_come_from_the_environment(run, monkeypatch):
     monkeypatch.delenv(cli.TOKEN_VARIABLE, raising=False)
     status, printed = run("fetch-api", "--api", "https://api.example.com")

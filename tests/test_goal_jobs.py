@@ -5,10 +5,10 @@ import json
 import pytest
 
 from gleanery.errors import BadData, MissingTable, UnfinishedSync
-from gleanery.plans.goals import closure_model, sync, typed
+from gleanery.plans.goals import closure_model, snapshots, sync, typed
 from gleanery.plans.goals.feeds import GOALS, MEMBERS, USERS
 from gleanery.sources.store import Store
-from tests.builders import LONG_AGO, api_response, moment, raw_row
+from tests.builders import LONG_AGO, api_response, day, moment, raw_row
 from tests.comparing import assert_same_rows, rows_of
 
 NO_RAW_ROWS = {"users_raw": [], "teams_raw": [], "team_members_raw": [], "goals_raw": []}
@@ -151,6 +151,17 @@ def test_a_strict_rebuild_keeps_all_previous_tables_and_a_lenient_one_none(frame
     assert rows_of(store.read("users").select("user_id")) == [(2,)]
 
 
+def test_a_late_response_corrects_the_snapshots_from_its_day_on(frame, store):
+    goals = frame("goals_raw", [raw_row(1, goal_progress=10)])
+    responses = [api_response(n, n, "users") for n in range(3)] + [api_response(3, 2, "goals", {"goal_id": 2})]
+    files = set(snapshots.backfill(goals, frame("api_responses", responses), store).inputFiles())
+    late = api_response(4, 1, "goals", {"goal_id": 1, "goal_progress": "20"})
+    rows = snapshots.backfill(goals, frame("api_responses", [*responses, late, late]), store, since=day(1))
+    expected = [(day(0), 1, 10), (day(1), 1, 20), (day(2), 1, 20), (day(2), 2, None)]
+    assert_same_rows(rows_of(rows.select("snapshot_date", "goal_id", "goal_progress")), expected)
+    assert files & set(rows.inputFiles()) == {file for file in files if f"snapshot_date={day(0)}" in file} != set()
+
+
 def test_held_out_labels_do_not_steer_the_closure_model(frame, store):
     goals = frame("goals_raw", [raw_row(n, goal_status=1, goal_progress=n) for n in range(100)])
 
