@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.llm.sieves import Sieve
+from gleanery.operators.bloom import BloomFilter
 from gleanery.operators.joins import broadcast_if_small
 from gleanery.operators.ordered import with_total_before
 from gleanery.session import spread, stage
@@ -58,11 +58,12 @@ def with_texts(texts: DataFrame, notes: DataFrame, how: str = "left") -> DataFra
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `doc_id` is not in `unwanted`.
 
-    Only those that a sieve cannot clear are joined, so most texts are not shuffled.
+    Only those that a Bloom filter cannot clear are joined, so most texts are not shuffled.
     """
-    ids = stage(unwanted.select("doc_id"))
-    suspects, cleared = Sieve.of(ids, "doc_id").split(identified(docs), F.col("doc_id"))
-    return cleared.union(suspects.join(broadcast_if_small(ids), suspects["doc_id"] == ids["doc_id"], "left_anti"))
+    docs, ids = identified(docs), stage(unwanted.select("doc_id"))
+    bloom = BloomFilter.of(ids, ["doc_id"])
+    spared = bloom.passing(docs).join(broadcast_if_small(ids), docs["doc_id"] == ids["doc_id"], "left_anti")
+    return bloom.stopped(docs).union(spared)
 
 
 def with_offsets(rows: DataFrame, order: Sequence[str], size: str) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql.types import NumericType
 from gleanery.llm import batches as flat
 from gleanery.llm.corpus import identified, texts_of
 from gleanery.llm.sieves import Sieve
+from gleanery.operators.bloom import BloomFilter
 from gleanery.operators.joins import balanced_join, broadcast_if_small
 from gleanery.session import stage
 
@@ -90,7 +91,8 @@ def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
 
     docs = identified(docs)
     found = _spans(texts_of(docs), bootstrap)
-    suspects, cleared = Sieve.of(found, "doc_id").split(docs, F.col("doc_id"))
+    bloom = BloomFilter.of(found, ["doc_id"])
+    suspects, cleared = bloom.passing(docs), bloom.stopped(docs)
     marked = suspects.select("doc_id", F.struct("*").alias("row")).join(broadcast_if_small(found), "doc_id", "left")
     new_text = replaced(F.when(F.col("spans").isNotNull(), F.make_valid_utf8("row.text")), "spans")
     values = {name: F.col("row").getField(name) for name in docs.columns}

@@ -1,10 +1,9 @@
-"""A bitmap of bounded size that stands in for a set of numbers, however large, ahead of an exact join."""
+"""A bitmap of bounded size that stands in for a set of numbers, however large, inside Python tasks."""
 
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Primes, so that ids with a common stride spread over the bitmap. The largest makes it 32 MB.
@@ -33,13 +32,3 @@ class Sieve:
     def passes(self, numbers: np.ndarray) -> np.ndarray:
         places = numbers % self.size
         return self.words[places >> 6] >> (places & 63) & 1 == 1
-
-    def split(self, rows: DataFrame, number: Column) -> tuple[DataFrame, DataFrame]:
-        """The rows whose `number` may be in the set, and those whose number is not."""
-
-        @F.arrow_udf("boolean")
-        def may_be_in(numbers: pa.Array) -> pa.Array:
-            return pa.array(self.passes(numbers.fill_null(0).to_numpy()))
-
-        passes = may_be_in(number.cast("long"))
-        return rows.where(passes), rows.where(~passes)

@@ -29,7 +29,9 @@ _LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha()
 _MARKS = '.,;:!?")]#$%&*'
 _PLAIN_WORD = f"^[{_LETTERS}]+[{re.escape(_MARKS)}]* $"
 _PROBE = f" It's\ta  probe,\n\n 12 OF\v{_LETTERS}{_MARKS}\fdéjà-vu\r\n" + " No".join(_MARKS)
-_REMEMBERED_PARTS = 650_000
+# What a worker may spend on remembering parts, and what Python adds to the bytes of a part and its ids.
+_REMEMBERED_BYTES = 72 << 20
+_BYTES_PER_PART = 120
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._dtype, self._end_id = vocabulary.dtype, vocabulary.end_id
         self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -140,12 +143,13 @@ class Encoder:
 
     def _packed(self, parts: pa.Array, tokenize: Callable) -> pa.Array:
         """Each part's ids. The parts met last are the rarest, so those are forgotten first."""
-        while len(self._known) > _REMEMBERED_PARTS:
-            self._known.popitem()
+        while self._known_bytes > _REMEMBERED_BYTES:
+            self._known_bytes -= _BYTES_PER_PART + sum(map(len, self._known.popitem()))
         coded = parts.view(pa.binary()).dictionary_encode()
         packed = pa.array(map(self._known.get, values_of(coded.dictionary)), pa.binary())
         new = values_of(coded.dictionary.filter(packed.is_null()))
         ids, bounds = tokenize(new)
         learned = binaries(ids, bounds * ids.itemsize)
         self._known.update(zip(new, values_of(learned)))
+        self._known_bytes += _BYTES_PER_PART * len(new) + sum(map(len, new)) + ids.nbytes
         return pc.replace_with_mask(packed, packed.is_null(), learned).take(coded.indices)

@@ -35,5 +35,12 @@ def test_the_whole_run_packs_the_first_uncontaminated_document_of_each_group(res
     assert packed == {doc_id for doc_id in groups.values() if not overlap[doc_id][-1]}
 
 
+def test_awkward_and_very_long_texts_go_through_whole(spark, awkward, tmp_path, tokenizer):
+    corpus = write_corpus(tmp_path, awkward.texts)
+    tokens = by_id(corpus_pipeline.run(spark, corpus.folder).groupBy("doc_id").sum("length"), "sum(length)")
+    assert max(corpus.texts, key=lambda doc_id: len(corpus.texts[doc_id] or "")) in tokens
+    assert tokens == {doc_id: (len(tokenizer.encode(corpus.texts[doc_id])) + 1,) for doc_id in tokens}
+
+
 def test_no_documents_give_no_pieces(result_of, empty):
     assert result_of(corpus_pipeline.run, empty).collect() == []

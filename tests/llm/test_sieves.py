@@ -2,11 +2,16 @@ import numpy as np
 
 from gleanery.llm.corpus import without
 from gleanery.llm.sieves import Sieve
+from gleanery.operators.bloom import BloomFilter
 
 
-def test_what_a_sieve_lets_pass_by_mistake_is_still_kept(table, docs_of, no_broadcast):
-    unwanted = table([(-5,), (63,), (2**62,)], "doc_id")
-    sieve = Sieve.of(unwanted, "doc_id")
-    ids = [-5, 63, 2**62, 63 + sieve.size, 64]
-    assert sieve.passes(np.array(ids)).tolist() == [True, True, True, True, False]
-    assert {row.doc_id for row in without(docs_of(dict.fromkeys(ids, "")), unwanted).collect()} == set(ids[3:])
+def test_a_sieve_passes_its_numbers_and_only_those_that_share_their_place(table):
+    sieve = Sieve.of(table([(-5,), (63,), (2**62,)], "doc_id"), "doc_id")
+    assert sieve.passes(np.array([-5, 63, 2**62, 63 + sieve.size, 64])).tolist() == [True, True, True, True, False]
+
+
+def test_what_a_filter_lets_pass_by_mistake_is_still_kept(spark, no_broadcast):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "'' AS text")
+    unwanted = docs.where("doc_id % 3 = 0")
+    assert BloomFilter.of(unwanted, ["doc_id"]).passing(docs).count() > 20_000
+    assert sorted(without(docs, unwanted).toArrow()["doc_id"].to_pylist()) == [n for n in range(60_000) if n % 3]
