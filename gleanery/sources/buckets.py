@@ -22,15 +22,18 @@ from gleanery.schemas import INT, columns
 from gleanery.sources.layout import Layout, create_external_table
 from gleanery.sources.store import Commit
 
-# How many tasks a change runs in. By default a table keeps the number of cores that first laid it out.
+# The least number of buckets that a table is laid out in; by default, the number of cores.
 BUCKETS_SETTING = "spark.gleanery.buckets"
-# How many consecutive keys make a stretch, for each bucket.
+# How many consecutive keys make a stretch, for each bucket. No cell of a dense stretch has many more rows.
 CELL_KEYS_SETTING = "spark.gleanery.cellKeys"
 
 _CELL = "cell"
 _CELL_KEYS = 1 << 18
+# The buckets are doubled once each has the rows of so many full cells, as far as Spark allows by default.
+_CELLS_PER_BUCKET = 4
+_MOST_BUCKETS = 100_000
 # Further stretches share the cells of earlier ones, which bounds the files of a table with scattered keys.
-_STRETCHES = 64
+_STRETCHES = 16
 
 
 @dataclass(frozen=True)
@@ -46,9 +49,10 @@ class Bucketing:
 
 
 class KeyedTable:
-    """A table of an open commit that is changed by `key`.
+    """A table of an open commit that is changed by `key`, and the number of its `rows`.
 
-    One that was last written in any other way is laid out by the first change, which shuffles it once.
+    One that was last written in any other way, or has outgrown its buckets, is laid out by the next change.
+    That shuffles it once, so a growing table is shuffled only as often as it doubles.
     """
 
     def __init__(self, commit: Commit, name: str, key: str, schema: StructType | None = None):
@@ -56,32 +60,33 @@ class KeyedTable:
         self._commit, self._spark, self.name, self.key = commit, commit.spark, name, key
         self._schema = schema or self._layout.columns
         known, setting = self._layout.bucketing or {}, self._spark.conf.get
-        buckets = setting(BUCKETS_SETTING, None) or known.get("buckets") or self._spark.sparkContext.defaultParallelism
-        cell_keys = setting(CELL_KEYS_SETTING, None) or known.get("cell_keys") or _CELL_KEYS
-        self._bucketing = Bucketing(key, int(buckets), int(cell_keys))
+        self.rows = known["rows"] if known else commit.read(name).count()
+        cell_keys = int(setting(CELL_KEYS_SETTING, None) or known.get("cell_keys", _CELL_KEYS))
+        buckets = max(int(setting(BUCKETS_SETTING, "0")), known.get("buckets", 0))
+        buckets = buckets or self._spark.sparkContext.defaultParallelism
+        while self.rows > buckets * cell_keys * _CELLS_PER_BUCKET and 2 * buckets <= _MOST_BUCKETS:
+            buckets *= 2
+        self._bucketing = Bucketing(key, buckets, cell_keys)
 
     def near(self, keys: DataFrame) -> DataFrame:
         """A scan of at least the rows with a key of the staged `keys`. Other cells are not read."""
         return self._split(keys)[0].scan(self._spark, self._schema)
 
-    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> tuple[int, int]:
-        """Replace the cells of the staged `keys` with what `change` makes of their rows; count before and after.
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the cells of the staged `keys` with what `change` makes of their rows.
 
         `change` must pass on the rows of all other keys and add none. If it joins on the key, the stored rows
-        are not shuffled. The counts are those of the whole table, and come from the write itself.
+        are not shuffled. The write itself keeps `rows` up to date.
         """
         touched, untouched = self._split(keys)
-        rows_before = self._layout.bucketing["rows"] if self._is_laid_out else None
         if untouched is None:
-            return rows_before, rows_before
+            return
         read, written = Tally(rows=F.lit(1)), Tally(rows=F.lit(1))
         with self._by_bucket(touched) as stored:
             cells = self._write(written.watch(change(read.watch(stored))))
-        rows_before = read["rows"] if rows_before is None else rows_before
-        rows_after = rows_before - read["rows"] + written["rows"]
-        bucketing = {**asdict(self._bucketing), "rows": rows_after}
+        self.rows += written["rows"] - read["rows"]
+        bucketing = {**asdict(self._bucketing), "rows": self.rows}
         self._commit.tables[self.name] = replace(untouched.extended(cells), bucketing=bucketing)
-        return rows_before, rows_after
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Delete all rows with a key of the staged `keys`, and insert `rows`, which have only such keys."""

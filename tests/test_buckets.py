@@ -72,3 +72,10 @@ def test_a_table_is_laid_out_again_after_other_writes_or_for_other_buckets(store
     put({1: ["e"]})
     assert_same_rows(rows_of(store.read("t")), [(1, "e"), (2, "b"), (3, "d"), (None, "no key")])
     assert store.snapshot().tables["t"].bucketing == {"key": "key", "buckets": 5, "cell_keys": 100, "rows": 4}
+
+
+def test_the_buckets_double_as_the_table_outgrows_them(store, put):
+    for keys, buckets in ((range(1200), 3), ([1200], 3), (range(5000), 6), ([0], 24)):
+        put(dict.fromkeys(keys, ["value"]))
+        assert store.snapshot().tables["t"].bucketing["buckets"] == buckets
+    assert sorted(key for key, _ in rows_of(store.read("t"))) == list(range(5000))

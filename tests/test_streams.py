@@ -169,7 +169,7 @@ def test_a_late_version_brings_no_deleted_metric_back(store_with, deliver, crash
 
 
 def test_after_a_stop_the_raw_tables_show_every_finished_batch(store_with, deliver, crash_after_writing, configure):
-    configure(buckets.BUCKETS_SETTING, 4)
+    configure(buckets.BUCKETS_SETTING, 6)
     configure(buckets.CELL_KEYS_SETTING, 250)
     users = [raw_row(key, email="old") for key in range(5000)]
     store = store_with(users_raw=users, teams_raw=[], team_members_raw=[], goals_raw=[])
