@@ -6,11 +6,11 @@ Distributed Networks", 2004).
 
 1. The top k of every list are gathered. Their k-th best score is a floor for the answer.
 2. A vector that reaches the floor reaches an equal share of it in some list. That cutoff goes to all
-   tasks, which return only the entries at or above it.
-3. Vectors seen in every list may raise the floor. The others are looked up and scored if they could
-   still reach it.
+   tasks, which collect the entries at or above it.
+3. The scores of those vectors are completed from the other lists, and the ones that reach the floor are ranked.
 
-Entries can be negative, so an unseen one cannot be taken for 0: the first floor uses whole scores.
+A vector's entries all lie in one task, so the last two phases share a pass, and only the pairs that reach the
+floor leave it. Entries can be negative, so an unseen one cannot be taken for 0: the floor uses whole scores.
 """
 
 from collections.abc import Iterator
@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from gleanery.errors import BadData
 from gleanery.llm.corpus import identified, in_blocks
-from gleanery.operators.joins import broadcast_if_small
 from gleanery.session import stage
 
-_LOWEST = np.iinfo(np.int64).min
+# Greater and lesser scores are held at these. Below both lies the mark of a query's own vector.
+_HIGHEST = np.iinfo(np.int64).max
+_LOWEST, _OWN = -_HIGHEST, -_HIGHEST - 1
 _CELLS_PER_STEP = 1 << 20
 
 
@@ -49,27 +50,26 @@ def top_k(
     """Each query's `k` best vectors as `query_id`, `rank` (from 1), `vec_id` and `score`.
 
     Both tables are results of `quantise`, and should be stored or staged. A query never finds its own
-    id, ties go to the lesser id, and a vector that is shorter than others ends in zeros. Scores that
-    might not fit 64 bits raise `BadData`. Without queries or other vectors there are no rows.
+    id, ties go to the lesser id, and a vector that is shorter than others ends in zeros. `BadData` is raised
+    only if the score of an answer does not fit 64 bits. Without queries or other vectors there are no rows.
 
-    The queries go to the tasks in blocks of about `block_cells` numbers; the vectors stay in place for
-    the first two phases. More `lists` mean a lower cutoff and more entries. Of equal vectors only the
-    first `k + 1` can be in any answer, so only those are searched.
+    The queries go to the tasks in blocks of about `block_cells` numbers, and the vectors stay in place. More
+    `lists` mean a lower cutoff. Of equal vectors only the first `k + 1` can be in any answer, so only those
+    are searched.
     """
     vectors, queries = vectors.select("vec_id", "vector"), queries.select("vec_id", "vector")
-    (width, norm), (query_width, query_norm) = _extent(vectors), _extent(queries)
-    if norm * query_norm >= 2**62:
-        raise BadData("the vectors are too long for scores of 64 bits; quantise them with a smaller scale")
-    width = max(width, query_width)
+    width = vectors.union(queries).agg(F.max(F.size("vector"))).first()[0] or 0
     copy_number = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     vectors = stage(vectors.withColumn("copy", copy_number).where(F.col("copy") <= k + 1).drop("copy"))
-    exact_type = np.float64 if norm * query_norm < 2**52 else np.int64
     answers = []
     for block in in_blocks(queries, ["vec_id"], F.lit(width + k * lists), block_cells):
         block = block.sort_by("vec_id")
-        matrix = _matrix(block["vector"].combine_chunks(), width, exact_type)
-        answers.append(stage(_answer(vectors, _Queries(block["vec_id"].to_numpy(), matrix, lists), k)))
-    return reduce(DataFrame.union, answers)
+        asking = _Queries(block["vec_id"].to_numpy(), _matrix(block["vector"].combine_chunks(), width), lists)
+        answers.append(stage(_answer(vectors, asking, k)))
+    found = reduce(DataFrame.union, answers)
+    if not found.where(F.abs("score") == _HIGHEST).isEmpty():
+        raise BadData("a score does not fit 64 bits; quantise the vectors with a smaller scale")
+    return found
 
 
 @dataclass(frozen=True)
@@ -78,100 +78,69 @@ class _Queries:
     matrix: np.ndarray
     lists: int
 
-    def matrix_of(self, vectors: pa.Array) -> np.ndarray:
-        return _matrix(vectors, self.matrix.shape[1], self.matrix.dtype)
-
-    def entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Some vectors' ids at a time, with their partial scores by list, query and vector."""
+    def scored(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Some vectors' ids at a time, their entries by list, query and vector, and the sums of those."""
         step = max(1, _CELLS_PER_STEP // max(len(self.ids) * self.lists, self.matrix.shape[1], 1))
-        asking = np.array_split(self.matrix, self.lists, axis=1)
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                some = batch.slice(start, step)
-                ids = some["vec_id"].to_numpy()
-                stored = np.array_split(self.matrix_of(some["vector"]), self.lists, axis=1)
-                scores = np.array([query @ own.T for query, own in zip(asking, stored)], np.int64)
-                scores[:, self.ids[:, None] == ids] = _LOWEST
-                yield ids, scores
-
-
-def _extent(vectors: DataFrame) -> tuple[int, float]:
-    """The most components and the greatest Euclidean length."""
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    width, norm = vectors.agg(F.max(F.size("vector")), F.sqrt(F.max(squares))).first()
-    return width or 0, norm or 0.0
-
-
-def _matrix(vectors: pa.Array, width: int, dtype: np.dtype) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), dtype)
+        for some in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            ids = some["vec_id"].to_numpy()
+            entries, scores = self._products(_matrix(some["vector"], self.matrix.shape[1]))
+            is_own = self.ids[:, None] == ids
+            entries[:, is_own] = scores[is_own] = _OWN
+            yield ids, entries, scores
+
+    def _products(self, stored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Doubles are exact and fast while the vectors' lengths allow it, then integers, then Python's own."""
+        bounds = np.outer(*(np.linalg.norm(matrix, axis=1) for matrix in (self.matrix, stored)))
+        exact_type = np.float64 if bounds.max(initial=0) < 2**52 else np.int64
+        slices = [np.array_split(matrix.astype(exact_type), self.lists, axis=1) for matrix in (self.matrix, stored)]
+        entries = np.array([query @ own.T for query, own in zip(*slices)], np.int64)
+        scores = entries.sum(axis=0)
+        for row, column in np.argwhere(bounds >= 2**62):
+            parts = [query[row].astype(object) @ own[column].astype(object) for query, own in zip(*slices)]
+            *held, scores[row, column] = (min(max(value, _LOWEST), _HIGHEST) for value in (*parts, sum(parts)))
+            entries[:, row, column] = held
+        return entries, scores
+
+
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    matrix = np.zeros((len(vectors), width), np.int64)
     matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
     return matrix
 
 
-def _best(rows: DataFrame, k: int, *group: str) -> DataFrame:
-    by_score = Window.partitionBy("query_id", *group).orderBy(F.desc("score"), "vec_id")
-    return rows.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
+def _best(rows: DataFrame, k: int, by: str = "score", *group: str) -> DataFrame:
+    highest_first = Window.partitionBy("query_id", *group).orderBy(F.desc(by), "vec_id")
+    return rows.withColumn("rank", F.row_number().over(highest_first)).where(F.col("rank") <= k)
 
 
 def _answer(vectors: DataFrame, queries: _Queries, k: int) -> DataFrame:
-    def kth(scored: DataFrame) -> DataFrame:
-        return _best(scored, k).where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-
-    heads = vectors.mapInArrow(partial(_heads, queries, k), "query_id long, list long, vec_id long, score long")
-    known = kth(_resolve(vectors, queries, _best(heads, k, "list"))).toArrow()
-    cutoffs = np.full(len(queries.ids), _LOWEST + 1)
-    cutoffs[np.searchsorted(queries.ids, known["query_id"])] = -(-known["floor"].to_numpy() // queries.lists)
-
-    schema = "query_id long, vec_id long, score long, is_whole boolean"
-    seen = stage(vectors.mapInArrow(partial(_above_cutoff, queries, cutoffs), schema))
-    whole = stage(_best(seen.where("is_whole"), k).select("query_id", "vec_id", "score"))
-
-    may_win = F.col("floor").isNull() | (F.col("score") >= F.col("floor"))
-    unsettled = seen.where(~F.col("is_whole")).join(F.broadcast(kth(whole)), "query_id", "left").where(may_win)
-    scored = whole.union(_resolve(vectors, queries, unsettled))
+    pair = "query_id long, vec_id long, score long"
+    heads = _best(vectors.mapInArrow(partial(_heads, queries, k), f"{pair}, list long, entry long"), k, "entry", "list")
+    known = _best(heads.select("query_id", "vec_id", "score").distinct(), k).where(F.col("rank") == k).toArrow()
+    floors = np.full(len(queries.ids), _LOWEST)
+    floors[np.searchsorted(queries.ids, known["query_id"])] = known["score"].to_numpy()
+    scored = vectors.mapInArrow(partial(_reaching_floor, queries, floors), pair)
     return _best(scored, k).select("query_id", "rank", "vec_id", "score")
 
 
 def _heads(queries: _Queries, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's `k` highest entries of every list."""
-    best_scores, best_ids = np.empty((2, queries.lists, len(queries.ids), 0), np.int64)
-    for ids, scores in queries.entries(batches):
-        ids = np.concatenate([best_ids, np.broadcast_to(ids, scores.shape)], axis=2)
-        scores = np.concatenate([best_scores, scores], axis=2)
-        highest = np.argpartition(scores, max(scores.shape[2] - k, 0), axis=2)[:, :, -k:]
-        best_scores, best_ids = (np.take_along_axis(values, highest, axis=2) for values in (scores, ids))
-    lists, rows, _ = found = np.nonzero(best_scores > _LOWEST)
-    yield pa.record_batch(
-        {"query_id": queries.ids[rows], "list": lists, "vec_id": best_ids[found], "score": best_scores[found]}
-    )
-
-
-def _above_cutoff(
-    queries: _Queries, cutoffs: np.ndarray, batches: Iterator[pa.RecordBatch]
+    """A task's `k` highest entries of every list, with their vectors' scores."""
+    best = np.empty((3, queries.lists, len(queries.ids), 0), np.int64)
+    for ids, entries, scores in queries.scored(batches):
+        seen = np.concatenate([best, np.broadcast_arrays(entries, ids, scores)], axis=3)
+        highest = np.argpartition(seen[0], max(seen.shape[3] - k, 0), axis=2)[:, :, -k:]
+        best = np.take_along_axis(seen, highest[None], axis=3)
+    lists, rows, _ = found = np.nonzero(best[0] != _OWN)
+    entries, ids, scores = (values[found] for values in best)
+    pairs = {"query_id": queries.ids[rows], "vec_id": ids, "score": scores}
+    yield pa.record_batch(pairs | {"list": lists, "entry": entries})
+
+
+def _reaching_floor(
+    queries: _Queries, floors: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The vectors with an entry at the cutoff. Each entry below it counts as the most that it can be."""
-    for ids, scores in queries.entries(batches):
-        is_seen = scores >= cutoffs[:, None]
-        rows, columns = np.nonzero(is_seen.any(axis=0))
-        most = np.maximum(scores[:, rows, columns], cutoffs[rows] - 1).sum(axis=0)
-        pairs = {"query_id": queries.ids[rows], "vec_id": ids[columns]}
-        yield pa.record_batch(pairs | {"score": most, "is_whole": is_seen[:, rows, columns].all(axis=0)})
-
-
-def _resolve(vectors: DataFrame, queries: _Queries, pairs: DataFrame) -> DataFrame:
-    """The exact `score` of each distinct pair. A vector is fetched once for all of a block's queries."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(1, _CELLS_PER_STEP // max(queries.matrix.shape[1], 1))
-        for batch in batches:
-            matrix, askers = queries.matrix_of(batch["vector"]), batch["askers"].flatten().to_numpy()
-            owners = np.repeat(np.arange(len(batch)), batch["askers"].value_lengths().to_numpy())
-            for start in range(0, len(askers), step):
-                rows, ids = owners[start : start + step], askers[start : start + step]
-                products = np.einsum("ij,ij->i", matrix[rows], queries.matrix[np.searchsorted(queries.ids, ids)])
-                found = {"query_id": ids, "vec_id": batch["vec_id"].take(rows)}
-                yield pa.record_batch(found | {"score": products.astype(np.int64)})
-
-    wanted = stage(pairs.groupBy("vec_id").agg(F.collect_set("query_id").alias("askers")))
-    fetched = vectors.join(broadcast_if_small(wanted), "vec_id")
-    return fetched.mapInArrow(score, "query_id long, vec_id long, score long")
+    cutoffs = -(-floors // queries.lists)
+    for ids, entries, scores in queries.scored(batches):
+        rows, columns = np.nonzero((entries >= cutoffs[:, None]).any(axis=0))
+        pairs = {"query_id": queries.ids[rows], "vec_id": ids[columns], "score": scores[rows, columns]}
+        yield pa.record_batch(pairs).filter(pairs["score"] >= floors[rows])

@@ -53,3 +53,10 @@ def test_scores_beyond_64_bits_are_refused(spark):
     vectors = quantised(spark, [(0, [1e30]), (1, [1e30])])
     with pytest.raises(BadData):
         search.top_k(vectors, vectors)
+
+
+def test_long_vectors_are_searched_as_long_as_the_answers_fit(spark):
+    embeddings = {0: [3e6, 0, 3e6, 0], 1: [0.5, 0.5], 2: [0.1, 0.2], 3: [4e6, 0, 0.25 - 4e6, 1], 4: [-1e7, 0, -1e7]}
+    vectors = quantised(spark, embeddings.items())
+    found = search.top_k(vectors, vectors.where("vec_id = 0"), k=3)
+    assert sorted(map(tuple, found.collect())) == brute_force(embeddings, [0], 3)
