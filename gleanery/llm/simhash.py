@@ -5,6 +5,10 @@ one add up to the allowed distance plus one. Two fingerprints within that distan
 the threshold in some part (Qin et al., "GPH: Similarity Search in Hamming Space", 2018). Any such
 allocation is exact, so every fingerprint takes the one that promises it the fewest candidates.
 
+The parts stay narrow however large the corpus is, so a fingerprint never sends more than some twenty probes.
+Their buckets grow instead. Those are cut into bounded *tiles*, and within a tile the pigeonhole principle is
+applied once more, which spares all but one in 150 of its pairs.
+
 Rows without a `doc_id` are left out, and of rows that share one the greatest text counts. Other columns
 play no part, texts of any length are read whole, and an empty table gives an empty result.
 """
@@ -13,17 +17,27 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.batches import BETWEEN_WHITE_SPACE, Words, changes, gathered, hash_spans, ranges, slices
+from gleanery.llm.batches import (
+    BETWEEN_WHITE_SPACE,
+    Words,
+    bounds_of,
+    changes,
+    gathered,
+    hash_spans,
+    ranges,
+    slices,
+    whole_runs,
+)
 from gleanery.llm.corpus import texts_of, without
 from gleanery.operators.graph import connected_components
-from gleanery.operators.joins import balanced_join, broadcast_if_small, salted_join
+from gleanery.operators.joins import balanced_join, broadcast_if_small
 from gleanery.session import stage, stage_result
 
 _SEED = 42
@@ -31,8 +45,9 @@ _SHINGLES_PER_STEP = 1 << 15
 _HISTOGRAM_BITS = 16
 # Shuffling one probe costs about as much as comparing so many candidates.
 _PROBE_COST = 30
-_FINGERPRINTS_PER_ROW = 256
-_PROBES_PER_STEP = 1 << 19
+# The bounds on how many probes, and how many fingerprints, a full tile has.
+_SMALLEST_TILE, _LARGEST_TILE = 256, 1 << 19
+_PROBES_PER_STEP = _PAIRS_PER_STEP = 1 << 19
 _EDGES_PER_TASK = 1 << 20
 
 
@@ -57,11 +72,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int
     return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
-def group_fingerprints(printed: DataFrame, distance: int = 4, parts: int | None = None) -> DataFrame:
+def group_fingerprints(printed: DataFrame, distance: int = 4, parts: int = 4) -> DataFrame:
     """Add `component_id` to stored fingerprints: the least `doc_id` that a chain of links reaches.
 
     Fingerprints link if they differ in at most `distance` bits. Equal ones are searched once. The
-    number of `parts` changes only the work; by default it is the one that promises the least.
+    number of `parts` changes only the work.
     """
     first, has_copies = F.min("doc_id").alias("first"), (F.count("*") > 1).alias("has_copies")
     distinct = stage(printed.groupBy("fingerprint").agg(first, has_copies))
@@ -146,16 +161,6 @@ def allocate(costs: Sequence[np.ndarray]) -> np.ndarray:
     return np.column_stack([left, *reversed(units)]) - 1
 
 
-def even_work(count: int, distance: int, parts: int) -> float:
-    """What searching for one of `count` evenly spread fingerprints costs with so many parts.
-
-    More parts mean fewer probes but fuller buckets. Taking the cheaper lets the work grow without a jump.
-    """
-    width = 64 // parts
-    probes = sum(math.comb(width, unit // parts) for unit in range(distance + 1))
-    return probes * (_PROBE_COST + count / 2**width)
-
-
 def correlated_parts(distinct: DataFrame, count: int, parts: int) -> list[list[int]]:
     """Split the bits into equal parts, greedily keeping together those that vary together.
 
@@ -220,31 +225,43 @@ def _estimates(distinct: DataFrame, count: int, grouped: list[list[int]], distan
     ]
 
 
-def _links(distinct: DataFrame, distance: int, parts: int | None) -> DataFrame:
+def _links(distinct: DataFrame, distance: int, parts: int) -> DataFrame:
     """Edges between the fingerprints' `first` documents that connect exactly what all links would connect."""
-    count = max(distinct.count(), 2)
-    values = distinct.select("fingerprint")
-    grouped = correlated_parts(values, count, parts or min(range(2, 5), key=partial(even_work, count, distance)))
+    count, values = max(distinct.count(), 2), distinct.select("fingerprint")
+    grouped = correlated_parts(values, count, parts)
     task = partial(_probes, _estimates(values, count, grouped, distance), count)
     probes = stage(distinct.mapInArrow(task, "bucket long, probe long, first long"))
-
     buckets = F.array(*(F.col("fingerprint").bitwiseAND(_mask(places)) for places in grouped))
-    entries = distinct.select("fingerprint", "first", F.explode(F.array_distinct(buckets)).alias("bucket"))
-    needed = entries.groupBy("bucket").agg(F.ceil(F.count("*") / _FINGERPRINTS_PER_ROW).alias("rows"))
-    index = stage(
-        balanced_join(entries, stage(needed.where(F.col("rows") > 1)), "bucket", "left")
-        .groupBy("bucket", F.pmod(F.xxhash64("fingerprint"), F.col("rows")).alias("row"))
-        .agg(F.collect_list(F.struct("fingerprint", "first")).alias("others"))
+    entries = distinct.select(F.explode(F.array_distinct(buckets)).alias("bucket"), "fingerprint", "first")
+    sides = entries.withColumn("is_probe", F.lit(False)).union(probes.select("*", F.lit(True)))
+
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiled = _in_tiles(sides, min(max(parts * count // tasks, _SMALLEST_TILE), _LARGEST_TILE))
+    blocks = [_mask(list(chain(*grouped))[at :: distance + 1]) for at in range(distance + 1)]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        linked = (_close_pairs(tiles, blocks, distance) for tiles in whole_runs(batches, "tile"))
+        return _joined_up(chain.from_iterable(linked))
+
+    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(search, "high long, low long")
+
+
+def _in_tiles(sides: DataFrame, size: int) -> DataFrame:
+    """Replace `bucket` with `tile`, so that each of a bucket's probes meets each of its fingerprints in one."""
+    is_probe = F.col("is_probe")
+    shares = (F.ceil(F.count_if(side) / size).alias(name) for name, side in (("across", is_probe), ("down", ~is_probe)))
+    crowded = stage(sides.groupBy("bucket").agg(*shares).where(F.greatest("across", "down") > 1))
+    own, other = (F.when(is_probe, F.col(a)).otherwise(F.col(b)) for a, b in (("across", "down"), ("down", "across")))
+    share = F.pmod(F.xxhash64("fingerprint"), own)
+    place = F.when(is_probe, F.array(share, "met")).otherwise(F.array("met", share))
+    return (
+        balanced_join(sides, crowded, "bucket", "left")
+        .fillna(1, ["across", "down"])
+        .where(other > 0)
+        .withColumn("met", F.explode(F.sequence(F.lit(0), other - 1)))
+        .select(F.xxhash64("bucket", place).alias("tile"), "fingerprint", "first", "is_probe")
     )
 
-    def is_linked(other: Column) -> Column:
-        differing = F.bit_count(other["fingerprint"].bitwiseXOR(F.col("probe")))
-        return (other["first"] < F.col("first")) & (differing <= distance)
-
-    close = F.filter("others", is_linked)["first"].alias("close")
-    verified = salted_join(probes, index, "bucket").select("first", close)
-    return verified.where(F.size("close") > 0).mapInArrow(_spanning_edges, "high long, low long")
-
 
 def _probes(parts: list[_Part], count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -260,24 +277,36 @@ def _probes(parts: list[_Part], count: int, batches: Iterator[pa.RecordBatch]) -
                     yield pa.record_batch({"bucket": buckets.ravel(), "probe": values[rows], "first": firsts[rows]})
 
 
-def _spanning_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a batch's links with one edge per document, so that no group leaves as all its pairs."""
-    for batch in batches:
-        probes = np.repeat(batch["first"].to_numpy(), batch["close"].value_lengths().to_numpy())
-        coded = pa.array(np.append(probes, batch["close"].flatten().to_numpy())).dictionary_encode()
-        yield _stars(coded.dictionary.to_numpy(), coded.indices.to_numpy().reshape(2, -1))
+def _close_pairs(tiles: pa.Table, blocks: list[int], distance: int) -> Iterator[pa.RecordBatch]:
+    """The links within whole tiles. Linked fingerprints are equal in one of the `blocks`; the first such counts."""
+    tile, values, firsts, is_probe = (column.to_numpy() for column in tiles.columns)
+    probes, entries = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
+    for at, block in enumerate(blocks):
+        keys = tile ^ values & block
+        ordered = entries[np.argsort(keys[entries])]
+        lows, highs = (np.searchsorted(keys[ordered], keys[probes], side) for side in ("left", "right"))
+        steps = np.flatnonzero(changes(bounds_of(highs - lows)[:-1] // _PAIRS_PER_STEP))
+        for asking, starts, counts in np.split(np.array([probes, lows, highs - lows]), steps[1:], axis=1):
+            ones, others = np.repeat(asking, counts), ordered[ranges(starts, counts)]
+            differing = values[ones] ^ values[others]
+            close = np.flatnonzero(np.bitwise_count(differing.view(np.uint64)) <= distance)
+            close = close[firsts[others[close]] < firsts[ones[close]]]
+            for earlier in blocks[:at]:
+                close = close[differing[close] & earlier != 0]
+            yield pa.record_batch({"high": firsts[ones[close]], "low": firsts[others[close]]})
+
+
+def _joined_up(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each bounded share of the edges with one per document, so that no group leaves as all its pairs."""
+    for share in gathered(filter(len, edges), _EDGES_PER_TASK):
+        nodes, ends = np.unique(np.append(share["high"], share["low"]), return_inverse=True)
+        yield _stars(nodes, ends.reshape(2, -1))
 
 
 def _components(edges: DataFrame) -> DataFrame:
     """The components of stored edges. Tasks first join up bounded shares, which saves shuffled passes."""
-
-    def joined_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for share in gathered(batches, _EDGES_PER_TASK):
-            nodes, ends = np.unique(np.append(share["high"], share["low"]), return_inverse=True)
-            yield _stars(nodes, ends.reshape(2, -1))
-
     tasks = max(math.ceil(edges.count() / _EDGES_PER_TASK), 1)
-    return connected_components(edges.coalesce(tasks).mapInArrow(joined_up, edges.schema))
+    return connected_components(edges.coalesce(tasks).mapInArrow(_joined_up, edges.schema))
 
 
 def _stars(nodes: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:

@@ -7,6 +7,7 @@ import pytest
 from gleanery.llm import queries, simhash
 from tests.llm import plain
 from tests.llm.conftest import by_id
+from tests.plain.basics import grouped
 
 
 def signed(value: int) -> int:
@@ -52,7 +53,9 @@ def test_bits_that_vary_together_share_a_part(table):
     assert sorted(sum(parts, [])) == list(range(64)) and {3, 20, 41, 62} <= set(parts[0])
 
 
-def test_the_work_grows_without_a_jump_and_two_parts_wait_for_a_huge_corpus():
-    works = [[simhash.even_work(2**power, 4, parts) for parts in (2, 3, 4)] for power in range(10, 36)]
-    assert all(min(larger) <= 2 * min(smaller) for smaller, larger in zip(works, works[1:]))
-    assert simhash.even_work(500_000_000, 4, parts=3) < simhash.even_work(500_000_000, 4, parts=2)
+def test_a_crowded_bucket_is_cut_into_bounded_tiles_in_which_every_pair_meets_once(table):
+    rows = [(7, n, n, n >= 300) for n in range(500)] + [(8, n, n, True) for n in range(100)]
+    tiled = simhash._in_tiles(table(rows, "bucket fingerprint first is_probe"), size=50).collect()
+    tiles = [[row.first for row in own] for own in grouped(tiled, lambda row: row.tile).values()]
+    met = [(entry, probe) for own in tiles for entry, probe in product(own, own) if entry < 300 <= probe]
+    assert sorted(met) == list(product(range(300), range(300, 500))) and max(map(len, tiles)) < 150
