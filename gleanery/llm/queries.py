@@ -85,6 +85,11 @@ def verbatim_repeats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def maximal_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every maximal repeat of 200 bytes or more, as a group with all its occurrences."""
+    return repeats.repeat_groups(read(spark, folder, "documents"))
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the counts and a digest of what the rules find, and all spans with the learned."""
 

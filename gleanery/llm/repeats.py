@@ -38,7 +38,8 @@ from pyspark.sql import functions as F
 
 from gleanery.llm import batches as flat
 from gleanery.llm.corpus import texts_of, with_texts
-from gleanery.operators.joins import broadcast_if_small
+from gleanery.operators.bloom import BloomFilter
+from gleanery.operators.joins import balanced_join
 from gleanery.operators.ordered import with_previous
 from gleanery.session import stage, stage_result
 
@@ -85,11 +86,12 @@ def repeat_groups(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     lengths = forks.mapInArrow(_forks, "head long, length long").groupBy("head")
     lengths = stage(lengths.agg(F.sort_array(F.collect_set("length")).alias("lengths")))
     schema = "tail long, uses long, before long, after long, group_id long, length long"
-    prefixes = stage(different.join(lengths.hint("merge"), "head", "left").mapInArrow(_prefixes, schema))
+    prefixes = stage(balanced_join(different, lengths, "head", "left").mapInArrow(_prefixes, schema))
     is_maximal = (F.sum("uses") > 1) & (_sole("before") == _DIVERSE) & (_sole("after") == _DIVERSE)
-    groups = prefixes.groupBy("group_id", "length").agg(is_maximal.alias("is_maximal")).where("is_maximal")
-    members = stage(prefixes.join(broadcast_if_small(stage(groups)), ["group_id", "length"], "left_semi"))
-    return tails.join(broadcast_if_small(members), "tail").select("group_id", "length", "doc_id", "start")
+    groups = stage(prefixes.groupBy("group_id").agg(is_maximal.alias("is_maximal")).where("is_maximal"))
+    members = stage(balanced_join(prefixes.select("tail", "group_id", "length"), groups, "group_id", "left_semi"))
+    occurrences = balanced_join(tails.select("tail", "doc_id", "start"), members, "tail")
+    return occurrences.select("group_id", "length", "doc_id", "start")
 
 
 def remove_repeats(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -147,7 +149,7 @@ def _tails(texts: DataFrame, limits: Limits) -> DataFrame:
     pieces = found.withColumns({"start": F.col("start") + F.col("offset"), "end": F.col("start") + F.col("end")})
     heads = stage(at_places(pieces, 0))
     diverse = stage(heads.groupBy("head").agg(_sole("before").alias("byte")).where(F.col("byte") == _DIVERSE))
-    tails = at_places(heads.join(broadcast_if_small(diverse), "head", "left_semi"), None)
+    tails = at_places(balanced_join(heads, diverse, "head", "left_semi"), None)
     return tails.withColumn("tail", F.xxhash64("text"))
 
 
@@ -206,8 +208,9 @@ def _scan(texts: DataFrame, limits: Limits, report: Callable, *columns: str) ->
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_scan_buckets, report, limits.length, names), ", ".join(f"{n} long" for n in names))
     )
-    places = strings.select("bucket", "string", "doc_id", "start")
-    return places.join(broadcast_if_small(stage(reported)), ["bucket", "string"])
+    sorted_as = F.struct("bucket", "string").alias("sorted_as")
+    places = strings.select(sorted_as, "doc_id", "start")
+    return balanced_join(places, stage(reported.select(sorted_as, *columns)), "sorted_as")
 
 
 def _named(strings: DataFrame) -> DataFrame:
@@ -220,8 +223,9 @@ def _repeated_segments(texts: DataFrame, limits: Limits) -> DataFrame:
     segments = stage(texts.mapInArrow(partial(_segments, limits), schema))
     is_diverse = (F.min("context") != F.max("context")) | F.bool_or(F.col("start") == 0)
     anchors = segments.groupBy("anchor").agg(F.count("*").alias("uses"), is_diverse.alias("is_diverse"))
-    repeated = anchors.where(F.col("uses") > 1).withColumn("is_hot", F.col("uses") > limits.crowd).drop("uses")
-    return stage(segments.drop("context").join(broadcast_if_small(stage(repeated)), "anchor"))
+    repeated = stage(anchors.where(F.col("uses") > 1).withColumn("is_hot", F.col("uses") > limits.crowd).drop("uses"))
+    suspects = BloomFilter.of(repeated, ["anchor"]).passing(segments.drop("context"))
+    return stage(balanced_join(suspects, repeated, "anchor"))
 
 
 def _wanted_strings(segments: DataFrame, limits: Limits) -> DataFrame:
@@ -237,7 +241,7 @@ def _wanted_strings(segments: DataFrame, limits: Limits) -> DataFrame:
 
     narrow = segments.select("doc_id", "start", "windows", "anchor")
     fences = along_documents(narrow, partial(_fences, limits.reach), "anchor long").distinct()
-    marked = segments.join(broadcast_if_small(stage(fences.withColumn("is_fence", F.lit(True)))), "anchor", "left")
+    marked = balanced_join(segments, stage(fences.withColumn("is_fence", F.lit(True))), "anchor", "left")
     string = "anchor: long, start: int, windows: int, lead: int, size: int, is_first: boolean, is_hot: boolean"
     schema = f"doc_id long, strings array<struct<{string}>>"
     return along_documents(marked.fillna({"is_fence": False}), partial(_strings, limits.length), schema)
@@ -307,9 +311,9 @@ def _split_crowds(strings: DataFrame, limits: Limits) -> DataFrame:
         overfull = stage(sizes.where(F.col("strings") > limits.crowd).select("bucket"))
         if overfull.isEmpty():
             break
-        overfull, width = broadcast_if_small(overfull), math.ceil(width / 4)
-        settled.append(strings.join(overfull, "bucket", "left_anti"))
-        strings = stage(_narrowed(strings.join(overfull, "bucket", "left_semi"), width, limits.length))
+        width = math.ceil(width / 4)
+        settled.append(balanced_join(strings, overfull, "bucket", "left_anti"))
+        strings = stage(_narrowed(balanced_join(strings, overfull, "bucket", "left_semi"), width, limits.length))
     return reduce(DataFrame.unionByName, settled, strings)
 
 

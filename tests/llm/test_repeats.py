@@ -3,8 +3,10 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from gleanery.llm import queries, repeats
+from tests.comparing import rows_of
 from tests.llm import plain
 from tests.llm.conftest import by_id
+from tests.plain.basics import grouped
 
 
 def test_removal_equals_counting_every_window(result_of, corpus):
@@ -12,6 +14,20 @@ def test_removal_equals_counting_every_window(result_of, corpus):
     assert found == plain.verbatim_repeats(corpus.texts)
 
 
+def test_every_group_is_maximal_and_together_they_hold_the_removed_bytes(result_of, corpus):
+    texts = {doc_id: (text or "").encode() for doc_id, text in corpus.texts.items()}
+    covered = {doc_id: bytearray(len(text)) for doc_id, text in texts.items()}
+    for (_, length), own in grouped(rows_of(result_of(queries.maximal_repeats, corpus)), lambda row: row[:2]).items():
+        around = [(texts[d][at : at + length], texts[d][at - 1 : at], texts[d][at + length :][:1]) for *_, d, at in own]
+        repeat, before, after = map(set, zip(*around))
+        assert len(repeat) == 1 < len(own) == len(set(own))
+        assert all(len(side) > 1 or b"" in side for side in (before, after))
+        for *_, doc_id, start in own:
+            covered[doc_id][start : start + length] = b"\1" * length
+    removed = {doc_id: row[1] for doc_id, row in plain.verbatim_repeats(corpus.texts).items()}
+    assert {doc_id: sum(own) for doc_id, own in covered.items()} == removed
+
+
 def test_groups_are_the_maximal_repeats_with_all_their_occurrences(docs_of):
     texts = {n: plain.prose(n, 20, "ab").replace(" ", "") for n in range(14)}
     texts |= {20: texts[0], 21: texts[1][10:60], 22: "ab" * 20, 23: "c" * 30, 24: texts[0][:40] + "c" + texts[0][41:]}
