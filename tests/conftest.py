@@ -2,9 +2,11 @@ import os
 from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
+from types import ModuleType
 
 import pyarrow as pa
 import pytest
+from pyspark.cloudpickle import cloudpickle
 from pyspark.sql import SparkSession
 
 from gleanery.schemas import TABLES
@@ -36,6 +38,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def tasks_without_the_package():
+    """Fails any test that sends a task code which only an executor with the package installed could load."""
+    is_by_reference = cloudpickle._should_pickle_by_reference
+
+    def checked(thing, name=None) -> bool:
+        home = thing.__name__ if isinstance(thing, ModuleType) else str(thing.__module__)
+        assert not (home.startswith("gleanery") and is_by_reference(thing, name)), f"a task would import {home}"
+        return is_by_reference(thing, name)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cloudpickle, "_should_pickle_by_reference", checked)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
