@@ -29,7 +29,7 @@ PLAIN = {
     if name in dir(module)
 }
 BOUNDED = ("approx_distinct_products", "approx_price_quantiles", "price_model")
-SQL_FILES = {path.stem: path for path in sorted(Path(gleanery.__file__).parent.rglob("*.sql"))}
+SQL_FILES = {path.stem: path for path in sorted(Path(gleanery.__file__).parent.rglob("*.sql")) if path.stem in QUERIES}
 
 # The queries that hand out new ids, and the table whose ids those must lie above.
 NEW_IDS = {
