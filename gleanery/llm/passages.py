@@ -1,18 +1,16 @@
 """Finding passages that nearly repeat earlier ones, with compact windows of min-hashes.
 
-Under a hash function, all stretches of a text that hold some shingle and no lesser one have the same
-min-hash. They make one *compact window*, a node of the Cartesian tree of the hashes. Only nodes at
-least one passage wide matter, and a text has about two of those per passage length (Peng et al.,
-"Near-Duplicate Sequence Search at Scale for Large Language Model Memorization Evaluation", 2023).
-
-1. Windows are grouped by signature, and each is linked to the first of its group, so a passage that a
-   million documents share costs a million links rather than all their pairs.
-2. An interval join over a document's linked windows keeps the passages on which enough hashes agree.
-3. Each such passage is compared, exactly, with the passages that its links align it with.
-4. That settles most copies, but not an edit of an edit, a patchwork of common lines, or a passage that is
-   alike only over more than the least length. What is still open goes to the exact search of `islands`.
-
-A count of all shingles comes first. It spares these steps the texts that share too little with any other.
+1. The compact windows of all texts are grouped by signature, and each is linked to the first of its group. So
+   a passage that a million documents share costs a million links rather than all their pairs.
+2. An interval join over a document's linked windows keeps the stretches on which enough hashes agree.
+3. Those are compared with the stretches that their links align them with, at the least length and beyond.
+4. The first of a signature need not be the right partner: a passage may be an edit of an edit, or a patchwork of
+   common lines. So every group is split by how its members differ from its first, and they are linked and
+   compared again within those parts. Verbatim copies are folded: their first use stands for them here.
+
+Every match is verified, and every verbatim copy is found. A near copy is missed if fewer than three of its six
+signatures occur earlier (a chance of 2% for a lone passage at the threshold), or if each way in which it differs
+from their first users was first used by yet another passage that is unlike it.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A text
 that is null or shorter than a passage takes no part. "Earlier" goes by `doc_id`, then by position.
@@ -21,64 +19,37 @@ Rows without a `doc_id` are left out, and of rows that share one the greatest te
 play no part, texts of any length are read whole, and an empty table gives an empty result.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.llm import batches as flat
-from gleanery.llm import census
+from gleanery.llm import verification, windows
 from gleanery.llm.corpus import texts_of, with_texts
-from gleanery.llm.first_uses import PARCEL, link_to_first, parcel
-from gleanery.llm.islands import MATCH, completed, islands_of, marked_spans
-from gleanery.llm.stretches import Rule
-from gleanery.operators.joins import broadcast_if_small
+from gleanery.llm.windows import Likeness
+from gleanery.operators.bloom import BloomFilter
+from gleanery.operators.joins import balanced_join, broadcast_if_small
+from gleanery.operators.tallies import Tally
 from gleanery.session import stage, stage_result
 
-_PASSAGES_PER_EXCERPT = 512
-_PARCEL_TEXT_BYTES = 2 << 20
-_OUTSIDE = 0
-_OWNER_TEXT_BYTES = 6 << 20
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """Passages of `passage_words` or more are alike if their sets of shingles have this Jaccard `similarity`.
-
-    Longer ones may differ in length. Each begins and ends with a shingle that the other has too, so the
-    unrelated text around a long copy is no part of it.
-
-    A passage is first compared where `votes` of its `hashes` lead. The words found depend on neither.
-    """
-
-    passage_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 6
-    votes: int = 3
-
-    @property
-    def shingles(self) -> int:
-        return self.passage_words - self.shingle_words + 1
-
-    @property
-    def rule(self) -> Rule:
-        return Rule(self.shingles, self.shingle_words - 1, self.similarity)
+# The candidates that start within so many shingles of a source share one excerpt of it.
+_BLOCK_SHINGLES = 512
+# A key is hot with this part of one task's share of the uses, so there are fewer than eight to a task.
+_HOT_SHARE = 1 / 8
 
 
 def near_duplicate_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Stretches that are like an earlier stretch, in each of their shortest passages or else as a whole.
 
     Returns `doc_id`, `start`, exclusive `end`, `source_id`, `source_start`, `source_end`, all in words, and
-    the least `similarity` of those passages, or that of the whole. The source may be in the same document,
-    if the passages do not overlap. Stretches may overlap, and a long one comes in several rows.
+    the least `similarity` of those passages, or one that the whole is certain to reach. The source may be in the
+    same document, if the passages do not overlap. Stretches may overlap, and a long one comes in several rows.
     """
-    return _matches(texts_of(docs), likeness)
+    return _matches(texts_of(docs), likeness).distinct()
 
 
 def passages_per_document(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -99,216 +70,86 @@ def remove_near_duplicate_passages(docs: DataFrame, likeness: Likeness = Likenes
     return marked.mapInArrow(_cut_copies, "doc_id long, text string")
 
 
-def cartesian_extents(values: list[int]) -> tuple[list[int], list[int]]:
-    """For each node of the Cartesian tree, the places just outside its subtree. Ties go to the left."""
-    lefts, rights, spine = [], [len(values)] * len(values), []
-    for at, value in enumerate(values):
-        while spine and values[spine[-1]] > value:
-            rights[spine.pop()] = at
-        lefts.append(spine[-1] if spine else -1)
-        spine.append(at)
-    return lefts, rights
-
-
 def _matches(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    def candidates() -> DataFrame:
-        windows = suspects.mapInArrow(partial(_compact_windows, likeness), PARCEL)
-        schema = "doc_id long, start long, passages long, source_id long, source_start long"
-        return link_to_first(windows, partial(_join_intervals, likeness.votes), schema)
+    def verdicts_on(uses: Callable[[], DataFrame], votes: int, *kept: str) -> DataFrame:
+        candidates = stage_result(spark, lambda: _candidates(_links(uses()), likeness.shingles, votes))
+        return stage_result(spark, lambda: _verdicts(texts, candidates, likeness).select("doc_id", *kept))
 
     spark = texts.sparkSession
-    charted = stage_result(spark, lambda: _with_islands(texts, likeness))
-    suspects = charted.select("doc_id", "text")
-    matches = stage_result(spark, lambda: _verify(suspects, stage_result(spark, candidates), likeness))
-    return completed(matches, charted.select("doc_id", F.inline("islands")), likeness.rule)
-
-
-def _marks(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    copied = "copied array<struct<start: long, end: long>>"
-    schema = f"doc_id long, n_repeated long, n_copied long, {copied}, source_doc_ids array<long>"
-    return stage_result(
-        texts.sparkSession, lambda: marked_spans(_matches(texts, likeness)).mapInArrow(_merge_marks, schema)
-    )
-
+    signatures = texts.mapInArrow(partial(windows.compact_windows, likeness), f"{windows.USE}, doc_id long")
+    with_firsts = verdicts_on(lambda: stage(signatures), likeness.votes, "matches", "uses")
+    with_others = verdicts_on(lambda: with_firsts.select("doc_id", F.inline("uses")), 1, "matches")
+    return with_firsts.drop("uses").union(with_others).select("doc_id", F.inline("matches"))
 
-def _with_islands(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The texts in which a match may lie, with their `islands`."""
 
-    def located() -> DataFrame:
-        owners = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / _OWNER_TEXT_BYTES)
-        levels = census.use_levels(texts.mapInArrow(partial(_all_shingles, likeness, owners), census.QUESTIONS))
-        return levels.mapInArrow(partial(_locate_islands, likeness.rule), "doc_id long, levels binary, extents binary")
-
-    marked = with_texts(texts, stage_result(texts.sparkSession, located), "inner")
-    island = "start: long, codes: binary, levels: binary, content: long"
-    schema = f"doc_id long, text string, islands array<struct<{island}>>"
-    return marked.mapInArrow(partial(_cut_islands, likeness), schema)
-
-
-def _all_shingles(likeness: Likeness, owners: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in flat.slices(batches, _PARCEL_TEXT_BYTES):
-        words, shingles = _shingles(batch, likeness)
-        rows = np.flatnonzero(words.counts >= likeness.passage_words)
-        if len(rows):
-            sizes = words.counts[rows] - likeness.shingle_words + 1
-            hashes = flat.mix(shingles[flat.ranges(words.bounds[rows], sizes)])
-            yield census.questions(owners, batch["doc_id"].to_numpy()[rows], sizes, hashes)
-
-
-def _locate_islands(rule: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = (rule.islands(np.frombuffer(levels, np.uint8) == 0) for levels in flat.values_of(batch["levels"]))
-        extents = [np.array(own, np.int64).tobytes() if own else None for own in found]
-        yield batch.append_column("extents", pa.array(extents, pa.binary())).drop_null()
-
-
-def _cut_islands(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in flat.slices(batches):
-        words, shingles = _shingles(batch, likeness)
-        levels, level_bounds = flat.numbers_in(batch["levels"], np.uint8)
-        extents, extent_bounds = flat.numbers_in(batch["extents"], np.int64)
-        rows = np.repeat(np.arange(len(batch)), np.diff(extent_bounds) // 2)
-        starts, sizes = extents[::2], extents[1::2] - extents[::2]
-        codes = flat.mix(shingles[flat.ranges(words.bounds[rows] + starts, sizes)])
-        islands = islands_of(starts, sizes, codes, levels[flat.ranges(level_bounds[rows] + starts, sizes)])
-        yield batch.select(["doc_id", "text"]).append_column("islands", flat.lists_of(islands, rows, len(batch)))
+def _links(uses: DataFrame) -> DataFrame:
+    """Every staged use but the first of its key, with the `source_id` and `source_at` of that first.
 
+    Most keys are used once, and only the key of those is shuffled. Hot keys get their first use by aggregation,
+    and are then dealt out by document. A link between two places that are both known to be copies could add
+    nothing, and is left out.
+    """
+    counted = uses.groupBy("key").agg(F.count("*").alias("uses"), F.bool_or("is_open").alias("is_open"))
+    total, tasks = Tally(uses=F.col("uses")), int(uses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = stage(total.watch(counted.where((F.col("uses") > 1) & F.col("is_open"))))
+    hot = shared.where(F.col("uses") > _HOT_SHARE * total["uses"] / tasks).select("key")
+    earliest = F.min(F.struct("doc_id", "at", "is_open"))
+    hot_firsts = uses.join(F.broadcast(hot), "key", "left_semi").groupBy("key").agg(earliest.alias("first"))
+    marked = BloomFilter.of(shared, ["key"]).passing(uses).join(F.broadcast(hot_firsts), "key", "left")
+    of_key = Window.partitionBy("key", F.when(F.col("first").isNotNull(), F.col("doc_id")))
+
+    is_later = (F.col("doc_id") > F.col("first.doc_id")) | (F.col("at") > F.col("first.at"))
+    source = F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at")
+    return (
+        marked.withColumn("first", F.coalesce("first", earliest.over(of_key)))
+        .where(is_later & (F.col("is_open") | F.col("first.is_open")))
+        .select("doc_id", "at", "before", "after", "hash", *source)
+    )
 
-def _verify(texts: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    own, source = ["doc_id", "start", "passages"], ["source_id", "source_start", "passages"]
-    asked = candidates.select(own).union(candidates.select(source)).distinct()
-    wanted = stage(asked.groupBy("doc_id").agg(F.collect_list(F.struct("start", "passages")).alias("wanted")))
-    schema = "doc_id long, start long, passages long, shingles binary"
-    excerpts = stage(with_texts(texts, wanted, "inner").mapInArrow(partial(_excerpts, likeness), schema))
-    paired = candidates.join(excerpts.toDF(*source, "source_shingles").hint("merge"), source)
-    paired = paired.join(excerpts.hint("merge"), own)
-    return paired.mapInArrow(partial(_compare, likeness), MATCH)
 
+def _candidates(links: DataFrame, width: int, votes: int) -> DataFrame:
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (windows.join_intervals(width, votes, own) for own in flat.whole_runs(batches, "doc_id"))
 
-def _shingles(batch: pa.RecordBatch, likeness: Likeness) -> tuple[flat.Words, np.ndarray]:
-    words = flat.Words(batch["text"], flat.BETWEEN_PUNCTUATION)
-    return words, flat.shingle_hashes(words.hashes(), likeness.shingle_words)
+    return links.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(joined, windows.CANDIDATE)
 
 
-def _compact_windows(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each window as a use of its signature at its least shingle, for the passages that lie in it.
+def _verdicts(texts: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """Bring each text the excerpts that its candidates ask for. A much-copied source is read once, and salted."""
+    first, block = F.col("source_start"), F.floor(F.col("source_start") / _BLOCK_SHINGLES).alias("block")
+    asking = candidates.withColumn("excerpt", F.struct(F.col("source_id").alias("doc_id"), block))
+    extents = asking.groupBy("excerpt").agg(F.min(first).alias("first"), F.max(first + F.col("shingles")).alias("end"))
+    wanted = extents.groupBy("excerpt.doc_id").agg(F.collect_list(F.struct("excerpt.block", "first", "end")))
+    wanted = stage(wanted.toDF("doc_id", "wanted"))
+    sources = with_texts(BloomFilter.of(wanted, ["doc_id"]).passing(texts), wanted, "inner")
+    excerpts = sources.mapInArrow(partial(verification.excerpts, likeness), verification.EXCERPT)
+    excerpts = stage(excerpts.select(F.struct("doc_id", "block").alias("excerpt"), "first", "codes"))
 
-    The wide nodes are those that are least in some passage. They form the top of the tree, so the
-    tree of them alone has the same extents.
-    """
-    width = likeness.shingles
-    for batch in flat.slices(batches, _PARCEL_TEXT_BYTES):
-        words, shingles = _shingles(batch, likeness)
-        owners, doc_ids, windows = words.owners(), batch["doc_id"].to_numpy(), []
-        counts = np.maximum(words.counts - likeness.passage_words + 1, 0)
-        passages = flat.ranges(words.bounds[:-1], counts)
-        for seed in range(likeness.hashes):
-            hashes = flat.mix(shingles, seed)
-            least = flat.sliding_least(hashes, width)[passages]
-            centres = least[flat.changes(least)]
-            lefts, rights = cartesian_extents((hashes[centres] >> np.uint64(32)).tolist())
-            rows = owners[centres]
-            origins = words.bounds[rows]
-            starts = np.maximum(np.append(centres, -1)[lefts], centres - width) + 1 - origins
-            stops = np.minimum(np.append(centres, len(hashes))[rights] - width, centres) + 1 - origins
-            covered = np.maximum(starts, 0), np.minimum(stops, counts[rows])
-            windows.append((hashes[centres].view(np.int64), doc_ids[rows], centres - origins, *covered))
-        yield parcel(*map(np.concatenate, zip(*windows)))
-
-
-def _aligned_runs(links: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Merge the passages of links with one document, source and shift; return those three and the runs."""
-    uses = links["use"]
-    alignment = np.array([uses["doc_id"], links["source_id"], links["source_position"] - uses["position"]])
-    order = np.lexsort(alignment)
-    is_new = flat.changes(*alignment[:, order])
-    runs, starts, stops = flat.merged_spans(np.cumsum(is_new) - 1, uses["start"][order], uses["stop"][order])
-    return *alignment[:, order[is_new][runs]], starts, stops
-
-
-def _join_intervals(votes: int, links: np.ndarray) -> pa.Table:
-    """Intersect the passages that lie in `votes` linked windows with those of each alignment."""
-    known_ids, rows = np.unique(links["use"]["doc_id"], return_inverse=True)
-    opens = np.sort(rows << 32 | links["use"]["start"])[votes - 1 :]
-    closes = np.sort(rows << 32 | links["use"]["stop"])[: len(opens)]
-    opens, closes = opens[opens < closes], closes[opens < closes]
-    zone_rows, opens, closes = flat.merged_spans(opens >> 32, opens & 0xFFFFFFFF, closes & 0xFFFFFFFF)
-
-    doc_ids, sources, shifts, starts, stops = _aligned_runs(links)
-    rows = np.searchsorted(known_ids, doc_ids)
-    low = np.searchsorted(zone_rows << 32 | closes, rows << 32 | starts, "right")
-    counts = np.searchsorted(zone_rows << 32 | opens, rows << 32 | stops) - low
-    zones, runs = flat.ranges(low, counts), np.repeat(np.arange(len(counts)), counts)
-    starts, stops = np.maximum(starts[runs], opens[zones]), np.minimum(stops[runs], closes[zones])
-
-    counts = -((starts - stops) // _PASSAGES_PER_EXCERPT)
-    starts = np.repeat(starts, counts) + flat.ranges(np.zeros_like(counts), counts) * _PASSAGES_PER_EXCERPT
-    runs = np.repeat(runs, counts)
-    return pa.table(
-        {
-            "doc_id": doc_ids[runs],
-            "start": starts,
-            "passages": np.minimum(np.repeat(stops, counts) - starts, _PASSAGES_PER_EXCERPT),
-            "source_id": sources[runs],
-            "source_start": starts + shifts[runs],
-        }
-    )
+    size, is_own_text = verification.CODE.itemsize, (F.col("doc_id") == F.col("source_id")).alias("is_own_text")
+    codes = F.substring("codes", size * (first - F.col("first")) + 1, size * F.col("shingles")).alias("codes")
+    trial = F.struct("start", "source_id", "source_start", "votes", is_own_text, codes)
+    trials = balanced_join(asking, excerpts, "excerpt").groupBy("doc_id").agg(F.collect_list(trial).alias("trials"))
+    askers = BloomFilter.of(candidates.select("doc_id").distinct(), ["doc_id"]).passing(texts)
+    tried = askers.join(trials.hint("merge"), "doc_id")
+    return tried.mapInArrow(partial(verification.verdicts, likeness), verification.VERDICT)
 
 
-def _excerpts(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of the wanted passages as odd 32-bit numbers, filled up where they leave the text."""
-    for batch in flat.slices(batches):
-        words, shingles = _shingles(batch, likeness)
-        codes = flat.mix(shingles).astype(np.uint32) | 1
-        wanted = np.array(flat.elements_of(batch["wanted"]))
-        for rows, starts, passages in np.split(wanted, range(1024, wanted.shape[1], 1024), axis=1):
-            sizes = passages + likeness.shingles - 1
-            places, owners = flat.ranges(starts, sizes), np.repeat(rows, sizes)
-            is_inside = (places >= 0) & (places <= words.counts[owners] - likeness.shingle_words)
-            taken = np.where(is_inside, codes.take(words.bounds[owners] + places, mode="clip"), _OUTSIDE)
-            located = {"doc_id": batch["doc_id"].take(rows), "start": starts, "passages": passages}
-            yield pa.record_batch(located | {"shingles": flat.binaries(taken, flat.bounds_of(sizes) * 4)})
-
-
-def _distinct_counts(codes: np.ndarray, width: int) -> np.ndarray:
-    """For every place, the number of different codes among the `width` from there on."""
-    keyed = np.sort(codes.astype(np.uint64) << np.uint64(32) | np.arange(len(codes), dtype=np.uint64))
-    recurs = np.flatnonzero(np.diff(keyed) < width)
-    earlier, later = (keyed[recurs + step].astype(np.uint32).astype(np.int64) for step in (0, 1))
-    begin, end = np.maximum(later - width + 1, 0), earlier + 1
-    return width - np.cumsum(np.bincount(begin, minlength=len(codes)) - np.bincount(end, minlength=len(codes)))
-
-
-def _compare(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of passages that match."""
-    width = likeness.shingles
-    for batch in flat.slices(batches, 1 << 19, "shingles"):
-        own, bounds = flat.numbers_in(batch["shingles"], np.uint32)
-        other, _ = flat.numbers_in(batch["source_shingles"], np.uint32)
-        doc_id, start, source_id, source_start, passages = (
-            batch[name].to_numpy() for name in ("doc_id", "start", "source_id", "source_start", "passages")
-        )
-        places, rows = flat.ranges(bounds[:-1], passages), np.repeat(np.arange(len(batch)), passages)
-        union = _distinct_counts(np.column_stack([own, other]).ravel(), 2 * width)[2 * places]
-        similarity = ((_distinct_counts(own, width) + _distinct_counts(other, width))[places] - union) / union
-        is_apart = (doc_id != source_id) | (start - source_start >= likeness.passage_words)
-        is_whole = (other[places] != _OUTSIDE) & (other[places + width - 1] != _OUTSIDE)
-        matches = (similarity >= likeness.similarity) & is_apart[rows] & is_whole
-
-        runs = np.flatnonzero(flat.changes(rows, matches))
-        lengths = np.diff(runs, append=len(places))
-        skipped, rows = (places - bounds[rows])[runs], rows[runs]
-        yield pa.record_batch(
-            {
-                "doc_id": doc_id[rows],
-                "start": start[rows] + skipped,
-                "end": start[rows] + skipped + lengths + likeness.passage_words - 1,
-                "source_id": source_id[rows],
-                "source_start": source_start[rows] + skipped,
-                "source_end": source_start[rows] + skipped + lengths + likeness.passage_words - 1,
-                "similarity": np.minimum.reduceat(similarity, runs),
-            }
-        ).filter(matches[runs])
+def _marks(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Spans that start within one passage overlap, so even a much-copied text has few once those are merged."""
+
+    def merged() -> DataFrame:
+        matches = _matches(texts, likeness)
+        as_source = matches.select("source_id", "source_start", "source_end", F.lit(None), F.lit(False))
+        sides = matches.select("doc_id", "start", "end", "source_id", F.lit(True).alias("is_copy")).union(as_source)
+        near = sides.groupBy("doc_id", "is_copy", "source_id", F.floor(F.col("start") / likeness.passage_words))
+        spans = near.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end"), "is_copy").alias("span"))
+        sources = F.sort_array(F.collect_set("source_id")).alias("sources")
+        listed = spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"), sources)
+        copied = "copied array<struct<start: long, end: long>>"
+        schema = f"doc_id long, n_repeated long, n_copied long, {copied}, source_doc_ids array<long>"
+        return listed.mapInArrow(_merge_marks, schema)
+
+    return stage_result(texts.sparkSession, merged)
 
 
 def _merge_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

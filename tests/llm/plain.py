@@ -112,6 +112,24 @@ def jaccard(one: frozenset, other: frozenset) -> float:
     return len(one & other) / len(one | other)
 
 
+def copied_words(texts: dict) -> set[tuple[int, int]]:
+    """Every word of a 50-word passage that is like an earlier one.
+
+    Such a passage shares four fifths of its shingles with that one, and so one of any fifth and one more.
+    """
+    uses = Counter(hash(shingle) for text in texts.values() for shingle in runs(words(text), 5))
+    earlier, copied = defaultdict(dict), set()
+    for doc_id in sorted(texts):
+        for (_, at), own in passages({doc_id: texts[doc_id]}).items():
+            rarest = sorted(own, key=uses.get)[: len(own) // 5 + 1]
+            others = (pair for shingle in rarest if uses[shingle] > 1 for pair in earlier[shingle].items())
+            if any(place <= (doc_id, at - 50) and jaccard(own, other) >= 0.8 for other, place in others):
+                copied.update((doc_id, at + step) for step in range(50))
+            for shingle in own if uses[rarest[-1]] > 1 else ():
+                earlier[shingle].setdefault(own, (doc_id, at))
+    return copied
+
+
 def personal_data(text: str | None) -> list[str]:
     def passes(kind: str, match: str) -> bool:
         digits = [int(digit) for digit in re.sub("[^0-9]", "", match)][::-1]

@@ -1,13 +1,12 @@
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, cycle, islice
+from random import Random
 
-import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gleanery.llm import passages, queries
-from gleanery.llm.batches import mix
-from gleanery.llm.stretches import Island, Rule
+from gleanery.llm import passages, queries, windows
 from tests.llm import plain
 from tests.llm.conftest import by_id
 
@@ -100,29 +99,50 @@ def test_passages_that_are_alike_only_at_a_greater_length_are_found(docs_of):
     assert by_id(found, "n_repeated", "n_copied", "source_doc_ids") == expected
 
 
-@settings(deadline=None, max_examples=300)
-@given(st.lists(st.integers(0, 11), min_size=4, max_size=16), st.lists(st.integers(0, 11), min_size=4, max_size=16))
-def test_an_island_finds_the_copied_words_of_every_length(own, other):
-    def stretches_of(codes: list[int]) -> list[tuple]:
-        return [(low, high, codes[low:high]) for low, high in combinations(range(len(codes) + 1), 2) if high - low >= 4]
+def recall(found: dict[int, tuple], texts: dict) -> float:
+    """The share of the words that brute force finds copied which are in the `copied` spans."""
+    expected = plain.copied_words(texts)
+    marked = {(doc_id, at) for doc_id, (spans,) in found.items() for span in spans for at in range(*span)}
+    return len(marked & expected) / len(expected)
 
-    def are_alike(one: list[int], two: list[int]) -> bool:
-        has_ends = len(one) == len(two) == 4 or {one[0], one[-1], two[0], two[-1]} <= set(one) & set(two)
-        return has_ends and plain.jaccard(set(one), set(two)) >= 0.7
 
-    expected = set()
-    for start, end, one in stretches_of(own):
-        if any(are_alike(one, two) for *_, two in stretches_of(other) + stretches_of(own[: max(start - 1, 0)])):
-            expected.update(range(start, end + 1))
-    island = Island(Rule(width=4, overhang=1, similarity=0.7), 2, 0, mix(np.array(own, np.uint64)).tobytes())
-    found = [*island.matches(1, 0, mix(np.array(other, np.uint64)).view(np.int64)), *island.matches_within()]
-    assert {at for _, start, end, *_ in found for at in range(start, end)} == expected
+def test_recall_on_the_sample_corpus(result_of, sample):
+    assert recall(by_id(result_of(queries.repeated_passages, sample), "copied"), sample.texts) >= 0.98
+
+
+def test_recall_and_truth_among_generations_of_edits_and_patchworks(docs_of):
+    # All texts, and the edits to them, are made up for the test.
+    chance, lines = Random(1), [plain.prose(("line", n), 9 + n) for n in range(10)]
+    texts = [plain.prose("crowd", 150), *(" ".join(chance.sample(lines, 6)) for _ in range(60))]
+    for n in range(240):
+        words = (texts[0] if n % 3 == 0 else chance.choice(texts)).split()
+        for at in chance.sample(range(len(words)), chance.randrange(7)):
+            words[at : at + chance.randrange(3)] = [f"new{chance.randrange(9)}"] * chance.randrange(3)
+        texts.append(" ".join(words))
+    texts = dict(enumerate(chance.sample(texts, len(texts))))
+    shingles = {doc_id: plain.runs(plain.words(text), 5) for doc_id, text in texts.items()}
+    spans = {doc_id: ([],) for doc_id in texts}
+    for row in passages.near_duplicate_passages(docs_of(texts)).collect():
+        own, other = shingles[row.doc_id][row.start : row.end - 4], shingles[row.source_id][row[4] : row[5] - 4]
+        each = min(map(plain.jaccard, *(map(frozenset, plain.runs(side, 46)) for side in (own, other))))
+        assert 0.8 <= row.similarity <= max(each, plain.jaccard(set(own), set(other))) and row.source_id < row.doc_id
+        spans[row.doc_id][0].append((row.start, row.end))
+    assert recall(spans, texts) >= 0.9
+
+
+def test_long_periodic_texts_are_folded_and_copied_to_their_last_word(docs_of):
+    texts = {n: " ".join(islice(cycle(plain.prose(n, n).split()), 20_000)) for n in (1, 7, 23, 55, 400)}
+    found = by_id(passages.passages_per_document(docs_of(texts)), "n_repeated", "copied")
+    for period, (n_repeated, ((start, end),)) in found.items():
+        assert n_repeated == end == 20_000 and 50 <= start <= -(-50 // period) * period
+    batch = pa.record_batch({"doc_id": [1], "text": [texts[1]]})
+    assert sum(map(len, windows.compact_windows(windows.Likeness(), [batch]))) < 3000
 
 
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 5), max_size=20))
 def test_compact_windows_hold_every_stretch_exactly_once(values):
-    lefts, rights = passages.cartesian_extents(values)
+    lefts, rights = windows.cartesian_extents(values)
     for start in range(len(values)):
         for end in range(start, len(values)):
             holders = [at for at in range(start, end + 1) if lefts[at] < start and end < rights[at]]
