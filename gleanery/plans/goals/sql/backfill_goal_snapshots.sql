@@ -32,6 +32,7 @@ WITH days AS (
     GROUP BY days.day, team_id, goal_id
 )
 SELECT day AS snapshot_date, team_id, count(*) FILTER (is_open) AS open_goals,
-       count(*) FILTER (NOT was_open) AS entered, count(*) FILTER (NOT is_open) AS exited, avg(progress) AS mean_progress
+       count(*) FILTER (NOT was_open) AS entered, count(*) FILTER (NOT is_open) AS exited,
+       avg(progress) AS mean_progress
 FROM stays
 GROUP BY ALL

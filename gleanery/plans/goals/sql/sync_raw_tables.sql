@@ -21,7 +21,8 @@ WITH responses AS (
 ), taken AS (
     SELECT response_id, feed, records IS NULL AS has_failed
     FROM opened
-    WHERE feed <> 'members' OR team_id IN (SELECT team_id FROM teams_raw UNION SELECT key FROM keyed WHERE feed = 'teams')
+    WHERE feed <> 'members'
+       OR team_id IN (SELECT team_id FROM teams_raw UNION SELECT key FROM keyed WHERE feed = 'teams')
 ), loaded AS (
     SELECT feed, key FROM keyed SEMI JOIN taken USING (response_id)
 ), stored(feed, key) AS (

@@ -6,7 +6,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar, copy_context
 from typing import Any
 
@@ -22,6 +22,7 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 _PARSE_TASK_BYTES = 192 << 10
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 _BLOCK_SCRATCH: ContextVar[str | None] = ContextVar("block_scratch", default=None)
 
@@ -114,8 +115,14 @@ def stage_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFra
         return _stage_in(folder, steps())
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> None:
+    """Write to a new folder. A task with few partitions keeps a file open for each instead of sorting its rows."""
+    with setting_default(rows.sparkSession, _OPEN_FILES, "8") if partition_by else nullcontext():
+        rows.write.options(**options).parquet(path, partitionBy=partition_by)
+
+
 def _stage_in(folder: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by, compression="zstd")
+    write_parquet(rows, f"{folder}/rows", partition_by, compression="zstd")
     staged = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
     return staged.select(*rows.columns) if partition_by else staged
 

@@ -21,15 +21,17 @@ from pyspark.sql import SparkSession
 
 from gleanery.errors import GleaneryError
 from gleanery.schemas import INT, TABLES, columns
+from gleanery.session import scratch_folder
 from gleanery.sources.layout import Layout, create_external_table, sql_text
 
 
-def claim(spark: SparkSession, namespace: str, store_path: str) -> None:
-    """Create a store's namespace unless it exists. A database that is in use for anything else is refused."""
+def claim(spark: SparkSession, namespace: str, store_path: str, home: str) -> None:
+    """Create a store's namespace under the folder `home`, unless it exists. A database in other use is refused."""
     if not re.fullmatch(r"[A-Za-z_]\w*", namespace, re.ASCII):
         raise GleaneryError(f"a namespace consists of letters, digits and underscores, unlike {namespace!r}")
     for database in (namespace, f"{namespace}_files"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT {sql_text(_description(store_path))}")
+        comment, location = sql_text(_description(store_path)), sql_text(f"{home}/{database}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT {comment} LOCATION {location}")
         if not _belongs_to(spark, database, store_path):
             raise GleaneryError(f"the database {database} is not that of {store_path}; choose another namespace")
 
@@ -59,7 +61,7 @@ def refresh(spark: SparkSession, namespace: str, store_path: str, tables: Mappin
 def in_use(spark: SparkSession, store_path: str, tables: Mapping[str, Layout]) -> Iterator[None]:
     """A block in which the tables go by their bare names. It leaves no trace in the catalog or the store."""
     namespace, before = f"gleanery_{uuid.uuid4().hex}", spark.catalog.currentDatabase()
-    claim(spark, namespace, store_path)
+    claim(spark, namespace, store_path, scratch_folder(spark, "catalog"))
     try:
         refresh(spark, namespace, store_path, tables)
         spark.catalog.setCurrentDatabase(namespace)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gleanery.errors import ConcurrentWrite, MissingTable
+from gleanery.session import write_parquet
 from gleanery.sources import names
 from gleanery.sources.filesystem import Folder
 from gleanery.sources.layout import Layout
@@ -40,9 +41,9 @@ class Snapshot:
     def has(self, name: str) -> bool:
         return name in self.tables
 
-    def require(self, *names: str) -> None:
+    def require(self, *needed: str) -> None:
         """Raise `MissingTable` unless all the tables exist. An empty table exists."""
-        missing = [name for name in names if not self.has(name)]
+        missing = [name for name in needed if not self.has(name)]
         if missing:
             raise MissingTable(f"{self.store.path} has no table {', '.join(missing)}")
 
@@ -72,7 +73,8 @@ class Commit(Snapshot):
         """
         self.require(name)
         table = self.tables[name].unbucketed()
-        self.tables[name] = replace(table, paths=[*table.paths, *table.leaves_of(Folder(self.spark, path))])
+        paths = dict.fromkeys([*table.paths, *table.leaves_of(Folder(self.spark, path))])
+        self.tables[name] = replace(table, paths=list(paths))
 
     def append(self, name: str, rows: DataFrame, rebalance: bool = False) -> DataFrame:
         """Add rows to a table, creating it if need be, and return a scan of the added rows.
@@ -89,7 +91,7 @@ class Commit(Snapshot):
         table, folder = self.tables[name].unbucketed(), self.new_folder(name)
         if rebalance:
             rows = rows.hint("rebalance", *filter(None, [table.partition_by]))
-        rows.write.parquet(folder.path, partitionBy=table.partition_by)
+        write_parquet(rows, folder.path, table.partition_by)
         written = Layout(rows.schema.jsonValue(), table.partition_by, table.leaves_of(folder))
         self.tables[name] = table.only(keep).extended(written) if keep else written
         return written.scan(self.spark)
@@ -144,7 +146,7 @@ class Store:
 
         No row is copied, and naming again changes nothing. See `gleanery.sources.names`.
         """
-        names.claim(self.spark, namespace, self.path)
+        names.claim(self.spark, namespace, self.path, f"{self.path}/_catalog")
         with self.commit() as commit:
             commit.marks[_NAMESPACES] = sorted({*commit.marks.get(_NAMESPACES, ()), namespace})
 

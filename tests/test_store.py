@@ -1,5 +1,6 @@
 """Commits, snapshots and scratch space."""
 
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -136,3 +137,15 @@ def test_a_staged_result_outlives_the_tables_that_led_to_it(spark):
 
     assert ids(session.stage_result(spark, steps)) == [1, 2]
     assert not Path(files[0].removeprefix("file:")).exists()
+
+
+def test_a_default_lasts_for_all_overlapping_blocks_and_yields_to_the_owner(spark, configure):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as later:
+        with session.setting_default(spark, name, "3"):
+            later.enter_context(session.setting_default(spark, name, "3"))
+        assert spark.conf.get(name) == "3"
+    assert spark.conf.get(name, None) is None
+    configure(name, 5)
+    with session.setting_default(spark, name, "3"):
+        assert spark.conf.get(name) == "5"
