@@ -69,12 +69,13 @@ def _erase_from(commit: Commit, people: DataFrame, feed: Feed) -> DataFrame:
         .select(feed.key, "erased.*")
         .where(F.col("removed") > 0)
     )
+    table = KeyedTable(commit, feed.table, feed.key, raw_schema(feed))
 
     def apply(stored: DataFrame) -> DataFrame:
-        changed = stored.join(changes.hint("merge"), feed.key, "left")
+        changed = stored.join(table.aligned(changes).hint("merge"), feed.key, "left")
         return changed.withColumn(feed.document, F.coalesce("json", feed.document))
 
-    KeyedTable(commit, feed.table, feed.key, raw_schema(feed)).rewrite(changes, apply)
+    table.rewrite(changes, apply)
     return changes.select(F.lit(feed.table).alias("table_name"), F.col(feed.key).alias("id"), "removed")
 
 

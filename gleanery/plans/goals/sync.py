@@ -70,8 +70,8 @@ def upsert(stored: DataFrame, changes: DataFrame, feed: Feed) -> DataFrame:
 
 def merge_feed(commit: Commit, staged_records: DataFrame, feed: Feed) -> dict[str, int]:
     """Apply a feed's versions to the cells of its raw table that they touch, and count what that did."""
-    table, changes = KeyedTable(commit, feed.table, feed.key, raw_schema(feed)), winners(staged_records, feed)
-    before, tally = table.rows, Tally(replaced=F.col("is_replaced"))
+    table, tally = KeyedTable(commit, feed.table, feed.key, raw_schema(feed)), Tally(replaced=F.col("is_replaced"))
+    before, changes = table.rows, table.aligned(winners(staged_records, feed))
     table.rewrite(_versions(staged_records, feed), lambda stored: tally.watch(upsert(stored, changes, feed)))
     changed = {"inserted": table.rows - before, "replaced": tally["replaced"], "untouched": before - tally["replaced"]}
     return {"rows_before": before, **changed, "rows_after": table.rows}

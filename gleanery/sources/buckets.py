@@ -1,6 +1,6 @@
 """Tables that are kept in key order, so that changing some keys neither shuffles nor rewrites the others.
 
-The rows are bucketed and sorted by a whole-numbered key with Spark's `bucketBy` and `sortBy`. A join on that
+The rows are bucketed and sorted by a bigint key with Spark's `bucketBy` and `sortBy`. A join on that
 key then reads each bucket in one task, and only the other side is shuffled.
 
 They are also partitioned into *cells*: the rows of one bucket within one *stretch* of consecutive keys. A
@@ -45,7 +45,7 @@ class Bucketing:
     def cell(self) -> Column:
         """The row's cell. Its remainder by the number of buckets is the bucket that Spark gives the row."""
         stretch = f"pmod(coalesce({self.key}, 0) DIV {self.buckets * self.cell_keys}, {_STRETCHES})"
-        return F.expr(f"int({stretch} * {self.buckets} + pmod(hash({self.key}), {self.buckets}))")
+        return F.expr(f"int({stretch} * {self.buckets} + pmod(hash(bigint({self.key})), {self.buckets}))")
 
 
 class KeyedTable:
@@ -72,10 +72,14 @@ class KeyedTable:
         """A scan of at least the rows with a key of the staged `keys`. Other cells are not read."""
         return self._split(keys)[0].scan(self._spark, self._schema)
 
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt out as the buckets are. Joined to rows in more partitions, those would be shuffled instead."""
+        return rows.repartition(self._bucketing.buckets, self.key)
+
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the cells of the staged `keys` with what `change` makes of their rows.
 
-        `change` must pass on the rows of all other keys and add none. If it joins on the key, the stored rows
+        `change` must pass on the rows of all other keys and add none. If it joins them to `aligned` rows, they
         are not shuffled. The write itself keeps `rows` up to date.
         """
         touched, untouched = self._split(keys)
@@ -92,8 +96,8 @@ class KeyedTable:
         """Delete all rows with a key of the staged `keys`, and insert `rows`, which have only such keys."""
 
         def change(stored: DataFrame) -> DataFrame:
-            others = stored.join(keys.select(self.key).hint("merge"), self.key, "left_anti")
-            return others.unionByName(rows.repartition(self._bucketing.buckets, self.key))
+            others = stored.join(self.aligned(keys.select(self.key)).hint("merge"), self.key, "left_anti")
+            return others.unionByName(self.aligned(rows))
 
         self.rewrite(keys, change)
 
@@ -118,7 +122,7 @@ class KeyedTable:
         """Its rows, one bucket to a task. Spark takes files to be bucketed only on the word of its catalog."""
         key, buckets = self.key, self._bucketing.buckets
         if not (self._is_laid_out and part.paths):
-            yield part.scan(self._spark, self._schema).repartition(buckets, key)
+            yield self.aligned(part.scan(self._spark, self._schema))
             return
         with _passing_name(self._spark) as table:
             create_external_table(

@@ -9,6 +9,7 @@ from gleanery.cli import QUERIES
 from gleanery.plans.goals import sync, typed
 from gleanery.plans.goals.feeds import FEEDS, GOALS
 from gleanery.plans.goals.shapes import stored_records
+from gleanery.sources.buckets import BUCKETS_SETTING
 from gleanery.sources.tables import ensure_table, read_table, trial_store
 from tests.builders import day
 
@@ -126,11 +127,14 @@ def test_archiving_drops_copies_without_comparing_html(all_plans_of, configure,
 
 
 def test_a_sync_shuffles_no_stored_document_and_counts_while_it_writes(
-    spark, odd_folder, all_plans_of, plan_of, no_broadcast
+    spark, odd_folder, all_plans_of, plan_of, no_broadcast, configure
 ):
+    # Of two sides that are partitioned differently, Spark would rather shuffle the one with fewer partitions.
+    configure(BUCKETS_SETTING, 3)
     store = trial_store(spark, odd_folder, *(feed.table for feed in FEEDS))
     responses = read_table(spark, odd_folder, "api_responses")
     _, plan = (plan_of(sync.sync(responses, store, run_id)) for run_id in ("lays the tables out", "finds them so"))
-    assert sum("Bucketed: true" in scan for scan in steps(plan, "Scan")) == len(FEEDS)
-    assert not any(re.search("old_last#|_data#", exchange) for exchange in steps(plan, "Exchange"))
+    stored = [re.search(r"\w+_data#\d+", scan)[0] for scan in steps(plan, "Scan") if "Bucketed: true" in scan]
+    assert len(stored) == len(FEEDS) and "old_last#" in plan
+    assert not any(re.search("|".join([*stored, "old_last#"]), exchange) for exchange in steps(plan, "Exchange"))
     assert sum("users_raw" in scan for scan in steps(plan, "Scan")) == 1
