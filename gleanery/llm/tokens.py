@@ -29,8 +29,7 @@ _LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha()
 _MARKS = '.,;:!?")]#$%&*'
 _PLAIN_WORD = f"^[{_LETTERS}]+[{re.escape(_MARKS)}]* $"
 _PROBE = f" It's\ta  probe,\n\n 12 OF\v{_LETTERS}{_MARKS}\fdéjà-vu\r\n" + " No".join(_MARKS)
-# What a worker may spend on remembering parts, and what Python adds to the bytes of a part and its ids.
-_REMEMBERED_BYTES = 72 << 20
+# What Python adds to the bytes of a remembered part and its ids.
 _BYTES_PER_PART = 120
 
 
@@ -38,13 +37,15 @@ _BYTES_PER_PART = 120
 class Vocabulary:
     """A tokenizer in a form that travels to tasks, and the id that ends every document.
 
-    Ids are packed as `dtype`: little-endian, in 16 bits where they fit.
+    Ids are packed as `dtype`: little-endian, in 16 bits where they fit. A worker spends `cache_bytes` on
+    remembering parts, and takes in texts in proportion to that. Less makes it leaner and slower.
     """
 
     definition: str
     end_id: int
     dtype: np.dtype
     reads_special_tokens: bool
+    cache_bytes: int = 72 << 20
 
     @staticmethod
     def load(
@@ -85,7 +86,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._dtype, self._end_id = vocabulary.dtype, vocabulary.end_id
         self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known_bytes, self._cache_bytes = 0, vocabulary.cache_bytes
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -100,7 +101,7 @@ class Encoder:
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
         """The rows of `doc_id` and `text`, a few megabytes at a time, each text followed by the end id."""
-        for batch in slices(batches, 2 << 20):
+        for batch in slices(batches, min(max(self._cache_bytes // 16, 1), 2 << 20)):
             ids, bounds = (self._of_parts if self.by_part else self._of_texts)(batch["text"])
             ended = np.insert(ids, bounds[1:], self._end_id)
             yield batch["doc_id"].to_numpy(), ended, bounds + np.arange(len(bounds))
@@ -143,7 +144,7 @@ class Encoder:
 
     def _packed(self, parts: pa.Array, tokenize: Callable) -> pa.Array:
         """Each part's ids. The parts met last are the rarest, so those are forgotten first."""
-        while self._known_bytes > _REMEMBERED_BYTES:
+        while self._known_bytes > self._cache_bytes:
             self._known_bytes -= _BYTES_PER_PART + sum(map(len, self._known.popitem()))
         coded = parts.view(pa.binary()).dictionary_encode()
         packed = pa.array(map(self._known.get, values_of(coded.dictionary)), pa.binary())

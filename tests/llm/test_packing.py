@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -72,3 +73,11 @@ def test_ids_equal_those_of_the_tokenizer_on_whole_texts(file, by_part):
 @given(st.lists(st.integers(1, 16), max_size=40))
 def test_placement_equals_looking_at_every_sequence(lengths):
     assert list(packing.balance(lengths, 16, 8.0)) == plain.cheapest_first(lengths, 16, 8.0)
+
+
+def test_a_small_cache_forgets_parts_and_changes_no_id():
+    texts = [plain.prose(n, 300) for n in range(20)] + ["a" * 50_000, "the end"]
+    batch, roomy = pa.record_batch({"doc_id": range(len(texts)), "text": texts}), queries.packing_vocabulary()
+    encoders = Encoder(roomy), Encoder(replace(roomy, cache_bytes=20_000))
+    expected, found = (np.concatenate([ids for _, ids, _ in encoder.encode([batch])]) for encoder in encoders)
+    assert np.array_equal(found, expected) and sum(map(len, encoders[1]._known)) < 20_000
