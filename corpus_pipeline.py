@@ -4,6 +4,7 @@ Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the s
 the last return the columns that they were given. Odd rows are treated as `gleanery.llm` describes.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from gleanery.llm.corpus import identified, read
 from gleanery.llm.queries import packing_vocabulary
 from gleanery.session import stage_result
 
+# By the last stage an executor's heap may have grown to its limit, which leaves its workers little room.
+_TOKEN_CACHE_BYTES = 16 << 20
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop the texts that are in none of them."""
@@ -36,7 +40,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 2,048."""
-    return packing.pack(docs, packing_vocabulary())
+    return packing.pack(docs, replace(packing_vocabulary(), cache_bytes=_TOKEN_CACHE_BYTES))
 
 
 STAGES = [
