@@ -11,6 +11,7 @@ from gleanery.llm import (
     packing,
     passages,
     personal_data,
+    repeat_tree,
     repeats,
     search,
     shards,
@@ -86,8 +87,8 @@ def verbatim_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def maximal_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Every maximal repeat of 200 bytes or more, as a group with all its occurrences."""
-    return repeats.repeat_groups(read(spark, folder, "documents"))
+    """Every maximal repeat of 200 bytes or more with all its occurrences, in families that share their places."""
+    return repeat_tree.repeat_families(read(spark, folder, "documents"))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

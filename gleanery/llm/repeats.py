@@ -14,6 +14,8 @@ such an interval:
 3. The other segments are fetched, as *strings* that run on for as long as anchors keep repeating.
    Equal strings are sorted once. The suffixes of an anchor form one bucket of the array.
 
+This module removes the repeats, and `repeat_tree` lists them as groups.
+
 Texts are UTF-8 bytes, and null is empty. A repeat never leaves its document; its occurrences may overlap.
 
 Rows without a `doc_id` are left out, and of rows that share one the greatest text counts. Other columns
@@ -40,14 +42,14 @@ from gleanery.llm import batches as flat
 from gleanery.llm.corpus import texts_of, with_texts
 from gleanery.operators.bloom import BloomFilter
 from gleanery.operators.joins import balanced_join
-from gleanery.operators.ordered import with_previous
 from gleanery.session import stage, stage_result
 
+# In place of a byte: the edge of a text, or bytes that differ.
+DIVERSE = -1
+
 _WINDOWS_PER_STEP = 1 << 15
 _ROWS_PER_BATCH = 4096
 _STRINGS_PER_ROW = 1 << 17
-# In place of a byte: the edge of a text, or bytes that differ.
-_DIVERSE = -1
 
 
 @dataclass(frozen=True)
@@ -71,29 +73,6 @@ class Limits:
         return self.length - self.anchor_bytes + 1
 
 
-def repeat_groups(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Every occurrence of every maximal repeat: `group_id` (a hash of it), `length`, `doc_id`, `start`.
-
-    Cut strings tell where repeats begin, but not how far they run. So the *tails* from those places to the
-    end of the repeated text are sorted across tasks. A repeat can end only where two neighbours part ways.
-    """
-    texts = texts_of(docs)
-    tails = stage_result(docs.sparkSession, lambda: _tails(texts, limits))
-    uses = F.first("text").alias("text"), F.count("*").alias("uses"), _sole("before").alias("before")
-    different = stage(tails.groupBy("head", "tail").agg(*uses))
-    neighbours = with_previous(different.select("head", "text"), "head", ["text"], ["text"]).dropna()
-    forks = neighbours.select("head", "text", F.col("previous.text").alias("other"))
-    lengths = forks.mapInArrow(_forks, "head long, length long").groupBy("head")
-    lengths = stage(lengths.agg(F.sort_array(F.collect_set("length")).alias("lengths")))
-    schema = "tail long, uses long, before long, after long, group_id long, length long"
-    prefixes = stage(balanced_join(different, lengths, "head", "left").mapInArrow(_prefixes, schema))
-    is_maximal = (F.sum("uses") > 1) & (_sole("before") == _DIVERSE) & (_sole("after") == _DIVERSE)
-    groups = stage(prefixes.groupBy("group_id").agg(is_maximal.alias("is_maximal")).where("is_maximal"))
-    members = stage(balanced_join(prefixes.select("tail", "group_id", "length"), groups, "group_id", "left_semi"))
-    occurrences = balanced_join(tails.select("tail", "doc_id", "start"), members, "tail")
-    return occurrences.select("group_id", "length", "doc_id", "start")
-
-
 def remove_repeats(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Cut every occurrence of a repeat out of the documents, the first one too.
 
@@ -133,64 +112,37 @@ def maximal_intervals(shared: Sequence[int], before: Sequence[int | None]) -> It
         stack.append((depth, low, byte))
 
 
-def _sole(byte: str) -> Column:
-    return F.when(F.min(byte) == F.max(byte), F.min(byte)).otherwise(_DIVERSE)
+def interval_starts(texts: DataFrame, limits: Limits) -> DataFrame:
+    """The places where left-diverse intervals begin: `doc_id`, `start` and the `rest` of the text in bytes.
 
+    `window` is a hash of the window there and `byte` the one before it. A window that follows different
+    bytes comes with all its occurrences. Where strings were cut, windows that always follow one byte come too.
+    """
 
-def _tails(texts: DataFrame, limits: Limits) -> DataFrame:
-    """The repeated `text` from each place on where a maximal repeat may begin. `head` names its first window."""
-
-    def at_places(spans: DataFrame, most: int | None) -> DataFrame:
-        wanted = stage(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-        schema = "doc_id long, start long, end long, before long, head long, text binary"
-        return with_texts(texts, wanted, "inner").mapInArrow(partial(_cut_tails, limits.length, most), schema)
+    def starts_per_document() -> DataFrame:
+        found = _scan(texts, limits, _suffixes_in_intervals, "offset")
+        start = F.struct((F.col("start") + F.col("offset")).alias("start"))
+        return found.groupBy("doc_id").agg(F.collect_list(start).alias("starts"))
 
-    found = _scan(texts, limits, _longest_repeats, "offset", "end")
-    pieces = found.withColumns({"start": F.col("start") + F.col("offset"), "end": F.col("start") + F.col("end")})
-    heads = stage(at_places(pieces, 0))
-    diverse = stage(heads.groupBy("head").agg(_sole("before").alias("byte")).where(F.col("byte") == _DIVERSE))
-    tails = at_places(balanced_join(heads, diverse, "head", "left_semi"), None)
-    return tails.withColumn("tail", F.xxhash64("text"))
+    marked = with_texts(texts, stage_result(texts.sparkSession, starts_per_document), "inner")
+    schema = "doc_id long, start long, rest long, window long, byte long"
+    return marked.mapInArrow(partial(_windows_at_starts, limits.length), schema)
 
 
-def _cut_tails(length: int, most: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Extend each span over all that it runs into, and give its text or at `most` so many bytes of it."""
+def _windows_at_starts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in flat.slices(batches):
         data, text_starts = flat.flatten(batch["text"])
-        rows, starts, ends = flat.elements_of(batch["spans"])
-        run_rows, run_starts, run_ends = flat.merged_spans(rows, starts, ends)
-        ends = run_ends[np.searchsorted(run_rows << 32 | run_starts, rows << 32 | starts, "right") - 1]
-        places, sizes = text_starts[rows] + starts, (ends - starts).clip(0, most)
-        before = np.where(starts > 0, np.frombuffer(data, np.uint8)[places - 1].astype(np.int64), _DIVERSE)
-        heads = flat.hash_spans(data, places, places + length).view(np.int64)
-        fields = {"doc_id": batch["doc_id"].take(rows), "start": starts, "end": ends, "before": before, "head": heads}
-        cuts = np.flatnonzero(flat.changes(flat.bounds_of(sizes)[:-1] >> 20))
-        for some in (slice(*pair) for pair in pairwise([*cuts, len(rows)])):
-            text = pa.array(flat.spans_of(data, places[some], places[some] + sizes[some]), pa.binary())
-            yield pa.record_batch({name: values[some] for name, values in fields.items()} | {"text": text})
-
-
-def _forks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lengths = map(_common_prefix, flat.values_of(batch["text"]), flat.values_of(batch["other"]))
-        yield pa.record_batch({"head": batch["head"], "length": np.fromiter(lengths, np.int64)})
-
-
-def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each tail as a whole and up to each of the `lengths`, with the bytes around."""
-
-    def of_tail(tail: dict) -> Iterator[tuple]:
-        text, digest = tail["text"], xxhash.xxh64()
-        for done, length in pairwise([0, *(size for size in tail["lengths"] or () if size < len(text)), len(text)]):
-            digest.update(text[done:length])
-            after = text[length] if length < len(text) else _DIVERSE
-            group_id = int.from_bytes(digest.digest(), signed=True)
-            yield tail["tail"], tail["uses"], tail["before"], after, group_id, length
-
-    rows = (row for batch in batches for tail in batch.to_pylist() for row in of_tail(tail))
-    names = ["tail", "uses", "before", "after", "group_id", "length"]
-    for some in batched(rows, _ROWS_PER_BATCH):
-        yield pa.record_batch(list(np.array(some, np.int64).T), names)
+        rows, starts = flat.elements_of(batch["starts"])
+        places = text_starts[rows] + starts
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(rows),
+                "start": starts,
+                "rest": text_starts[rows + 1] - 1 - places,
+                "window": flat.hash_spans(data, places, places + length).view(np.int64),
+                "byte": np.where(starts > 0, np.frombuffer(data, np.uint8)[places - 1].astype(np.int64), DIVERSE),
+            }
+        )
 
 
 def _scan(texts: DataFrame, limits: Limits, report: Callable, *columns: str) -> DataFrame:
@@ -448,11 +400,14 @@ def _enhanced_arrays(strings: list[_String], length: int) -> Iterator[tuple[list
             yield [(strings[at], strings[at].lead - distance) for _, at in ordered], intervals
 
 
-def _longest_repeats(arrays: Iterator[tuple[list, list]]) -> Iterator[tuple]:
-    """The start and end, in its string, of the longest repeat that each suffix begins."""
+def _suffixes_in_intervals(arrays: Iterator[tuple[list, list]]) -> Iterator[tuple]:
+    """The suffixes of the outermost intervals, each once, although a string with copies is sorted twice."""
     for suffixes, intervals in arrays:
-        longest = {suffix: length for low, high, length in reversed(intervals) for suffix in suffixes[low:high]}
-        yield from ((string, offset, offset + length) for (string, offset), length in longest.items())
+        done = len(suffixes)
+        for low, high, _ in reversed(intervals):
+            if high <= done:
+                yield from dict.fromkeys(suffixes[low:high])
+                done = low
 
 
 def _covered_stretches(arrays: Iterator[tuple[list, list]]) -> Iterator[tuple]:

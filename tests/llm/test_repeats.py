@@ -2,7 +2,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from gleanery.llm import queries, repeats
+from gleanery.llm import queries, repeat_tree, repeats
 from tests.comparing import rows_of
 from tests.llm import plain
 from tests.llm.conftest import by_id
@@ -17,7 +17,8 @@ def test_removal_equals_counting_every_window(result_of, corpus):
 def test_every_group_is_maximal_and_together_they_hold_the_removed_bytes(result_of, corpus):
     texts = {doc_id: (text or "").encode() for doc_id, text in corpus.texts.items()}
     covered = {doc_id: bytearray(len(text)) for doc_id, text in texts.items()}
-    for (_, length), own in grouped(rows_of(result_of(queries.maximal_repeats, corpus)), lambda row: row[:2]).items():
+    spelled_out = repeat_tree.occurrences(result_of(queries.maximal_repeats, corpus))
+    for (_, length), own in grouped(rows_of(spelled_out), lambda row: row[:2]).items():
         around = [(texts[d][at : at + length], texts[d][at - 1 : at], texts[d][at + length :][:1]) for *_, d, at in own]
         repeat, before, after = map(set, zip(*around))
         assert len(repeat) == 1 < len(own) == len(set(own))
@@ -32,7 +33,7 @@ def test_groups_are_the_maximal_repeats_with_all_their_occurrences(docs_of):
     texts = {n: plain.prose(n, 20, "ab").replace(" ", "") for n in range(14)}
     texts |= {20: texts[0], 21: texts[1][10:60], 22: "ab" * 20, 23: "c" * 30, 24: texts[0][:40] + "c" + texts[0][41:]}
     groups = defaultdict(set)
-    for row in repeats.repeat_groups(docs_of(texts), repeats.Limits(length=12)).collect():
+    for row in repeat_tree.repeat_groups(docs_of(texts), repeats.Limits(length=12)).collect():
         assert (row.doc_id, row.start) not in groups[row.group_id, row.length]
         groups[row.group_id, row.length].add((row.doc_id, row.start))
     assert {(length, frozenset(own)) for (_, length), own in groups.items()} == plain.maximal_repeats(texts, 12)
@@ -45,13 +46,28 @@ def test_fences_and_split_buckets_leave_every_group_whole(docs_of):
     texts |= {20: base, 21: base, 22: base[30:170], 23: plain.edited(base, 20), 24: "z" * 40}
     texts |= {30 + n: f"{n}{plain.prose('left', 6)}{line}{plain.prose('right', 6)}{n}" for n in range(2)}
     groups = defaultdict(list)
-    for row in repeats.repeat_groups(docs_of(texts), repeats.Limits(length=12, reach=32, crowd=3)).collect():
+    for row in repeat_tree.repeat_groups(docs_of(texts), repeats.Limits(length=12, reach=32, crowd=3)).collect():
         groups[row.group_id, row.length].append((row.doc_id, row.start))
     encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
     expected = sorted((length, sorted(own)) for length, own in plain.maximal_repeats(encoded, 12))
     assert sorted((length, sorted(own)) for (_, length), own in groups.items()) == expected
 
 
+def test_groups_may_begin_and_end_inside_a_character(docs_of):
+    texts = {n: plain.prose(n, 8, "éèũ").replace(" ", "") for n in range(10)}
+    groups = grouped(rows_of(repeat_tree.repeat_groups(docs_of(texts), repeats.Limits(length=7))), lambda row: row[:2])
+    encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
+    expected = sorted((length, sorted(own)) for length, own in plain.maximal_repeats(encoded, 7))
+    assert sorted((length, sorted(row[2:] for row in own)) for (_, length), own in groups.items()) == expected
+
+
+def test_a_long_periodic_text_is_one_family_with_a_row_per_period(docs_of):
+    found = rows_of(repeat_tree.repeat_families(docs_of({1: "word " * 20_000})))
+    assert len({family_id for family_id, *_ in found}) == 1
+    expected = [(start, min(100_000 - start, 99_995)) for start in range(0, 99_801, 5)]
+    assert sorted((start, length) for _, length, _, start in found) == expected
+
+
 def test_fences_and_split_buckets_lose_no_byte(docs_of):
     base, passage = plain.prose("base", 150), plain.prose("passage", 9)
     texts = {n: plain.edited(base, 3 * n, 149 - n) for n in range(30)}
