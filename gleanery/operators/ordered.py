@@ -33,12 +33,18 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], carry: Sequen
 
 def with_total_before(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """Add `total_before`: the sum of `value` over the key's preceding rows. `order` has no ties."""
+    return _with_totals(rows, key, order, value).drop("_total")
+
+
+def _with_totals(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+    """Add `total_before`, and the key's whole `_total`."""
     cut = stage(_in_stretches(rows, key, order)).withColumn("_part", F.struct(key, "_stretch"))
-    across = Window.partitionBy(f"_part.{key}").orderBy("_part._stretch")
+    across = Window.partitionBy(f"_part.{key}")
     parts = cut.groupBy("_part").agg(F.sum(value).alias(value))
-    starts = parts.select("_part", (F.sum(value).over(across) - F.col(value)).alias("_start"))
+    start = F.sum(value).over(across.orderBy("_part._stretch")) - F.col(value)
+    starts = parts.select("_part", start.alias("_start"), F.sum(value).over(across).alias("_total"))
     within = F.sum(value).over(Window.partitionBy("_part").orderBy(*order)) - F.col(value)
-    return cut.join(starts, "_part").select(*rows.columns, (F.col("_start") + within).alias("total_before"))
+    return cut.join(starts, "_part").select(*rows.columns, (F.col("_start") + within).alias("total_before"), "_total")
 
 
 def runs_of_equal(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
@@ -98,17 +104,16 @@ def periods(daily: DataFrame, key: str, date: str, state: Sequence[str]) -> Data
 def medians(rows: DataFrame, key: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """The exact `median` of a numeric column per key, with `count`, `min`, `max`, `mean`.
 
-    Rows are first counted per distinct value, so the sorted window holds each value once however
-    many rows have it. A row stands for `weight` rows if that column is given.
+    Rows are first counted per distinct value, and the values are ranked in stretches, so no task sorts
+    a whole key. A row stands for `weight` rows if that column is given.
     """
     counted = rows.groupBy(*key, value).agg(F.sum(weight or F.lit(1)).alias("_n"))
-    group = Window.partitionBy(*key)
-    placed = counted.withColumns(
-        {"_up_to": F.sum("_n").over(group.orderBy(value)), "_all": F.sum("_n").over(group)}
-    )
-    number = F.col(value).cast("double")
-    lower = F.min(F.when(2 * F.col("_up_to") >= F.col("_all"), number))
-    upper = F.min(F.when(2 * F.col("_up_to") > F.col("_all"), number))
+    # Parquet cannot store the empty struct that an empty key would make.
+    keyed = counted.select(F.struct(*key or [F.lit(0)]).alias("_key"), value, "_n")
+    placed = _with_totals(keyed, "_key", [value], "_n").select("_key.*", "*")
+    number, up_to = F.col(value).cast("double"), F.col("total_before") + F.col("_n")
+    lower = F.min(F.when(2 * up_to >= F.col("_total"), number))
+    upper = F.min(F.when(2 * up_to > F.col("_total"), number))
     return placed.groupBy(*key).agg(
         F.sum("_n").alias("count"),
         F.min(value).alias("min"),
