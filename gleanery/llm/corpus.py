@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from gleanery.operators.bloom import BloomFilter
 from gleanery.operators.joins import broadcast_if_small
 from gleanery.operators.ordered import with_total_before
-from gleanery.session import spread, stage
-
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+from gleanery.session import for_tasks, stage
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,18 +36,6 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return for_tasks(narrow.fillna({"text": ""}))
 
 
-def for_tasks(texts: DataFrame) -> DataFrame:
-    """Prepare a scan of texts for Python tasks: on all cores, and a few megabytes at a time.
-
-    By default Spark hands over up to 10,000 texts at once. The executor and each of its workers then
-    keep several buffers of that size outside the heap. A session that has a limit of its own keeps it.
-    """
-    settings = texts.sparkSession.conf
-    if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, "4m")
-    return spread(texts)
-
-
 def with_texts(texts: DataFrame, notes: DataFrame, how: str = "left") -> DataFrame:
     """Join the texts to a staged table of one row per `doc_id`. They move only if that is large."""
     return texts.join(broadcast_if_small(notes), "doc_id", how)
