@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm import batches as flat
 from gleanery.llm.corpus import texts_of, with_texts
+from gleanery.llm.sieves import Sieve
 from gleanery.operators.bloom import BloomFilter
 from gleanery.operators.joins import balanced_join
 from gleanery.session import stage, stage_result
@@ -47,6 +48,7 @@ from gleanery.session import stage, stage_result
 # In place of a byte: the edge of a text, or bytes that differ.
 DIVERSE = -1
 
+_STRING = "doc_id long, bucket long, start int, windows int, lead int, is_hot boolean, before binary, text binary"
 _WINDOWS_PER_STEP = 1 << 15
 _ROWS_PER_BATCH = 4096
 _STRINGS_PER_ROW = 1 << 17
@@ -82,7 +84,9 @@ def remove_repeats(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     texts = texts_of(docs)
 
     def spans_per_document() -> DataFrame:
-        found = _scan(texts, limits, _covered_stretches, "offset", "end")
+        wanted = stage_result(texts.sparkSession, lambda: _wanted_strings(_repeated_segments(texts, limits), limits))
+        strings = _split_crowds(stage(_named(_fetch(texts, wanted))), limits)
+        found = _scan(strings, limits, _covered_stretches, "offset", "end")
         start, end = F.col("start") + F.col("offset"), F.col("start") + F.col("end")
         # Spans that start within one least length overlap, so a text of many short periods has few.
         near = found.groupBy("doc_id", F.floor(start / limits.length))
@@ -116,39 +120,48 @@ def interval_starts(texts: DataFrame, limits: Limits) -> DataFrame:
     """The places where left-diverse intervals begin: `doc_id`, `start` and the `rest` of the text in bytes.
 
     `window` is a hash of the window there and `byte` the one before it. A window that follows different
-    bytes comes with all its occurrences. Where strings were cut, windows that always follow one byte come too.
+    bytes comes with all its occurrences. It does not matter here how far a repeat runs on, so each string is
+    just its segment, and is cut where its text is read. No text is shuffled.
     """
-
-    def starts_per_document() -> DataFrame:
-        found = _scan(texts, limits, _suffixes_in_intervals, "offset")
-        start = F.struct((F.col("start") + F.col("offset")).alias("start"))
-        return found.groupBy("doc_id").agg(F.collect_list(start).alias("starts"))
-
-    marked = with_texts(texts, stage_result(texts.sparkSession, starts_per_document), "inner")
-    schema = "doc_id long, start long, rest long, window long, byte long"
-    return marked.mapInArrow(partial(_windows_at_starts, limits.length), schema)
-
-
-def _windows_at_starts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    anchors = _anchors_of(_segmented(texts, limits), limits).withColumnRenamed("anchor", "bucket")
+    diverse = stage_result(texts.sparkSession, lambda: anchors.where("is_diverse"))
+    sieves = Sieve.of(diverse, "bucket"), Sieve.of(diverse.where("is_hot"), "bucket")
+    sieved = texts.mapInArrow(partial(_sieved_segments, limits, *sieves), f"{_STRING}, n_bytes int")
+    strings = stage(_named(BloomFilter.of(diverse, ["bucket"]).passing(sieved)))
+    report = partial(_windows_in_intervals, limits.length)
+    found = _scan(_split_crowds(strings, limits, keep_before=True), limits, report, "offset", "window", "byte")
+    start = F.col("start") + F.col("offset")
+    return found.select("doc_id", start.alias("start"), (F.col("n_bytes") - start).alias("rest"), "window", "byte")
+
+
+def _sieved_segments(
+    limits: Limits, wanted: Sieve, hot: Sieve, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The segments of the `wanted` anchors as strings, each with the `n_bytes` of its whole text."""
     for batch in flat.slices(batches):
         data, text_starts = flat.flatten(batch["text"])
-        rows, starts = flat.elements_of(batch["starts"])
-        places = text_starts[rows] + starts
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(rows),
-                "start": starts,
-                "rest": text_starts[rows + 1] - 1 - places,
-                "window": flat.hash_spans(data, places, places + length).view(np.int64),
-                "byte": np.where(starts > 0, np.frombuffer(data, np.uint8)[places - 1].astype(np.int64), DIVERSE),
-            }
-        )
-
-
-def _scan(texts: DataFrame, limits: Limits, report: Callable, *columns: str) -> DataFrame:
-    """The `columns` that `report` gives for a bucket's strings, at each `doc_id` and `start` of those."""
-    wanted = stage_result(texts.sparkSession, lambda: _wanted_strings(_repeated_segments(texts, limits), limits))
-    strings = _split_crowds(stage(_named(_fetch(texts, wanted))), limits)
+        fields = _segments_in(data, text_starts, limits)
+        passing = np.flatnonzero(wanted.passes(fields[-1]))
+        for at in range(0, len(passing), _ROWS_PER_BATCH):
+            rows, starts, ends, places, anchors = (field[passing[at : at + _ROWS_PER_BATCH]] for field in fields)
+            origins = text_starts[rows]
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(rows),
+                    "bucket": anchors,
+                    "start": (starts - origins).astype(np.int32),
+                    "windows": (ends - starts).astype(np.int32),
+                    "lead": (places - starts).astype(np.int32),
+                    "is_hot": hot.passes(anchors),
+                    "before": pa.array(flat.spans_of(data, np.maximum(starts - 1, origins), starts), pa.binary()),
+                    "text": pa.array(flat.spans_of(data, starts, ends + limits.length - 1), pa.binary()),
+                    "n_bytes": (text_starts[rows + 1] - 1 - origins).astype(np.int32),
+                }
+            )
+
+
+def _scan(strings: DataFrame, limits: Limits, report: Callable, *columns: str) -> DataFrame:
+    """The `columns` that `report` gives for a bucket's strings, with the columns that locate each use of those."""
     # Only a hot anchor can have too many copies for a task. Those of the others are folded where they are sorted.
     fields = _String._fields[:-1]
     folded = strings.where("is_hot").groupBy(*fields).agg((F.count("*") > 1).alias("has_copies"))
@@ -161,7 +174,7 @@ def _scan(texts: DataFrame, limits: Limits, report: Callable, *columns: str) ->
         .mapInArrow(partial(_scan_buckets, report, limits.length, names), ", ".join(f"{n} long" for n in names))
     )
     sorted_as = F.struct("bucket", "string").alias("sorted_as")
-    places = strings.select(sorted_as, "doc_id", "start")
+    places = strings.select(sorted_as, *strings.drop(*fields, "is_hot").columns)
     return balanced_join(places, stage(reported.select(sorted_as, *columns)), "sorted_as")
 
 
@@ -170,12 +183,21 @@ def _named(strings: DataFrame) -> DataFrame:
     return strings.withColumn("string", F.xxhash64("text", "before", "lead", "windows"))
 
 
-def _repeated_segments(texts: DataFrame, limits: Limits) -> DataFrame:
+def _segmented(texts: DataFrame, limits: Limits) -> DataFrame:
     schema = "doc_id long, start int, windows int, lead int, anchor long, context long"
-    segments = stage(texts.mapInArrow(partial(_segments, limits), schema))
+    return texts.mapInArrow(partial(_segments, limits), schema)
+
+
+def _anchors_of(segments: DataFrame, limits: Limits) -> DataFrame:
+    """Every repeated `anchor`, whether it `is_diverse` in the bytes that it follows, and whether it `is_hot`."""
     is_diverse = (F.min("context") != F.max("context")) | F.bool_or(F.col("start") == 0)
     anchors = segments.groupBy("anchor").agg(F.count("*").alias("uses"), is_diverse.alias("is_diverse"))
-    repeated = stage(anchors.where(F.col("uses") > 1).withColumn("is_hot", F.col("uses") > limits.crowd).drop("uses"))
+    return anchors.where(F.col("uses") > 1).withColumn("is_hot", F.col("uses") > limits.crowd).drop("uses")
+
+
+def _repeated_segments(texts: DataFrame, limits: Limits) -> DataFrame:
+    segments = stage(_segmented(texts, limits))
+    repeated = stage(_anchors_of(segments, limits))
     suspects = BloomFilter.of(repeated, ["anchor"]).passing(segments.drop("context"))
     return stage(balanced_join(suspects, repeated, "anchor"))
 
@@ -245,17 +267,16 @@ def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                     for span in ((places - ~is_first, places), (places, places + sizes))
                 )
                 columns = [batch["doc_id"].take(rows), anchors, starts, windows, leads, is_hot, *contents]
-                yield pa.record_batch(columns, [field.split()[0] for field in schema.split(",")])
+                yield pa.record_batch(columns, [field.split()[0] for field in _STRING.split(",")])
 
-    schema = "doc_id long, bucket long, start int, windows int, lead int, is_hot boolean, before binary, text binary"
-    return with_texts(texts, wanted, "inner").mapInArrow(cut, schema)
+    return with_texts(texts, wanted, "inner").mapInArrow(cut, _STRING)
 
 
-def _split_crowds(strings: DataFrame, limits: Limits) -> DataFrame:
+def _split_crowds(strings: DataFrame, limits: Limits, keep_before: bool = False) -> DataFrame:
     """Cut the strings of overfull buckets into fewer windows each, until no bucket is overfull.
 
     Fewer windows have more bytes in common, and those pick the new bucket. At one window per string, a
-    bucket's strings are all equal.
+    bucket's strings are all equal. With `keep_before`, every cut hands on the byte before it.
     """
     settled, width = [], limits.anchors_per_window
     while width > 1:
@@ -265,11 +286,12 @@ def _split_crowds(strings: DataFrame, limits: Limits) -> DataFrame:
             break
         width = math.ceil(width / 4)
         settled.append(balanced_join(strings, overfull, "bucket", "left_anti"))
-        strings = stage(_narrowed(balanced_join(strings, overfull, "bucket", "left_semi"), width, limits.length))
+        crowded = balanced_join(strings, overfull, "bucket", "left_semi")
+        strings = stage(_narrowed(crowded, width, limits.length, keep_before))
     return reduce(DataFrame.unionByName, settled, strings)
 
 
-def _narrowed(strings: DataFrame, width: int, length: int) -> DataFrame:
+def _narrowed(strings: DataFrame, width: int, length: int, keep_before: bool) -> DataFrame:
     """One string for each `width` distances between a window's start and the anchor."""
     lead, nearest, edge = F.col("lead"), F.col("lead") - F.col("windows") + 1, F.col("edge")
     farthest = F.least(lead, edge + width - 1)
@@ -286,29 +308,39 @@ def _narrowed(strings: DataFrame, width: int, length: int) -> DataFrame:
         "lead": farthest,
         "text": text_from(farthest, windows + length - 1),
     }
+    if keep_before:
+        narrowed["before"] = F.when(farthest < lead, text_from(farthest + 1, F.lit(1))).otherwise(F.col("before"))
     return _named(strings.withColumn("edge", F.explode(edges)).withColumns(narrowed).drop("edge"))
 
 
 def _segments(limits: Limits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in flat.slices(batches):
         data, text_starts = flat.flatten(batch["text"])
-        steps = range(0, len(data) - limits.length + 1, _WINDOWS_PER_STEP)
-        if not steps:
-            continue
-        starts, places = map(np.concatenate, zip(*(_anchors(data, step, limits) for step in steps)))
-        starts, places = (values[flat.changes(places)] for values in (starts, places))
-        rows = np.searchsorted(text_starts, places, "right") - 1
-        ends = np.minimum(np.append(starts[1:], len(data)), text_starts[rows + 1] - limits.length)
-        starts = np.maximum(starts, text_starts[rows])
-        segments = {
-            "doc_id": batch["doc_id"].take(rows),
-            "start": (starts - text_starts[rows]).astype(np.int32),
-            "windows": (ends - starts).astype(np.int32),
-            "lead": (places - starts).astype(np.int32),
-            "anchor": _anchor_hashes(data, places, limits.anchor_bytes).view(np.int64),
-            "context": flat.hash_spans(data, np.maximum(starts - 1, 0), places).view(np.int64),
-        }
-        yield pa.record_batch(segments).filter(starts < ends)
+        rows, starts, ends, places, anchors = _segments_in(data, text_starts, limits)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(rows),
+                "start": (starts - text_starts[rows]).astype(np.int32),
+                "windows": (ends - starts).astype(np.int32),
+                "lead": (places - starts).astype(np.int32),
+                "anchor": anchors,
+                "context": flat.hash_spans(data, np.maximum(starts - 1, 0), places).view(np.int64),
+            }
+        )
+
+
+def _segments_in(data: bytes, text_starts: np.ndarray, limits: Limits) -> list[np.ndarray]:
+    """For each segment of flattened texts: its text, where its windows start and end, its anchor's place and hash."""
+    steps = range(0, len(data) - limits.length + 1, _WINDOWS_PER_STEP)
+    if not steps:
+        return [np.zeros(0, np.int64)] * 5
+    starts, places = map(np.concatenate, zip(*(_anchors(data, step, limits) for step in steps)))
+    starts, places = (values[flat.changes(places)] for values in (starts, places))
+    rows = np.searchsorted(text_starts, places, "right") - 1
+    ends = np.minimum(np.append(starts[1:], len(data)), text_starts[rows + 1] - limits.length)
+    starts = np.maximum(starts, text_starts[rows])
+    anchors = _anchor_hashes(data, places, limits.anchor_bytes).view(np.int64)
+    return [field[starts < ends] for field in (rows, starts, ends, places, anchors)]
 
 
 def _anchors(data: bytes, first: int, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
@@ -400,13 +432,20 @@ def _enhanced_arrays(strings: list[_String], length: int) -> Iterator[tuple[list
             yield [(strings[at], strings[at].lead - distance) for _, at in ordered], intervals
 
 
-def _suffixes_in_intervals(arrays: Iterator[tuple[list, list]]) -> Iterator[tuple]:
-    """The suffixes of the outermost intervals, each once, although a string with copies is sorted twice."""
+def _windows_in_intervals(length: int, arrays: Iterator[tuple[list, list]]) -> Iterator[tuple]:
+    """The suffixes of the outermost intervals, with the hash of their window and the byte before it.
+
+    Each comes once, although a string with copies is sorted twice.
+    """
     for suffixes, intervals in arrays:
         done = len(suffixes)
         for low, high, _ in reversed(intervals):
             if high <= done:
-                yield from dict.fromkeys(suffixes[low:high])
+                string, offset = suffixes[low]
+                window = int.from_bytes(xxhash.xxh64_digest(string.text[offset : offset + length]), signed=True)
+                for string, offset in dict.fromkeys(suffixes[low:high]):
+                    ahead = string.text[offset - 1 : offset] if offset else string.before
+                    yield string, offset, window, ahead[0] if ahead else DIVERSE
                 done = low
 
 

@@ -1,4 +1,5 @@
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cache
@@ -7,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from gleanery.llm.queries import VOCABULARY_FILE
@@ -110,6 +112,19 @@ def docs_of(spark):
     return lambda texts: spark.createDataFrame(pa.table({"doc_id": list(texts), "text": list(texts.values())}))
 
 
+@pytest.fixture
+def text_shuffles(no_broadcast, monkeypatch, capsys):
+    """Counts the shuffles of whole texts in the plans of everything that has been staged."""
+    start_writing = DataFrameWriter.__init__
+
+    def explain_first(writer, rows):
+        rows.explain("formatted")
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_first)
+    return lambda: len(re.findall(r"\) Exchange\nInput \[2\]: \[doc_id#\d+L, text#\d+\]", capsys.readouterr().out))
+
+
 @pytest.fixture
 def tokenizer() -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))

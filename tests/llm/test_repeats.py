@@ -87,3 +87,10 @@ def test_an_interval_whose_suffixes_all_follow_one_byte_is_not_reported():
 def test_a_very_long_run_of_one_byte_is_one_span(docs_of):
     found = repeats.remove_repeats(docs_of({1: f"<{'a' * 300_000}>"})).first()
     assert (list(map(tuple, found.spans)), found.kept) == ([(1, 300_001)], b"<>")
+
+
+def test_families_are_found_without_shuffling_a_text(docs_of, text_shuffles):
+    passage = plain.prose("passage", 60)
+    found = rows_of(repeat_tree.repeat_families(docs_of({1: f"<{passage}>", 2: passage, 3: plain.prose(3, 60)})))
+    assert sorted(row[1:] for row in found) == [(len(passage.encode()), 1, 1), (len(passage.encode()), 2, 0)]
+    assert text_shuffles() == 0
