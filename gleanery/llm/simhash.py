@@ -80,7 +80,7 @@ def group_fingerprints(printed: DataFrame, distance: int = 4, parts: int = 4) ->
     """
     first, has_copies = F.min("doc_id").alias("first"), (F.count("*") > 1).alias("has_copies")
     distinct = stage(printed.groupBy("fingerprint").agg(first, has_copies))
-    linked = stage_result(printed.sparkSession, lambda: _components(stage(_links(distinct, distance, parts))))
+    linked = stage_result(printed.sparkSession, lambda: components(stage(_links(distinct, distance, parts))))
     in_groups = stage(
         distinct.join(broadcast_if_small(linked.toDF("first", "least")), "first", "left")
         .where(F.col("has_copies") | F.col("least").isNotNull())
@@ -303,8 +303,8 @@ def _joined_up(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _stars(nodes, ends.reshape(2, -1))
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    """The components of stored edges. Tasks first join up bounded shares, which saves shuffled passes."""
+def components(edges: DataFrame) -> DataFrame:
+    """The components of stored edges (`high`, `low`). Tasks first join up bounded shares, to save shuffled passes."""
     tasks = max(math.ceil(edges.count() / _EDGES_PER_TASK), 1)
     return connected_components(edges.coalesce(tasks).mapInArrow(_joined_up, edges.schema))
 

@@ -1,29 +1,40 @@
 """The compact windows of texts, and the interval join that turns linked windows into candidates.
 
-Under a hash function, all stretches of a text that hold some shingle and no lesser one have the same min-hash,
-their *signature*. They make one *compact window*, a node of the Cartesian tree of the hashes. Only nodes at
-least one passage wide matter, and a text has about two of those per passage length (Peng et al.,
-"Near-Duplicate Sequence Search at Scale for Large Language Model Memorization Evaluation", 2023).
+All stretches of a text that hold some shingle and none with a lesser hash have the same min-hash. They make one
+*compact window*, a node of the Cartesian tree of the hashes, and only nodes at least one passage wide matter (Peng
+et al., "Near-Duplicate Sequence Search at Scale for Large Language Model Memorization Evaluation", 2023).
+
+Min-hashes under several functions agree only by chance. So the *signatures* of a passage are its least few under
+one function, each with its window (Wang et al., "TxtAlign", 2022). They are one more than an alike passage can
+lack, so alike passages are certain to have one in common.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from gleanery.llm import batches as flat
 
 # A key's use `at` a shingle. It stands for the stretches that hold that shingle and reach no further than so many
-# shingles `before` and `after` it. It `is_open` if a word near it has not been found to be a copy.
-USE = "key long, at int, before int, after int, hash byte, is_open boolean"
-# In place of the number of a `hash`: the key stands for the whole passage that starts at the shingle.
-WHOLE = -1
-# `votes` has one byte per passage: how many of its signatures are linked.
-CANDIDATE = "doc_id long, start long, shingles long, source_id long, source_start long, votes binary"
+# shingles `before` and `after` it. Its passages have at least `votes` signatures in common with a larger partner.
+USE = "key long, at int, before int, after int, votes byte"
+# In place of `votes`: the key is no signature, and its link is tried on its own.
+ALONE = 0
+# A stretch and its counterpart. It `is_lone` if they share a signature that occurs nowhere else. A stretch without
+# a source is *crowded*: its passages have enough signatures that occur three times or more.
+CANDIDATE = "doc_id long, start long, shingles long, source_id long, source_start long, is_lone boolean"
+# Shingles are compared as odd 32-bit codes.
+CODE = np.dtype("<u4")
 
 _PASSAGES_PER_CANDIDATE = 512
+_PASSAGES_PER_STEP = 4096
+# Signatures that share a key by chance only cost a comparison, so a short key will do.
+_KEY_BITS = 48
 
 
 @dataclass(frozen=True)
@@ -32,20 +43,68 @@ class Likeness:
 
     Longer ones may differ in length. Each begins and ends with a shingle that the other has too, so the
     unrelated text around a long copy is no part of it.
-
-    A passage is compared if `votes` of its `hashes` signatures occur earlier.
     """
 
     passage_words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
-    hashes: int = 6
-    votes: int = 3
 
     @property
     def shingles(self) -> int:
         return self.passage_words - self.shingle_words + 1
 
+    @property
+    def signatures(self) -> int:
+        return self.shingles - self.least_shared(self.shingles) + 1
+
+    def least_shared(self, size: np.ndarray | int, other_size: np.ndarray | int | None = None) -> np.ndarray | int:
+        """How many shingles a set of this size has in common with an alike one of the other size, or of any."""
+        part, whole = Fraction(str(self.similarity)).as_integer_ratio()
+        return -(-size * part // whole) if other_size is None else -(-(size + other_size) * part // (part + whole))
+
+    def votes(self) -> np.ndarray:
+        """By the size of a set, the signatures that it has in common with any alike one that is no smaller."""
+        size, other = np.ogrid[: self.shingles + 1, : self.shingles + 1]
+        shared = self.least_shared(size, other)
+        common = np.minimum(*(np.minimum(own, self.signatures) - (own - shared) for own in (size, other)))
+        return common.min(axis=1, where=(shared <= size) & (size <= other), initial=127).astype(np.int8)
+
+
+class Sets:
+    """The sets of `width` codes from every place on.
+
+    `sizes` counts their different codes. A set of fewer than `width` is *thin*. `gaps` tells how far back each
+    code last occurred, up to `width`.
+    """
+
+    def __init__(self, codes: np.ndarray, width: int):
+        keyed = np.sort(codes.astype(np.uint64) << np.uint64(32) | np.arange(len(codes), dtype=np.uint64))
+        recurs = np.flatnonzero(np.diff(keyed) < width)
+        earlier, later = (keyed[recurs + step].astype(np.uint32).astype(np.int64) for step in (0, 1))
+        self.width, self.gaps = width, np.full(len(codes), width, np.int32)
+        self.gaps[later] = later - earlier
+        self.sizes = width - depths(np.maximum(later - width + 1, 0), earlier + 1, len(codes))
+
+    def least(self, ranks: np.ndarray, passages: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The places of each passage's `counts` least different codes, and the first and last passage of each place.
+
+        Codes are ordered by their positive `ranks`. One that recurs in a passage counts where it comes first.
+        """
+        width, limits = self.width, np.zeros(len(ranks) + self.width, ranks.dtype)
+        for at in range(0, len(passages), _PASSAGES_PER_STEP):
+            some, wanted = passages[at : at + _PASSAGES_PER_STEP], counts[at : at + _PASSAGES_PER_STEP]
+            ordered, last, thin = sliding_window_view(ranks, width)[some], wanted - 1, self.sizes[some] < width
+            ordered.sort()
+            last[thin] = (np.cumsum(np.diff(ordered[thin]) != 0, axis=1) < wanted[thin, None]).sum(axis=1)
+            limits[some + width - 1] = ordered[np.arange(len(some)), last]
+        places = np.flatnonzero(ranks <= sliding_greatest(limits, width)[:-1])
+        holds = sliding_window_view(limits, width)[places] >= ranks[places, None]
+        recurring = np.flatnonzero(self.gaps[places] < width)
+        holds[recurring] &= np.arange(width) >= width - self.gaps[places[recurring], None]
+        firsts, lasts = places - width + 1 + holds.argmax(axis=1), places - holds[:, ::-1].argmax(axis=1)
+        is_held = holds.any(axis=1)
+        return places[is_held], firsts[is_held], lasts[is_held]
+
 
 class Shingled:
     """The shingles of a batch of texts. A *place* numbers them, like the words, through the whole batch.
@@ -58,6 +117,7 @@ class Shingled:
         self.likeness, self.rows = likeness, words.owners()
         self.starts, self.ends = words.bounds[:-1], words.bounds[1:] - likeness.shingle_words + 1
         self.hashes = flat.mix(flat.shingle_hashes(words.hashes(), likeness.shingle_words))
+        self.codes = self.hashes.astype(CODE) | 1
 
     def contents(self, places: np.ndarray) -> np.ndarray:
         """A hash of the shingles of the shortest passage from each place on."""
@@ -66,43 +126,34 @@ class Shingled:
     def folded_passages(self) -> tuple[np.ndarray, np.ndarray]:
         """Where the passages start that are searched by their signatures, and those that are searched whole.
 
-        Periodic text would have a window at every word. So passages that repeat most of their shingles, or an
-        earlier passage of their own text, are searched whole; and of a run of such echoes, only enough to hold
-        all their words.
+        Periodic text would have a window at every word. So the first and the last use of a passage in a text stand
+        for the echoes between. Of a run of echoes, enough are searched whole to hold all their words.
         """
         width, size = self.likeness.shingles, len(self.hashes)
         places = flat.ranges(self.starts, np.maximum(self.ends - self.starts - width + 1, 0))
         ordered = np.sort(self.contents(places).view(np.int64) + self.rows[places] << size.bit_length() | places)
         opens, own = flat.changes(ordered >> size.bit_length()), ordered & (1 << size.bit_length()) - 1
-        firsts = np.arange(size + 1)
-        firsts[own] = own[opens][np.cumsum(opens) - 1]
-        # 0 for a first use, 1 for an echo that overlaps it, and 2 for one that does not.
-        echo = np.searchsorted([1, self.likeness.passage_words], np.arange(size + 1) - firsts, "right")
-        is_sampled = (places - self.starts[self.rows[places]]) % width == 0
-        is_kept = (echo[places] == 0) | (echo[places] != echo[places - 1]) | (echo[places] != echo[places + 1])
-        is_copy, is_periodic = echo[places] == 2, 2 * distinct_counts(self.hashes, width)[places] <= width
-        whole = places[(is_copy | is_periodic) & (is_kept | is_sampled)]
-        return places[~is_copy & (~is_periodic | is_sampled)], np.union1d(whole, firsts[whole])
+        firsts, is_last = np.arange(size + 1), np.zeros(size, bool)
+        firsts[own], is_last[own] = own[opens][np.cumsum(opens) - 1], np.roll(opens, -1)
+        is_echo = np.arange(size + 1) - firsts >= self.likeness.passage_words
+        echoes = np.flatnonzero(is_echo)
+        is_sampled = (echoes - self.starts[self.rows[echoes]]) % width == 0
+        whole = echoes[is_sampled | ~is_echo[echoes - 1] | ~is_echo[echoes + 1]]
+        return places[~is_echo[places] | is_last[places]], np.union1d(whole, firsts[whole])
 
     @cached_property
     def _sums(self) -> np.ndarray:
         return np.cumsum(np.append(np.uint64(0), self.hashes))
 
 
-def uses_of(key: np.ndarray, at: np.ndarray, before=0, after=0, hash_number=0, is_open=True) -> pa.RecordBatch:
-    """Rows of `USE`."""
-    fields = {"at": (at, "i4"), "before": (before, "i4"), "after": (after, "i4")}
-    fields |= {"hash": (hash_number, "i1"), "is_open": (is_open, bool)}
-    return pa.record_batch({"key": key.view(np.int64)} | {name: np.full(len(at), *own) for name, own in fields.items()})
+def depths(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` places, how many spans from `starts` up to `ends` hold it."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size]
 
 
-def distinct_counts(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For every place, how many of the `width` hashes from there on differ in their lower 32 bits."""
-    keyed = np.sort(hashes.astype(np.uint64) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64))
-    recurs = np.flatnonzero(np.diff(keyed) < width)
-    earlier, later = (keyed[recurs + step].astype(np.uint32).astype(np.int64) for step in (0, 1))
-    begin, end = np.maximum(later - width + 1, 0), earlier + 1
-    return width - np.cumsum(np.bincount(begin, minlength=len(hashes)) - np.bincount(end, minlength=len(hashes)))
+def overlapping(firsts: np.ndarray, lasts: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """How many of the intervals from `firsts` to `lasts` overlap each of those from `lows` to `highs`."""
+    return np.searchsorted(np.sort(firsts), highs, "right") - np.searchsorted(np.sort(lasts), lows)
 
 
 def cartesian_extents(values: list[int]) -> tuple[list[int], list[int]]:
@@ -119,59 +170,102 @@ def cartesian_extents(values: list[int]) -> tuple[list[int], list[int]]:
 def compact_windows(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each window as a `USE` of its signature, followed by its `doc_id`.
 
-    The wide nodes are those that are least in some passage. They form the top of the tree, so the tree of
-    them alone has the same extents.
+    The windows of the least signatures reach beyond one passage. They form the top of the Cartesian tree, so the
+    tree of them alone has the same extents.
     """
-    factors = flat.mix(np.arange(likeness.hashes, dtype=np.uint64)) | np.uint64(1)
+
+    def uses_of(keys: np.ndarray, places: np.ndarray, lows: np.ndarray, highs: np.ndarray, votes: np.ndarray):
+        rows = text.rows[places]
+        extent = {"at": places - text.starts[rows], "before": places - lows, "after": highs - places}
+        columns = {"key": keys.view(np.int64)} | {name: own.astype(np.int32) for name, own in extent.items()}
+        return pa.record_batch(columns | {"votes": votes, "doc_id": batch["doc_id"].take(rows)})
+
+    width, votes_by_size = likeness.shingles, likeness.votes()
     for batch in flat.slices(batches, 1 << 19):
         text = Shingled(batch["text"], likeness)
         passages, whole = text.folded_passages()
-        uses = uses_of(text.contents(whole), whole - text.starts[text.rows[whole]], hash_number=WHOLE)
-        yield uses.append_column("doc_id", batch["doc_id"].take(text.rows[whole]))
-        for number, factor in enumerate(factors):
-            hashes = text.hashes * factor
-            least = flat.sliding_least(hashes, likeness.shingles)[passages]
-            centres = least[flat.changes(least)]
-            lefts, rights = cartesian_extents((hashes[centres] >> np.uint64(32)).tolist())
-            rows = text.rows[centres]
-            lows = np.maximum(np.append(centres, -1)[lefts] + 1, text.starts[rows])
-            highs = np.minimum(np.append(centres, len(hashes))[rights], text.ends[rows]) - 1
-            uses = uses_of(hashes[centres], centres - text.starts[rows], centres - lows, highs - centres, number)
-            yield uses.append_column("doc_id", batch["doc_id"].take(rows))
-
-
-def join_intervals(width: int, votes: int, links: pa.Table) -> pa.RecordBatch:
-    """The `CANDIDATE`s of whole documents' linked uses: the passages around each that `votes` hashes agree with.
-
-    Two windows share a stretch only if each one's extent holds the other's shingle. Passages that are aligned
-    with one source in the same way make one candidate, however many windows led there.
+        yield uses_of(text.contents(whole), whole, whole, whole + width - 1, np.full(len(whole), ALONE, np.int8))
+
+        sets, size = Sets(text.codes, width), len(text.codes)
+        places, lows, lasts = sets.least(text.codes, passages, np.full(len(passages), likeness.signatures))
+        least = flat.sliding_least(text.codes.astype(np.uint64) << np.uint64(32), width)[passages]
+        centres, highs = least[flat.changes(least)], lasts + width - 1
+        lefts, rights = cartesian_extents(text.codes[centres].tolist())
+        wide, rows = np.searchsorted(places, centres), text.rows[centres]
+        lows[wide] = np.clip(np.append(centres, -1)[lefts] + 1, text.starts[rows], lows[wide])
+        highs[wide] = np.clip(np.append(centres, size)[rights] - 1, highs[wide], text.ends[rows] - 1)
+
+        votes = np.full(size + width, 127, np.int8)
+        votes[passages + width - 1] = votes_by_size[sets.sizes[passages]]
+        keys = text.hashes[places] >> np.uint64(64 - _KEY_BITS)
+        yield uses_of(keys, places, lows, highs, -sliding_greatest(-votes, width)[places])
+
+
+def join_intervals(likeness: Likeness, links: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The `CANDIDATE`s of whole documents' linked uses.
+
+    Alike passages have enough signatures in common, so the links of such passages are tried. If one of those
+    signatures occurs nowhere else, its link joins the two. If none does, both passages are crowded.
     """
-    of = {name: links[name].to_numpy() for name in links.column_names}
-    origins, is_window = np.cumsum(flat.changes(of["doc_id"])) << 32, of["hash"] != WHOLE
-    centres = origins + of["at"]
-    lows, highs, agreeing = centres - of["before"], centres + of["after"], np.where(is_window, 0, votes)
-    for own in (of["hash"] == number for number in np.unique(of["hash"][is_window])):
-        is_held = _overlapping(lows[own], highs[own], centres, centres) > 0
-        agreeing += is_held & (_overlapping(centres[own], centres[own], lows, highs) > 0)
-
-    firsts = np.maximum(of["at"] - (width - 1) * is_window, 0)
-    aligned = np.array([origins, of["doc_id"], of["source_id"], of["source_at"] - of["at"], firsts, of["at"] + 1])
-    aligned = aligned[:, agreeing >= votes]
-    aligned = aligned[:, np.lexsort(aligned[1:4])]
-    is_new = flat.changes(*aligned[:4])
-    runs, starts, stops = flat.merged_spans(np.cumsum(is_new) - 1, *aligned[4:])
-    pieces = -((starts - stops) // _PASSAGES_PER_CANDIDATE)
-    starts = np.repeat(starts, pieces) + flat.ranges(np.zeros_like(pieces), pieces) * _PASSAGES_PER_CANDIDATE
-    sizes = np.minimum(np.repeat(stops, pieces) - starts, _PASSAGES_PER_CANDIDATE)
-    origins, doc_ids, source_ids, shifts = aligned[:4, is_new][:, np.repeat(runs, pieces)]
-
-    held = np.maximum(lows, centres - width + 1)[is_window], np.minimum(highs - width + 1, centres)[is_window]
-    passages = flat.ranges(origins + starts, sizes)
-    tallies = flat.binaries(_overlapping(*held, passages, passages).clip(0).astype(np.uint8), flat.bounds_of(sizes))
-    own = {"doc_id": doc_ids, "start": starts, "shingles": sizes + width - 1}
-    return pa.record_batch(own | {"source_id": source_ids, "source_start": starts + shifts, "votes": tallies})
-
-
-def _overlapping(firsts: np.ndarray, lasts: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-    """How many of the intervals from `firsts` to `lasts` overlap each of those from `lows` to `highs`."""
-    return np.searchsorted(np.sort(firsts), highs, "right") - np.searchsorted(np.sort(lasts), lows)
+    of, width = {name: links[name].to_numpy() for name in links.column_names}, likeness.shingles
+    opens, at, is_window = flat.changes(of["doc_id"]), of["at"].astype(np.int64), of["votes"] != ALONE
+    rows, is_crowded = np.cumsum(opens) - 1, is_window & of["is_crowded"]
+    pairs = np.unique(rows << 32 | np.unique(of["source_id"], return_inverse=True)[1], return_inverse=True)[1]
+    lows, highs = at - of["before"], at + of["after"] - width + 1
+    held = np.maximum(lows, at - width + 1), np.minimum(highs, at)
+
+    def agreed(voters: np.ndarray) -> np.ndarray:
+        return _agreed(*((rows << 32 | bound)[voters] for bound in held), of["votes"][voters])
+
+    is_lone, shifts = is_window & ~is_crowded, of["source_at"] - at
+    is_tried = ~is_window | (overlapping(*agreed(is_window), rows << 32 | lows, rows << 32 | highs) > 0)
+    is_tried &= is_lone | (of["source_id"] != of["doc_id"]) | (shifts <= -likeness.passage_words)
+    firsts = np.maximum(np.where(is_window, at - width + 1, lows), np.minimum(-shifts, 0))
+    yield _aligned(width, np.array([pairs, shifts, of["doc_id"], of["source_id"], firsts, at, is_lone])[:, is_tried])
+
+    firsts, lasts = agreed(is_crowded)
+    rows, starts, stops = flat.merged_spans(firsts >> 32, firsts & 0xFFFFFFFF, (lasts & 0xFFFFFFFF) + 1)
+    own = {"doc_id": of["doc_id"][opens][rows], "start": starts, "shingles": stops - starts + width - 1}
+    no_source = dict.fromkeys(["source_id", "source_start"], pa.nulls(len(rows), pa.int64()))
+    yield pa.record_batch(own | no_source | {"is_lone": np.zeros(len(rows), bool)})
+
+
+def _agreed(firsts: np.ndarray, lasts: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    """The first and last places of the stretches that lie in as many intervals as each of those asks for."""
+    found = [np.zeros((2, 0), np.int64)]
+    for enough in np.unique(votes).tolist():
+        lows = np.sort(firsts[votes <= enough])[enough - 1 :]
+        highs = np.sort(lasts[votes <= enough])[: len(lows)]
+        found.append(np.array([lows, highs])[:, lows <= highs])
+    return np.hstack(found)
+
+
+def _aligned(width: int, links: np.ndarray) -> pa.RecordBatch:
+    """Passages that are aligned with one source in the same way make one candidate, however many links led there.
+
+    It starts ahead of its text if its source does. A long one comes in pieces, which overlap so that the passages
+    around any link lie together in one.
+    """
+    pairs, shifts, doc_ids, source_ids, firsts, lasts, is_lone = links[:, np.lexsort(links[:2])]
+    is_new = flat.changes(pairs, shifts)
+    ways = np.cumsum(is_new) - 1
+    runs, starts, stops = flat.merged_spans(ways, firsts + width, lasts + width + 1)
+    pieces = np.maximum(-((starts + width - 1 - stops) // _PASSAGES_PER_CANDIDATE), 1)
+    starts = np.repeat(starts - width, pieces) + flat.ranges(np.zeros_like(pieces), pieces) * _PASSAGES_PER_CANDIDATE
+    sizes = np.minimum(np.repeat(stops - width, pieces) - starts, _PASSAGES_PER_CANDIDATE + width - 1)
+    runs, lone = np.repeat(runs, pieces), ((ways << 32) + lasts)[is_lone == 1]
+    has_lone = overlapping(lone, lone, (runs << 32) + starts, (runs << 32) + starts + sizes - 1) > 0
+    link = np.flatnonzero(is_new)[runs]
+    own = {"doc_id": doc_ids[link], "start": starts, "shingles": sizes + width - 1}
+    source = {"source_id": source_ids[link], "source_start": starts + shifts[link]}
+    return pa.record_batch(own | source | {"is_lone": has_lone})
+
+
+def sliding_greatest(values: np.ndarray, width: int) -> np.ndarray:
+    """The greatest of every `width` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = np.maximum(values[:-step], values[step:])
+        covered += step
+    return values

@@ -1,5 +1,5 @@
-from collections import Counter
-from itertools import combinations, cycle, islice
+from collections import Counter, defaultdict
+from itertools import chain, combinations, cycle, islice
 from random import Random
 
 import pyarrow as pa
@@ -130,6 +130,67 @@ def test_recall_and_truth_among_generations_of_edits_and_patchworks(docs_of):
     assert recall(spans, texts) >= 0.9
 
 
+def brute_force(texts: dict) -> tuple[set, set, dict]:
+    """The words of passages that are like an earlier one, those of such earlier ones, and each text's class."""
+    sets, holders = plain.passages(dict(sorted(texts.items()))), defaultdict(list)
+    copies, sources, classes = set(), set(), {doc_id: doc_id for doc_id in texts}
+    for (doc_id, at), own in sets.items():
+        for other, shared in Counter(chain.from_iterable(map(holders.__getitem__, own))).items():
+            if 9 * shared >= 4 * (len(own) + len(sets[other])) and other <= (doc_id, at - 50):
+                copies.add((doc_id, at))
+                sources.add(other)
+                if len(joined := {classes[doc_id], classes[other[0]]}) > 1:
+                    classes = {n: min(joined) if known in joined else known for n, known in classes.items()}
+        for shingle in own:
+            holders[shingle].append((doc_id, at))
+    return *({(doc_id, at + n) for doc_id, at in places for n in range(50)} for places in (copies, sources)), classes
+
+
+def test_no_alike_passage_and_no_link_is_lost(docs_of):
+    # All texts, and the edits to them, are made up for the test.
+    texts = []
+    for n in range(300):
+        base = plain.prose(("at the threshold", n), 50)
+        texts += [base, plain.edited(base, 5 + n % 40)]
+    for n in range(10):
+        one, other, long = plain.prose(("one", n), 25), plain.prose(("other", n), 25), plain.prose(("long", n), 90)
+        texts += [f"{one} {other}", f"{other} {one}", long, *[" ".join(long.split()[20:70])] * (1 + n % 3)]
+        base = plain.prose(("two families", n), 50)
+        texts += [plain.edited(base, 10), plain.edited(base, 22), plain.edited(base, 34), base]
+        period = plain.prose(("period", n), 1 + 4 * n).split()
+        texts += [" ".join(islice(cycle(period), skip, size)) for skip, size in ((0, 80), (3, 58))]
+    texts = dict(enumerate(texts))
+    copies, sources, classes = brute_force(texts)
+    n_copied, n_repeated = (Counter(doc_id for doc_id, _ in words) for words in (copies, copies | sources))
+    found = passages.passages_per_document(docs_of(texts))
+    assert by_id(found, "n_repeated", "n_copied") == {n: (n_repeated[n], n_copied[n]) for n in texts}
+    assert by_id(found, "class_id") == {n: (classes[n],) for n in texts}
+
+
+def test_nothing_is_lost_among_edits_that_move_and_repeat_words(docs_of):
+    # All texts, and the edits to them, are made up for the test.
+    chance, lines = Random(2), [plain.prose(("line", n), 9 + n) for n in range(8)]
+    texts = [plain.prose(("base", n), 60 + n) for n in range(40)]
+    texts += [" ".join(chance.choices(lines, k=6)) for _ in range(40)]
+    for _ in range(220):
+        words = chance.choice(texts).split()
+        for _ in range(chance.randrange(3)):
+            low, high = sorted(chance.choices(range(len(words) + 1), k=2))
+            moved, doubled = words[low:] + words[:low], words[:high] + words[max(low, high - 14) :]
+            words = chance.choice([moved, doubled, words[low // 4 :], [*words[:low], "new", *words[low + high % 3 :]]])
+        texts.append(" ".join(words))
+    texts = dict(enumerate(chance.sample(texts, len(texts))))
+    copies, sources, classes = brute_force(texts)
+    n_repeated = Counter(doc_id for doc_id, _ in copies | sources)
+    found = by_id(passages.passages_per_document(docs_of(texts)), "copied", "n_repeated", "class_id")
+    assert copies <= {(n, at) for n, (spans, *_) in found.items() for span in spans for at in range(*span)}
+    assert all(found[n][1] >= n_repeated[n] and found[n][2] == found[classes[n]][2] for n in texts)
+
+
+def test_no_copied_word_of_the_sample_corpus_is_missed(result_of, sample):
+    assert recall(by_id(result_of(queries.repeated_passages, sample), "copied"), sample.texts) == 1
+
+
 def test_long_periodic_texts_are_folded_and_copied_to_their_last_word(docs_of):
     texts = {n: " ".join(islice(cycle(plain.prose(n, n).split()), 20_000)) for n in (1, 7, 23, 55, 400)}
     found = by_id(passages.passages_per_document(docs_of(texts)), "n_repeated", "copied")
