@@ -208,3 +208,10 @@ def test_compact_windows_hold_every_stretch_exactly_once(values):
         for end in range(start, len(values)):
             holders = [at for at in range(start, end + 1) if lefts[at] < start and end < rights[at]]
             assert holders == [min(range(start, end + 1), key=values.__getitem__)]
+
+
+def test_passages_are_compared_without_shuffling_a_text(docs_of, text_shuffles):
+    passage = plain.prose("passage", 60)
+    found = passages.near_duplicate_passages(docs_of({1: passage, 2: passage, 3: plain.prose(3, 60)})).collect()
+    assert list(map(tuple, found)) == [(2, 0, 60, 1, 0, 60, 1.0)]
+    assert text_shuffles() == 0
