@@ -55,9 +55,13 @@ class Words:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
     def hashes(self) -> np.ndarray:
-        coded = self.array().dictionary_encode()
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, values_of(coded.dictionary)), np.uint64)
-        return distinct[coded.indices.to_numpy()]
+        return hash_words(self.array())
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    coded = words.dictionary_encode()
+    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, values_of(coded.dictionary)), np.uint64)
+    return distinct[coded.indices.to_numpy()]
 
 
 def slices(

@@ -9,7 +9,7 @@
    has no earlier partner also with its latest, and further matches connect all documents that have alike passages.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm import batches as flat
+from gleanery.llm.parcels import PARCEL, addresses_for, delivered, parcels_of
 from gleanery.llm.sieves import Sieve
 from gleanery.llm.verification import MATCH, STRETCH
-from gleanery.llm.windows import ALONE, CODE, USE, Likeness, Sets, depths, sliding_greatest
+from gleanery.llm.windows import ALONE, CODE, Likeness, Sets, depths, sliding_counts, sliding_greatest
 from gleanery.session import stage
 
 # A shingle has one grade for its second use, and another whenever its uses grow by this factor.
@@ -31,6 +32,7 @@ _SIEVE_ODDS = 32
 _KINDS_PER_STEP = 64
 _PAIRS_PER_STEP = 4096
 _COMPARED_BYTES = 1 << 18
+_COUNT = np.dtype([("code", CODE), ("uses", "<u4"), ("is_thin", "?")])
 
 
 def matches_among(stretches: DataFrame, grades: Sieve, likeness: Likeness) -> DataFrame:
@@ -40,29 +42,25 @@ def matches_among(stretches: DataFrame, grades: Sieve, likeness: Likeness) -> Da
     return buckets.mapInArrow(partial(_matches, likeness), f"doc_id long, {MATCH}")
 
 
-def departures(stretches: DataFrame, grades: Sieve, likeness: Likeness) -> DataFrame:
-    """`USE`s, with their `doc_id`, of each repeated shingle that is rarer than one nearby: a shared edit or seam.
+def departures(likeness: Likeness, grades: Sieve, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `USE`s in `STRETCH`es of each repeated shingle that is rarer than one nearby: a shared edit or seam.
 
     Its keys pair it with shingles further on, since the same seam may lead on to many different lines.
     """
     reach, extent = max(likeness.shingle_words // 2, 1), likeness.shingles - 1
-
-    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in flat.slices(batches, column="codes"):
-            codes, bounds = flat.numbers_in(batch["codes"], CODE)
-            own = _ranks(codes, grades) >> 32
-            places = np.flatnonzero((own > 0) & (own < sliding_greatest(np.pad(own, reach), 2 * reach + 1)))
-            rows = np.searchsorted(bounds, places, "right") - 1
-            at = batch["start"].to_numpy()[rows] + places - bounds[rows]
-            columns = {"at": at.astype("i4")} | dict.fromkeys(["before", "after"], np.full(len(at), extent, "i4"))
-            columns |= {"votes": np.full(len(at), ALONE, "i1"), "doc_id": batch["doc_id"].take(rows)}
-            for step in (0, extent // 2, extent):
-                further = np.minimum(places + step, len(codes) - 1)
-                keys = flat.mix(codes[places].astype(np.uint64), step) + codes[further]
-                is_inside = (places - reach >= bounds[rows]) & (places + max(reach, step) < bounds[rows + 1])
-                yield pa.record_batch({"key": keys.view(np.int64)} | columns).filter(is_inside & (own[further] > 0))
-
-    return stretches.mapInArrow(uses, f"{USE}, doc_id long")
+    for batch in flat.slices(batches, column="codes"):
+        codes, bounds = flat.numbers_in(batch["codes"], CODE)
+        own = _ranks(codes, grades) >> 32
+        places = np.flatnonzero((own > 0) & (own < sliding_greatest(np.pad(own, reach), 2 * reach + 1)))
+        rows = np.searchsorted(bounds, places, "right") - 1
+        at = batch["start"].to_numpy()[rows] + places - bounds[rows]
+        columns = {"at": at.astype("i4")} | dict.fromkeys(["before", "after"], np.full(len(at), extent, "i4"))
+        columns |= {"votes": np.full(len(at), ALONE, "i1"), "doc_id": batch["doc_id"].take(rows)}
+        for step in (0, extent // 2, extent):
+            further = np.minimum(places + step, len(codes) - 1)
+            keys = flat.mix(codes[places].astype(np.uint64), step) + codes[further]
+            is_inside = (places - reach >= bounds[rows]) & (places + max(reach, step) < bounds[rows + 1])
+            yield pa.record_batch({"key": keys.view(np.int64)} | columns).filter(is_inside & (own[further] > 0))
 
 
 def grades_of(stretches: DataFrame, likeness: Likeness) -> Sieve:
@@ -70,12 +68,12 @@ def grades_of(stretches: DataFrame, likeness: Likeness) -> Sieve:
 
     A grade that passes by chance changes the order of shingles for all passages alike, and so loses no match.
     """
-    schema = "code long, uses long, is_thin boolean"
-    counts = stretches.select("codes").mapInArrow(partial(_counts, likeness.shingles), schema)
-    totals = counts.groupBy("code").agg(F.sum("uses").alias("uses"), F.bool_or("is_thin").alias("is_thin"))
+    codes = stretches.select("codes")
+    counts = codes.mapInArrow(partial(_counts, likeness.shingles, addresses_for(codes)), PARCEL)
+    repeated = delivered(counts, _repeated, "code long, uses long, is_thin boolean")
     grades = F.sequence((~F.col("is_thin")).cast("long"), F.floor(F.log(_USES_PER_GRADE, F.col("uses") / 2)) + 1)
     marks = F.explode(F.transform(grades, lambda grade: F.shiftleft(grade, 32) + F.col("code")))
-    return Sieve.of(stage(totals.where(F.col("uses") > 1).select(marks.alias("mark"))), "mark", _SIEVE_ODDS)
+    return Sieve.of(stage(repeated.select(marks.alias("mark"))), "mark", _SIEVE_ODDS)
 
 
 def _ranks(codes: np.ndarray, grades: Sieve) -> np.ndarray:
@@ -98,13 +96,22 @@ def _sums(values: np.ndarray, passages: np.ndarray, width: int) -> np.ndarray:
     return before[passages + width] - before[passages]
 
 
-def _counts(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counts(width: int, addresses: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in flat.slices(batches, 4 << 20, "codes"):
         codes, _, passages, sets = _unpacked(batch["codes"], width)
         thin = passages[sets.sizes[passages] < width]
         marked = codes.astype(np.int64) << 1 | (depths(thin, thin + width, len(codes)) > 0)
         marked, uses = np.unique(marked, return_counts=True)
-        yield pa.record_batch({"code": marked >> 1, "uses": uses, "is_thin": marked & 1 == 1})
+        counts = np.empty(len(marked), _COUNT)
+        counts["code"], counts["uses"], counts["is_thin"] = marked >> 1, uses, marked & 1
+        yield parcels_of(counts, (marked >> 1) * addresses >> 32)
+
+
+def _repeated(parcels: pa.Table) -> Iterator[pa.RecordBatch]:
+    counts, _ = flat.numbers_in(parcels["records"], _COUNT)
+    codes, numbers = np.unique(counts["code"], return_inverse=True)
+    uses, thin = (np.bincount(numbers, counts[name]).astype(np.int64) for name in ("uses", "is_thin"))
+    yield pa.record_batch({"code": codes.astype(np.int64), "uses": uses, "is_thin": thin > 0}).filter(uses > 1)
 
 
 def _entries(likeness: Likeness, grades: Sieve, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,8 +122,8 @@ def _entries(likeness: Likeness, grades: Sieve, batches: Iterator[pa.RecordBatch
         ranks, is_thin = _ranks(codes, grades), grades.passes(codes.astype(np.int64))
         sizes, is_repeated = sets.sizes[passages], ranks >> 32 > 0
         with_any, with_full = likeness.least_shared(sizes), likeness.least_shared(sizes, width)
-        needed = np.where(_sums(is_thin, passages, width) >= with_any, with_any, with_full)
-        enters = np.minimum(_sums(is_repeated, passages, width), sizes) >= needed
+        needed = np.where(sliding_counts(is_thin, width)[passages] >= with_any, with_any, with_full)
+        enters = np.minimum(sliding_counts(is_repeated, width)[passages], sizes) >= needed
         found = sets.least(ranks, passages[enters], (sizes - needed + 1)[enters])
         places, firsts, lasts = (column[is_repeated[found[0]]] for column in found)
 
@@ -150,7 +157,7 @@ class _Buckets:
         # By cell. The shingles of each bucket's tails are numbered from 1.
         entry, in_tail = np.repeat(np.arange(len(keys)), np.diff(bounds)), self.codes & 1
         buckets = (np.cumsum(flat.changes(keys)) - 1)[entry]
-        self.numbers = (np.unique(buckets << 32 | self.codes, return_inverse=True)[1] + 1) * in_tail
+        self.numbers = (pa.array(buckets << 32 | self.codes).dictionary_encode().indices.to_numpy() + 1) * in_tail
         # By member.
         places = flat.ranges(docs << 32 | entries["start"].to_numpy(), np.diff(bounds) - self.width + 1)
         order = np.argsort(places)

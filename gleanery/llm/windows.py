@@ -16,13 +16,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from gleanery.llm import batches as flat
 
 # A key's use `at` a shingle. It stands for the stretches that hold that shingle and reach no further than so many
 # shingles `before` and `after` it. Its passages have at least `votes` signatures in common with a larger partner.
-USE = "key long, at int, before int, after int, votes byte"
+USE = np.dtype([("key", "<i8"), ("at", "<i4"), ("before", "<i4"), ("after", "<i4"), ("votes", "i1"), ("doc_id", "<i8")])
 # In place of `votes`: the key is no signature, and its link is tried on its own.
 ALONE = 0
 # A stretch and its counterpart. It `is_lone` if they share a signature that occurs nowhere else. A stretch without
@@ -32,7 +31,6 @@ CANDIDATE = "doc_id long, start long, shingles long, source_id long, source_star
 CODE = np.dtype("<u4")
 
 _PASSAGES_PER_CANDIDATE = 512
-_PASSAGES_PER_STEP = 4096
 # Signatures that share a key by chance only cost a comparison, so a short key will do.
 _KEY_BITS = 48
 
@@ -78,32 +76,64 @@ class Sets:
     """
 
     def __init__(self, codes: np.ndarray, width: int):
-        keyed = np.sort(codes.astype(np.uint64) << np.uint64(32) | np.arange(len(codes), dtype=np.uint64))
-        recurs = np.flatnonzero(np.diff(keyed) < width)
-        earlier, later = (keyed[recurs + step].astype(np.uint32).astype(np.int64) for step in (0, 1))
-        self.width, self.gaps = width, np.full(len(codes), width, np.int32)
-        self.gaps[later] = later - earlier
-        self.sizes = width - depths(np.maximum(later - width + 1, 0), earlier + 1, len(codes))
+        self.codes, self.width, self.gaps = codes, width, _gaps(codes, codes, width)
+        self.sizes = _sizes(self.gaps, width).astype(np.int64)
+
+    def union_sizes(self, other: "Sets", passages: np.ndarray) -> np.ndarray:
+        """How many different codes each passage has together with the one at the same place of `other`."""
+        width = self.width
+        own_gaps = np.minimum(self.gaps, _gaps(self.codes, other.codes, width))
+        other_gaps = np.minimum(other.gaps, _gaps(other.codes, self.codes, width)) * _ones(self.codes != other.codes)
+        return _sizes(own_gaps, width)[passages].astype(np.int64) + _sizes(other_gaps, width)[passages]
 
     def least(self, ranks: np.ndarray, passages: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         """The places of each passage's `counts` least different codes, and the first and last passage of each place.
 
-        Codes are ordered by their positive `ranks`. One that recurs in a passage counts where it comes first.
+        Codes are ordered by their `ranks`. One that recurs in a passage counts where it comes first. A passage slides
+        over every place at once, and each place keeps count of the lesser codes that enter and leave it.
         """
-        width, limits = self.width, np.zeros(len(ranks) + self.width, ranks.dtype)
-        for at in range(0, len(passages), _PASSAGES_PER_STEP):
-            some, wanted = passages[at : at + _PASSAGES_PER_STEP], counts[at : at + _PASSAGES_PER_STEP]
-            ordered, last, thin = sliding_window_view(ranks, width)[some], wanted - 1, self.sizes[some] < width
-            ordered.sort()
-            last[thin] = (np.cumsum(np.diff(ordered[thin]) != 0, axis=1) < wanted[thin, None]).sum(axis=1)
-            limits[some + width - 1] = ordered[np.arange(len(some)), last]
-        places = np.flatnonzero(ranks <= sliding_greatest(limits, width)[:-1])
-        holds = sliding_window_view(limits, width)[places] >= ranks[places, None]
-        recurring = np.flatnonzero(self.gaps[places] < width)
-        holds[recurring] &= np.arange(width) >= width - self.gaps[places[recurring], None]
-        firsts, lasts = places - width + 1 + holds.argmax(axis=1), places - holds[:, ::-1].argmax(axis=1)
-        is_held = holds.any(axis=1)
-        return places[is_held], firsts[is_held], lasts[is_held]
+
+        def beside(padded: np.ndarray, step: int) -> np.ndarray:
+            return padded[width + step : width + step + len(ranks)]
+
+        width, counter, highest = self.width, self.gaps.dtype.type, np.iinfo(ranks.dtype).max
+        present, gaps = np.pad(ranks, width, constant_values=highest), np.pad(self.gaps, width, constant_values=width)
+        entering, leaving, recurring = present.copy(), present.copy(), np.flatnonzero(gaps < width)
+        entering[recurring] = leaving[recurring - gaps[recurring]] = highest
+        wanted, (lesser, before, after) = np.zeros_like(gaps), np.zeros((3, len(ranks)), counter)
+        wanted[passages + width] = counts
+        for back in range(1, width):
+            lesser += _ones((beside(present, -back) < ranks) & (beside(gaps, -back) >= width - back))
+        for back in reversed(range(width)):
+            holds = _ones((lesser < beside(wanted, -back)) & (self.gaps > back))
+            np.maximum(before, holds * counter(back + 1), out=before)
+            np.maximum(after, holds * counter(width - back), out=after)
+            lesser -= _ones(beside(leaving, -back) < ranks)
+            lesser += _ones(beside(entering, width - back) < ranks)
+        places = np.flatnonzero(before > 0)
+        return places, places + 1 - before[places], places - width + after[places]
+
+
+def _ones(truths: np.ndarray) -> np.ndarray:
+    """Truth values as numbers, without the copy that arithmetic on them would make."""
+    return truths.view(np.uint8)
+
+
+def _gaps(codes: np.ndarray, others: np.ndarray, width: int) -> np.ndarray:
+    """How far back from its place each code last occurred among `others`, up to `width`."""
+    counter = np.min_scalar_type(width).type
+    nearness = np.zeros(len(codes), counter)
+    for gap in range(1, width):
+        np.maximum(nearness[gap:], _ones(codes[gap:] == others[:-gap]) * counter(width - gap), out=nearness[gap:])
+    return width - nearness
+
+
+def _sizes(gaps: np.ndarray, width: int) -> np.ndarray:
+    """For the set from each place on, how many codes have a gap that reaches back beyond its start."""
+    padded, sizes = np.pad(gaps, (0, width), constant_values=width), np.zeros_like(gaps)
+    for step in range(width):
+        sizes += _ones(padded[step : step + len(gaps)] > step)
+    return sizes
 
 
 class Shingled:
@@ -113,11 +143,24 @@ class Shingled:
     """
 
     def __init__(self, texts: pa.Array, likeness: Likeness):
-        words = flat.Words(texts, flat.BETWEEN_PUNCTUATION)
+        self._words = words = flat.Words(texts, flat.BETWEEN_PUNCTUATION)
         self.likeness, self.rows = likeness, words.owners()
         self.starts, self.ends = words.bounds[:-1], words.bounds[1:] - likeness.shingle_words + 1
-        self.hashes = flat.mix(flat.shingle_hashes(words.hashes(), likeness.shingle_words))
-        self.codes = self.hashes.astype(CODE) | 1
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return self._hashed(self._words.array())
+
+    @cached_property
+    def codes(self) -> np.ndarray:
+        return self.hashes.astype(CODE) | 1
+
+    def codes_at(self, places: np.ndarray) -> np.ndarray:
+        """The codes at some ascending places. Only the words of those shingles are hashed."""
+        size, is_asked = self.likeness.shingle_words, np.zeros(len(self.rows), bool)
+        is_asked[places] = True
+        is_needed = sliding_greatest(np.pad(is_asked, (size - 1, 0)), size)
+        return self._hashed(self._words.array().filter(is_needed))[is_asked[is_needed]].astype(CODE) | 1
 
     def contents(self, places: np.ndarray) -> np.ndarray:
         """A hash of the shingles of the shortest passage from each place on."""
@@ -141,6 +184,9 @@ class Shingled:
         whole = echoes[is_sampled | ~is_echo[echoes - 1] | ~is_echo[echoes + 1]]
         return places[~is_echo[places] | is_last[places]], np.union1d(whole, firsts[whole])
 
+    def _hashed(self, words: pa.Array) -> np.ndarray:
+        return flat.mix(flat.shingle_hashes(flat.hash_words(words), self.likeness.shingle_words))
+
     @cached_property
     def _sums(self) -> np.ndarray:
         return np.cumsum(np.append(np.uint64(0), self.hashes))
@@ -168,7 +214,7 @@ def cartesian_extents(values: list[int]) -> tuple[list[int], list[int]]:
 
 
 def compact_windows(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each window as a `USE` of its signature, followed by its `doc_id`.
+    """Each window as a `USE` of its signature.
 
     The windows of the least signatures reach beyond one passage. They form the top of the Cartesian tree, so the
     tree of them alone has the same extents.
@@ -261,6 +307,18 @@ def _aligned(width: int, links: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(own | source | {"is_lone": has_lone})
 
 
+def sliding_counts(truths: np.ndarray, width: int) -> np.ndarray:
+    """How many of the `width` values from every place on are true."""
+    blocks = np.pad(truths, (0, width)).astype(np.min_scalar_type(width))
+    counts, covered = np.zeros(len(truths), blocks.dtype), 0
+    for size in (1 << bit for bit in range(width.bit_length())):
+        if width & size:
+            counts += blocks[covered : covered + len(truths)]
+            covered += size
+        blocks = blocks[:-size] + blocks[size:]
+    return counts
+
+
 def sliding_greatest(values: np.ndarray, width: int) -> np.ndarray:
     """The greatest of every `width` consecutive values."""
     covered = 1

@@ -5,6 +5,7 @@ from random import Random
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from gleanery.llm import passages, queries, windows
 from tests.llm import plain
@@ -215,3 +216,17 @@ def test_passages_are_compared_without_shuffling_a_text(docs_of, text_shuffles):
     found = passages.near_duplicate_passages(docs_of({1: passage, 2: passage, 3: plain.prose(3, 60)})).collect()
     assert list(map(tuple, found)) == [(2, 0, 60, 1, 0, 60, 1.0)]
     assert text_shuffles() == 0
+
+
+def test_signatures_do_not_take_a_row_each(spark, docs_of, monkeypatch):
+    def counting(writer, path, **options):
+        write(writer, path, **options)
+        staged.append(spark.read.parquet(path).count())
+
+    write, staged = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    texts = {1: plain.prose("long", 20_000), 2: plain.prose("long", 20_000), 3: plain.prose("other", 20_000)}
+    found = by_id(passages.passages_per_document(docs_of(texts)), "n_copied", "class_id")
+    assert found == {1: (0, 1), 2: (20_000, 1), 3: (0, 3)}
+    batch = pa.record_batch({"doc_id": list(texts), "text": list(texts.values())})
+    assert 20 * max(staged) < sum(map(len, windows.compact_windows(windows.Likeness(), [batch])))
